@@ -53,6 +53,10 @@ class Cells:
             cell[rows] = self.child[at] + (points[rows, self.axis[at]] >= self.cut[at])
         return cell
 
+    def clearance2(self, points: np.ndarray, cell: int) -> np.ndarray:
+        """The squared distance from points inside a cell to its nearest wall."""
+        return np.minimum(points - self.lower[cell], self.upper[cell] - points).min(axis=1) ** 2
+
     def reach(self, points: np.ndarray, radius2: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All (point, cell) pairs, in point order, where the cell is within the point's radius."""
         rows, cell = np.arange(len(points)), np.zeros(len(points), dtype=np.int64)

@@ -31,6 +31,9 @@ from skyreckon.runtime import Measured, measure, rows_per_task, stage
 
 _SAMPLE_PER_CELL = 64
 _MAX_SAMPLE = 2_000_000
+# What a search learns about a place's surroundings: the other cells that its radius reaches, and
+# its squared distance from the border of its own.
+_BORDER = {"_beyond": T.ArrayType(T.LongType()), "_clearance2": T.DoubleType()}
 
 
 def with_neighbours(
@@ -49,7 +52,7 @@ def with_neighbours(
     queries, train = keep_finite(queries, features), keep_finite(train, features)
     points = _distinct_points(train, features, key, k, carry)
     places = measure(queries.select(*features).distinct())
-    lists = _neighbour_lists(points, places, features, k, exact=True)
+    lists = _neighbour_lists(points, places, features, k)
     found = lookup(queries, lists, features)
     return found.withColumn("neighbours", F.expr("coalesce(neighbours, array())"))
 
@@ -60,17 +63,17 @@ def with_other_neighbours(
     key: str,
     k: int,
     carry: Sequence[str] = (),
-    exact: bool = True,
+    recall: float = 1.0,
 ) -> DataFrame:
     """Like :func:`with_neighbours`, among the other rows of the same table.
 
-    Unless ``exact``, a row is searched for in its own cell only. That saves the second shuffle and
-    misses the few percent of true neighbours that lie just across a cell's border.
+    A ``recall`` below 1 is the share of neighbours that must be true ones. Those nearer than their
+    cell's border are sure to be; if they alone make up that share, the second search is saved.
     """
     df = keep_finite(df, features)
     points = _distinct_points(df, features, key, k + 1, carry)
     places = Measured(points.frame.where("_copy = 1").select(*features), points.rows, points.size)
-    lists = _neighbour_lists(points, places, features, k + 1, exact)
+    lists = _neighbour_lists(points, places, features, k + 1, int((1 - recall) * points.rows * k))
     others = f"slice(filter(neighbours, other -> other.key != {quoted(key)}), 1, {k})"
     return lookup(df, lists, features).withColumn("neighbours", F.expr(others))
 
@@ -101,9 +104,9 @@ def _distinct_points(
 
 
 def _neighbour_lists(
-    points: Measured, places: Measured, features: Sequence[str], k: int, exact: bool
+    points: Measured, places: Measured, features: Sequence[str], k: int, may_miss: int = 0
 ) -> DataFrame:
-    """The ``neighbours`` of each of the distinct ``places``."""
+    """The ``neighbours`` of each of the distinct ``places``; ``may_miss`` of them may be wrong."""
     spark = points.frame.sparkSession
     cells = spark.sparkContext.broadcast(_divide_space(points, features, k))
     divided = len(cells.value.child) > 1
@@ -119,18 +122,27 @@ def _neighbour_lists(
         may_crowd=max(points.rows, places.rows) > rows_per_task(spark),
     )
     at_home = places.frame.withColumns({"_cell": home, "_radius2": F.lit(np.inf)})
-    if not (exact and divided):
-        return search.run(at_home).drop("_beyond")
+    if not divided:
+        return search.run(at_home).drop(*_BORDER)
 
     first = stage(search.run(at_home, cells))
     unsettled = first.where("size(_beyond) > 0")
+    if may_miss and _unproven_neighbours(unsettled, k) <= may_miss:
+        return first.drop(*_BORDER)
     visits = unsettled.selectExpr(
         *map(quoted, features),
         "explode(_beyond) AS _cell",
         f"coalesce(get(neighbours, {k - 1}).distance2, double('inf')) AS _radius2",
     )
     revised = search.merge(unsettled.unionByName(search.run(visits)))
-    return first.where("size(_beyond) = 0").unionByName(revised).drop("_beyond")
+    return first.where("size(_beyond) = 0").unionByName(revised).drop(*_BORDER)
+
+
+def _unproven_neighbours(lists: DataFrame, k: int) -> int:
+    """The neighbours further off than the border, counted once for each row on their place."""
+    rows_here = "size(filter(neighbours, other -> other.distance2 = 0))"
+    proven = "size(filter(neighbours, other -> other.distance2 <= _clearance2))"
+    return lists.selectExpr(f"sum({rows_here} * ({k} - {proven}))").first()[0] or 0
 
 
 def _divide_space(points: Measured, features: Sequence[str], k: int) -> Cells:
@@ -152,14 +164,15 @@ class _CellSearch:
     may_crowd: bool
 
     def run(self, probes: DataFrame, cells: Broadcast | None = None) -> DataFrame:
-        """Each probe's ``neighbours``; given ``cells``, also the others it reaches ``_beyond``."""
+        """Each probe's ``neighbours``. The ``_BORDER`` columns are filled if given ``cells``."""
         features, k = self.features, self.k
         payload = [f for f in self.points.schema if f.name not in (*features, "_cell")]
         payload = [T.StructField(field.name, field.dataType) for field in payload]
         entry = T.StructType([T.StructField("distance2", T.DoubleType()), *payload])
         rows = self.points.unionByName(probes, allowMissingColumns=True)
-        schema = T.StructType([T.StructField(name, rows.schema[name].dataType) for name in features])
-        schema.add("neighbours", T.ArrayType(entry)).add("_beyond", T.ArrayType(T.LongType()))
+        types = {name: rows.schema[name].dataType for name in features}
+        types |= {"neighbours": T.ArrayType(entry)} | _BORDER
+        schema = T.StructType([T.StructField(name, kind) for name, kind in types.items()])
 
         def search(block: pa.Table) -> pa.Table:
             return _search_block(block, features, entry.names, k, cells.value if cells else None)
@@ -174,6 +187,7 @@ class _CellSearch:
         return lists.groupBy(*self.features).agg(
             F.expr(f"slice(sort_array(flatten(collect_list(neighbours))), 1, {self.k}) neighbours"),
             F.expr("min_by(_beyond, size(_beyond)) AS _beyond"),
+            F.expr("min(_clearance2) AS _clearance2"),
         )
 
     def _split_crowded_cells(self, rows: DataFrame) -> DataFrame | None:
@@ -205,7 +219,7 @@ def _search_block(
 ) -> pa.Table:
     points = block.filter(pc.is_null(block["_radius2"])).sort_by("key")
     probes = block.filter(pc.is_valid(block["_radius2"]))
-    places, radius2 = as_matrix(probes, features), np.array(probes["_radius2"], dtype=float)
+    places, radius2 = as_matrix(probes, features), probes["_radius2"].to_numpy().copy()
     owner, point, distance2 = nearest(as_matrix(points, features), places, k, radius2)
 
     def per_probe(owners: np.ndarray, values: pa.Array) -> pa.ListArray:
@@ -214,12 +228,15 @@ def _search_block(
     payload = [points[name].take(point).combine_chunks() for name in fields[1:]]
     lists = per_probe(owner, pa.StructArray.from_arrays([distance2, *payload], fields))
     visitor = cell = np.empty(0, dtype=np.int64)
+    clearance2 = np.zeros(len(places))
     if cells is not None:
+        here = block["_cell"][0].as_py()
+        clearance2 = cells.clearance2(places, here)
         ends = lists.offsets.to_numpy()
         full = np.diff(ends) == k
         radius2[full] = distance2[ends[1:][full] - 1]
         visitor, cell = cells.reach(places, radius2)
-        abroad = cell != block["_cell"][0].as_py()
-        visitor, cell = visitor[abroad], cell[abroad]
-    found = {"neighbours": lists, "_beyond": per_probe(visitor, pa.array(cell))}
+        visitor, cell = visitor[cell != here], cell[cell != here]
+    beyond = per_probe(visitor, pa.array(cell))
+    found = {"neighbours": lists, "_beyond": beyond, "_clearance2": clearance2}
     return pa.table({name: probes[name] for name in features} | found)

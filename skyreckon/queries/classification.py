@@ -16,15 +16,16 @@ from skyreckon.runtime import scratch_folder
 from skyreckon.sources.tables import read_records
 
 NEIGHBOUR_COUNTS_TRIED = range(1, 16)
+SIMILAR_RECALL = 0.9
 
 
 def _encoded(spark: SparkSession, data_dir: str) -> classifier.Encoded:
     return classifier.encode(read_records(spark, data_dir))
 
 
-def _nearest_others(records: DataFrame, features: tuple[str, ...], exact: bool = True) -> DataFrame:
-    points = records.select("record_no", *features)
-    found = neighbours.with_other_neighbours(points, features, "record_no", NEIGHBOURS, exact=exact)
+def _nearest_others(records: DataFrame, features: tuple[str, ...], recall: float = 1) -> DataFrame:
+    rows = records.select("record_no", *features)
+    found = neighbours.with_other_neighbours(rows, features, "record_no", NEIGHBOURS, recall=recall)
     return neighbours.neighbour_rows(found, "record_no")
 
 
@@ -71,9 +72,9 @@ def nearest_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five records close to each record in location and aircraft age, nearly always the closest."""
+    """Five records close to each one in location and aircraft age; 90% or more are the closest."""
     records = with_aircraft_age(read_records(spark, data_dir))
-    return _nearest_others(records, aviation.LOCATION_AND_AGE, exact=False)
+    return _nearest_others(records, aviation.LOCATION_AND_AGE, recall=SIMILAR_RECALL)
 
 
 def accidents_nearest_to_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

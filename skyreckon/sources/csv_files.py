@@ -74,15 +74,17 @@ def csv_scan_typed(
     """Read CSV with declared types. A header or a value that does not fit is an error.
 
     With ``keep_empty``, a quoted empty field is the empty string and only a bare one is null.
+    A table of one column has no bare empty fields, so there both are null.
     """
     require_path(spark, path)
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     reader = spark.read.schema(schema).options(
         **_DIALECT,
         multiLine=True,
         enforceSchema=False,
         mode="FAILFAST",
         timestampNTZFormat=timestamp_format,
-        nullValue=_NEVER_WRITTEN if keep_empty else "",
+        nullValue=_NEVER_WRITTEN if keep_empty and len(schema) > 1 else "",
     )
     return reader.csv(str(path))
 

@@ -23,11 +23,14 @@ _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table at ``path``. With a ``key``, added rows replace those of equal key."""
+    """A table at ``path``. With a ``key``, added rows replace those of equal key.
+
+    Without a ``schema``, it is taken from the files, so the table must have been written.
+    """
 
     spark: SparkSession
     path: str
-    schema: str
+    schema: str | None = None
     key: Sequence[str] = ()
     # Keyed changes are folded into a new snapshot once this many have piled up.
     compact_after: int = 16
@@ -91,8 +94,11 @@ class StoredTable:
         writer.parquet(self._folder(kind, version), mode="overwrite")
 
     def _scan(self, kind: str, versions: list[int]) -> DataFrame:
+        if not versions and not self.schema:
+            raise FileNotFoundError(f"No complete version of the table {self.path}")
         if not versions:
             return small_table(self.spark, [], self.schema)
-        reader = self.spark.read.schema(f"{self.schema}, _version bigint")
-        folders = [self._folder(kind, version) for version in versions]
-        return reader.option("basePath", f"{self.path}/{kind}").parquet(*folders)
+        reader = self.spark.read.option("basePath", f"{self.path}/{kind}")
+        if self.schema:
+            reader = reader.schema(f"{self.schema}, _version bigint")
+        return reader.parquet(*[self._folder(kind, version) for version in versions])

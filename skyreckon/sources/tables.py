@@ -69,7 +69,7 @@ def load_records(
             return spark.table(source)
         raise FileNotFoundError(f"No such table, file or folder: {source}")
     if files.exists(spark, f"{source}/snapshot"):
-        return StoredTable(spark, source, ddl(aviation.RECORDS)).read()
+        return StoredTable(spark, source).read()
     if _holds_parquet(spark, source):
         return spark.read.parquet(source)
 

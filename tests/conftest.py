@@ -52,6 +52,7 @@ def cramped(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set(ROWS_PER_TASK, "300")
     return session
 
