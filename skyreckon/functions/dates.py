@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyreckon.functions.numbers import capture, padded
 
-# The fields that a date format may use, with the digits each accepts. "S" is a fraction of a second.
+# The fields that a date format may use, with the digits of each. "S" is a fraction of a second.
 _FIELDS = {
     "yyyy": "(?!0000)[0-9]{4}",
     "MM": "[0-9]{2}",

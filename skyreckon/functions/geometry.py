@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +21,26 @@ def squared_distance(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return sum((left[..., axis] - right[..., axis]) ** 2 for axis in range(left.shape[-1]))
 
 
-class Cells:
-    """Boxes that divide space by median cuts, each holding about ``capacity`` of the points.
+class Cells(NamedTuple):
+    """Nested boxes that divide space, one array element per box.
 
-    If the points are only a sample, the boxes must tile all of space; if they are complete,
-    ``tight`` shrinks each box onto its points.
+    A box is cut along ``axis`` into the boxes ``child`` and ``child + 1``, or is a cell if
+    ``child`` is 0.
     """
 
-    def __init__(self, points: np.ndarray, capacity: int, fewest: int = 1, tight: bool = False):
+    axis: np.ndarray
+    cut: np.ndarray
+    child: np.ndarray
+    lower: np.ndarray
+    upper: np.ndarray
+
+    @classmethod
+    def fit(cls, points: np.ndarray, capacity: int, fewest: int = 1, tight: bool = False) -> Cells:
+        """Cut at medians until no cell holds more than ``capacity`` of the points.
+
+        If the points are only a sample, the boxes must tile all of space; if they are complete,
+        ``tight`` shrinks each box onto its points.
+        """
         everywhere = np.full(points.shape[1], np.inf)
         pending, nodes = [(points, -everywhere, everywhere)], []
         for number, (members, lower, upper) in enumerate(pending):
@@ -43,7 +56,7 @@ class Cells:
             below, on_axis = members[:, axis] < cut, np.arange(len(lower)) == axis
             pending.append((members[below], lower, np.where(on_axis, cut, upper)))
             pending.append((members[~below], np.where(on_axis, cut, lower), upper))
-        self.axis, self.cut, self.child, self.lower, self.upper = map(np.array, zip(*nodes))
+        return cls(*map(np.array, zip(*nodes)))
 
     def home(self, points: np.ndarray) -> np.ndarray:
         """The cell of each point."""
@@ -97,7 +110,7 @@ def nearest(
     if not len(points) or not len(queries):
         return found[0]
     width = min(len(points), max(32, 2 * k))
-    cells = Cells(points, width, tight=True)
+    cells = Cells.fit(points, width, tight=True)
     home = cells.home(points)
     by_cell, sizes = home.argsort(kind="stable"), np.bincount(home)
     starts = sizes.cumsum() - sizes

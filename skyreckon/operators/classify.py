@@ -13,8 +13,9 @@ from skyreckon.runtime import stage
 
 
 def _majority(codes: str) -> Column:
-    """The commonest code of an array, the lowest on a tie, and its votes (negated, to sort first)."""
-    tallied = f"named_struct('against', -size(filter({codes}, other -> other = code)), 'code', code)"
+    """The commonest ``code`` of an array, the lowest on a tie, and its votes negated."""
+    votes = f"size(filter({codes}, other -> other = code))"
+    tallied = f"named_struct('against', -{votes}, 'code', code)"
     return F.expr(f"array_min(transform(array_distinct({codes}), code -> {tallied}))")
 
 

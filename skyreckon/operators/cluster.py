@@ -149,7 +149,11 @@ def assign_nearest(
 
 
 def kmeans_sweep(
-    df: DataFrame, features: Sequence[str], ks: Sequence[int], tolerance: float = 1e-3, seed: int = 0
+    df: DataFrame,
+    features: Sequence[str],
+    ks: Sequence[int],
+    tolerance: float = 1e-3,
+    seed: int = 0,
 ) -> list[tuple[Clustering, ClusterSums]]:
     """Fit k-means for each of ``ks`` up to the number of distinct points, sharing every scan.
 
@@ -166,9 +170,10 @@ def kmeans_sweep(
             open_fits = {}
             for centroids, sums in zip(trials, assignment_sums(points, trials)):
                 k, moved = len(centroids), sums.means(centroids)
+                worth_moving = sums.possible_gain() > tolerance * sums.cost.sum()
                 if not sums.records.all():
                     open_fits[k] = seed_centroids(sample, weights, k, seed, moved[sums.records > 0])
-                elif sums.possible_gain() > tolerance * sums.cost.sum() and (moved != centroids).any():
+                elif worth_moving and (moved != centroids).any():
                     open_fits[k] = moved
                 else:
                     fitted[k] = Clustering(tuple(features), centroids), sums

@@ -33,10 +33,12 @@ class CategoryDictionary:
 
     def encode(self, df: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add ``<column>_code`` for each column; null for null and unknown labels."""
-        for name in columns:
-            labelled = df.withColumn("_label", F.expr(f"string({quoted(name)})"))
-            df = lookup(labelled, self._pairs(name, "_label", code_of(name)), ["_label"])
-        return df.drop("_label")
+        keys = {name: f"_label{i}" for i, name in enumerate(columns)}
+        labelled = df.selectExpr("*", *[f"string({quoted(c)}) AS {key}" for c, key in keys.items()])
+        coded = labelled
+        for name, key in keys.items():
+            coded = lookup(coded, self._pairs(name, key, code_of(name)), [key], like=labelled)
+        return coded.drop(*keys.values())
 
     def decode(
         self,
@@ -70,7 +72,9 @@ def encode_first_seen(df: DataFrame, columns: Sequence[str], order: str) -> Cate
     return CategoryDictionary(measure(entries))
 
 
-def jitter(df: DataFrame, key: str, x: str, y: str, sigma: float = 0.12, seed: int = 0) -> DataFrame:
+def jitter(
+    df: DataFrame, key: str, x: str, y: str, sigma: float = 0.12, seed: int = 0
+) -> DataFrame:
     """Add ``x`` and ``y``: two code columns with normal noise, so equal rows can be told apart."""
     axes = {"x": x, "y": y}
     return df.withColumns(

@@ -12,7 +12,9 @@ from skyreckon.functions.columns import all_of, quoted, require_columns
 from skyreckon.functions.places import is_blank, on_globe
 
 
-def select_existing(df: DataFrame, wanted: Iterable[str], required: Sequence[str] = ()) -> DataFrame:
+def select_existing(
+    df: DataFrame, wanted: Iterable[str], required: Sequence[str] = ()
+) -> DataFrame:
     """The ``wanted`` columns that the input has, in the order asked for."""
     require_columns(df, required)
     present = set(df.columns)

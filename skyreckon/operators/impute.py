@@ -42,7 +42,8 @@ def impute_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     counts = value_counts(melt(df, columns), ["variable"])
     by_name = F.expr("map_from_entries(collect_list(struct(variable, median)))")
     medians = quantiles(counts, ["variable"], {"median": 0.5}).agg(by_name).scalar()
-    return df.withColumns({name: F.coalesce(as_double(df, name), medians[name]) for name in columns})
+    filled = {name: F.coalesce(as_double(df, name), medians[name]) for name in columns}
+    return df.withColumns(filled)
 
 
 def impute_mean_clock(df: DataFrame, column: str) -> DataFrame:
@@ -71,8 +72,12 @@ def impute_by_time_band(
 
 @dataclass(frozen=True)
 class GroupFill:
-    """Fill values learnt per group. Fitting is separate so that several can learn from one table."""
+    """Fill values per group, learnt from ``basis``.
 
+    Fitting is a step of its own so that several fills can learn from the same unfilled table.
+    """
+
+    basis: DataFrame
     column: str
     keys: Sequence[str]
     fills: Measured
@@ -93,7 +98,7 @@ class GroupFill:
                 .when(F.isnotnull("_fill"), labels[1])
                 .otherwise(labels[2])
             )
-        return lookup(df, self.fills, self.keys).withColumns(columns).drop("_fill")
+        return lookup(df, self.fills, self.keys, like=self.basis).withColumns(columns).drop("_fill")
 
 
 def fit_group_mode(df: DataFrame, column: str, group: str, default: object) -> GroupFill:
@@ -101,7 +106,7 @@ def fit_group_mode(df: DataFrame, column: str, group: str, default: object) -> G
     value = known(df, column)
     counts = df.groupBy(group, value.alias("value")).count().where("value IS NOT NULL")
     modes = counts.groupBy(group).agg(F.expr("min_by(value, struct(-count, value)) AS _fill"))
-    return GroupFill(column, [group], measure(modes), value, F.lit(default))
+    return GroupFill(df, column, [group], measure(modes), value, F.lit(default))
 
 
 def fit_group_median(df: DataFrame, column: str, group: str) -> GroupFill:
@@ -109,7 +114,7 @@ def fit_group_median(df: DataFrame, column: str, group: str) -> GroupFill:
     value = as_double(df, column)
     counts = value_counts(df.select(group, value.alias("value")), [group])
     medians = counts.reduced(quantiles(counts, [group], {"_fill": 0.5}).drop("n"))
-    return GroupFill(column, [group], medians, value, _overall_median(counts))
+    return GroupFill(df, column, [group], medians, value, _overall_median(counts))
 
 
 def fit_bounded_median(df: DataFrame, column: str, group: str, bound: str) -> GroupFill:
@@ -124,7 +129,8 @@ def fit_bounded_median(df: DataFrame, column: str, group: str, bound: str) -> Gr
     """
     value, limit = as_double(df, column), F.col(bound)
     kept = F.when(value <= limit, value)
-    entry = F.stack(F.lit(2), value, F.lit(1), F.when(kept.isNull(), limit.cast("double")), F.lit(0))
+    needed_bound = F.when(kept.isNull(), limit.cast("double"))
+    entry = F.stack(F.lit(2), value, F.lit(1), needed_bound, F.lit(0))
     counts = measure(
         df.select(group, entry.alias("value", "freq"))
         .where("value IS NOT NULL")
@@ -154,7 +160,7 @@ def fit_bounded_median(df: DataFrame, column: str, group: str, bound: str) -> Gr
     )
     overall = _overall_median(counts.reduced(counts.frame.where("freq > 0")))
     fallback = F.when(overall > limit, limit).otherwise(overall)
-    return GroupFill(column, [group, bound], measure(medians), kept, fallback)
+    return GroupFill(df, column, [group, bound], measure(medians), kept, fallback)
 
 
 def _overall_median(counts: Measured) -> Column:

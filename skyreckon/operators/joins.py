@@ -18,17 +18,22 @@ _SAMPLED_ROWS_PER_SALT = 200
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame | Measured, on: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    table: DataFrame | Measured,
+    on: Sequence[str],
+    how: str = "left",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a table with few rows per key (``left``, ``inner``, ``semi`` or ``anti``).
 
     The table is broadcast if its measured size allows. Otherwise both sides are shuffled, with the
-    rows of each hot key scattered over several tasks.
+    rows of each hot key scattered over several tasks. If the facts are costly to compute, as in a
+    chain of lookups, ``like`` is a cheaper table with the same hot keys.
     """
     table, on = measure(table), list(on)
     if table.broadcastable:
         joined = facts.join(F.broadcast(table.frame), on, how)
-    elif (hot := _hot_keys(facts, on)).rows:
+    elif (hot := _hot_keys(facts if like is None else like, on)).rows:
         copies = _replicate(table.frame, hot.frame, on).drop("_salts")
         joined = _scatter(facts, hot.frame, on).join(copies.hint("merge"), [*on, "_salt"], how)
     else:
@@ -82,7 +87,8 @@ def _hot_keys(df: DataFrame, on: list[str]) -> Measured:
     sizes = df.select(F.struct(*on).alias("_hot")).sample(fraction, seed=0).groupBy("_hot").count()
     share = fraction * rows_per_salt
     hot = sizes.where(f"count > {share}").orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
-    return measure(hot.selectExpr("_hot", f"int(least(ceil(count / {share}), {_MAX_SALTS})) _salts"))
+    salts = f"int(least(ceil(count / {share}), {_MAX_SALTS})) AS _salts"
+    return measure(hot.selectExpr("_hot", salts))
 
 
 def _with_salts(df: DataFrame, hot: DataFrame, on: list[str]) -> DataFrame:

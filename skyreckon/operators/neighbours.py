@@ -31,9 +31,10 @@ from skyreckon.runtime import Measured, measure, rows_per_task, stage
 
 _SAMPLE_PER_CELL = 64
 _MAX_SAMPLE = 2_000_000
+_MAX_TASKS = 20_000
 # What a search learns about a place's surroundings: the other cells that its radius reaches, and
 # its squared distance from the border of its own.
-_BORDER = {"_beyond": T.ArrayType(T.LongType()), "_clearance2": T.DoubleType()}
+_BORDER = {"_beyond": T.ArrayType(T.IntegerType()), "_clearance2": T.DoubleType()}
 
 
 def with_neighbours(
@@ -108,21 +109,24 @@ def _neighbour_lists(
 ) -> DataFrame:
     """The ``neighbours`` of each of the distinct ``places``; ``may_miss`` of them may be wrong."""
     spark = points.frame.sparkSession
-    cells = spark.sparkContext.broadcast(_divide_space(points, features, k))
-    divided = len(cells.value.child) > 1
+    space = _divide_space(points, features, k)
+    # Bounded by the sample, and sent as plain arrays, which executors can read without our classes.
+    cells = spark.sparkContext.broadcast(tuple(space))
+    cell_count = int(np.count_nonzero(space.child == 0))
 
     def locate(*axes: pa.Array) -> pa.Array:
-        return pa.array(cells.value.home(np.column_stack(axes).astype(float)))
+        return pa.array(Cells(*cells.value).home(np.column_stack(axes).astype(float)), pa.int32())
 
-    home = F.arrow_udf(locate, T.LongType())(*features) if divided else F.lit(0).cast("long")
+    home = F.arrow_udf(locate, T.IntegerType())(*features) if cell_count > 1 else F.lit(0)
     search = _CellSearch(
         points=points.frame.drop("_copy").withColumn("_cell", home),
         features=tuple(features),
         k=k,
+        tasks=min(cell_count, _MAX_TASKS),
         may_crowd=max(points.rows, places.rows) > rows_per_task(spark),
     )
     at_home = places.frame.withColumns({"_cell": home, "_radius2": F.lit(np.inf)})
-    if not divided:
+    if cell_count == 1:
         return search.run(at_home).drop(*_BORDER)
 
     first = stage(search.run(at_home, cells))
@@ -148,10 +152,10 @@ def _unproven_neighbours(lists: DataFrame, k: int) -> int:
 def _divide_space(points: Measured, features: Sequence[str], k: int) -> Cells:
     capacity = max(rows_per_task(points.frame.sparkSession) // 4, 4 * k)
     if points.rows <= capacity:
-        return Cells(np.zeros((1, len(features))), capacity)
+        return Cells.fit(np.zeros((1, len(features))), capacity)
     fraction = min(1.0, max(_SAMPLE_PER_CELL, 4 * k) / capacity, _MAX_SAMPLE / points.rows)
     sample = points.frame.select(*features).sample(fraction, seed=0).toArrow()
-    return Cells(as_matrix(sample, features), max(int(capacity * fraction), 2 * k), fewest=k)
+    return Cells.fit(as_matrix(sample, features), max(int(capacity * fraction), 2 * k), fewest=k)
 
 
 @dataclass(frozen=True)
@@ -161,6 +165,7 @@ class _CellSearch:
     points: DataFrame
     features: tuple[str, ...]
     k: int
+    tasks: int
     may_crowd: bool
 
     def run(self, probes: DataFrame, cells: Broadcast | None = None) -> DataFrame:
@@ -175,11 +180,13 @@ class _CellSearch:
         schema = T.StructType([T.StructField(name, kind) for name, kind in types.items()])
 
         def search(block: pa.Table) -> pa.Table:
-            return _search_block(block, features, entry.names, k, cells.value if cells else None)
+            return _search_block(block, features, entry.names, k, cells and Cells(*cells.value))
 
         blocks = self._split_crowded_cells(rows) if self.may_crowd else None
         if blocks is None:
-            return rows.groupBy("_cell").applyInArrow(search, schema)
+            # Cells are few bytes but much work, so Spark must not merge them into larger tasks.
+            dealt = rows.repartitionById(self.tasks, "_cell")
+            return dealt.groupBy("_cell").applyInArrow(search, schema)
         return self.merge(blocks.groupBy("_cell", "_block").applyInArrow(search, schema))
 
     def merge(self, lists: DataFrame) -> DataFrame:
@@ -237,6 +244,6 @@ def _search_block(
         radius2[full] = distance2[ends[1:][full] - 1]
         visitor, cell = cells.reach(places, radius2)
         visitor, cell = visitor[cell != here], cell[cell != here]
-    beyond = per_probe(visitor, pa.array(cell))
+    beyond = per_probe(visitor, pa.array(cell, pa.int32()))
     found = {"neighbours": lists, "_beyond": beyond, "_clearance2": clearance2}
     return pa.table({name: probes[name] for name in features} | found)

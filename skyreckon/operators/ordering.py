@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyreckon.runtime import Measured, measure, rows_per_task, stage
+from skyreckon.runtime import Measured, measure, rows_per_task, stage, stage_columns
 
 Order = Sequence[Column | str]
 
@@ -64,7 +65,7 @@ def running_totals(
         .select(part, F.expr("before AS _offset"), F.expr("total AS _total"))
     )
     return (
-        _window_totals(sliced, ["_slice", *by], order, weight)
+        _window_totals(sliced.repartitionById(slices, "_slice"), ["_slice", *by], order, weight)
         .withColumn("_part", part)
         .join(F.broadcast(offsets), "_part", "left")
         .withColumns(
@@ -93,3 +94,22 @@ def number_rows(
     """Number the rows of each group from 0 without gaps. ``order`` must leave no ties."""
     placed = running_totals(table, by, order, F.lit(1))
     return placed.withColumnRenamed("before", into).drop("tied", "total")
+
+
+def sort_and_number(df: DataFrame, order: Order, into: str) -> DataFrame:
+    """Stage a wide table in sorted order, numbered from 0; tied rows are numbered in any order.
+
+    Unlike :func:`number_rows`, this moves the rows only once. Each sorted partition numbers its own
+    rows, and the partition sizes turn those numbers into overall ones.
+    """
+    # The input partition comes last in the order so that a run of tied rows can still be split.
+    ordered = df.withColumn("_source", F.spark_partition_id()).orderBy(*order, "_source")
+    placed = stage_columns(
+        ordered.drop("_source").withColumns(
+            {"_slice": F.spark_partition_id(), into: F.monotonically_increasing_id() % 2**33}
+        )
+    )
+    sizes = dict(placed.groupBy("_slice").count().collect())
+    starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=0)
+    start = F.expr(f"array({', '.join(f'{n}L' for n in starts)})[_slice]")
+    return placed.withColumn(into, start + F.col(into)).drop("_slice")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from skyreckon.functions.columns import all_of, quoted
 from skyreckon.functions.numbers import is_decimal, known
-from skyreckon.operators.quantiles import QUARTILES, melt, quantiles, value_counts
+from skyreckon.operators.quantiles import QUARTILES, melt, quantile, ranked_values, value_counts
 from skyreckon.runtime import small_table
 
 NUMERIC_PERCENT = 90
@@ -64,10 +64,15 @@ def moments(df: DataFrame, variables: Sequence[str], by: Sequence[str] = ()) ->
         F.expr("skewness(value) AS g1"),
         F.expr("kurtosis(value) AS g2"),
     )
+    return _corrected(totals, by)
+
+
+def _corrected(totals: DataFrame, keep: Iterable[str]) -> DataFrame:
+    """Add ``std``, and turn the population shapes ``g1`` and ``g2`` into sample-corrected ones."""
     shape = "CASE WHEN n < {} THEN NULL WHEN minimum = maximum THEN 0 ELSE {} END"
     return totals.selectExpr(
         "variable",
-        *map(quoted, by),
+        *map(quoted, keep),
         "n",
         "minimum",
         "mean",
@@ -80,10 +85,29 @@ def moments(df: DataFrame, variables: Sequence[str], by: Sequence[str] = ()) ->
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """:func:`moments` and exact quartiles of each column that has values."""
-    counts = value_counts(melt(df, columns), ["variable"])
-    one_row_per_column = quantiles(counts, ["variable"], QUARTILES).drop("n")
-    described = moments(df, columns).join(F.broadcast(one_row_per_column), "variable")
+    """The figures of :func:`moments` and exact quartiles, for each column that has values.
+
+    The table is scanned once; all figures come from the counts of its distinct values.
+    """
+    counts = value_counts(melt(df, columns).where("value IS NOT NULL"), ["variable"])
+    centres = ranked_values(counts, ["variable"]).groupBy("variable").agg(
+        F.expr("sum(freq * value) / sum(freq) AS mean"),
+        *[quantile(p).alias(name) for name, p in QUARTILES.items()],
+    )
+    m2, m3, m4 = (f"(sum(freq * pow(value - mean, {power})) / sum(freq))" for power in (2, 3, 4))
+    totals = (
+        counts.frame.join(F.broadcast(centres), "variable")
+        .groupBy("variable", "mean", *QUARTILES)
+        .agg(
+            F.expr("sum(freq) AS n"),
+            F.expr("min(value) AS minimum"),
+            F.expr("max(value) AS maximum"),
+            F.expr(f"if(count(1) = 1, 0, {m2}) AS variance"),
+            F.expr(f"try_divide({m3}, pow({m2}, 1.5)) AS g1"),
+            F.expr(f"try_divide({m4}, pow({m2}, 2)) - 3 AS g2"),
+        )
+    )
+    described = _corrected(totals, keep=QUARTILES)
     figures = "n minimum q1 median mean q3 maximum std variance skewness kurtosis".split()
     return described.selectExpr("variable AS column_name", *figures)
 

@@ -104,8 +104,9 @@ def mid_ranks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     counts = value_counts(melt(df, columns), ["variable"])
     placed = ranked_values(counts, ["variable"])
     ranks = measure(placed.selectExpr("variable", "value", "before + (tied + 1) / 2 AS rank"))
-    for name in columns:
+    keys = {name: f"_value{i}" for i, name in enumerate(columns)}
+    ranked = values = df.withColumns({key: as_double(df, name) for name, key in keys.items()})
+    for name, key in keys.items():
         own = ranks.frame.where(F.col("variable") == name).select("value", "rank")
-        own = ranks.reduced(own.toDF("_value", f"{name}_rank"))
-        df = lookup(df.withColumn("_value", as_double(df, name)), own, ["_value"])
-    return df.drop("_value")
+        ranked = lookup(ranked, ranks.reduced(own.toDF(key, f"{name}_rank")), [key], like=values)
+    return ranked.drop(*keys.values())

@@ -47,7 +47,10 @@ class LinearModel:
 
     @classmethod
     def from_dict(cls, saved: dict) -> LinearModel:
-        figures = {k: tuple(v) if isinstance(v, list) else v for k, v in (saved["fit"] or {}).items()}
+        figures = {
+            name: tuple(value) if isinstance(value, list) else value
+            for name, value in (saved["fit"] or {}).items()
+        }
         return cls(tuple(saved["features"]), saved["target"], Fit(**figures) if figures else None)
 
 
@@ -93,7 +96,8 @@ def ols_metrics(spark: SparkSession, model: LinearModel) -> DataFrame:
     """One row on the quality of the fit, measured on the rows it was fitted to."""
     fit = model.fit
     rows = [(model.target, fit.n, fit.r2, fit.r2_adj, fit.rmse)] if fit else []
-    return small_table(spark, rows, "target string, n bigint, r2 double, r2_adj double, rmse double")
+    schema = "target string, n bigint, r2 double, r2_adj double, rmse double"
+    return small_table(spark, rows, schema)
 
 
 def ols_inference(spark: SparkSession, model: LinearModel, alpha: float = 0.05) -> DataFrame:
@@ -106,7 +110,8 @@ def ols_inference(spark: SparkSession, model: LinearModel, alpha: float = 0.05)
             error = (variance * fit.sse / fit.freedom) ** 0.5
             t = value / error if error else None
             p = tails.student_tail(t, fit.freedom) if error else None
-            rows.append((term, value, error, t, p, value - critical * error, value + critical * error))
+            margin = critical * error
+            rows.append((term, value, error, t, p, value - margin, value + margin))
     figures = ("estimate", "std_error", "t_value", "p_value", "ci_lower", "ci_upper")
     return small_table(spark, rows, "term string, " + ", ".join(f"{f} double" for f in figures))
 
@@ -121,7 +126,9 @@ def ols_diagnostics(
 ) -> DataFrame:
     """Each row's ``actual`` and ``prediction`` against each variable's value, for plotting."""
     cells = [part for name in variables for part in (F.lit(name), _number(df, name))]
-    paired = df.withColumns({"actual": _number(df, model.target), "prediction": model.prediction(df)})
+    paired = df.withColumns(
+        {"actual": _number(df, model.target), "prediction": model.prediction(df)}
+    )
     pairs = F.stack(F.lit(len(variables)), *cells).alias("variable", "value")
     return paired.select(*keep, pairs, "actual", "prediction")
 

@@ -55,7 +55,8 @@ def _quotas(df: DataFrame, label: str, test_share: float) -> Measured:
     sizes = measure(df.groupBy(label).agg(F.count("*").alias("size")))
     places = f"(all_rows * {share.numerator} + {share.denominator - 1}) div {share.denominator}"
     product = f"CAST({places} AS decimal(19)) * CAST(size AS decimal(18))"
-    classes = sizes.frame.withColumn("all_rows", sizes.frame.agg(F.sum("size")).scalar()).selectExpr(
+    all_rows = sizes.frame.agg(F.sum("size")).scalar()
+    classes = sizes.frame.withColumn("all_rows", all_rows).selectExpr(
         quoted(label),
         "size",
         f"{places} AS places",

@@ -26,7 +26,7 @@ def approx_quantiles(
     by: Sequence[str] = (),
     rank_error: float = 0.0005,
 ) -> DataFrame:
-    """Per variable and group: the exact count ``n`` and quantiles within ``rank_error * n`` ranks."""
+    """Per variable and group: the count ``n``, and quantiles within ``rank_error * n`` ranks."""
     sketch = F.percentile_approx("value", list(wanted.values()), math.ceil(1 / rank_error))
     return (
         melt(df, variables, by)
@@ -77,7 +77,8 @@ def frequent_terms(documents: DataFrame, share: float) -> DataFrame:
             terms = batch["terms"].flatten().cast(pa.string())
             seen += len(terms)
             fresh = pa.table(pc.value_counts(terms).flatten(), schema=schema)
-            added = pa.concat_tables([summary, fresh]).group_by("term").aggregate([("count", "sum")])
+            both = pa.concat_tables([summary, fresh])
+            added = both.group_by("term", use_threads=False).aggregate([("count", "sum")])
             counts = added["count_sum"].to_numpy()
             if len(counts) > counters:
                 counts = counts - np.partition(counts, -counters - 1)[-counters - 1]

@@ -17,7 +17,7 @@ from skyreckon.functions.columns import let, quoted
 from skyreckon.functions.transliteration import transliterate
 from skyreckon.operators.joins import lookup
 from skyreckon.operators.ordering import number_rows, top_per_group
-from skyreckon.runtime import measure
+from skyreckon.runtime import measure, stage
 
 MIN_DOCUMENTS = 3
 
@@ -75,11 +75,19 @@ def term_counts(documents: DataFrame, key: str | None = None, min_documents: int
 
     Given a document ``key``, ``first_seen`` is the lowest one among the term's documents.
     """
-    first = [F.min(key).alias("first_seen")] if key else []
+    keys = [quoted(key)] if key else []
+    # In a sorted document, only the last occurrence of a term differs from the next term.
+    in_turn = "inline_outer(arrays_zip(terms, slice(terms, 2, size(terms)))) AS (term, next)"
     counts = (
-        term_frequencies(documents, [key] if key else [])
+        documents.selectExpr(*keys, "sort_array(terms) AS terms")
+        .selectExpr(*keys, in_turn)
+        .where("term IS NOT NULL")
         .groupBy("term")
-        .agg(F.expr("sum(occurrences) AS occurrences"), F.expr("count(1) document_count"), *first)
+        .agg(
+            F.expr("count(1) AS occurrences"),
+            F.expr("count_if(term IS DISTINCT FROM next) AS document_count"),
+            *[F.min(name).alias("first_seen") for name in keys],
+        )
     )
     return counts.where(f"document_count >= {min_documents}") if min_documents > 1 else counts
 
@@ -122,9 +130,9 @@ def top_unigrams(counts: DataFrame, n: int, by: Sequence[str] = ()) -> DataFrame
 
 def top_terms_by_group(documents: DataFrame, key: str, group: str, n: int) -> DataFrame:
     """:func:`top_unigrams` of each group, with their ``share`` of all the group's words."""
-    counts = measure(occurrence_counts(documents, key, [group]))
-    totals = counts.frame.groupBy(group).agg(F.expr("sum(occurrences) AS total"))
-    top = top_unigrams(counts.frame, n, [group]).join(totals, group)
+    counts = stage(occurrence_counts(documents, key, [group]))
+    totals = counts.groupBy(group).agg(F.expr("sum(occurrences) AS total"))
+    top = lookup(top_unigrams(counts, n, [group]), totals, [group], like=totals)
     return top.withColumn("share", F.expr("occurrences / total")).drop("total")
 
 
@@ -148,10 +156,10 @@ def document_term_matrix(
     documents: DataFrame, key: str, min_documents: int = MIN_DOCUMENTS
 ) -> DataFrame:
     """The non-zero cells of a count matrix whose ``term_index`` numbers terms alphabetically."""
-    cells = measure(term_frequencies(documents, [key])).frame
-    common = cells.groupBy("term").count().where(f"count >= {min_documents}").drop("count")
+    documents = stage(documents.select(key, F.sort_array("terms").alias("terms")))
+    common = term_counts(documents, min_documents=min_documents).select("term")
     vocabulary = number_rows(common, ["term"], into="term_index")
-    return lookup(cells, vocabulary, ["term"], "inner").selectExpr(
+    return lookup(term_frequencies(documents, [key]), vocabulary, ["term"], "inner").selectExpr(
         quoted(key), "term_index", "term", "bigint(occurrences) AS occurrences"
     )
 

@@ -78,7 +78,7 @@ def trend_fit(series: DataFrame, y: str, by: Sequence[str] = ()) -> DataFrame:
         F.expr(f"if(min({y}) = max({y}), 0, regr_slope({y}, t)) AS slope"),
         F.expr(f"if(min({y}) = max({y}), 0, regr_syy({y}, t)) AS sst"),
     )
-    # What is left of a perfect fit is floating-point noise, and must not pass for an error variance.
+    # What is left of a perfect fit is floating-point noise, and must not pass for a variance.
     left = "sst - slope * slope * t_squares"
     return (
         sums.where("months >= 3")
@@ -126,7 +126,8 @@ def trend_coefficients(fits: DataFrame, by: Sequence[str] = (), alpha: float = A
 
 def trend_forecast(fits: DataFrame, horizon: int) -> DataFrame:
     """Extend each fit by ``horizon`` rows of ``month_end``, ``t`` and an unrounded ``forecast``."""
-    return fits.withColumn("t", F.expr(f"explode(sequence(months, months + {horizon - 1}))")).withColumns(
+    future = F.expr(f"explode(sequence(months, months + {horizon - 1}, 1))")
+    return fits.withColumn("t", future).withColumns(
         {
             "month_end": F.expr("last_day(add_months(last_month, int(t - months) + 1))"),
             "forecast": F.expr("intercept + slope * t"),

@@ -29,10 +29,12 @@ def run(
     out_dir: str,
     k: int = CLUSTERS,
     features: Sequence[str] = aviation.LOCATION,
+    allow_empty: bool = False,
 ) -> JobResult:
     """Write the complete records with their cluster, the centroids and sizes, and an audit.
 
-    ``aircraft_age`` is derived if it is among the features. Having no complete record is an error.
+    ``aircraft_age`` is derived if it is among the features. Unless ``allow_empty``, having no
+    complete record is an error.
     """
     records = with_record_numbers(load_records(spark, source))
     audited = {"features": features}
@@ -44,7 +46,7 @@ def run(
     findings = audit.collect()
     for finding in findings:
         log.info("Complete in %s: of %d records, %d kept and %d lost", *finding)
-    if not findings[0].kept:
+    if not (findings[0].kept or allow_empty):
         raise ValueError(f"No record has all of {', '.join(features)}, so none can be clustered")
 
     started, model = fit(records, k, features)

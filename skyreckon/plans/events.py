@@ -32,14 +32,15 @@ def clean_events(raw: DataFrame) -> EventStages:
     but the weather statistics only over those that also have a usable place.
     """
     required = [name for name in aviation.EVENTS if name != "ev_state"]
-    dated = stage(
+    # Staged before any filter, which Spark would push down with its own copy of the parsing.
+    parsed = stage(
         filters.select_existing(raw, aviation.EVENTS, required)
         .transform(normalize.parse_dates, "ev_date", aviation.EVENT_DATE_FORMATS)
-        .transform(filters.filter_since, "ev_date", aviation.FIRST_DAY)
         .transform(normalize.normalize_clock, "ev_time")
         .transform(normalize.normalize_latitude)
         .transform(normalize.normalize_longitude)
     )
+    dated = filters.filter_since(parsed, "ev_date", aviation.FIRST_DAY)
     timed = impute.impute_mean_clock(dated, "ev_time")
     placed = filters.drop_blank(timed, ["ev_city", "ev_country"])
     located = filters.filter_coordinates(placed)
@@ -92,10 +93,8 @@ def triage(raw: DataFrame) -> DataFrame:
 
 def quarantine_rejects(raw: DataFrame, folder: str) -> DataFrame:
     """Store the events that cleaning drops, with a ``reason``, and return what was stored."""
-    rejects = (
-        triage(raw)
-        .where(F.col("status") != ACCEPTED)
-        .select(*raw.columns, F.col("status").alias("reason"), "bad_value")
-    )
+    # Exploding none or one reason keeps the rejects; a filter would parse every field over again.
+    reason = F.explode(F.array_remove(F.array("status"), ACCEPTED)).alias("reason")
+    rejects = triage(raw).select(*raw.columns, reason, "bad_value")
     rejects.write.parquet(folder, mode="overwrite")
     return raw.sparkSession.read.schema(rejects.schema).parquet(folder)

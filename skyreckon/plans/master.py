@@ -18,7 +18,7 @@ from skyreckon.operators.children import child_totals, first_non_null
 from skyreckon.operators.joins import enrich_left, join_fanout
 from skyreckon.operators.normalize import coerce_types, uppercase_labels
 from skyreckon.plans.events import clean_events
-from skyreckon.runtime import concurrently, stage
+from skyreckon.runtime import concurrently, stage_columns
 from skyreckon.sources import csv_files, files
 
 log = logging.getLogger(__name__)
@@ -92,7 +92,7 @@ def master_stages(sources: Sources) -> dict[str, DataFrame]:
     """
     sources = Sources(*[csv_files.null_missing_tokens(table, keep=["ev_id"]) for table in sources])
     events = clean_events(sources.events)
-    joined = stage(attach_children(sources._replace(events=events.clean.drop("ev_state"))))
+    joined = stage_columns(attach_children(sources._replace(events=events.clean.drop("ev_state"))))
     identified = identify_aircraft(joined)
     return {
         "loaded": sources.events,

@@ -48,7 +48,7 @@ def analyses(stop_words: Iterable[str] | None = None) -> dict[str, Callable[...,
         "rank_test_report": rank_tests.run,
         "injury_regression": injury_model.run,
         "event_type_classifier": classifier.run,
-        "location_clusters": clusters.run,
+        "location_clusters": partial(clusters.run, allow_empty=True),
         "monthly_forecast": forecast.run,
         "narrative_term_report": partial(narratives.run, stop_words=stop_words),
     }

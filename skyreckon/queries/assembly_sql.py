@@ -16,7 +16,7 @@ from skyreckon.queries.fragments_sql import (
 
 def _first_values(aircraft: str, columns=aviation.AIRCRAFT_DETAILS) -> str:
     firsts = ", ".join(
-        f"arg_min({real(name) if name == 'num_eng' else name}, row_no) AS {name}" for name in columns
+        f"arg_min({real(c) if c == 'num_eng' else c}, row_no) AS {c}" for c in columns
     )
     return f"""SELECT ev_id, {firsts}, count(*) AS aircraft_rows FROM {aircraft}
         WHERE ev_id IS NOT NULL GROUP BY ev_id"""
@@ -75,7 +75,8 @@ SELECT * FROM (
 
 def _without_tokens(rows: str, table: str) -> str:
     texts = [c for c, kind in aviation.TABLES[table].items() if kind == "string" and c != "ev_id"]
-    return f"SELECT * REPLACE ({', '.join(f'{without_token(c)} AS {c}' for c in texts)}) FROM {rows}"
+    nulled = ", ".join(f"{without_token(c)} AS {c}" for c in texts)
+    return f"SELECT * REPLACE ({nulled}) FROM {rows}"
 
 
 def _stages(events: str) -> str:

@@ -24,7 +24,8 @@ def _with_band(records: DataFrame) -> DataFrame:
 
 def location_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cluster job on coordinates; return each record's start, cluster and centroid."""
-    result = clusters.run(spark, read_records(spark, data_dir), scratch_folder(spark, "clusters"))
+    out_dir = scratch_folder(spark, "clusters")
+    result = clusters.run(spark, read_records(spark, data_dir), out_dir, allow_empty=True)
     return result.table.select("record_no", *LOCATION, "start_cluster", "cluster", *_CENTROID)
 
 

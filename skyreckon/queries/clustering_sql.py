@@ -18,7 +18,8 @@ def _nearest(group: str, nearest: str) -> str:
     SELECT record_no, r.{group}, c.{group} AS {nearest}, centroid_latitude, centroid_longitude
     FROM {_LOCATED} r LEFT JOIN LATERAL (
         SELECT * FROM ({_centroids(group)})
-        ORDER BY pow(r.latitude - centroid_latitude, 2) + pow(r.longitude - centroid_longitude, 2), 1
+        ORDER BY pow(r.latitude - centroid_latitude, 2) + pow(r.longitude - centroid_longitude, 2),
+            {group}
         LIMIT 1
     ) c ON true"""
 

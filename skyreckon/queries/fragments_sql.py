@@ -88,7 +88,9 @@ def without_token(text: str) -> str:
 
 def long_values(variables=aviation.MEASURES, keep="ev_type", table="accident_records") -> str:
     """A subquery with one ``variable`` and ``value`` per cell."""
-    cells = (f"SELECT {keep}, '{v}' AS variable, {real(v)} AS value FROM {table}" for v in variables)
+    cells = (
+        f"SELECT {keep}, '{v}' AS variable, {real(v)} AS value FROM {table}" for v in variables
+    )
     return f"({union_all(cells)})"
 
 

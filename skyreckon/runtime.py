@@ -36,6 +36,7 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording Python call sites costs about a dozen JVM calls per column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -91,6 +92,14 @@ def stage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stage_columns(df: DataFrame) -> DataFrame:
+    """Like :func:`stage`, but as Parquet, for a wide table whose readers need few columns."""
+    spark = df.sparkSession
+    folder = scratch_folder(spark, "staged")
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for a while. Its lineage stays, so lost parts are recomputed."""

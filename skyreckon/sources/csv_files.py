@@ -6,7 +6,7 @@ a bounded number of records each, and anything read more than once is better sto
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,12 +136,12 @@ def inspect_fields(text: DataFrame) -> DataFrame:
     )
 
 
-def csv_scan(spark: SparkSession, path: str, declared: Mapping[str, str] | None = None) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV without a schema: missing tokens become null, and all-number columns numeric.
 
-    Types are judged from every row, in one pass. ``declared`` overrides them for some columns.
+    Types are judged from every row, in one pass.
     """
     text = null_missing_tokens(csv_scan_text(spark, path))
     numbers = inspect_fields(text).where("kind = 'number'").collect()
     types = {row.column_name: "bigint" if row.whole else "double" for row in numbers}
-    return coerce_types(text, types | dict(declared or {}))
+    return coerce_types(text, types)

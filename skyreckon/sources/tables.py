@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from skyreckon import aviation
 from skyreckon.functions.columns import ddl, quoted
 from skyreckon.operators.normalize import coerce_types, parse_dates
-from skyreckon.operators.ordering import number_rows
-from skyreckon.runtime import collect_bounded, stage
+from skyreckon.operators.ordering import sort_and_number
+from skyreckon.runtime import collect_bounded
 from skyreckon.sources import files
 from skyreckon.sources.csv_files import csv_scan_text
 from skyreckon.sources.stored import StoredTable
@@ -96,8 +96,7 @@ def with_record_numbers(records: DataFrame) -> DataFrame:
     if "record_no" in records.columns:
         return records
     columns = [quoted(name) for name in records.columns]
-    keyed = records.withColumns(
-        {"_content": F.xxhash64(*columns), "_copy": F.monotonically_increasing_id()}
-    )
-    order = [name for name in ("ev_id", "_content", "_copy") if name in keyed.columns]
-    return stage(number_rows(keyed, order, into="record_no").select("record_no", *columns))
+    content = ", ".join(f"{name}, {name} IS NULL" for name in columns)
+    keyed = records.withColumn("_content", F.expr(f"xxhash64({content})"))
+    order = [name for name in ("ev_id", "_content") if name in keyed.columns]
+    return sort_and_number(keyed, order, into="record_no").selectExpr("record_no", *columns)

@@ -55,7 +55,8 @@ def awkward_tables() -> dict[str, list[dict]]:
         return f"{prefix}{0 if draw.random() < 1 / 3 else draw.randrange(count)}"
 
     def day() -> datetime:
-        return datetime(draw.choice((2018, 2019, 2020, 2022)), 1, 1) + timedelta(draw.randrange(330))
+        new_year = datetime(draw.choice((2018, 2019, 2020, 2022)), 1, 1)
+        return new_year + timedelta(draw.randrange(330))
 
     def narrative() -> str | None:
         prose = " ".join(draw.choices(SENTENCES, k=draw.randint(1, 3)))
@@ -135,7 +136,9 @@ def awkward_tables() -> dict[str, list[dict]]:
             "acft_model": str(draw.randrange(12)) if draw.random() < 0.97 else None,
             "damage": mostly(draw.choice(("SUBS", "SUBS", "DEST", "MINR")), "UNK"),
             "num_eng": 1.0 if make == "MAKE0" else mostly(seats / 2 % 5, NAN),
-            "acft_year": mostly(float(draw.randrange(1970, 2018)), NAN, 0.0, 2021.0, 2029.0, 1999.5),
+            "acft_year": mostly(
+                float(draw.randrange(1970, 2018)), NAN, 0.0, 2021.0, 2029.0, 1999.5
+            ),
             "total_seats": mostly(seats, NAN, 600.0, 7400.0),
             "inj_total": mostly(int(seats / 2) + draw.randrange(3), 0, 300, -3),
             "narr_cause": narrative(),

@@ -22,7 +22,8 @@ def chi_square_tail(statistic: float, freedom: int) -> float:
 
 def student_tail(statistic: float, freedom: int) -> float:
     """Both tails by Simpson's rule, after substituting t = sqrt(freedom) * tan(angle)."""
-    angles, step = np.linspace(math.atan(abs(statistic) / freedom**0.5), math.pi / 2, 400_001, True, True)
+    start = math.atan(abs(statistic) / freedom**0.5)
+    angles, step = np.linspace(start, math.pi / 2, 400_001, retstep=True)
     log_beta = math.lgamma(freedom / 2) + math.lgamma(0.5) - math.lgamma(freedom / 2 + 0.5)
     y = np.cos(angles) ** (freedom - 1)
     area = step / 3 * (y[0] + 4 * y[1::2].sum() + 2 * y[2:-1:2].sum() + y[-1])
@@ -105,7 +106,8 @@ def neighbours(queries: pd.DataFrame, train: pd.DataFrame, features, k: int) ->
     for key, point in zip(queries.record_no, queries[list(features)].to_numpy(float)):
         squares = ((points - point) ** 2).sum(axis=1)
         close = np.flatnonzero(squares <= np.partition(squares, k)[k])
-        ranked = [i for i in close[np.argsort(squares[close], kind="stable")[: k + 1]] if keys[i] != key]
+        best = close[np.argsort(squares[close], kind="stable")[: k + 1]]
+        ranked = [i for i in best if keys[i] != key]
         found += [(key, n, keys[i], squares[i] ** 0.5) for n, i in enumerate(ranked[:k], start=1)]
     return pd.DataFrame(found, columns=["record_no", "neighbour_rank", "neighbour_no", "distance"])
 

@@ -4,6 +4,7 @@ Queries are checked on two sets of tables: the generated ones with default setti
 one with settings under which every operator takes its large-data path.
 """
 
+import contextlib
 import os
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -41,7 +42,9 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": _QUICK_JVM,
     }
-    session = build_session("local[*]", settings)
+    # Started elsewhere, the workers cannot import the package, just as on a bare cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

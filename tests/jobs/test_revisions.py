@@ -33,7 +33,9 @@ def test_merging_in_pieces_and_twice_gives_the_latest_versions(messages, tmp_pat
     raw = messages((0, "a", 5, "old"), (0, "b", 5, "old"), (0, "c", None, "old"))
     events = revisions.store_events(raw.select(*aviation.RAW_EVENTS), str(tmp_path))
     late = messages((7, "b", 5, None), (8, "c", None, "tie"), (9, "d", 1, "stale"))
-    early = messages((1, "a", 4, "stale"), (2, "a", None, "stale"), (3, "b", 5, "x"), (4, "d", 2, "new"))
+    early = messages(
+        (1, "a", 4, "stale"), (2, "a", None, "stale"), (3, "b", 5, "x"), (4, "d", 2, "new")
+    )
     for batch in (late, early, late):
         revisions.merge_updates(events, batch)
     expected = [("a", "old", None), ("b", None, 7), ("c", "tie", 8), ("d", "new", 4)]
@@ -58,7 +60,8 @@ def test_a_crash_between_writing_a_batch_and_saving_progress_doubles_nothing(
     with pytest.raises(StreamingQueryException, match="lost the machine"):
         catch_up(Crashing, messages((2, "a", 9, "latest"), (3, "b", 1, "first")))
     result = catch_up(EventUpsert, messages((1, "a", 1, "late"), (3, "b", 1, "first")))
-    assert_same_rows(result["ev_id", "ev_city", "versions"], [("a", "latest", 2), ("b", "first", 1)])
+    expected = [("a", "latest", 2), ("b", "first", 1)]
+    assert_same_rows(result["ev_id", "ev_city", "versions"], expected)
 
 
 def test_centroids_are_added_as_points_appear_and_a_repeated_batch_counts_once(

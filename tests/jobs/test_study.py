@@ -52,7 +52,8 @@ def test_descriptive_outputs(out_dir, master):
         assert read_csv(folder / name).inj_sum.sum() == master.inj_total.sum()
     assert read_csv(folder / "injury_by_type").inj_count.sum() == master.ev_type.count()
     assert read_csv(folder / "injury_box_stats").n.sum() == master.ev_type.count()
-    assert read_csv(folder / "injury_histogram").n.agg(["size", "sum"]).tolist() == [30, len(master)]
+    bins = read_csv(folder / "injury_histogram")
+    assert len(bins) == 30 and bins.n.sum() == len(master)
 
 
 def test_chart_outputs(spark, out_dir):

@@ -79,13 +79,16 @@ def test_untyped_records_get_the_type_of_their_neighbours(tables):
     assert_same_rows(actual, expected[actual.column_names])
 
 
-@checks(queries.category_neighbours, queries.leave_one_out_report, queries.confusion_by_neighbour_count)
+@checks(
+    queries.category_neighbours, queries.leave_one_out_report, queries.confusion_by_neighbour_count
+)
 def test_leaving_each_record_out(tables):
     rows = encoded(tables.records)
     pairs = neighbours(rows, rows, FEATURE_CODES, 15)
     assert_same_rows(tables.arrow(queries.category_neighbours), pairs.query("neighbour_rank <= 5"))
     by_k = {k: votes(pairs[pairs.neighbour_rank <= k], rows).predicted for k in range(1, 16)}
-    assert_same_rows(tables.arrow(queries.leave_one_out_report), class_report(rows.ev_type, by_k[5]))
+    report = class_report(rows.ev_type, by_k[5])
+    assert_same_rows(tables.arrow(queries.leave_one_out_report), report)
     matrices = [(k, *cell) for k in by_k for cell in confusion(rows.ev_type, by_k[k])]
     assert_same_rows(tables.arrow(queries.confusion_by_neighbour_count), matrices)
 

@@ -41,7 +41,7 @@ def test_forecast_with_intervals(tables):
 @checks(forecasting.forecast_by_type)
 def test_each_type_has_a_forecast_of_its_own(tables):
     types = tables.records.groupby("ev_type")
-    expected = pd.concat(extended_series(rows).tail(20).assign(ev_type=name) for name, rows in types)
+    expected = pd.concat(extended_series(rows).tail(20).assign(ev_type=t) for t, rows in types)
     actual = tables.arrow(forecasting.forecast_by_type)
     assert_same_rows(actual, expected[actual.column_names])
 

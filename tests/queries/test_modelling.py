@@ -41,7 +41,8 @@ def test_fit_under_the_master_caps(tables):
     predictions = tables.result(modelling.injury_predictions)
     assert_same_rows(predictions, kept[predictions.columns])
     assert_same_rows(tables.arrow(modelling.injury_coefficients), zip(TERMS, least_squares(kept)))
-    assert_same_rows(tables.arrow(modelling.injury_fit_quality), [("inj_total", *fit_figures(kept))])
+    figures = [("inj_total", *fit_figures(kept))]
+    assert_same_rows(tables.arrow(modelling.injury_fit_quality), figures)
 
 
 @checks(modelling.regression_inference)
@@ -55,7 +56,8 @@ def test_inference(tables):
 def test_diagnostics(tables):
     kept = predicted(tables.records, CAPS).fillna({"inj_total": 0})
     pairs = kept.assign(actual=kept.inj_total, prediction=kept.pred_inj_total).melt(
-        ["record_no", "actual", "prediction"], ["inj_total", "vis_sm", "wind_vel_kts", "total_seats"]
+        ["record_no", "actual", "prediction"],
+        ["inj_total", "vis_sm", "wind_vel_kts", "total_seats"],
     )
     actual = tables.result(modelling.prediction_pairs)
     assert_same_rows(actual, pairs[actual.columns])
@@ -69,7 +71,8 @@ def test_diagnostics(tables):
 @checks(modelling.regression_by_make)
 def test_each_make_reaches_the_least_error_even_with_dependent_features(tables):
     fits = tables.result(modelling.regression_by_make).set_index("acft_make")
-    makes = {m: g for m, g in within_caps(tables.records, CAPS).groupby("acft_make") if len(g) >= 30}
+    by_make = within_caps(tables.records, CAPS).groupby("acft_make")
+    makes = {make: rows for make, rows in by_make if len(rows) >= 30}
     assert sorted(fits.index) == sorted(makes)
     for make, rows in makes.items():
         fit = fits.loc[make]

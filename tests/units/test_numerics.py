@@ -36,7 +36,9 @@ def test_student_critical_values_match_the_printed_tables():
 @repeatable
 @given(
     st.integers(1, 4).flatmap(
-        lambda d: arrays(float, st.tuples(st.integers(2, 300), st.just(d)), elements=st.integers(-4, 9))
+        lambda width: arrays(
+            float, st.tuples(st.integers(2, 300), st.just(width)), elements=st.integers(-4, 9)
+        )
     ),
     st.integers(1, 20),
     st.sampled_from([0.0, 2.0, np.inf]),
@@ -62,7 +64,7 @@ def test_cell_search_copes_with_queries_that_are_equally_far_from_everything():
 def test_cells_stay_balanced_on_clustered_points():
     random = np.random.default_rng(1)
     points = np.vstack([random.normal(0, 1e-6, (4000, 2)), random.normal(0, 100, (8000, 2))])
-    sizes = np.bincount(Cells(points, 500).home(points))
+    sizes = np.bincount(Cells.fit(points, 500).home(points))
     assert 250 <= sizes[sizes > 0].min() and sizes.max() <= 500
 
 
@@ -82,7 +84,8 @@ def test_dependent_features_reach_the_least_error_but_allow_no_inference():
     x, noise = np.random.default_rng(2).normal(size=(2, 40))
     variables = np.column_stack([x, 0.1 * x + 7, np.full(40, 57.3), 2 * x + noise])
     found = fit(variables)
-    residuals = variables[:, -1] - found.coefficients[0] - variables[:, :-1] @ found.coefficients[1:]
+    intercept, *slopes = found.coefficients
+    residuals = variables[:, -1] - intercept - variables[:, :-1] @ slopes
     least = np.polyfit(x, variables[:, -1], 1, full=True)[1][0]
     assert (found.sse, residuals @ residuals) == pytest.approx((least, least))
     assert found.unit_variances is None

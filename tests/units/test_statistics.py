@@ -76,7 +76,8 @@ def test_a_fold_whose_training_rows_do_not_fix_the_fit_has_no_errors(table):
 
 def monthly(table, *counts):
     days = [datetime(2020, month, 15) for month, n in enumerate(counts, 1) for _ in range(n)]
-    return timeseries.resample_monthly(table("day timestamp_ntz", *days), "day", {"n": F.count("*")})
+    events = table("day timestamp_ntz", *days)
+    return timeseries.resample_monthly(events, "day", {"n": F.count("*")})
 
 
 def test_an_empty_month_counts_in_the_trend(table):
@@ -101,7 +102,8 @@ def test_a_numeric_regressor_is_used_as_it_is(table):
 
 
 def test_tied_votes_go_to_the_lowest_label_and_no_training_gives_no_vote(table):
-    train = table("id int, x int, label int", *zip(range(6), (1, 1, 2, 2, 3, 3), (2, 2, 1, 1, 0, 2)))
+    positions, labels = (1, 1, 2, 2, 3, 3), (2, 2, 1, 1, 0, 2)
+    train = table("id int, x int, label int", *zip(range(6), positions, labels))
     query = table("id int, x int", (9, 0))
     assert_same_rows(classify.knn_classify(query, train, ["x"], "id", "label", 5), [(9, 0, 1, 2)])
     untrained = classify.knn_classify(query, train.limit(0), ["x"], "id", "label", 5)
@@ -129,7 +131,7 @@ def test_decoding_gives_back_the_labels_and_marks_unknown_codes(table):
 
 def test_a_large_split_is_exact_and_ignores_partitioning(spark):
     def summary(partitions: int):
-        rows = spark.range(0, 100_001, 1, partitions).selectExpr("id", "int(log10(id + 1)) AS class")
+        rows = spark.range(0, 100_001, 1, partitions).selectExpr("id", "int(log10(id + 1)) class")
         test = stratified_split(rows, "id", "class", test_share=0.1).where("is_test")
         return sorted(rows_of(test.groupBy("class").agg(F.count("*"), F.sum("id"))))
 

@@ -50,7 +50,7 @@ def test_transliteration(table):
 
 
 def test_pairs_span_stop_words_but_not_documents_and_need_three_of_them(table):
-    texts = ["Loss of power"] * 3 + ["hard landing, hard landing, hard landing", "missing", None, "x"]
+    texts = [*["Loss of power"] * 3, "hard landing, " * 3, "missing", None, "x"]
     documents = narratives.documents(table("narr_cause string", *texts), ["of"])
     assert_same_rows(text.bigram_counts(documents), [("loss power", 3, 3)])
 
