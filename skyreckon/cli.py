@@ -22,17 +22,22 @@ from skyreckon.plans import (
     master,
     narratives,
     rank_tests,
+    revisions,
     study,
 )
 from skyreckon.runtime import build_session
 from skyreckon.sources.tables import read_table
 
 _RECORDS = "accident records: a catalog table, Parquet or headed CSV"
+_TABLES = "a folder of <table>.parquet"
 _EXPORTS = "a folder with the four source tables as CSV"
 
 
 def _export(spark: SparkSession, source: str, output: str, tables: Sequence[str]) -> DataFrame:
-    return exchange.export_tables(spark, tables, output, partial(read_table, spark, source))
+    report = exchange.export_tables(spark, tables, output, partial(read_table, spark, source))
+    if failed := report.where("status = 'failed'").collect():
+        raise SystemExit("\n".join(f"{row.table_name} failed: {row.message}" for row in failed))
+    return report
 
 
 def _load(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -54,9 +59,10 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    export = job("export", _export, "export tables as CSV", "a folder of <table>.parquet")
+    export = job("export", _export, "export tables as CSV", _TABLES)
     export.add_argument("--tables", nargs="+", default=aviation.SOURCE_TABLES)
     job("master", master.run, "build the master table", _EXPORTS)
+    job("refresh", revisions.run, "apply event updates to a stored master", _TABLES)
     job("load", _load, "store CSV records as a typed table", "CSV with month-first dates")
     job("describe", descriptive.run, "profile the numeric columns")
     job("charts", charts.run, "compute the tables behind the overview charts")

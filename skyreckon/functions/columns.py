@@ -30,6 +30,12 @@ def ddl(types: Mapping[str, str]) -> str:
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())
 
 
+def row_hash(columns: Iterable[str]) -> Column:
+    """A 64-bit hash of the columns that, unlike Spark's own, also depends on which are null."""
+    parts = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, columns))
+    return F.expr(f"xxhash64({parts})")
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     conditions = list(conditions)
     return reduce(lambda left, right: left & right, conditions) if conditions else F.lit(True)

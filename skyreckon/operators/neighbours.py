@@ -73,8 +73,7 @@ def with_other_neighbours(
     """
     df = keep_finite(df, features)
     points = _distinct_points(df, features, key, k + 1, carry)
-    places = Measured(points.frame.where("_copy = 1").select(*features), points.rows, points.size)
-    lists = _neighbour_lists(points, places, features, k + 1, int((1 - recall) * points.rows * k))
+    lists = _neighbour_lists(points, None, features, k + 1, int((1 - recall) * points.rows * k))
     others = f"slice(filter(neighbours, other -> other.key != {quoted(key)}), 1, {k})"
     return lookup(df, lists, features).withColumn("neighbours", F.expr(others))
 
@@ -105,9 +104,12 @@ def _distinct_points(
 
 
 def _neighbour_lists(
-    points: Measured, places: Measured, features: Sequence[str], k: int, may_miss: int = 0
+    points: Measured, places: Measured | None, features: Sequence[str], k: int, may_miss: int = 0
 ) -> DataFrame:
-    """The ``neighbours`` of each of the distinct ``places``; ``may_miss`` of them may be wrong."""
+    """The ``neighbours`` of each of the distinct ``places``, by default the points' own.
+
+    In all, ``may_miss`` neighbours are allowed not to be the true ones.
+    """
     spark = points.frame.sparkSession
     space = _divide_space(points, features, k)
     # Bounded by the sample, and sent as plain arrays, which executors can read without our classes.
@@ -118,14 +120,21 @@ def _neighbour_lists(
         return pa.array(Cells(*cells.value).home(np.column_stack(axes).astype(float)), pa.int32())
 
     home = F.arrow_udf(locate, T.IntegerType())(*features) if cell_count > 1 else F.lit(0)
+
+    def located(table: Measured) -> DataFrame:
+        rows = table.frame.withColumn("_cell", home)
+        return stage(rows) if cell_count > 1 else rows
+
+    members = located(points)
+    probes = located(places) if places else members.where("_copy = 1").select(*features, "_cell")
     search = _CellSearch(
-        points=points.frame.drop("_copy").withColumn("_cell", home),
+        points=members.drop("_copy"),
         features=tuple(features),
         k=k,
         tasks=min(cell_count, _MAX_TASKS),
-        may_crowd=max(points.rows, places.rows) > rows_per_task(spark),
+        may_crowd=max(points.rows, (places or points).rows) > rows_per_task(spark),
     )
-    at_home = places.frame.withColumns({"_cell": home, "_radius2": F.lit(np.inf)})
+    at_home = probes.withColumn("_radius2", F.lit(np.inf))
     if cell_count == 1:
         return search.run(at_home).drop(*_BORDER)
 

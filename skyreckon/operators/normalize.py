@@ -59,12 +59,16 @@ def clock_minutes(df: DataFrame, column: str, into: str) -> DataFrame:
     return df.withColumn(into, dates.clock_to_minutes(column))
 
 
-def normalize_latitude(df: DataFrame, column: str = "latitude", into: str | None = None):
+def normalize_latitude(
+    df: DataFrame, column: str = "latitude", into: str | None = None
+) -> DataFrame:
     """Decode latitude text to decimal degrees, without checking the range."""
     return df.withColumn(into or column, places.decode_latitude(F.col(column)))
 
 
-def normalize_longitude(df: DataFrame, column: str = "longitude", into: str | None = None):
+def normalize_longitude(
+    df: DataFrame, column: str = "longitude", into: str | None = None
+) -> DataFrame:
     """Decode longitude text to decimal degrees, without checking the range."""
     return df.withColumn(into or column, places.decode_longitude(F.col(column)))
 

@@ -40,16 +40,17 @@ def running_totals(
     Adds ``before`` (rows earlier in the order), ``tied`` (rows equal in it, this one included) and
     ``total`` (the whole group). Equal rows share a task, so aggregate repeats into weights first.
 
-    A table too large for one task is cut into slices of the sort order. Each slice is summed on
-    its own, and then offset by the totals of the slices before it.
+    If any group is too large for one task, the table is cut into slices of the sort order. Each
+    slice is summed on its own, and then offset by the totals of the slices before it.
     """
     table = measure(table)
     spark = table.frame.sparkSession
-    slices = math.ceil(table.rows / rows_per_task(spark))
-    if slices <= 1:
+    limit = rows_per_task(spark)
+    if table.rows <= limit or (by and _largest_group(table.frame, by) <= limit):
         return _window_totals(table.frame, by, order, weight)
 
-    slices = min(max(slices, spark.sparkContext.defaultParallelism), _MAX_SLICES)
+    slices = max(math.ceil(table.rows / limit), spark.sparkContext.defaultParallelism)
+    slices = min(slices, _MAX_SLICES)
     # Range boundaries come from a sample, so the slices are stored before they are used twice.
     sliced = stage(
         table.frame.repartitionByRange(slices, *by, *order).withColumn(
@@ -75,7 +76,14 @@ def running_totals(
     )
 
 
-def _window_totals(df: DataFrame, by: Sequence[str], order: Order, weight: Column | str):
+def _largest_group(df: DataFrame, by: Sequence[str]) -> int:
+    sizes = df.groupBy(*by).agg(F.expr("count(1) AS _rows"))
+    return sizes.selectExpr("coalesce(max(_rows), 0)").first()[0]
+
+
+def _window_totals(
+    df: DataFrame, by: Sequence[str], order: Order, weight: Column | str
+) -> DataFrame:
     ordered, summed = Window.partitionBy(*by).orderBy(*order), F.sum(weight)
     start, here, end = Window.unboundedPreceding, Window.currentRow, Window.unboundedFollowing
     tied = summed.over(ordered.rangeBetween(here, here))

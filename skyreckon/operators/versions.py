@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyreckon.functions.columns import row_hash
 from skyreckon.operators.ordering import top_per_group
 
 
@@ -29,3 +30,17 @@ def newer_versions(
         .where(F.isnull("_current") | (stamp > F.col("_current")))
         .drop("_current")
     )
+
+
+def changed_keys(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """The keys whose rows differ, with ``change``: ``inserted``, ``replaced`` or ``removed``.
+
+    A key may have many rows. They are compared by the sum of their hashes, which unlike the rows
+    themselves can be added up before the shuffle.
+    """
+    digest = row_hash(after.columns).cast("decimal(19)")
+    old = before.select(key, (-digest).alias("digest"), F.lit(False).alias("is_new"))
+    new = after.select(key, digest.alias("digest"), F.lit(True).alias("is_new"))
+    change = """CASE WHEN every(is_new) THEN 'inserted' WHEN NOT any(is_new) THEN 'removed'
+        WHEN sum(digest) != 0 THEN 'replaced' END AS change"""
+    return old.unionByName(new).groupBy(key).agg(F.expr(change)).where("change IS NOT NULL")

@@ -18,7 +18,7 @@ from skyreckon.operators.quantiles import boxes, melt, value_counts
 from skyreckon.plans.outputs import JobResult
 from skyreckon.runtime import concurrently, measure, small_table
 from skyreckon.sources.csv_files import csv_sink
-from skyreckon.sources.tables import Source, load_records
+from skyreckon.sources.tables import Source, load_records, write_table
 
 log = logging.getLogger(__name__)
 
@@ -105,7 +105,7 @@ def run(
     for name, status, note in outcomes:
         if status != "ok":
             log.warning("Chart %s %s: %s", name, status, note)
-            small_table(spark, [], _MARKS).write.parquet(folders[name], mode="overwrite")
+            write_table(small_table(spark, [], _MARKS), folders[name])
     report = small_table(spark, outcomes, "chart string, status string, note string")
     csv_sink(report.coalesce(1), f"{out_dir}/status")
 
@@ -120,8 +120,7 @@ def _write_chart(records: DataFrame, chart: Chart, folder: str) -> tuple[str, st
         return "skipped", f"no column {', '.join(absent)}"
     written = Observation()
     try:
-        table = chart.table(records).observe(written, F.count("*").alias("rows"))
-        table.write.parquet(folder, mode="overwrite")
+        write_table(chart.table(records).observe(written, F.count("*").alias("rows")), folder)
     except Exception as error:
         return "failed", f"{type(error).__name__}: {error}"
     return ("ok", None) if written.get["rows"] else ("skipped", "no data")

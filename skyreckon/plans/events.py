@@ -11,6 +11,7 @@ from skyreckon import aviation
 from skyreckon.functions.places import MAX_LATITUDE, MAX_LONGITUDE, is_blank, within
 from skyreckon.operators import filters, impute, normalize
 from skyreckon.runtime import stage
+from skyreckon.sources.tables import write_table
 
 ACCEPTED = "accepted"
 
@@ -96,5 +97,5 @@ def quarantine_rejects(raw: DataFrame, folder: str) -> DataFrame:
     # Exploding none or one reason keeps the rejects; a filter would parse every field over again.
     reason = F.explode(F.array_remove(F.array("status"), ACCEPTED)).alias("reason")
     rejects = triage(raw).select(*raw.columns, reason, "bad_value")
-    rejects.write.parquet(folder, mode="overwrite")
+    write_table(rejects, folder)
     return raw.sparkSession.read.schema(rejects.schema).parquet(folder)

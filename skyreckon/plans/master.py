@@ -20,6 +20,7 @@ from skyreckon.operators.normalize import coerce_types, uppercase_labels
 from skyreckon.plans.events import clean_events
 from skyreckon.runtime import concurrently, stage_columns
 from skyreckon.sources import csv_files, files
+from skyreckon.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -61,10 +62,15 @@ def read_master(spark: SparkSession, path: str) -> DataFrame:
     return csv_files.csv_scan_typed(spark, path, ddl(aviation.MASTER), csv_files.ISO_SECONDS)
 
 
+def read_sources(spark: SparkSession, data_dir: str) -> Sources:
+    """Open ``<table>.parquet`` for each source table."""
+    return Sources(*[read_table(spark, data_dir, name) for name in aviation.SOURCE_TABLES])
+
+
 def read_exports(spark: SparkSession, source_dir: str) -> Sources:
     """Open ``<table>/`` or ``<table>.csv`` for each source table, checking files and headers.
 
-    An aircraft export without ``row_no`` is taken in file order.
+    An aircraft export without ``row_no`` is taken in the order of its files and lines.
     """
 
     def read(name: str) -> DataFrame:
@@ -72,10 +78,12 @@ def read_exports(spark: SparkSession, source_dir: str) -> Sources:
         path = path if files.exists(spark, path) else f"{path}.csv"
         text = csv_files.csv_scan_text(spark, path)
         require_columns(text, [column for column in _USED[name] if column not in _OPTIONAL], path)
-        if name == "raw_aircraft" and "row_no" not in text.columns:
-            text = text.withColumn("row_no", F.monotonically_increasing_id())
         used = filters.select_existing(text, _USED[name])
-        return coerce_types(used, {column: _USED[name][column] for column in used.columns})
+        typed = coerce_types(used, {column: _USED[name][column] for column in used.columns})
+        if name == "raw_aircraft" and "row_no" not in typed.columns:
+            position = F.struct(F.input_file_name(), F.monotonically_increasing_id())
+            return typed.withColumn("row_no", position)
+        return typed
 
     return Sources(*concurrently(spark, [partial(read, name) for name in aviation.SOURCE_TABLES]))
 

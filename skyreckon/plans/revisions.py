@@ -7,15 +7,28 @@ from pyspark.sql import functions as F
 
 from skyreckon import aviation
 from skyreckon.functions.columns import ddl
-from skyreckon.operators.versions import newer_versions
-from skyreckon.plans.master import Sources, build_master
+from skyreckon.operators.versions import changed_keys, newer_versions
+from skyreckon.plans.master import Sources, build_master, read_sources
 from skyreckon.sources.stored import StoredTable
+from skyreckon.sources.tables import read_table
 
 STORED_EVENTS = aviation.RAW_EVENTS | {"update_id": "bigint"}
 # The first load has no update_id, so it loses a tie on changed_at to any update.
 RECENCY = ("changed_at", "update_id")
 
 
+def run(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
+    """Apply the folder's ``event_updates`` to the ``events`` and ``master`` in ``store_dir``.
+
+    The first run starts the stored events from ``raw_events``. Returns the master's changes.
+    """
+    sources, events = read_sources(spark, data_dir), events_table(spark, f"{store_dir}/events")
+    if not events.exists():
+        store_events(sources.events, events.path)
+    updates = read_table(spark, data_dir, "event_updates")
+    return refresh_master(master_table(spark, f"{store_dir}/master"), events, updates, sources)
+
+
 def events_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, ddl(STORED_EVENTS), key=["ev_id"])
 
@@ -41,12 +54,16 @@ def merge_updates(events: StoredTable, updates: DataFrame) -> None:
 
 def refresh_master(
     master: StoredTable, events: StoredTable, updates: DataFrame, sources: Sources
-) -> None:
+) -> DataFrame:
     """Merge the updates, then switch the master over to what a full build would now give.
 
     The stored events take the place of those in ``sources``. One revision can move a mean or
     median that fills rows of any other event, so the master gets a whole new snapshot, in which
     events are inserted, replaced and removed at once. Readers see the old one until it is complete.
+
+    Returns, lazily, each ``ev_id`` that changed and its kind of ``change``.
     """
     merge_updates(events, updates)
+    before = master.read()
     master.replace(build_master(sources._replace(events=events.read())))
+    return changed_keys(before, master.read(), "ev_id")

@@ -12,10 +12,6 @@ from skyreckon.runtime import concurrently, scratch_folder
 from skyreckon.sources.tables import read_stop_words, read_table
 
 
-def _sources(spark: SparkSession, data_dir: str) -> master.Sources:
-    return master.Sources(*[read_table(spark, data_dir, name) for name in aviation.SOURCE_TABLES])
-
-
 def master_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the source tables as CSV, build the master from those files, and read it back."""
     return master.run(spark, stage_as_csv(spark, data_dir), scratch_folder(spark, "master")).table
@@ -23,7 +19,7 @@ def master_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def master_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and events that survive each stage of building the master."""
-    return master.attrition(master.master_stages(_sources(spark, data_dir)))
+    return master.attrition(master.master_stages(master.read_sources(spark, data_dir)))
 
 
 def aircraft_first_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,13 +62,13 @@ def events_with_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_with_children(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw event with its aircraft, its persons and each of its narratives."""
-    joined = master.attach_children(_sources(spark, data_dir))
+    joined = master.attach_children(master.read_sources(spark, data_dir))
     return joined.select("ev_id", "ev_type", "acft_make", "acft_model", "inj_total", "narr_cause")
 
 
 def source_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each child table links to the events: orphans, fan-out and repeated rows."""
-    events, *tables = _sources(spark, data_dir)
+    events, *tables = master.read_sources(spark, data_dir)
     named = dict(zip(aviation.SOURCE_TABLES[1:], tables))
     audit = children.link_audit(events, named, "ev_id", ignore=["row_no"])
     return audit.toDF(*[name.replace("parents", "events") for name in audit.columns])
@@ -88,7 +84,7 @@ def merged_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refreshed_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the master, bring it up to date with the updates, and read the stored table."""
-    sources, folder = _sources(spark, data_dir), scratch_folder(spark, "refresh")
+    sources, folder = master.read_sources(spark, data_dir), scratch_folder(spark, "refresh")
     stored = revisions.master_table(spark, f"{folder}/master")
     events, _ = concurrently(
         spark,

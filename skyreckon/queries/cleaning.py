@@ -13,7 +13,7 @@ from skyreckon.plans import events
 from skyreckon.plans.clusters import with_aircraft_age
 from skyreckon.plans.master import identify_aircraft
 from skyreckon.runtime import scratch_folder
-from skyreckon.sources.tables import read_records, read_table
+from skyreckon.sources.tables import read_records, read_table, write_table
 
 
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,5 +155,5 @@ def plausible_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def cap_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the records that pass all four caps, and show what each cap costs."""
     records = read_records(spark, data_dir)
-    filters.filter_caps(records, aviation.CAPS).write.parquet(scratch_folder(spark, "plausible"))
+    write_table(filters.filter_caps(records, aviation.CAPS), scratch_folder(spark, "plausible"))
     return filters.cap_costs(records, aviation.CAPS)

@@ -1,6 +1,6 @@
 """DuckDB statements of the CSV queries' results."""
 
-from skyreckon.aviation import RAW_AIRCRAFT, SOURCE_TABLES, TABLES
+from skyreckon.aviation import SOURCE_TABLES, TABLES
 from skyreckon.queries.fragments_sql import is_number, union_all, without_token
 
 
@@ -24,11 +24,6 @@ CSV_FIELD_REPORT = union_all(
     _field(table, column, kind) for table in SOURCE_TABLES for column, kind in TABLES[table].items()
 )
 
-_AIRCRAFT_FIELDS = ", ".join(
-    f"{without_token(f'{name}::VARCHAR')}::{kind} AS {name}" for name, kind in RAW_AIRCRAFT.items()
-)
-AIRCRAFT_FROM_UNTYPED_CSV = f"SELECT {_AIRCRAFT_FIELDS} FROM raw_aircraft"
-
 EVENTS_FROM_TYPED_CSV = "SELECT * FROM raw_events"
 
 NARRATIVES_THROUGH_CSV = "SELECT * FROM raw_narratives"

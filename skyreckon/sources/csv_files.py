@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from skyreckon.functions.columns import quoted
 from skyreckon.functions.numbers import is_decimal, is_integer, is_text
 from skyreckon.operators.normalize import coerce_types
-from skyreckon.sources.files import require_path
+from skyreckon.sources.files import replacing, require_path
 
 # Fields that spreadsheet and data-frame exports use for "no value". Case matters: NONE is a value.
 MISSING_TOKENS = (
@@ -53,7 +53,7 @@ _NEVER_WRITTEN = "\ufdd0"
 
 def csv_sink(df: DataFrame, path: str, timestamp_format: str = ISO_MICROSECONDS) -> None:
     """Write a folder of headed CSV files, replacing an earlier one."""
-    df.write.options(
+    replacing(df, path).options(
         **_DIALECT,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
@@ -61,7 +61,7 @@ def csv_sink(df: DataFrame, path: str, timestamp_format: str = ISO_MICROSECONDS)
         maxRecordsPerFile=RECORDS_PER_FILE,
         # A lone null or blank field would be an empty line, which readers skip.
         quoteAll=len(df.columns) == 1,
-    ).csv(str(path), mode="overwrite")
+    ).csv(str(path))
 
 
 def csv_scan_typed(

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# What Spark leaves in a folder that it writes, finished or not, and the study's receipt.
+_OUTPUT_FILES = "{part-*,.*.crc,_SUCCESS,_temporary,_FINISHED.json}"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -23,11 +27,30 @@ def require_path(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"No such file or folder: {path}")
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths under ``folder`` that match a glob pattern."""
+def _glob(spark: SparkSession, folder: str, pattern: str):
     literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(folder))
     system, location = _locate(spark, f"{literal}/{pattern}")
-    return [status.getPath().toString() for status in system.globStatus(location) or ()]
+    return system.globStatus(location) or ()
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The paths under ``folder`` that match a glob pattern."""
+    return (status.getPath().toString() for status in _glob(spark, folder, pattern))
+
+
+def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that takes the place of an earlier output at ``path``, and of nothing else.
+
+    Spark's overwrite mode empties whatever it is pointed at, so a mistyped path could cost data.
+    """
+    spark = df.sparkSession
+    system, location = _locate(spark, path)
+    if system.exists(location) and (
+        system.isFile(location)
+        or len(_glob(spark, path, "*")) > len(_glob(spark, path, _OUTPUT_FILES))
+    ):
+        raise FileExistsError(f"{path} holds something other than an earlier output")
+    return df.write.mode("overwrite")
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -35,6 +35,9 @@ class StoredTable:
     # Keyed changes are folded into a new snapshot once this many have piled up.
     compact_after: int = 16
 
+    def exists(self) -> bool:
+        return bool(self._complete())
+
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those from before a version. A table never written is empty."""
         snapshot, changes = self._current(before)
@@ -90,8 +93,9 @@ class StoredTable:
         return f"{self.path}/{kind}/_version={version}"
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._folder(kind, version), mode="overwrite")
+        folder = self._folder(kind, version)
+        writer = files.replacing(rows, folder)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 
     def _scan(self, kind: str, versions: list[int]) -> DataFrame:
         if not versions and not self.schema:

@@ -6,10 +6,9 @@ import re
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyreckon import aviation
-from skyreckon.functions.columns import ddl, quoted
+from skyreckon.functions.columns import ddl, quoted, row_hash
 from skyreckon.operators.normalize import coerce_types, parse_dates
 from skyreckon.operators.ordering import sort_and_number
 from skyreckon.runtime import collect_bounded
@@ -40,6 +39,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
+def write_table(df: DataFrame, path: str) -> None:
+    """Write a folder of Parquet files, replacing an earlier one."""
+    files.replacing(df, path).parquet(str(path))
+
+
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "accident_records")
 
@@ -84,8 +88,8 @@ def _holds_parquet(spark: SparkSession, path: str) -> bool:
     """Judge by the first data file, looking inside partition folders too."""
     if path.endswith(".parquet"):
         return True
-    inside = files.find(spark, path, "{*.parquet,*=*}")
-    return bool(inside) and _holds_parquet(spark, inside[0])
+    first = next(files.find(spark, path, "{*.parquet,*=*}"), None)
+    return first is not None and _holds_parquet(spark, first)
 
 
 def with_record_numbers(records: DataFrame) -> DataFrame:
@@ -95,8 +99,7 @@ def with_record_numbers(records: DataFrame) -> DataFrame:
     """
     if "record_no" in records.columns:
         return records
-    columns = [quoted(name) for name in records.columns]
-    content = ", ".join(f"{name}, {name} IS NULL" for name in columns)
-    keyed = records.withColumn("_content", F.expr(f"xxhash64({content})"))
+    keyed = records.withColumn("_content", row_hash(records.columns))
     order = [name for name in ("ev_id", "_content") if name in keyed.columns]
-    return sort_and_number(keyed, order, into="record_no").selectExpr("record_no", *columns)
+    numbered = sort_and_number(keyed, order, into="record_no")
+    return numbered.selectExpr("record_no", *map(quoted, records.columns))

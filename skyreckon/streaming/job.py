@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -42,19 +45,41 @@ class StreamJob(ABC):
         return self.table.read()
 
     def start(
-        self, stream: DataFrame, progress_dir: str, trigger: Mapping = CATCH_UP
+        self,
+        stream: DataFrame,
+        progress_dir: str,
+        trigger: Mapping = CATCH_UP,
+        state_partitions: int | None = None,
     ) -> StreamingQuery:
-        """Start the job, or continue it from the progress saved in ``progress_dir``."""
-        conf = stream.sparkSession.conf
-        unset = [key for key in _STATE_SETTINGS if conf.get(key, None) is None]
+        """Start the job, or continue it from the progress saved in ``progress_dir``.
+
+        ``state_partitions``, by default the session's shuffle partitions, is fixed for good by the
+        first start. A state store that the session names is used in place of RocksDB.
+        """
+        spark = stream.sparkSession
+        settings = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         writer = self.transform(stream).writeStream.outputMode("update").trigger(**trigger)
-        try:
-            for key in unset:
-                conf.set(key, _STATE_SETTINGS[key])
+        with _starting_with(spark, settings):
             return writer.foreachBatch(self.store).start(checkpointLocation=str(progress_dir))
+
+
+@contextmanager
+def _starting_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings just long enough for a starting query to take its copy of the session."""
+    with _STARTING:
+        earlier = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
         finally:
-            for key in unset:
-                conf.unset(key)
+            for key, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def file_stream(
@@ -75,10 +100,12 @@ def replay(table: DataFrame, job: StreamJob, work_dir: str, deliveries: int = 3)
     dealt = table.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
     dealt.write.partitionBy("delivery").parquet(outbox)
     parcels = sorted(files.find(spark, outbox, "delivery=*"))
-    files_per_batch = len(files.find(spark, parcels[0], "*.parquet")) if parcels else 1
+    files_per_batch = len(list(files.find(spark, parcels[0], "*.parquet"))) if parcels else 1
+    # Every state partition commits files in every batch, so a small table should not have many.
+    partitions = min(2 * files_per_batch, int(spark.conf.get("spark.sql.shuffle.partitions")))
     files.make_folder(spark, inbox)
     for arrivals in filter(None, (parcels[:-1], parcels[-1:])):
         for parcel in arrivals:
             files.rename(spark, parcel, f"{inbox}/{parcel.rpartition('=')[2]}")
         stream = file_stream(spark, inbox, table.schema, files_per_batch)
-        job.start(stream, f"{work_dir}/progress").awaitTermination()
+        job.start(stream, f"{work_dir}/progress", state_partitions=partitions).awaitTermination()

@@ -33,6 +33,11 @@ def pytest_generate_tests(metafunc):
         metafunc.parametrize("tables", names, indirect=True)
 
 
+def pytest_collection_modifyitems(items):
+    """Check the queries last, so that they are computed while the other tests run."""
+    items.sort(key=lambda item: "tables" in item.fixturenames)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -70,7 +75,7 @@ def table(spark):
     return build
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def open_tables(request, spark, cramped, tmp_path_factory):
     """Opens tables by name. The queries that the selected tests check are started at once."""
     pool, opened = ThreadPoolExecutor(max_workers=5), {}

@@ -11,6 +11,7 @@ from skyreckon.plans import revisions
 from skyreckon.streaming.job import file_stream
 from skyreckon.streaming.messages import EventUpsert
 from skyreckon.streaming.regions import LocationClusters
+from tests.awkward import write_tables
 from tests.support import assert_same_rows
 
 
@@ -42,6 +43,33 @@ def test_merging_in_pieces_and_twice_gives_the_latest_versions(messages, tmp_pat
     assert_same_rows(events.read()["ev_id", "ev_city", "update_id"], expected)
 
 
+def test_a_refresh_inserts_replaces_and_removes_events_and_then_nothing(spark, tmp_path):
+    def event(ev_id: str, wx_temp: float | None, **more) -> dict:
+        place = {"ev_city": "Town", "ev_country": "C", "latitude": "1", "longitude": "2"}
+        weather = {"vis_sm": 10.0, "wind_vel_kts": 5.0, "wx_temp": wx_temp}
+        return {"ev_id": ev_id, "ev_date": "2020-01-01"} | place | weather | more
+
+    aircraft = {"acft_make": "make", "acft_model": "model", "total_seats": "2"}
+    sources = {
+        "raw_events": [event("same", 50.0), event("filled", None), event("spoilt", 70.0)],
+        "raw_aircraft": [
+            aircraft | {"row_no": n, "ev_id": ev_id}
+            for n, ev_id in enumerate(("same", "filled", "spoilt", "new"))
+        ],
+    }
+    updates = [event("spoilt", 70.0, update_id=1, latitude="N"), event("new", 30.0, update_id=2)]
+    write_tables(tmp_path / "first", sources)
+    write_tables(tmp_path / "later", sources | {"event_updates": updates})
+
+    store = str(tmp_path / "store")
+    revisions.run(spark, str(tmp_path / "first"), store)
+    changes = revisions.run(spark, str(tmp_path / "later"), store)
+    assert_same_rows(changes, [("new", "inserted"), ("filled", "replaced"), ("spoilt", "removed")])
+    master = revisions.master_table(spark, f"{store}/master").read()
+    assert_same_rows(master["ev_id", "wx_temp"], [("same", 50.0), ("filled", 40.0), ("new", 30.0)])
+    assert revisions.run(spark, str(tmp_path / "later"), store).isEmpty()
+
+
 def test_a_crash_between_writing_a_batch_and_saving_progress_doubles_nothing(
     cramped, messages, tmp_path
 ):

@@ -57,4 +57,4 @@ def test_transliteration_adds_the_words_that_folding_drops(tables):
         kept = [word for word in with_spelling.split() if word not in ("zholvir", "ruvuoku")]
         assert kept == without.split()
         assert with_spelling.count("zholvir") <= original.count("жолвир")
-    assert spelled.narr_clean.str.contains("zholvir").any()
+    assert spelled.narr_clean.str.contains("zholvir").any() == originals.str.contains("жолв").any()

@@ -1,3 +1,7 @@
+import io
+
+import pandas as pd
+
 from skyreckon.aviation import CATEGORIES, REGRESSION_CAPS, SOURCE_TABLES
 from skyreckon.queries import assembly, assembly_sql, exchange, wording_sql
 from tests.brute_force import within_caps
@@ -12,6 +16,14 @@ def test_a_table_that_is_not_there_fails_alone(tables):
     assert report == {name: ("ok", *tables.table(name).shape, None) for name in SOURCE_TABLES}
 
 
+@checks(exchange.aircraft_from_untyped_csv)
+def test_inferred_types_and_nulls_are_those_that_pandas_finds(tables):
+    expected = pd.read_csv(io.StringIO(tables.table("raw_aircraft").to_csv(index=False)))
+    actual = tables.result(exchange.aircraft_from_untyped_csv)
+    assert actual.dtypes.to_dict() == expected.dtypes.to_dict()
+    assert_same_rows(actual, expected)
+
+
 @checks(assembly.resumed_study)
 def test_a_restarted_study_reuses_what_was_finished(tables):
     master = tables.sql(assembly_sql.MASTER_TABLE).to_pandas()

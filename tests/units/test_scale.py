@@ -53,9 +53,12 @@ def test_lookup_scatters_hot_and_null_keys(uncoalesced):
 
 
 def test_lookup_broadcasts_by_measured_size_not_by_estimate(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10MB")
+
     def strategy(width: int) -> str:
-        table = spark.range(100).selectExpr("id", f"repeat(string(id), {width}) AS text")
-        return plan_of(joins.lookup(spark.range(10**7), table, ["id"]))
+        table = session.range(100).selectExpr("id", f"repeat(string(id), {width}) AS text")
+        return plan_of(joins.lookup(session.range(10**7), table, ["id"]))
 
     assert "BroadcastHashJoin" in strategy(10)
     assert "BroadcastHashJoin" not in strategy(100_000)

@@ -28,6 +28,14 @@ def test_every_value_survives_csv(spark, table, tmp_path):
     assert_same_rows(csv_files.csv_scan_typed(spark, tmp_path / "out", written.schema), rows)
 
 
+def test_only_an_earlier_output_is_ever_replaced(table, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            csv_files.csv_sink(table("n int", 1), path)
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_a_single_column_keeps_its_null_rows(spark, table, tmp_path):
     csv_files.csv_sink(table("n int", 1, None), tmp_path / "out")
     assert_same_rows(csv_files.csv_scan_typed(spark, tmp_path / "out", "n int"), [(1,), (None,)])
