@@ -1,4 +1,4 @@
-"""Run the batch jobs from the command line: ``python -m skyreckon <job> <input> <output>``."""
+"""Run the jobs from the command line: ``python -m skyreckon <job> <input> <output>``."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from skyreckon import aviation
+from skyreckon.functions.columns import ddl
 from skyreckon.plans import (
     charts,
     classifier,
@@ -27,10 +28,21 @@ from skyreckon.plans import (
 )
 from skyreckon.runtime import build_session
 from skyreckon.sources.tables import read_table
+from skyreckon.streaming import messages, regions, totals
+from skyreckon.streaming.job import file_stream
 
 _RECORDS = "accident records: a catalog table, Parquet or headed CSV"
 _TABLES = "a folder of <table>.parquet"
+_INBOX = "a folder into which Parquet files arrive"
 _EXPORTS = "a folder with the four source tables as CSV"
+_STREAMS = {
+    "events": messages.EventUpsert,
+    "intake": messages.EventIntake,
+    "months": totals.MonthlyCounts,
+    "profile": totals.RunningProfile,
+    "words": totals.WordCounts,
+    "regions": regions.LocationClusters,
+}
 
 
 def _export(spark: SparkSession, source: str, output: str, tables: Sequence[str]) -> DataFrame:
@@ -44,6 +56,13 @@ def _load(spark: SparkSession, source: str, output: str) -> DataFrame:
     return exchange.load_master_csv(spark, source, output).read()
 
 
+def _catch_up(spark: SparkSession, source: str, output: str, keep: str) -> DataFrame:
+    job = _STREAMS[keep](spark, output)
+    stream = file_stream(spark, source, ddl(job.reads))
+    job.start(stream, f"{output}/progress-{keep}").awaitTermination()
+    return job.result()
+
+
 def _word_list(path: str) -> list[str]:
     return Path(path).read_text(encoding="utf-8").lower().split()
 
@@ -55,7 +74,7 @@ def build_parser() -> argparse.ArgumentParser:
     def job(name: str, run: Callable, purpose: str, source: str = _RECORDS):
         command = jobs.add_parser(name, help=purpose, description=purpose)
         command.add_argument("source", help=source)
-        command.add_argument("output", help="where to write; earlier outputs are replaced")
+        command.add_argument("output", help="where to write")
         command.set_defaults(run=run)
         return command
 
@@ -87,6 +106,8 @@ def build_parser() -> argparse.ArgumentParser:
     terms = job("terms", narratives.run, "count the words and word pairs of the narratives")
     whole = job("study", study.run, "run or resume the master and all analyses", _EXPORTS)
     whole.add_argument("--stop-after", choices=[study.MASTER_STAGE, *study.analyses()])
+    stream = job("stream", _catch_up, "take in the files that arrived since the last run", _INBOX)
+    stream.add_argument("--keep", required=True, choices=_STREAMS, help="what to keep current")
     for command in (terms, whole):
         command.add_argument("--stop-words", type=_word_list, help="a text file of words to skip")
     return parser

@@ -94,7 +94,8 @@ def classification_report(matrix: DataFrame) -> DataFrame:
     """
     sides = "stack(2, actual, records, 0L, predicted, 0L, records) AS (label, support, called)"
     classes = (
-        matrix.selectExpr("actual = predicted AS correct", sides)
+        matrix.withColumn("records", F.expr("bigint(records)"))
+        .selectExpr("actual = predicted AS correct", sides)
         .groupBy("label")
         .agg(
             F.expr("sum(if(correct, support, 0)) AS hits"),

@@ -15,6 +15,7 @@ from skyreckon.operators.profile import stack_labels
 from skyreckon.operators.quantiles import melt
 from skyreckon.runtime import stage
 
+# The labels under which charts show null, and the values beyond the most frequent ones.
 NULL_LABEL = "<NA>"
 REMAINDER_LABEL = "Otros"
 SMALLEST_MARKER, MARKER_RANGE = 10, 100

@@ -41,6 +41,17 @@ def lookup(
     return _facts_first(joined, facts)
 
 
+def narrowed(table: DataFrame, keys: DataFrame | Measured) -> DataFrame:
+    """Spare a later join the rows of a large table that none of ``keys`` will ask for.
+
+    This costs no shuffle. If the keys are too many to broadcast, the table is left whole.
+    """
+    keys = measure(keys)
+    if not keys.broadcastable:
+        return table
+    return _facts_first(table.join(F.broadcast(keys.frame), keys.frame.columns, "semi"), table)
+
+
 def enrich_left(parents: DataFrame, details: DataFrame, on: Sequence[str]) -> DataFrame:
     """Attach details to parents where both have one row per key, so that no key can be hot."""
     return parents.join(details, list(on), "left")

@@ -132,7 +132,7 @@ def top_terms_by_group(documents: DataFrame, key: str, group: str, n: int) -> Da
     """:func:`top_unigrams` of each group, with their ``share`` of all the group's words."""
     counts = stage(occurrence_counts(documents, key, [group]))
     totals = counts.groupBy(group).agg(F.expr("sum(occurrences) AS total"))
-    top = lookup(top_unigrams(counts, n, [group]), totals, [group], like=totals)
+    top = top_unigrams(counts, n, [group]).join(totals.hint("merge"), group)
     return top.withColumn("share", F.expr("occurrences / total")).drop("total")
 
 

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyreckon.functions.columns import row_hash
+from skyreckon.operators.joins import narrowed
 from skyreckon.operators.ordering import top_per_group
+from skyreckon.runtime import measure
 
 
 def latest_versions(versions: DataFrame, key: str, recency: Sequence[str]) -> DataFrame:
@@ -23,10 +25,10 @@ def newer_versions(
     revisions: DataFrame, current: DataFrame, key: str, recency: Sequence[str]
 ) -> DataFrame:
     """The latest revision of each key that is new or later than its row in ``current``."""
-    stamp = F.struct(*recency)
+    latest, stamp = measure(latest_versions(revisions, key, recency)), F.struct(*recency)
+    revised = narrowed(current, latest.reduced(latest.frame.select(key)))
     return (
-        latest_versions(revisions, key, recency)
-        .join(current.select(key, stamp.alias("_current")), key, "left")
+        latest.frame.join(revised.select(key, stamp.alias("_current")), key, "left")
         .where(F.isnull("_current") | (stamp > F.col("_current")))
         .drop("_current")
     )

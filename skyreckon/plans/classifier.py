@@ -20,6 +20,7 @@ from skyreckon.sources.tables import Source, load_records, with_record_numbers
 NEIGHBOURS = 5
 EXAMPLES = 20
 SEED = 42
+# What the examples show for a code that stands for no label.
 UNKNOWN_LABEL = "DESCONOCIDO"
 FEATURE_CODES = tuple(code_of(name) for name in aviation.CATEGORY_FEATURES)
 TYPE_CODE = code_of("ev_type")

@@ -33,7 +33,7 @@ def run(
         records = records.withColumn(TEXT, F.lit(aviation.NO_NARRATIVE))
     cleaned = clean(narratives_of(records, "record_no"))
     flagged = cleaned.withColumn("has_text", F.col(TEXT) != aviation.NO_NARRATIVE)
-    words = stage(_tokens(flagged, default_stop_words() if stop_words is None else stop_words))
+    words = stage(_tokens(flagged, stop_list(stop_words)))
 
     def report(kind: str, counts: DataFrame, top: Callable) -> DataFrame:
         counts = stage(counts)
@@ -55,8 +55,10 @@ def run(
     return JobResult(top_words.unionByName(top_pairs), words.where("has_text"))
 
 
-def default_stop_words() -> list[str]:
-    """Spark's English stop words together with ``DOMAIN_STOP_WORDS``."""
+def stop_list(given: Iterable[str] | None = None) -> list[str]:
+    """The given stop words, or else Spark's English ones together with ``DOMAIN_STOP_WORDS``."""
+    if given is not None:
+        return list(given)
     return [*StopWordsRemover.loadDefaultStopWords("english"), *DOMAIN_STOP_WORDS]
 
 

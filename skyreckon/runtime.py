@@ -173,7 +173,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def spread(df: DataFrame) -> DataFrame:
     """Give CPU-heavy work on a scan of few splits to all cores; larger scans are left alone."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or 2 * df.rdd.getNumPartitions() > cores:
+    if df.isStreaming or len(df.inputFiles()) > cores or 2 * df.rdd.getNumPartitions() > cores:
         return df
     return df.repartition(cores)
 

@@ -30,6 +30,8 @@ _STARTING = threading.Lock()
 class StreamJob(ABC):
     """Transforms a stream, and keeps the outcome in a stored ``table``."""
 
+    # The columns and types of the rows that the job expects.
+    reads: Mapping[str, str]
     table: StoredTable
 
     @abstractmethod

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyreckon import aviation
 from skyreckon.functions.columns import ddl
 from skyreckon.operators.children import first_non_null
-from skyreckon.operators.joins import lookup
+from skyreckon.operators.joins import lookup, narrowed
 from skyreckon.operators.normalize import coerce_types
 from skyreckon.operators.regression import ols_predict
 from skyreckon.plans.events import ACCEPTED, triage
@@ -31,6 +31,8 @@ _SCORES = {"update_id": "bigint", "ev_id": "string", f"pred_{TARGET}": "double"}
 class EventUpsert(StreamJob):
     """Keeps the latest version of every event, and the number of its distinct ``versions``."""
 
+    reads = aviation.EVENT_UPDATES
+
     def __init__(self, spark: SparkSession, out_dir: str):
         schema = ddl(STORED_EVENTS | {"versions": "bigint"})
         self.table = StoredTable(spark, f"{out_dir}/events", schema, key=["ev_id"])
@@ -48,6 +50,8 @@ class EventUpsert(StreamJob):
 class EventIntake(StreamJob):
     """Validates and decodes each message once; good ones are stored and bad ones quarantined."""
 
+    reads = aviation.EVENT_UPDATES
+
     def __init__(self, spark: SparkSession, out_dir: str):
         self.table = StoredTable(spark, f"{out_dir}/accepted", ddl(_JUDGED))
         self.quarantine = StoredTable(spark, f"{out_dir}/quarantine", ddl(_JUDGED))
@@ -73,6 +77,8 @@ class EventIntake(StreamJob):
 class InjuryScoring(StreamJob):
     """Scores each message once by a saved model, from its weather and its event's aircraft."""
 
+    reads = aviation.EVENT_UPDATES
+
     def __init__(self, spark: SparkSession, out_dir: str, model_path: str, aircraft: DataFrame):
         self.table = StoredTable(spark, f"{out_dir}/scores", ddl(_SCORES))
         self.model = load_model(spark, model_path)
@@ -85,5 +91,8 @@ class InjuryScoring(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         with cached(batch) as fresh:
-            scored = ols_predict(lookup(fresh, self.aircraft, ["ev_id"]), self.model)
+            aircraft = self.aircraft
+            if not aircraft.broadcastable:
+                aircraft = narrowed(aircraft.frame, fresh.select("ev_id").distinct())
+            scored = ols_predict(lookup(fresh, aircraft, ["ev_id"]), self.model)
             self.table.add(scored.selectExpr(*_SCORES), number)

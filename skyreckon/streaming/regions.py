@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyreckon.aviation import LOCATION
+from skyreckon.aviation import LOCATION, RECORDS
 from skyreckon.operators import cluster
 from skyreckon.operators.filters import keep_finite
 from skyreckon.plans.clusters import CLUSTERS, SEED
@@ -26,6 +26,8 @@ class LocationClusters(StreamJob):
     first centroids are seeded from the first records that arrive.
     """
 
+    reads = RECORDS
+
     def __init__(self, spark: SparkSession, out_dir: str, k: int = CLUSTERS):
         self.table = StoredTable(spark, f"{out_dir}/labels", _LABELS)
         self.centroids = StoredTable(spark, f"{out_dir}/centroids", f"{_CENTROID}, records bigint")

@@ -21,6 +21,8 @@ from skyreckon.streaming.job import StreamJob
 class MonthlyCounts(StreamJob):
     """Events and persons involved per month of the event, however late its record arrives."""
 
+    reads = aviation.RECORDS
+
     def __init__(self, spark: SparkSession, out_dir: str):
         schema = "month int, event_count bigint, inj_sum bigint"
         self.table = StoredTable(spark, f"{out_dir}/months", schema, key=["month"])
@@ -36,6 +38,8 @@ class MonthlyCounts(StreamJob):
 class RunningProfile(StreamJob):
     """Count, range, mean, spread and shape of every measure per event type."""
 
+    reads = aviation.RECORDS
+
     def __init__(self, spark: SparkSession, out_dir: str):
         schema = (
             "variable string, ev_type string, n bigint, minimum double, mean double, "
@@ -51,10 +55,12 @@ class RunningProfile(StreamJob):
 class WordCounts(StreamJob):
     """Occurrences and documents of every word of the cleaned narratives."""
 
-    def __init__(self, spark: SparkSession, out_dir: str, stop_words: Iterable[str]):
+    reads = aviation.RAW_NARRATIVES
+
+    def __init__(self, spark: SparkSession, out_dir: str, stop_words: Iterable[str] | None = None):
         schema = "word string, occurrences bigint, document_count bigint"
         self.table = StoredTable(spark, f"{out_dir}/words", schema, key=["word"])
-        self.stop_words = list(stop_words)
+        self.stop_words = narratives.stop_list(stop_words)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         counts = text.term_counts(narratives.documents(stream, self.stop_words))

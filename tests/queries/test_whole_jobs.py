@@ -20,7 +20,9 @@ def test_a_table_that_is_not_there_fails_alone(tables):
 def test_inferred_types_and_nulls_are_those_that_pandas_finds(tables):
     expected = pd.read_csv(io.StringIO(tables.table("raw_aircraft").to_csv(index=False)))
     actual = tables.result(exchange.aircraft_from_untyped_csv)
-    assert actual.dtypes.to_dict() == expected.dtypes.to_dict()
+    # The one intended difference: a column without any value stays text, where pandas says float.
+    kinds = {name: values.dtype if values.count() else object for name, values in expected.items()}
+    assert actual.dtypes.to_dict() == kinds
     assert_same_rows(actual, expected)
 
 

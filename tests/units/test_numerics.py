@@ -29,10 +29,15 @@ def test_student_tail_agrees_with_the_integral(freedom):
 
 
 def test_student_critical_values_match_the_printed_tables():
-    for freedom, value in {1: 12.706205, 10: 2.228139, 78: 1.990847, 10**12: 1.959964}.items():
+    for freedom, value in {1: 12.706205, 10: 2.228139, 209: 1.971379, 10**12: 1.959964}.items():
         assert tails.student_critical(0.05, freedom) == pytest.approx(value, abs=1e-6)
 
 
+def test_known_results_far_in_the_tails():
+    assert tails.chi_square_tail(618.997019791184, 1) == pytest.approx(1.2356685e-136, 1e-7, 0)
+    assert tails.student_tail(-4.425435, 209) == pytest.approx(1.549152e-05, 1e-5, 0)
+
+
 @repeatable
 @given(
     st.integers(1, 4).flatmap(

@@ -117,6 +117,16 @@ def test_narratives_are_cleaned_once_and_without_python(spark, data_dir, query):
     assert "Python" not in plan
 
 
+def test_staged_rows_outlive_everything_that_executors_hold(spark):
+    noisy = spark.range(0, 40, 1, 4).repartition(3)
+    noisy = noisy.selectExpr("id", "java_method('java.lang.Math', 'random') AS never_the_same")
+    staged = runtime.stage(noisy)
+    stored = staged._jdf.queryExecution().logical().rdd()
+    assert runtime.shared_folder(spark) in stored.getCheckpointFile().get()
+    assert not stored.getStorageLevel().isValid()
+    assert_same_rows(staged.where("id >= 0"), staged.where("id < 40"))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

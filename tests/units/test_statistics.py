@@ -121,6 +121,17 @@ def test_a_class_that_is_never_predicted_scores_zero(table):
     assert_same_rows(classify.classification_report(matrix), expected)
 
 
+def test_known_report_and_split_sizes_for_a_rare_class(spark, table):
+    rows = spark.range(26_123).selectExpr("id", "int(id < 898) AS actual")
+    held_out = stratified_split(rows, "id", "actual").where("is_test").groupBy("actual").count()
+    assert_same_rows(held_out, [(0, 6306), (1, 225)])
+    cells = (0, 0, 6267), (0, 1, 39), (1, 0, 125), (1, 1, 100)
+    report = classify.classification_report(table("actual int, predicted int, records int", *cells))
+    expected = [("1", 0.72, 0.44, 0.55, 225, 0.9749), ("", 0.85, 0.72, 0.77, 6531, 0.9749)]
+    shown = report.where("label = '1' OR scope = 'macro'").drop("scope")
+    assert_same_rows(shown, expected, margin=0.005)
+
+
 def test_decoding_gives_back_the_labels_and_marks_unknown_codes(table):
     rows = table("id int, colour string", (3, "red"), (1, ""), (2, "Red"), (4, ""), (0, None))
     dictionary = encode_first_seen(rows, ["colour"], "id")
