@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skyreckon.functions.columns import let
 from skyreckon.functions.numbers import capture, padded
 
 # The fields that a date format may use, with the digits of each. "S" is a fraction of a second.
@@ -51,23 +52,25 @@ def month_end(number: Column | str) -> Column:
     return F.last_day(F.add_months(F.expr("DATE'1970-01-01'"), number))
 
 
-def _minute_of_day(hour: Column, minute: Column) -> Column:
-    """Minutes after midnight, where 24:00 is midnight and anything later is null."""
-    total = hour * 60 + minute
-    return F.when((minute < 60) & (total <= 1440), total % 1440).cast("int")
+def hhmm_to_minutes(number: Column) -> Column:
+    """Minutes after midnight of a clock time written as one number, such as 930 or 1415.0.
+
+    2400 is midnight. Anything later, negative or with more than 59 minutes is null.
+    """
 
+    def minutes(value: Column) -> Column:
+        hhmm = value.try_cast("int")
+        total = F.floor(hhmm / 100) * 60 + hhmm % 100
+        return F.when(hhmm.between(0, 2400) & (hhmm % 100 < 60), total % 1440).cast("int")
 
-def hhmm_to_minutes(number: Column) -> Column:
-    """Minutes after midnight of a clock time written as one number, such as 930 or 1415.0."""
-    whole = F.when((number > -1) & (number < 2401), number.cast("int"))
-    return _minute_of_day(F.floor(whole / 100), whole % 100)
+    return let(number, minutes)
 
 
 def clock_to_minutes(text: Column | str) -> Column:
     """Minutes after midnight of a clock time written as ``H:MM`` or ``HH:MM``."""
     pattern = padded("0*([0-9]{1,2}):0*([0-9]{1,2})")
     hour, minute = (capture(text, pattern, group).cast("int") for group in (1, 2))
-    return _minute_of_day(hour, minute)
+    return hhmm_to_minutes(hour * 100 + minute)
 
 
 def minutes_to_clock(minutes: Column) -> Column:

@@ -66,8 +66,8 @@ class Cells(NamedTuple):
             cell[rows] = self.child[at] + (points[rows, self.axis[at]] >= self.cut[at])
         return cell
 
-    def clearance2(self, points: np.ndarray, cell: int) -> np.ndarray:
-        """The squared distance from points inside a cell to its nearest wall."""
+    def clearance2(self, points: np.ndarray, cell: np.ndarray) -> np.ndarray:
+        """The squared distance from each point to the nearest wall of its cell."""
         return np.minimum(points - self.lower[cell], self.upper[cell] - points).min(axis=1) ** 2
 
     def reach(self, points: np.ndarray, radius2: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -32,9 +32,6 @@ from skyreckon.runtime import Measured, measure, rows_per_task, stage
 _SAMPLE_PER_CELL = 64
 _MAX_SAMPLE = 2_000_000
 _MAX_TASKS = 20_000
-# What a search learns about a place's surroundings: the other cells that its radius reaches, and
-# its squared distance from the border of its own.
-_BORDER = {"_beyond": T.ArrayType(T.IntegerType()), "_clearance2": T.DoubleType()}
 
 
 def with_neighbours(
@@ -114,41 +111,36 @@ def _neighbour_lists(
     space = _divide_space(points, features, k)
     # Bounded by the sample, and sent as plain arrays, which executors can read without our classes.
     cells = spark.sparkContext.broadcast(tuple(space))
-    cell_count = int(np.count_nonzero(space.child == 0))
-
-    def locate(*axes: pa.Array) -> pa.Array:
-        return pa.array(Cells(*cells.value).home(np.column_stack(axes).astype(float)), pa.int32())
-
-    home = F.arrow_udf(locate, T.IntegerType())(*features) if cell_count > 1 else F.lit(0)
-
-    def located(table: Measured) -> DataFrame:
-        rows = table.frame.withColumn("_cell", home)
-        return stage(rows) if cell_count > 1 else rows
-
-    members = located(points)
-    probes = located(places) if places else members.where("_copy = 1").select(*features, "_cell")
     search = _CellSearch(
-        points=members.drop("_copy"),
         features=tuple(features),
         k=k,
-        tasks=min(cell_count, _MAX_TASKS),
+        tasks=min(int(np.count_nonzero(space.child == 0)), _MAX_TASKS),
         may_crowd=max(points.rows, (places or points).rows) > rows_per_task(spark),
     )
-    at_home = probes.withColumn("_radius2", F.lit(np.inf))
-    if cell_count == 1:
-        return search.run(at_home).drop(*_BORDER)
-
-    first = stage(search.run(at_home, cells))
-    unsettled = first.where("size(_beyond) > 0")
+    members = search.locate(points.frame, cells)
+    probes = search.locate(places.frame, cells) if places else members.where("_copy = 1")
+    probes = probes.select(*features, "_cell", "_clearance2", F.lit(np.inf).alias("_radius2"))
+    members = members.drop("_copy")
+    if search.tasks == 1:
+        return search.run(members, probes).select(*features, "neighbours")
+
+    at_home = stage(search.run(members, probes, cells))
+    unsettled = at_home.where("size(_beyond) > 0")
     if may_miss and _unproven_neighbours(unsettled, k) <= may_miss:
-        return first.drop(*_BORDER)
+        return at_home.select(*features, "neighbours")
+
     visits = unsettled.selectExpr(
         *map(quoted, features),
         "explode(_beyond) AS _cell",
+        "_clearance2",
         f"coalesce(get(neighbours, {k - 1}).distance2, double('inf')) AS _radius2",
     )
-    revised = search.merge(unsettled.unionByName(search.run(visits)))
-    return first.where("size(_beyond) = 0").unionByName(revised).drop(*_BORDER)
+    if search.may_crowd:
+        # Visitors come from outside, so points deeper inside than any visitor's radius can stay.
+        depths = visits.groupBy("_cell").agg(F.expr("max(_radius2) AS _depth2"))
+        members = lookup(members, depths, ["_cell"]).where("_clearance2 <= _depth2").drop("_depth2")
+    revised = search.merge(unsettled.unionByName(search.run(members, visits)))
+    return at_home.where("size(_beyond) = 0").unionByName(revised).select(*features, "neighbours")
 
 
 def _unproven_neighbours(lists: DataFrame, k: int) -> int:
@@ -169,24 +161,45 @@ def _divide_space(points: Measured, features: Sequence[str], k: int) -> Cells:
 
 @dataclass(frozen=True)
 class _CellSearch:
-    """Searches ``points`` cell by cell for probes, which name a ``_cell`` and a ``_radius2``."""
+    """Searches cell by cell, with one task for each cell."""
 
-    points: DataFrame
     features: tuple[str, ...]
     k: int
     tasks: int
     may_crowd: bool
 
-    def run(self, probes: DataFrame, cells: Broadcast | None = None) -> DataFrame:
-        """Each probe's ``neighbours``. The ``_BORDER`` columns are filled if given ``cells``."""
+    def locate(self, rows: DataFrame, cells: Broadcast) -> DataFrame:
+        """Add each row's ``_cell``, and its squared distance ``_clearance2`` from the walls."""
+        if self.tasks == 1:
+            return rows.withColumns({"_cell": F.lit(0), "_clearance2": F.lit(np.inf)})
+
+        def find(*axes: pa.Array) -> pa.Array:
+            space, places = Cells(*cells.value), np.column_stack(axes).astype(float)
+            cell = space.home(places)
+            figures = [cell.astype(np.int32), space.clearance2(places, cell)]
+            return pa.StructArray.from_arrays(figures, ["_cell", "_clearance2"])
+
+        home = F.arrow_udf(find, "_cell int, _clearance2 double")(*self.features)
+        return stage(rows.withColumn("_home", home).select(*rows.columns, "_home.*"))
+
+    def run(
+        self, points: DataFrame, probes: DataFrame, cells: Broadcast | None = None
+    ) -> DataFrame:
+        """Each probe's ``neighbours`` among the points of its ``_cell`` within its ``_radius2``.
+
+        Given ``cells``, ``_beyond`` lists the other cells that could hold nearer ones.
+        """
         features, k = self.features, self.k
-        payload = [f for f in self.points.schema if f.name not in (*features, "_cell")]
-        payload = [T.StructField(field.name, field.dataType) for field in payload]
-        entry = T.StructType([T.StructField("distance2", T.DoubleType()), *payload])
-        rows = self.points.unionByName(probes, allowMissingColumns=True)
-        types = {name: rows.schema[name].dataType for name in features}
-        types |= {"neighbours": T.ArrayType(entry)} | _BORDER
-        schema = T.StructType([T.StructField(name, kind) for name, kind in types.items()])
+        points = points.drop("_clearance2")
+        payload = points.drop(*features, "_cell").schema
+        entry = _struct({"distance2": T.DoubleType()} | {f.name: f.dataType for f in payload})
+        rows = points.unionByName(probes, allowMissingColumns=True)
+        found = {
+            "_clearance2": T.DoubleType(),
+            "neighbours": T.ArrayType(entry),
+            "_beyond": T.ArrayType(T.IntegerType()),
+        }
+        schema = _struct({name: rows.schema[name].dataType for name in features} | found)
 
         def search(block: pa.Table) -> pa.Table:
             return _search_block(block, features, entry.names, k, cells and Cells(*cells.value))
@@ -230,6 +243,10 @@ class _CellSearch:
         return split.drop("_shards", "_lanes")
 
 
+def _struct(types: dict[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in types.items()])
+
+
 def _search_block(
     block: pa.Table, features: Sequence[str], fields: Sequence[str], k: int, cells: Cells | None
 ) -> pa.Table:
@@ -244,15 +261,12 @@ def _search_block(
     payload = [points[name].take(point).combine_chunks() for name in fields[1:]]
     lists = per_probe(owner, pa.StructArray.from_arrays([distance2, *payload], fields))
     visitor = cell = np.empty(0, dtype=np.int64)
-    clearance2 = np.zeros(len(places))
     if cells is not None:
         here = block["_cell"][0].as_py()
-        clearance2 = cells.clearance2(places, here)
         ends = lists.offsets.to_numpy()
         full = np.diff(ends) == k
         radius2[full] = distance2[ends[1:][full] - 1]
         visitor, cell = cells.reach(places, radius2)
         visitor, cell = visitor[cell != here], cell[cell != here]
-    beyond = per_probe(visitor, pa.array(cell, pa.int32()))
-    found = {"neighbours": lists, "_beyond": beyond, "_clearance2": clearance2}
-    return pa.table({name: probes[name] for name in features} | found)
+    found = {"neighbours": lists, "_beyond": per_probe(visitor, pa.array(cell, pa.int32()))}
+    return pa.table({name: probes[name] for name in (*features, "_clearance2")} | found)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from skyreckon.runtime import Measured, measure, rows_per_task, stage, stage_columns
 
 Order = Sequence[Column | str]
+Weights = Mapping[str, Column | str]
 
 _MAX_SLICES = 20_000
 
@@ -33,21 +34,22 @@ def top_per_group(
 
 
 def running_totals(
-    table: DataFrame | Measured, by: Sequence[str], order: Order, weight: Column | str
+    table: DataFrame | Measured, by: Sequence[str], order: Order, weight: Column | str | Weights
 ) -> DataFrame:
     """Place every row within its group, by summed ``weight``.
 
     Adds ``before`` (rows earlier in the order), ``tied`` (rows equal in it, this one included) and
     ``total`` (the whole group). Equal rows share a task, so aggregate repeats into weights first.
+    Several weights can be summed at once, as a mapping from a suffix for those three names.
 
     If any group is too large for one task, the table is cut into slices of the sort order. Each
     slice is summed on its own, and then offset by the totals of the slices before it.
     """
-    table = measure(table)
+    table, weights = measure(table), weight if isinstance(weight, Mapping) else {"": weight}
     spark = table.frame.sparkSession
     limit = rows_per_task(spark)
     if table.rows <= limit or (by and _largest_group(table.frame, by) <= limit):
-        return _window_totals(table.frame, by, order, weight)
+        return _window_totals(table.frame, by, order, weights)
 
     slices = max(math.ceil(table.rows / limit), spark.sparkContext.defaultParallelism)
     slices = min(slices, _MAX_SLICES)
@@ -58,21 +60,23 @@ def running_totals(
         )
     )
     part = F.struct("_slice", *by).alias("_part")
-    parts = sliced.groupBy("_slice", *by).agg(F.sum(weight).alias("_weight"))
+    sums = [F.sum(weight).alias(f"_weight{s}") for s, weight in weights.items()]
+    parts = sliced.groupBy("_slice", *by).agg(*sums)
+    figures = [name + s for s in weights for name in ("before", "total")]
     # Only groups that cross a boundary need an offset: at most two per slice.
     offsets = (
-        _window_totals(parts, by, ["_slice"], "_weight")
-        .where("tied != total")
-        .select(part, F.expr("before AS _offset"), F.expr("total AS _total"))
+        _window_totals(parts, by, ["_slice"], {s: f"_weight{s}" for s in weights})
+        .where(" OR ".join(f"tied{s} != total{s}" for s in weights))
+        .select(part, F.struct(*figures).alias("_all"))
     )
+    overall = {f"before{s}": f"before{s} + coalesce(_all.before{s}, 0)" for s in weights}
+    overall |= {f"total{s}": f"coalesce(_all.total{s}, total{s})" for s in weights}
     return (
-        _window_totals(sliced.repartitionById(slices, "_slice"), ["_slice", *by], order, weight)
+        _window_totals(sliced.repartitionById(slices, "_slice"), ["_slice", *by], order, weights)
         .withColumn("_part", part)
         .join(F.broadcast(offsets), "_part", "left")
-        .withColumns(
-            {"before": F.expr("before + coalesce(_offset, 0)"), "total": F.nvl("_total", "total")}
-        )
-        .drop("_part", "_slice", "_offset", "_total")
+        .withColumns({name: F.expr(formula) for name, formula in overall.items()})
+        .drop("_part", "_slice", "_all")
     )
 
 
@@ -81,19 +85,18 @@ def _largest_group(df: DataFrame, by: Sequence[str]) -> int:
     return sizes.selectExpr("coalesce(max(_rows), 0)").first()[0]
 
 
-def _window_totals(
-    df: DataFrame, by: Sequence[str], order: Order, weight: Column | str
-) -> DataFrame:
-    ordered, summed = Window.partitionBy(*by).orderBy(*order), F.sum(weight)
-    start, here, end = Window.unboundedPreceding, Window.currentRow, Window.unboundedFollowing
-    tied = summed.over(ordered.rangeBetween(here, here))
-    return df.withColumns(
-        {
-            "before": summed.over(ordered.rangeBetween(start, here)) - tied,
-            "tied": tied,
-            "total": summed.over(ordered.rangeBetween(start, end)),
-        }
-    )
+def _window_totals(df: DataFrame, by: Sequence[str], order: Order, weights: Weights) -> DataFrame:
+    ordered = Window.partitionBy(*by).orderBy(*order)
+    so_far = ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    equal = ordered.rangeBetween(Window.currentRow, Window.currentRow)
+    whole = ordered.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {}
+    for suffix, weight in weights.items():
+        summed = F.sum(weight)
+        totals[f"before{suffix}"] = summed.over(so_far) - summed.over(equal)
+        totals[f"tied{suffix}"] = summed.over(equal)
+        totals[f"total{suffix}"] = summed.over(whole)
+    return df.withColumns(totals)
 
 
 def number_rows(

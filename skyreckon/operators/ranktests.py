@@ -21,6 +21,7 @@ from skyreckon.runtime import Measured, measure
 
 ALPHA = 0.05
 MIN_GROUP_SIZE = 2
+_MAX_GROUPS_RANKED_AT_ONCE = 12
 
 _STATUS = f"""
     CASE WHEN min(n) < {MIN_GROUP_SIZE} THEN 'too_few'
@@ -79,7 +80,16 @@ def kruskal_wallis(
     includes the correction for ties and subtracts no two large numbers.
     """
     placed = running_totals(counts, tests, ["value"], F.expr("nvl2(value, freq, 0)"))
-    centred = placed.withColumn("rank", F.expr("nvl2(value, before + (tied - total) / 2, 0)"))
+    centred = placed.withColumn("rank", F.expr(f"nvl2(value, {_centred_rank()}, 0)"))
+    return _compare_ranks(centred, group, tests)
+
+
+def _centred_rank(suffix: object = "") -> str:
+    """SQL for a value's mid-rank less the mean rank, from its running totals."""
+    return f"before{suffix} + (tied{suffix} - total{suffix}) / 2"
+
+
+def _compare_ranks(centred: DataFrame, group: str, tests: Sequence[str]) -> DataFrame:
     groups = group_sizes(
         centred, [*tests, group], "sum(freq * rank) AS ranks", "sum(freq * rank * rank) AS squares"
     )
@@ -122,26 +132,47 @@ def rank_tests(counts: Measured, group: str, by: Sequence[str] = ()) -> DataFram
 def pairwise_tests(counts: Measured, group: str) -> DataFrame:
     """A two-group test for every pair of large enough groups, corrected within each variable.
 
-    Each test ranks its own two groups only, so a group's value counts go to every test that the
+    Each test ranks its own two groups only, so a group's value counts enter every test that the
     group takes part in. Records themselves are never paired.
+
+    A value's centred rank among two groups is the sum of its centred ranks in each. With a handful
+    of groups, one sort per variable therefore serves all pairs; otherwise each pair is sorted.
     """
-    sizes = measure(_large_groups(counts, group).frame)
-    values = lookup(counts.frame.where("value IS NOT NULL"), sizes, ["variable", group], "inner")
-    rivals = sizes.reduced(sizes.frame.toDF("variable", "rival", "rival_n"))
-    own = quoted(group)
-    entries = (
-        lookup(values, rivals, ["variable"], "inner")
-        .where(f"{own} != rival")
-        .selectExpr(
-            "variable",
-            f"least({own}, rival) AS group_a",
-            f"greatest({own}, rival) AS group_b",
-            f"if({own} < rival, n, rival_n) AS n_a",
-            f"{own} < rival AS is_a",
-            "value",
-            "freq",
-        )
+    sizes, own = measure(_large_groups(counts, group).frame), quoted(group)
+    present = counts.frame.where("value IS NOT NULL")
+    values = lookup(present, sizes, ["variable", group], "inner")
+    labels = sizes.frame.select(group).distinct().head(_MAX_GROUPS_RANKED_AT_ONCE + 1)
+    ranked_at_once = 0 < len(labels) <= _MAX_GROUPS_RANKED_AT_ONCE
+    if ranked_at_once:
+        against = _ranked_against_each(counts.reduced(values), group, [row[0] for row in labels])
+    else:
+        rivals = sizes.reduced(sizes.frame.toDF("variable", "rival", "rival_n"))
+        against = lookup(values, rivals, ["variable"], "inner", like=present)
+
+    entries = against.where(f"{own} != rival AND rival_n > 0").withColumns(
+        {
+            "group_a": F.expr(f"least({own}, rival)"),
+            "group_b": F.expr(f"greatest({own}, rival)"),
+            "n_a": F.expr(f"if({own} < rival, n, rival_n)"),
+        }
     )
     pair = ["variable", "group_a", "group_b", "n_a"]
-    tests = kruskal_wallis(entries, "is_a", pair).where("status = 'ok'")
-    return holm_adjust(tests.selectExpr(*pair, "n - n_a AS n_b", "h", "p_raw"), ["variable"])
+    tests = (_compare_ranks if ranked_at_once else kruskal_wallis)(entries, group, pair)
+    tests = tests.where("status = 'ok'").selectExpr(*pair, "n - n_a AS n_b", "h", "p_raw")
+    return holm_adjust(tests, ["variable"])
+
+
+def _ranked_against_each(values: Measured, group: str, labels: Sequence) -> DataFrame:
+    """Each count once per ``rival`` group, with its centred ``rank`` among the two groups."""
+    member = {str(i): F.col(group) == label for i, label in enumerate(labels)}
+    weights = {i: F.when(is_member, F.col("freq")).otherwise(0) for i, is_member in member.items()}
+    own_rank = F.coalesce(*[F.when(member[i], F.expr(_centred_rank(i))) for i in member])
+    rivals = []
+    for i, label in enumerate(labels):
+        rivals += [F.lit(label), F.col(f"total{i}"), F.expr(f"own_rank + {_centred_rank(i)}")]
+    each_rival = F.stack(F.lit(len(labels)), *rivals).alias("rival", "rival_n", "rank")
+    return (
+        running_totals(values, ["variable"], ["value"], weights)
+        .withColumn("own_rank", own_rank)
+        .select("variable", group, "n", "value", "freq", each_rival)
+    )

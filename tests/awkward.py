@@ -45,8 +45,8 @@ def write_tables(folder: Path, tables: dict[str, list[dict]], files: int = 1) ->
             pq.write_table(rows, folder / f"{name}.parquet" / f"part-{part}.parquet")
 
 
-def awkward_tables() -> dict[str, list[dict]]:
-    draw = random.Random(7)
+def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
+    draw = random.Random(seed)
 
     def mostly(usual, *odd):
         return usual if draw.random() < 0.85 else draw.choice((None, *odd))

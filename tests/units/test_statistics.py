@@ -1,6 +1,7 @@
 """Hand-worked and degenerate cases for profiles, tests, fits and clusters."""
 
 from datetime import date, datetime
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -17,6 +18,7 @@ from skyreckon.operators import (
 )
 from skyreckon.operators.encoding import encode_first_seen
 from skyreckon.operators.sampling import stratified_split
+from tests.brute_force import kruskal
 from tests.support import assert_same_rows, rows_of
 
 
@@ -55,6 +57,17 @@ def test_rank_test_statuses(table):
     assert_same_rows(tests, expected, margin=1e-6)
 
 
+@pytest.mark.parametrize("groups", [3, 14])
+def test_pairwise_tests_among_few_and_among_many_groups(spark, groups):
+    rows = spark.range(200).selectExpr(f"id % {groups} AS g", "id * id % 23 + id div 50 AS x")
+    values, expected = rows.toPandas(), []
+    for pair in combinations(range(groups), 2):
+        both = values[values.g.isin(pair)]
+        expected.append((*pair, kruskal(both.x, both.g)["h"]))
+    tests = ranktests.pairwise_tests(ranktests.rank_counts(rows, ["x"], "g"), "g")
+    assert_same_rows(tests["group_a", "group_b", "h"], expected)
+
+
 def test_holm_never_lets_an_adjusted_value_fall(table):
     adjusted = ranktests.holm_adjust(table("p_raw double", 0.04, None, 0.01, 0.03))
     expected = [(0.01, 0.03, True), (0.03, 0.06, False), (0.04, 0.06, False), (None, None, None)]
