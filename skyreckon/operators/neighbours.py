@@ -27,7 +27,7 @@ from skyreckon.functions.geometry import Cells, as_matrix, nearest
 from skyreckon.operators.filters import keep_finite
 from skyreckon.operators.joins import lookup
 from skyreckon.operators.ordering import top_per_group
-from skyreckon.runtime import Measured, measure, rows_per_task, stage
+from skyreckon.runtime import Measured, concurrently, measure, rows_per_task, stage
 
 _SAMPLE_PER_CELL = 64
 _MAX_SAMPLE = 2_000_000
@@ -48,8 +48,13 @@ def with_neighbours(
     Equal distances prefer the lower key. Rows without finite features take no part.
     """
     queries, train = keep_finite(queries, features), keep_finite(train, features)
-    points = _distinct_points(train, features, key, k, carry)
-    places = measure(queries.select(*features).distinct())
+    points, places = concurrently(
+        train.sparkSession,
+        [
+            lambda: _distinct_points(train, features, key, k, carry),
+            lambda: measure(queries.select(*features).distinct()),
+        ],
+    )
     lists = _neighbour_lists(points, places, features, k)
     found = lookup(queries, lists, features)
     return found.withColumn("neighbours", F.expr("coalesce(neighbours, array())"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from skyreckon.functions.columns import all_of, quoted
 from skyreckon.functions.numbers import is_decimal, known
+from skyreckon.operators.joins import lookup
 from skyreckon.operators.quantiles import QUARTILES, melt, quantile, ranked_values, value_counts
 from skyreckon.runtime import small_table
 
@@ -153,6 +154,22 @@ def distinct_labels(df: DataFrame, column: str, order: str | None = None) -> Dat
     return labels.orderBy("first_seen") if order else labels
 
 
+def repeated_keys(df: DataFrame, key: str, ignore: Collection[str] = ()) -> DataFrame:
+    """The non-null keys with several ``records``, and how many of those are ``exact_repeats``.
+
+    A repeat equals an earlier row in all columns but those to ``ignore``.
+    """
+    # Keys are counted first, so that whole rows are compared only for the few that repeat.
+    repeated = df.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1").select(key)
+    return (
+        lookup(df, repeated, [key], "semi")
+        .groupBy(*[quoted(name) for name in df.columns if name not in ignore])
+        .agg(F.count("*").alias("_copies"))
+        .groupBy(key)
+        .agg(F.expr("sum(_copies) AS records"), F.expr("sum(_copies - 1) AS exact_repeats"))
+    )
+
+
 def completeness_audit(
     df: DataFrame, feature_sets: Mapping[str, Sequence[str]], by: Sequence[str] = ()
 ) -> DataFrame:

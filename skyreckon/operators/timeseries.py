@@ -172,6 +172,36 @@ def history_with_forecast(series: DataFrame, fit: DataFrame, horizon: int) -> Da
     return history.unionByName(future, allowMissingColumns=True)
 
 
+def seasonal_forecast(series: DataFrame, y: str, horizon: int) -> DataFrame:
+    """Forecast by one slope and an intercept for each calendar month; needs two years of history.
+
+    ``season`` is how far the calendar month lies above or below the average month.
+    """
+    y = quoted(y)
+    months = series.groupBy(F.month("month_end")).agg(
+        F.expr("count(1) AS years"),
+        F.expr("max(t) AS last_t"),
+        F.expr("max(month_end) AS last_month"),
+        F.expr("avg(t) AS t_mean"),
+        F.expr(f"avg({y}) AS y_mean"),
+        F.expr(f"regr_sxx({y}, t) AS sxx"),
+        F.expr(f"regr_sxy({y}, t) AS sxy"),
+    )
+    return (
+        months.withColumn("slope", F.expr("try_divide(sum(sxy) OVER (), sum(sxx) OVER ())"))
+        .withColumn("intercept", F.expr("y_mean - slope * t_mean"))
+        .selectExpr("*", "intercept - avg(intercept) OVER () AS season", "sum(years) OVER () AS n")
+        .withColumn("step", F.expr(f"explode(sequence(12, {horizon + 12}, 12))"))
+        .where(f"n >= 24 AND last_t + step < n + {horizon}")
+        .selectExpr(
+            "last_day(add_months(last_month, step)) AS month_end",
+            "last_t + step AS t",
+            "season",
+            "intercept + slope * (last_t + step) AS forecast",
+        )
+    )
+
+
 def count_trends(df: DataFrame, date: str, counted: str, group: str) -> DataFrame:
     """Per non-null group, the trend of its monthly count over the whole table's months.
 

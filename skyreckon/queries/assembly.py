@@ -84,6 +84,15 @@ def merged_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refreshed_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the master, bring it up to date with the updates, and read the stored table."""
+    return _store_and_refresh(spark, data_dir)[0]
+
+
+def master_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that the updates insert into the master, replace in it and remove from it."""
+    return _store_and_refresh(spark, data_dir)[1]
+
+
+def _store_and_refresh(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     sources, folder = master.read_sources(spark, data_dir), scratch_folder(spark, "refresh")
     stored = revisions.master_table(spark, f"{folder}/master")
     events, _ = concurrently(
@@ -93,8 +102,9 @@ def refreshed_master(spark: SparkSession, data_dir: str) -> DataFrame:
             lambda: stored.replace(master.build_master(sources)),
         ],
     )
-    revisions.refresh_master(stored, events, read_table(spark, data_dir, "event_updates"), sources)
-    return stored.read()
+    updates = read_table(spark, data_dir, "event_updates")
+    changes = revisions.refresh_master(stored, events, updates, sources)
+    return stored.read(), changes
 
 
 def resumed_study(spark: SparkSession, data_dir: str) -> DataFrame:

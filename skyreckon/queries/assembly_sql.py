@@ -110,6 +110,12 @@ MASTER_TABLE = f"{_stages('raw_events')} SELECT * FROM capped"
 
 REFRESHED_MASTER = f"{_stages(f'({MERGED_EVENTS})')} SELECT * FROM capped"
 
+MASTER_CHANGES = f"""
+WITH old AS ({MASTER_TABLE}), new AS ({REFRESHED_MASTER})
+SELECT DISTINCT ev_id, CASE WHEN ev_id NOT IN (SELECT ev_id FROM old) THEN 'inserted'
+    WHEN ev_id NOT IN (SELECT ev_id FROM new) THEN 'removed' ELSE 'replaced' END AS change
+FROM ((FROM old EXCEPT ALL FROM new) UNION ALL (FROM new EXCEPT ALL FROM old))"""
+
 _STAGES = ("loaded", "dated", "placed", "located", "joined", "identified", "capped")
 _SURVIVORS = union_all(
     f"""SELECT {n} AS stage_no, '{stage}' AS stage, count(*) AS row_count,

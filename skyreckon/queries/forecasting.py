@@ -62,6 +62,11 @@ def forecast_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.forecast_intervals(fits, HORIZON).select("ev_type", *FORECAST, *INTERVALS)
 
 
+def seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next 20 months by trend and time of year, whose swing a straight line cannot follow."""
+    return timeseries.seasonal_forecast(monthly_series(spark, data_dir), "event_count", HORIZON)
+
+
 def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """History, fitted line and forecast with its confidence band, as one series."""
     series = stage(monthly_series(spark, data_dir))

@@ -91,6 +91,11 @@ def event_type_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.distinct_labels(read_records(spark, data_dir), "ev_type", "record_no")
 
 
+def repeated_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that the analyses count more than once, and how often through exact repeats."""
+    return profile.repeated_keys(read_records(spark, data_dir), "ev_id", ignore=["record_no"])
+
+
 def approx_quartiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles and 99th percentile of each measure per event type."""
     records, wanted = read_records(spark, data_dir), QUARTILES | {"p99": 0.99}

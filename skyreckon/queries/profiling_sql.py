@@ -88,3 +88,8 @@ EVENT_TYPE_LABELS = """
 SELECT ev_type, min(record_no) AS first_seen, count(*) AS records,
     (sum(count(*)) OVER ())::BIGINT AS total_records
 FROM accident_records GROUP BY ev_type"""
+
+REPEATED_EVENTS = """
+SELECT ev_id, count(*) AS records, count(*) - count(DISTINCT content) AS exact_repeats
+FROM (SELECT * EXCLUDE (record_no) FROM accident_records) content
+WHERE ev_id IS NOT NULL GROUP BY ev_id HAVING count(*) > 1"""

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,7 +32,7 @@ from skyreckon.functions.columns import quoted
 ROWS_PER_TASK = "spark.skyreckon.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 200_000
 
-SESSION_SETTINGS = {
+SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -46,11 +46,16 @@ SESSION_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
-    """Start or fetch a session; without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("skyreckon")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=SESSION_SETTINGS | (settings or {})).getOrCreate()
+    """Start or fetch a session; without ``master``, ``spark-submit`` decides where it runs.
+
+    ``settings`` take precedence over Spark's own configuration, and that over ``SESSION_DEFAULTS``.
+    """
+    chosen = (settings or {}) | ({"spark.master": master} if master else {})
+    # What spark-submit and spark-defaults.conf have set is only visible once the JVM is up.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen.items()))
+    configured = dict(SparkConf().getAll())
+    defaults = {key: value for key, value in SESSION_DEFAULTS.items() if key not in configured}
+    return SparkSession.builder.appName("skyreckon").config(map=defaults | chosen).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

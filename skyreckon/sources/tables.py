@@ -33,10 +33,11 @@ MAX_STOP_WORDS = 100_000
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, by its declared schema if the table is a known one."""
-    reader = spark.read
+    path, reader = f"{data_dir}/{name}.parquet", spark.read
+    files.require_path(spark, path)
     if name in aviation.TABLES:
         reader = reader.schema(ddl(aviation.TABLES[name]))
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    return reader.parquet(path)
 
 
 def write_table(df: DataFrame, path: str) -> None:

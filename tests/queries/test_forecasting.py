@@ -66,3 +66,14 @@ def test_trend_coefficients(tables):
     terms = zip(("const", "t"), inference(np.column_stack([np.ones(n), history.t]), counts))
     expected = [(term, *row, n, r2, 1 - (1 - r2) * (n - 1) / (n - 2)) for term, row in terms]
     assert_same_rows(tables.arrow(forecasting.trend_coefficients), expected, rel=1e-7, margin=0)
+
+
+@checks(forecasting.seasonal_forecast)
+def test_the_seasonal_forecast_is_a_regression_with_a_dummy_per_month(tables):
+    series = extended_series(tables.records)
+    month = pd.to_datetime(series.month_end).dt.month.to_numpy() - 1
+    x = np.column_stack([np.eye(12)[month], series.t])
+    terms = np.linalg.lstsq(x[:-20], series.event_count[:-20].to_numpy(float))[0]
+    expected = series.assign(season=terms[month] - terms[:12].mean(), forecast=x @ terms).tail(20)
+    actual = tables.arrow(forecasting.seasonal_forecast)
+    assert_same_rows(actual, expected[actual.column_names])
