@@ -79,7 +79,9 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     export = job("export", _export, "export tables as CSV", _TABLES)
-    export.add_argument("--tables", nargs="+", default=aviation.SOURCE_TABLES)
+    infer = job("import", exchange.import_tables, "store CSV tables with inferred types", _EXPORTS)
+    for command in (export, infer):
+        command.add_argument("--tables", nargs="+", default=aviation.SOURCE_TABLES)
     job("master", master.run, "build the master table", _EXPORTS)
     job("refresh", revisions.run, "apply event updates to a stored master", _TABLES)
     job("load", _load, "store CSV records as a typed table", "CSV with month-first dates")

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyreckon.functions.columns import quoted
+from skyreckon.functions.columns import all_of, quoted
 from skyreckon.functions.dates import clock_to_minutes, minutes_to_clock
 from skyreckon.functions.numbers import as_double, known
 from skyreckon.operators.joins import lookup
@@ -80,7 +81,7 @@ class GroupFill:
     basis: DataFrame
     column: str
     keys: Sequence[str]
-    fills: Measured
+    table: Measured
     kept: Column
     fallback: Column
 
@@ -98,7 +99,20 @@ class GroupFill:
                 .when(F.isnotnull("_fill"), labels[1])
                 .otherwise(labels[2])
             )
-        return lookup(df, self.fills, self.keys, like=self.basis).withColumns(columns).drop("_fill")
+        return lookup(df, self.table, self.keys, like=self.basis).withColumns(columns).drop("_fill")
+
+
+def apply_fills(df: DataFrame, *fills: GroupFill) -> DataFrame:
+    """Apply fills in turn. If any is too large to broadcast, rows without a gap skip the joins."""
+
+    def filled(rows: DataFrame) -> DataFrame:
+        return reduce(lambda so_far, fill: fill.transform(so_far), fills, rows)
+
+    if all(fill.table.broadcastable for fill in fills):
+        return filled(df)
+    complete = all_of(fill.kept.isNotNull() for fill in fills)
+    unchanged = df.where(complete).withColumns({fill.column: fill.kept for fill in fills})
+    return filled(df.where(~complete)).unionByName(unchanged)
 
 
 def fit_group_mode(df: DataFrame, column: str, group: str, default: object) -> GroupFill:
@@ -169,14 +183,14 @@ def _overall_median(counts: Measured) -> Column:
 
 def impute_group_mode(df: DataFrame, column: str, group: str, default: object) -> DataFrame:
     """Fit :func:`fit_group_mode` on a table and fill that table."""
-    return fit_group_mode(df, column, group, default).transform(df)
+    return apply_fills(df, fit_group_mode(df, column, group, default))
 
 
 def impute_group_median(df: DataFrame, column: str, group: str) -> DataFrame:
     """Fit :func:`fit_group_median` on a table and fill that table."""
-    return fit_group_median(df, column, group).transform(df)
+    return apply_fills(df, fit_group_median(df, column, group))
 
 
 def impute_bounded_median(df: DataFrame, column: str, group: str, bound: str) -> DataFrame:
     """Fit :func:`fit_bounded_median` on a table and repair that table."""
-    return fit_bounded_median(df, column, group, bound).transform(df)
+    return apply_fills(df, fit_bounded_median(df, column, group, bound))

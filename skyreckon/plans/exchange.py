@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +13,26 @@ from pyspark.sql import functions as F
 from skyreckon import aviation
 from skyreckon.functions.columns import ddl
 from skyreckon.runtime import concurrently, small_table
-from skyreckon.sources.csv_files import MONTH_FIRST, csv_scan_text, csv_scan_typed, csv_sink
+from skyreckon.sources.csv_files import (
+    MONTH_FIRST,
+    csv_scan,
+    csv_scan_text,
+    csv_scan_typed,
+    csv_sink,
+    export_path,
+)
 from skyreckon.sources.stored import StoredTable
+from skyreckon.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
 EXPORT_REPORT = (
     "table_name string, status string, rows_written bigint, columns_written int, message string"
 )
+IMPORT_REPORT = (
+    "table_name string, column_name string, kind string, "
+    "row_count bigint, null_count bigint, text_chars bigint"
+)
 
 
 def export_tables(
@@ -48,6 +61,22 @@ def export_tables(
     return small_table(spark, outcomes, EXPORT_REPORT)
 
 
+def import_tables(
+    spark: SparkSession, source_dir: str, out_dir: str, tables: Iterable[str]
+) -> DataFrame:
+    """Store CSV exports as ``<out_dir>/<name>.parquet`` with inferred types; report per column."""
+
+    def load(name: str) -> list[tuple]:
+        table, fields = csv_scan(spark, export_path(spark, source_dir, name))
+        write_table(table, f"{out_dir}/{name}.parquet")
+        return [
+            (name, f.column_name, f.kind, f.row_count, f.null_count, f.text_chars) for f in fields
+        ]
+
+    reports = concurrently(spark, [partial(load, name) for name in dict.fromkeys(tables)])
+    return small_table(spark, chain.from_iterable(reports), IMPORT_REPORT)
+
+
 def load_master_csv(
     spark: SparkSession, csv_path: str, table_path: str, date_format: str = MONTH_FIRST
 ) -> StoredTable:

@@ -23,7 +23,7 @@ def run(spark: SparkSession, source: Source, out_dir: str, horizon: int = HORIZO
 
     An unreadable date in CSV input is an error, since dropping it would quietly bend the trend.
     """
-    records = load_records(spark, source, strict_dates=True)
+    records = load_records(spark, source, strict_dates=True, single_pass=True)
     series = stage(monthly_series(records))
     fit = timeseries.trend_fit(series, "event_count")
     forecast = timeseries.forecast_intervals(fit, horizon).select(*FORECAST, *INTERVALS)

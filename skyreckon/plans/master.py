@@ -19,7 +19,7 @@ from skyreckon.operators.joins import enrich_left, join_fanout
 from skyreckon.operators.normalize import coerce_types, uppercase_labels
 from skyreckon.plans.events import clean_events
 from skyreckon.runtime import concurrently, stage_columns
-from skyreckon.sources import csv_files, files
+from skyreckon.sources import csv_files
 from skyreckon.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -74,8 +74,7 @@ def read_exports(spark: SparkSession, source_dir: str) -> Sources:
     """
 
     def read(name: str) -> DataFrame:
-        path = f"{source_dir}/{name}"
-        path = path if files.exists(spark, path) else f"{path}.csv"
+        path = csv_files.export_path(spark, source_dir, name)
         text = csv_files.csv_scan_text(spark, path)
         require_columns(text, [column for column in _USED[name] if column not in _OPTIONAL], path)
         used = filters.select_existing(text, _USED[name])
@@ -161,9 +160,8 @@ def fill_aircraft(rows: DataFrame) -> DataFrame:
     """Fill damage, engines, seats and build year, each learnt from the unfilled rows."""
     rows = rows.withColumn("ev_year", F.year("ev_date"))
     learners = [partial(learn, rows) for learn in (engine_fill, seat_fill, build_year_fill)]
-    for fill in concurrently(rows.sparkSession, learners):
-        rows = fill.transform(rows)
-    return fill_damage(rows).drop("ev_year")
+    filled = impute.apply_fills(rows, *concurrently(rows.sparkSession, learners))
+    return fill_damage(filled).drop("ev_year")
 
 
 def attrition(stages: Mapping[str, DataFrame]) -> DataFrame:

@@ -28,7 +28,8 @@ def run(
     spark: SparkSession, source: Source, out_dir: str, stop_words: Iterable[str] | None = None
 ) -> JobResult:
     """Write the top words and word pairs, and the term weights for a word cloud of each."""
-    records = with_record_numbers(load_records(spark, source, typed=["record_no"]))
+    loaded = load_records(spark, source, typed=["record_no"], single_pass=True)
+    records = with_record_numbers(loaded)
     if TEXT not in records.columns:
         records = records.withColumn(TEXT, F.lit(aviation.NO_NARRATIVE))
     cleaned = clean(narratives_of(records, "record_no"))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyreckon import aviation
-from skyreckon.plans.exchange import export_tables, load_master_csv
+from skyreckon.plans.exchange import export_tables, import_tables, load_master_csv
 from skyreckon.runtime import concurrently, scratch_folder, spread
 from skyreckon.sources import csv_files, files
 from skyreckon.sources.tables import read_records, read_table
@@ -42,26 +42,26 @@ def export_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each column of the source exports holds, judged from the CSV text alone."""
-    folder = stage_as_csv(spark, data_dir)
-
-    def report(name: str) -> DataFrame:
-        text = csv_files.null_missing_tokens(csv_files.csv_scan_text(spark, f"{folder}/{name}"))
-        strings = [column for column, kind in aviation.TABLES[name].items() if kind == "string"]
-        return csv_files.inspect_fields(text).select(
-            F.lit(name).alias("table_name"),
-            *("column_name", "kind", "row_count", "null_count"),
-            F.when(F.col("column_name").isin(strings), F.col("text_chars")).alias("text_chars"),
-        )
-
-    reports = concurrently(spark, [partial(report, name) for name in aviation.SOURCE_TABLES])
-    return reduce(DataFrame.unionByName, reports)
+    """Import the source exports without a schema, and report what each column holds.
+
+    Characters are reported for text columns only, as other types have no one way to be written.
+    """
+    exports, out_dir = stage_as_csv(spark, data_dir), scratch_folder(spark, "imports")
+    report = import_tables(spark, exports, out_dir, aviation.SOURCE_TABLES)
+    texts = [
+        f"{table}.{column}"
+        for table in aviation.SOURCE_TABLES
+        for column, kind in aviation.TABLES[table].items()
+        if kind == "string"
+    ]
+    was_text = F.concat_ws(".", "table_name", "column_name").isin(texts)
+    return report.withColumn("text_chars", F.when(was_text, F.col("text_chars")))
 
 
 def aircraft_from_untyped_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aircraft export read without a schema: missing tokens are null, numbers are numeric."""
     folder = stage_as_csv(spark, data_dir, ["raw_aircraft"])
-    return csv_files.csv_scan(spark, f"{folder}/raw_aircraft")
+    return csv_files.csv_scan(spark, f"{folder}/raw_aircraft").table
 
 
 def events_from_typed_csv(spark: SparkSession, data_dir: str) -> DataFrame:

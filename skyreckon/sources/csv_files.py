@@ -7,15 +7,16 @@ a bounded number of records each, and anything read more than once is better sto
 from __future__ import annotations
 
 from collections.abc import Collection
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyreckon.functions.columns import quoted
 from skyreckon.functions.numbers import is_decimal, is_integer, is_text
 from skyreckon.operators.normalize import coerce_types
-from skyreckon.sources.files import replacing, require_path
+from skyreckon.sources.files import exists, replacing, require_path
 
 # Fields that spreadsheet and data-frame exports use for "no value". Case matters: NONE is a value.
 MISSING_TOKENS = (
@@ -51,6 +52,12 @@ _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 _NEVER_WRITTEN = "\ufdd0"
 
 
+def export_path(spark: SparkSession, folder: str, table: str) -> str:
+    """Where a table's export lies: in the folder ``<table>``, or else the file ``<table>.csv``."""
+    path = f"{folder}/{table}"
+    return path if exists(spark, path) else f"{path}.csv"
+
+
 def csv_sink(df: DataFrame, path: str, timestamp_format: str = ISO_MICROSECONDS) -> None:
     """Write a folder of headed CSV files, replacing an earlier one."""
     replacing(df, path).options(
@@ -136,12 +143,18 @@ def inspect_fields(text: DataFrame) -> DataFrame:
     )
 
 
-def csv_scan(spark: SparkSession, path: str) -> DataFrame:
+class InferredScan(NamedTuple):
+    table: DataFrame
+    # What :func:`inspect_fields` found, from which the table's types were chosen.
+    fields: list[Row]
+
+
+def csv_scan(spark: SparkSession, path: str) -> InferredScan:
     """Read CSV without a schema: missing tokens become null, and all-number columns numeric.
 
     Types are judged from every row, in one pass.
     """
     text = null_missing_tokens(csv_scan_text(spark, path))
-    numbers = inspect_fields(text).where("kind = 'number'").collect()
-    types = {row.column_name: "bigint" if row.whole else "double" for row in numbers}
-    return coerce_types(text, types)
+    fields = inspect_fields(text).collect()
+    types = {f.column_name: "bigint" if f.whole else "double" for f in fields if f.kind == "number"}
+    return InferredScan(coerce_types(text, types), fields)

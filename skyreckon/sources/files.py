@@ -8,8 +8,8 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-# What Spark leaves in a folder that it writes, finished or not, and the study's receipt.
-_OUTPUT_FILES = "{part-*,.*.crc,_SUCCESS,_temporary,_FINISHED.json}"
+# What Spark leaves in a folder that it writes, finished or not, and a job's note on it.
+_OUTPUT_FILES = "{part-*,.*.crc,_SUCCESS,_temporary,_*.json}"
 
 
 def _locate(spark: SparkSession, path: str):

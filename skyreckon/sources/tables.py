@@ -11,7 +11,7 @@ from skyreckon import aviation
 from skyreckon.functions.columns import ddl, quoted, row_hash
 from skyreckon.operators.normalize import coerce_types, parse_dates
 from skyreckon.operators.ordering import sort_and_number
-from skyreckon.runtime import collect_bounded
+from skyreckon.runtime import collect_bounded, stage_columns
 from skyreckon.sources import files
 from skyreckon.sources.csv_files import csv_scan_text
 from skyreckon.sources.stored import StoredTable
@@ -60,11 +60,13 @@ def load_records(
     source: Source,
     typed: Collection[str] = tuple(aviation.RECORDS),
     strict_dates: bool = False,
+    single_pass: bool = False,
 ) -> DataFrame:
     """Open accident records given as a DataFrame, catalog table, stored table, Parquet or CSV.
 
     CSV is read as text; those of the ``typed`` columns that it has then get the master table's
     types. Unreadable values become null, but with ``strict_dates`` an unreadable date is an error.
+    Unless the caller makes only a ``single_pass``, CSV is parsed once and staged as Parquet.
     """
     if isinstance(source, DataFrame):
         return source
@@ -82,7 +84,8 @@ def load_records(
     types = {name: aviation.RECORDS[name] for name in typed if name in records.columns}
     if types.pop("ev_date", None):
         records = parse_dates(records, "ev_date", RECORD_DATE_FORMATS, strict=strict_dates)
-    return coerce_types(records, types)
+    records = coerce_types(records, types)
+    return records if single_pass else stage_columns(records)
 
 
 def _holds_parquet(spark: SparkSession, path: str) -> bool:

@@ -11,6 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from skyreckon import aviation
+from skyreckon.functions.dates import month_end, month_number
 from skyreckon.operators import profile, text, timeseries
 from skyreckon.operators.filters import drop_nulls
 from skyreckon.plans import forecast, narratives
@@ -24,15 +25,17 @@ class MonthlyCounts(StreamJob):
     reads = aviation.RECORDS
 
     def __init__(self, spark: SparkSession, out_dir: str):
-        schema = "month int, event_count bigint, inj_sum bigint"
-        self.table = StoredTable(spark, f"{out_dir}/months", schema, key=["month"])
+        schema = "month_end date, event_count bigint, inj_sum bigint"
+        self.table = StoredTable(spark, f"{out_dir}/months", schema, key=["month_end"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return timeseries.monthly_totals(stream, "ev_date", forecast.monthly_measures())
+        totals = timeseries.monthly_totals(stream, "ev_date", forecast.monthly_measures())
+        return totals.withColumn("month_end", month_end("month")).drop("month")
 
     def result(self) -> DataFrame:
         """The months from the first to the last, empty ones included."""
-        return timeseries.fill_months(self.table.read()).drop("t")
+        totals = self.table.read().withColumn("month", month_number("month_end")).drop("month_end")
+        return timeseries.fill_months(totals).drop("t")
 
 
 class RunningProfile(StreamJob):

@@ -20,6 +20,13 @@ def test_a_failed_export_is_reported_after_the_other_tables_are_written(table, t
     assert_same_rows(read_csv(tmp_path / "out/there"), [(1, 2)])
 
 
+def test_imported_number_columns_are_stored_as_numbers(spark, tmp_path):
+    (tmp_path / "parts.csv").write_text("name,weight\nwing,1.5\n7,NA\n")
+    cli.main(["import", str(tmp_path), str(tmp_path / "out"), "--tables", "parts"])
+    stored = spark.read.parquet(str(tmp_path / "out/parts.parquet"))
+    assert_same_rows(stored, [("wing", 1.5), ("7", None)])
+
+
 def test_each_stream_run_takes_in_only_the_new_files(spark, table, tmp_path):
     for text in ("The wing, the wing", "A wing tip"):
         arrival = table("ev_id string, narr_cause string", ("e", text))

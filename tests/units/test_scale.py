@@ -83,6 +83,12 @@ def test_running_totals_of_one_large_group_are_shared_between_tasks(uncoalesced)
     assert_same_rows(placed, expected)
 
 
+def test_numbering_runs_on_across_partitions_and_through_a_hot_value(uncoalesced):
+    rows = uncoalesced.range(0, 3000, 1, 4).selectExpr("if(id % 3 = 0, 7, id) AS value")
+    values = sorted(7 if i % 3 == 0 else i for i in range(3000))
+    assert_same_rows(ordering.sort_and_number(rows, ["value"], "n"), zip(values, range(3000)))
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark):
     plan = plan_of(ordering.top_per_group(skewed(spark), ["key"], ["id"], 5))
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)

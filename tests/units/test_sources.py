@@ -43,7 +43,7 @@ def test_a_single_column_keeps_its_null_rows(spark, table, tmp_path):
 
 def test_types_are_inferred_after_missing_tokens_become_null(spark, tmp_path):
     (tmp_path / "in.csv").write_bytes(b"n,x,word,void\r\n1,1.5,NONE,NA\r\nN/A, 2 ,12D,\r\n")
-    scanned = csv_files.csv_scan(spark, tmp_path / "in.csv")
+    scanned = csv_files.csv_scan(spark, tmp_path / "in.csv").table
     assert [kind for _, kind in scanned.dtypes] == ["bigint", "double", "string", "string"]
     assert_same_rows(scanned, [(1, 1.5, "NONE", None), (None, 2.0, "12D", None)])
 
