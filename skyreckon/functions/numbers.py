@@ -35,8 +35,9 @@ def is_decimal(text: Column) -> Column:
 
 
 def is_integer(text: Column) -> Column:
-    """Whether the text is a whole number short enough to fit 64 bits."""
-    return text.rlike(padded(r"[+-]?[0-9]{1,18}"))
+    """Whether the text is digits alone, with an optional sign, and fits 64 bits; null if null."""
+    fits = capture(text, padded("([+-]?[0-9]++)")).try_cast("bigint").isNotNull()
+    return F.when(text.isNotNull(), fits)
 
 
 def parse_decimal(text: Column | str) -> Column:

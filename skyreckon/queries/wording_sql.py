@@ -5,6 +5,9 @@ from functools import reduce
 from skyreckon.aviation import BOILERPLATE, WORDINGS
 from skyreckon.functions.text import ASCII_SPELLINGS
 
+# Piece by piece, because strip_accents ends a text at its first NUL character.
+_UNACCENTED = """array_to_string([strip_accents(piece)
+    FOR piece IN string_split(lower(coalesce(narr_cause, 'missing')), chr(0))], chr(0))"""
 _FOLD = [*ASCII_SPELLINGS.items(), (r"[^\x00-\x7f]", " ")]
 _STRIP = [(pattern, " ") for pattern in BOILERPLATE]
 _REWORD = [(pattern, replacement.replace("$", "\\")) for pattern, replacement, _ in WORDINGS]
@@ -14,9 +17,11 @@ _SCRUB = [(r"https?://\S+", " "), (r"\S+@\S+", " "), ("[^a-z0-9]+", " "), ("^ |
 def _rewritten(rules: list[tuple[str, str]]) -> str:
     def apply(text: str, rule: tuple[str, str]) -> str:
         pattern, replacement = (part.replace("'", "''") for part in rule)
+        # DuckDB does not count the vertical tab as white space.
+        pattern = pattern.replace(r"\s", r"[\s\v]").replace(r"\S", r"[^\s\v]")
         return f"regexp_replace({text}, '{pattern}', '{replacement}', 'g')"
 
-    return reduce(apply, _FOLD + rules, "strip_accents(lower(coalesce(narr_cause, 'missing')))")
+    return reduce(apply, _FOLD + rules, _UNACCENTED)
 
 
 def _narratives(rules: list[tuple[str, str]], name: str = "narr_cause") -> str:

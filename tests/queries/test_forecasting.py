@@ -17,7 +17,7 @@ def extended_series(records: pd.DataFrame) -> pd.DataFrame:
     mean, obs = student_critical(n - 2) * np.sqrt(variance * np.array([leverage, 1 + leverage]))
     return pd.DataFrame(
         {
-            "month_end": pd.date_range(counts.index[0], periods=n + 20, freq="ME").date,
+            "month_end": pd.date_range(counts.index[0], periods=n + 20, freq="ME", unit="s").date,
             "t": range(n + 20),
             "is_forecast": np.arange(n + 20) >= n,
             "forecast": line,
@@ -71,7 +71,7 @@ def test_trend_coefficients(tables):
 @checks(forecasting.seasonal_forecast)
 def test_the_seasonal_forecast_is_a_regression_with_a_dummy_per_month(tables):
     series = extended_series(tables.records)
-    month = pd.to_datetime(series.month_end).dt.month.to_numpy() - 1
+    month = np.array([day.month - 1 for day in series.month_end])
     x = np.column_stack([np.eye(12)[month], series.t])
     terms = np.linalg.lstsq(x[:-20], series.event_count[:-20].to_numpy(float))[0]
     expected = series.assign(season=terms[month] - terms[:12].mean(), forecast=x @ terms).tail(20)

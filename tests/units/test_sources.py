@@ -42,10 +42,12 @@ def test_a_single_column_keeps_its_null_rows(spark, table, tmp_path):
 
 
 def test_types_are_inferred_after_missing_tokens_become_null(spark, tmp_path):
-    (tmp_path / "in.csv").write_bytes(b"n,x,word,void\r\n1,1.5,NONE,NA\r\nN/A, 2 ,12D,\r\n")
+    largest = 2**63 - 1
+    lines = ["n,x,word,void", f"{largest},1.5,NONE,NA", "N/A, 2 ,12D,"]
+    (tmp_path / "in.csv").write_bytes("\r\n".join(lines).encode())
     scanned = csv_files.csv_scan(spark, tmp_path / "in.csv").table
     assert [kind for _, kind in scanned.dtypes] == ["bigint", "double", "string", "string"]
-    assert_same_rows(scanned, [(1, 1.5, "NONE", None), (None, 2.0, "12D", None)])
+    assert_same_rows(scanned, [(largest, 1.5, "NONE", None), (None, 2.0, "12D", None)])
 
 
 def test_a_missing_input_is_an_error(spark, tmp_path):
