@@ -1,4 +1,6 @@
 """``DataFrame -> DataFrame`` building blocks, parameterised by column names.
 
-Column names that start with an underscore are reserved for the operators' working columns.
+Column names that start with an underscore are reserved for the operators' working columns. A
+grouping column must also not share its name with a figure that is computed per group, such as
+``value``, ``count``, ``n`` or ``total``.
 """

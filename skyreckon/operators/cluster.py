@@ -21,10 +21,11 @@ from skyreckon.functions.draws import random_uniform
 from skyreckon.functions.geometry import as_matrix, nearest, squared_distance
 from skyreckon.operators.filters import keep_finite
 from skyreckon.operators.neighbours import with_neighbours
+from skyreckon.operators.ordering import top_per_group
 from skyreckon.runtime import cached, measure, rows_per_task, small_table
 
 MAX_ITERATIONS = 15
-_SEEDING_POINTS = 4096
+_SEEDING_STRATA, _POINTS_PER_STRATUM = 32, 128
 _MAX_FETCHED_SUMS = 20_000
 _MAX_INLINE_CENTROIDS = 32
 
@@ -161,6 +162,8 @@ def kmeans_sweep(
     empty and moving to the means would lower the cost by at most ``tolerance`` of it. Clusters
     are numbered by their last feature, then by the one before.
     """
+    if max(ks) > _POINTS_PER_STRATUM:
+        raise ValueError(f"A sweep can seed at most {_POINTS_PER_STRATUM} clusters")
     fitted = {}
     with cached(keep_finite(df, features).select(*features)) as points:
         sample, weights = seeding_sample(points, seed)
@@ -181,14 +184,23 @@ def kmeans_sweep(
 
 
 def seeding_sample(points: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """A repeatable priority sample of the distinct points, with the rows each one stands for."""
+    """A repeatable priority sample of the distinct points, with the rows each one stands for.
+
+    It is drawn in strata by hash, so that no one task has to merge every partition's candidates.
+    """
     features = points.columns
     priority = F.col("count") / random_uniform(F.struct(*features), seed, "seeding")
-    distinct = points.groupBy(*features).count().withColumn("priority", priority)
-    top = distinct.orderBy(F.desc("priority"), *features).limit(_SEEDING_POINTS + 1).toArrow()
-    floor = top["priority"][_SEEDING_POINTS].as_py() if len(top) > _SEEDING_POINTS else 0
-    top = top.slice(0, _SEEDING_POINTS)
-    return as_matrix(top, features), np.maximum(np.asarray(top["count"], dtype=float), floor)
+    stratum = F.pmod(F.xxhash64(*features), _SEEDING_STRATA)
+    distinct = points.groupBy(*features).count()
+    drawn = distinct.withColumns({"_priority": priority, "_stratum": stratum})
+    order = [F.desc("_priority"), *features]
+    top = top_per_group(drawn, ["_stratum"], order, _POINTS_PER_STRATUM + 1, into="_at")
+    top = top.toArrow().sort_by([("_stratum", "ascending"), ("_at", "ascending")])
+    counts, priorities, strata, places = as_matrix(top, ["count", "_priority", "_stratum", "_at"]).T
+    # The first point that a stratum leaves out sets the least weight of those that it keeps.
+    kept, strata = places <= _POINTS_PER_STRATUM, strata.astype(int)
+    floors = np.bincount(strata[~kept], priorities[~kept], _SEEDING_STRATA)
+    return as_matrix(top, features)[kept], np.maximum(counts, floors[strata])[kept]
 
 
 def seed_centroids(

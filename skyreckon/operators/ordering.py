@@ -103,8 +103,8 @@ def number_rows(
     table: DataFrame | Measured, order: Order, into: str, by: Sequence[str] = ()
 ) -> DataFrame:
     """Number the rows of each group from 0 without gaps. ``order`` must leave no ties."""
-    placed = running_totals(table, by, order, F.lit(1))
-    return placed.withColumnRenamed("before", into).drop("tied", "total")
+    placed = running_totals(table, by, order, {"__rows": F.lit(1)})
+    return placed.withColumnRenamed("before__rows", into).drop("tied__rows", "total__rows")
 
 
 def sort_and_number(df: DataFrame, order: Order, into: str) -> DataFrame:

@@ -114,6 +114,11 @@ def test_a_numeric_regressor_is_used_as_it_is(table):
     assert_same_rows(timeseries.ordinal_index(table("x int", 7, 3), "x"), [(7, 7), (3, 3)])
 
 
+def test_numbering_leaves_the_other_columns_alone(table):
+    rows = table("name string, total int", ("b", 5), ("a", 9))
+    assert_same_rows(timeseries.ordinal_index(rows, "name"), [("a", 9, 0), ("b", 5, 1)])
+
+
 def test_tied_votes_go_to_the_lowest_label_and_no_training_gives_no_vote(table):
     positions, labels = (1, 1, 2, 2, 3, 3), (2, 2, 1, 1, 0, 2)
     train = table("id int, x int, label int", *zip(range(6), positions, labels))
@@ -175,6 +180,16 @@ def test_a_row_midway_goes_to_the_lower_cluster(table, k):
     assert_same_rows(cluster.cluster_rows(table("x double", 1.5), model), [(1.5, k - 2)])
 
 
+def test_the_seeding_sample_is_bounded_repeatable_and_stands_for_all_rows(spark):
+    def sample(partitions: int):
+        points = spark.range(0, 60_000, 1, partitions).selectExpr("if(id % 3 = 0, -1D, id) AS x")
+        return np.column_stack(cluster.seeding_sample(points, seed=0))
+
+    drawn = sample(2)
+    assert len(drawn) == 4096 and np.array_equal(drawn, sample(5))
+    assert dict(drawn)[-1] == 20_000 and drawn[:, 1].sum() == pytest.approx(60_000, rel=0.05)
+
+
 def test_no_more_clusters_are_tried_than_there_are_distinct_points(table):
     rows = table("x double", *[0.1] * 7, *[0.7] * 3, 9.0)
     fits = cluster.kmeans_sweep(rows, ["x"], range(2, 9))
