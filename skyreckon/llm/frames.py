@@ -84,6 +84,14 @@ def one_row_per_id(df: DataFrame, key: str, content: str) -> DataFrame:
     return df.groupBy(column(key).alias("id")).agg(greatest.alias("row")).select("row.*")
 
 
+def keep_rows(
+    df: DataFrame, judge: Callable[[DataFrame], DataFrame], keep: Column, text: str = "text"
+) -> DataFrame:
+    """Filter by the columns that an operator adds, and return only ``df``'s own, untouched."""
+    working = [name if name == text else unused_name() for name in df.columns]
+    return judge(df.toDF(*working)).where(keep).select(*map(column, working)).toDF(*df.columns)
+
+
 def hash_draw(*values: Column) -> Column:
     """A repeatable draw from [0, 1) that depends on the values, not on where their row lies."""
     return F.shiftrightunsigned(F.xxhash64(F.lit("draw"), *values), 11) / float(1 << 53)

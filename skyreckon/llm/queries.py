@@ -7,11 +7,24 @@ import os
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyreckon.llm import bpe, ragged, token_counts, url_filter
-from skyreckon.runtime import small_table
+from skyreckon.llm import (
+    bpe,
+    decontamination,
+    embedding_dedup,
+    jaccard_join,
+    language,
+    main_text,
+    ragged,
+    token_counts,
+    toxicity,
+    url_filter,
+    warc,
+    warc_files,
+)
+from skyreckon.runtime import scratch_folder, small_table, stage
 from skyreckon.sources.tables import read_table
 
 # Host, path and verdict.
@@ -21,6 +34,7 @@ URL_RULES = (
     ("example.com", "/de/", "block"),
     ("org", "/fr/", "allow"),
 )
+TOXICITY_THRESHOLD = 0.3
 CONTEXT_TOKENS = 4096
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -38,6 +52,64 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that saw no label of the held-out quarter."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    scored = toxicity.score_toxicity(documents, toxicity.fit_toxicity_model(documents, labels))
+    predicted = (F.col("score") >= TOXICITY_THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, from a model that saw nothing of the held-out third."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)
+    model = language.fit_language_model(documents.where(~held_out))
+    labelled = language.identify_language(documents, model)
+    return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, as it is or with other values, and which."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return decontamination.find_contamination(documents, benchmark).drop("text")
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, by weights learned from the pages that mark theirs."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = main_text.extract_main_text(pages, main_text.fit_token_weights(pages))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least nine tenths of their word triples."""
+    documents = read_table(spark, data_dir, "documents")
+    return jaccard_join.jaccard_groups(documents, width=3, threshold=0.9)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a WARC archive of the pages says about each when it is read back and assembled."""
+    folder = scratch_folder(spark, "archive")
+    warc.archive_pages(read_table(spark, data_dir, "pages"), folder, min_revisit_bytes=0)
+    captures = warc.assemble_captures(warc_files.read_records(spark, folder, payloads=False))
+    page_id = warc.metadata_field("page-id").cast("long").alias("page_id")
+    facts = ["payload_bytes", "payload_digest", "record_type"]
+    pages = stage(
+        captures.select(
+            "capture_id",
+            page_id,
+            *[f"response.{name}" for name in facts],
+            F.coalesce("response.refers_to", "capture_id").alias("stored_in"),
+        )
+    )
+    stored = pages.where("record_type = 'response'")
+    stored = stored.selectExpr("capture_id AS stored_in", "page_id AS original")
+    refers_to = "if(record_type = 'revisit', original, null) AS refers_to"
+    return pages.join(stored, "stored_in", "left").selectExpr("page_id", *facts, refers_to)
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes and SentencePiece tokens of each document, and whether it overflows a context."""
     documents = read_table(spark, data_dir, "documents")
@@ -46,6 +118,12 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
 
 
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.95, and the one of each that is kept."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return embedding_dedup.embedding_groups(embeddings, threshold=0.95)
+
+
 def encoding_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of each document's token ids and of the text that they decode to."""
     tokenizer = tokenizer_path(BYTE_TOKENIZER)
@@ -58,6 +136,10 @@ def encoding_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _in_fold(fold: int, of: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % of == fold
+
+
 def _digest_ids(lists: pa.Array) -> pa.Array:
     ids = lists.flatten().to_numpy()
     rows = pairwise(ragged.offsets_of(lists.value_lengths().to_numpy()))
