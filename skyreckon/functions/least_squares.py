@@ -1,15 +1,48 @@
-"""Solve a least-squares fit from the handful of sums that Spark aggregates for it."""
+"""Solve a least-squares fit from the means and co-moments that Spark aggregates for it."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-# Variation below this share of a column's sum of squares is taken for floating-point noise.
+# A spread below this share of a variable's mean is rounding error.
+_FLAT = 1e-14
+# Features are dependent if some mix of them has less than this share of their variance.
 _NOISE = 1e-12
 
 
+class Moments(NamedTuple):
+    """Some rows' number, means, and sums of products about those means."""
+
+    n: int
+    mean: np.ndarray
+    scatter: np.ndarray
+
+    @classmethod
+    def of(cls, n: int, means, covariances) -> Moments:
+        """``covariances`` is the upper triangle, row by row, of the population covariances."""
+        upper = np.zeros((len(means), len(means)))
+        upper[np.triu_indices(len(means))] = covariances
+        return cls(int(n), np.array(means, float), n * (upper + np.triu(upper, 1).T))
+
+    def merge(self, other: Moments) -> Moments:
+        """The moments of both sets of rows together (Chan, Golub and LeVeque, 1979)."""
+        if not (self.n and other.n):
+            return self if self.n else other
+        n, gap = self.n + other.n, other.mean - self.mean
+        between = np.outer(gap, gap) * (self.n * other.n / n)
+        return Moments(n, self.mean + gap * (other.n / n), self.scatter + other.scatter + between)
+
+    @property
+    def varies(self) -> np.ndarray:
+        return np.diag(self.scatter) > self.n * np.square(_FLAT * self.mean)
+
+
+NO_ROWS = Moments(0, np.zeros(0), np.zeros((0, 0)))
+
+
 @dataclass(frozen=True)
 class Fit:
     """An ordinary least-squares fit. ``coefficients`` starts with the intercept."""
@@ -40,23 +73,14 @@ class Fit:
         return (self.sse / self.n) ** 0.5
 
 
-def solve(products: np.ndarray, origin: np.ndarray) -> Fit:
+def solve(moments: Moments) -> Fit:
     """Fit the last variable on the others, with an intercept.
 
-    ``products`` is the upper triangle, row by row, of the summed outer products of
-    ``(1, variables - origin)``. Constant and dependent features get the shortest solution.
+    Constant and dependent features get the shortest solution.
     """
-    size = len(origin) + 1
-    sums = np.zeros((size, size), dtype=np.longdouble)
-    sums[np.triu_indices(size)] = products
-    sums += np.triu(sums, 1).T
-    n, totals = sums[0, 0], sums[0, 1:]
-    mean = (totals / n + origin).astype(float)
-    norm = np.sqrt(np.diag(sums)[1:]).astype(float)
-    norm[norm == 0] = 1
-    scatter = (sums[1:, 1:] - np.outer(totals, totals) / n).astype(float) / np.outer(norm, norm)
-    varies = np.diag(scatter) > _NOISE
-    scatter *= np.outer(varies, varies)
+    n, mean, varies = moments.n, moments.mean, moments.varies
+    norm = np.sqrt(np.where(varies, np.diag(moments.scatter), 1))
+    scatter = moments.scatter / np.outer(norm, norm) * np.outer(varies, varies)
 
     strength, axes = np.linalg.eigh(scatter[:-1, :-1])
     real = strength > _NOISE

@@ -1,15 +1,18 @@
 """Ordinary least squares with an intercept, for one model or one per group.
 
-A fit is a single aggregation: the sums of products of its variables, combined before the shuffle
-whatever the size of a group. Only the small system of equations is solved with NumPy. Null, NaN
-and unreadable values count as 0, in features and target alike.
+A fit is a single aggregation: the means and covariances of its variables, combined before the
+shuffle whatever the size of a group. Each group is centred on its own means, so neither row order
+nor another group's extremes affect it. Only the small system of equations is solved with NumPy.
+Null, NaN and unreadable values count as 0, in features and target alike.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
-from itertools import combinations_with_replacement
+from functools import reduce
+from itertools import accumulate, combinations_with_replacement
 
 import numpy as np
 import pandas as pd
@@ -18,13 +21,13 @@ from pyspark.sql import functions as F
 
 from skyreckon.functions import tails
 from skyreckon.functions.columns import quoted, require_columns
-from skyreckon.functions.least_squares import Fit, solve
+from skyreckon.functions.least_squares import NO_ROWS, Fit, Moments, solve
 from skyreckon.functions.numbers import as_double
-from skyreckon.runtime import collect_bounded, small_table
+from skyreckon.operators.joins import lookup
+from skyreckon.runtime import measure, small_table
 
 INTERCEPT = "const"
-MAX_FOLDS = 10_000
-_ORIGIN_ROWS = 101
+_FOLDS_PER_BLOCK = 1000
 
 
 @dataclass(frozen=True)
@@ -58,29 +61,25 @@ def _number(df: DataFrame, name: str) -> Column:
     return F.zeroifnull(as_double(df, name))
 
 
-def _product_sums(
-    df: DataFrame, variables: Sequence[str], by: Sequence[str] = ()
-) -> tuple[DataFrame, np.ndarray]:
-    """The ``products`` of each group, and the origin that they are taken about.
-
-    Every origin gives the same fit. One near the data keeps the sums from drowning a small spread
-    in a large mean, and the medians of a few rows are near enough.
-    """
+def _moments(df: DataFrame, variables: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Per group, the ``n``, ``means`` and ``covariances`` that :meth:`Moments.of` takes."""
     require_columns(df, [*variables, *by])
     names = [f"_v{i}" for i in range(len(variables))]
     numbers = df.select(*by, *[_number(df, v).alias(name) for v, name in zip(variables, names)])
-    glimpse = numbers.selectExpr(*names).head(_ORIGIN_ROWS) or [[0.0] * len(names)]
-    origin = np.quantile(glimpse, 0.5, axis=0, method="lower")
-    shifted = ["1D", *[f"({name} - ({at!r}D))" for name, at in zip(names, origin.tolist())]]
-    sums = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(shifted, 2))
-    return numbers.groupBy(*by).agg(F.expr(f"array({sums}) AS products")), origin
+    means = ", ".join(f"avg({name})" for name in names)
+    pairs = ", ".join(f"covar_pop({a}, {b})" for a, b in combinations_with_replacement(names, 2))
+    figures = ("count(1) AS n", f"array({means}) AS means", f"array({pairs}) AS covariances")
+    return numbers.groupBy(*by).agg(*map(F.expr, figures))
+
+
+def _each(groups: pd.DataFrame) -> list[Moments]:
+    return list(map(Moments.of, groups["n"], groups["means"], groups["covariances"]))
 
 
 def ols_fit(df: DataFrame, features: Sequence[str], target: str) -> LinearModel:
     """Fit ``target`` on ``features``. Dependent features get one of the equally good solutions."""
-    sums, origin = _product_sums(df, [*features, target])
-    products = sums.first().products
-    return LinearModel(tuple(features), target, solve(products, origin) if products[0] else None)
+    (totals,) = _moments(df, [*features, target]).collect()
+    return LinearModel(tuple(features), target, solve(Moments.of(*totals)) if totals.n else None)
 
 
 def ols_coefficients(spark: SparkSession, model: LinearModel) -> DataFrame:
@@ -147,18 +146,18 @@ def ols_by_group(
     df: DataFrame, features: Sequence[str], target: str, group: str, min_rows: int
 ) -> DataFrame:
     """One fit per non-null group of at least ``min_rows`` rows, solved on the executors."""
-    sums, origin = _product_sums(df.where(F.isnotnull(group)), [*features, target], [group])
+    groups = _moments(df.where(F.isnotnull(group)), [*features, target], [group])
     figures = ["r2", "rmse", "intercept", *[f"b_{name}" for name in features]]
 
     def fit_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            fits = [solve(products, origin) for products in batch["products"]]
+            fits = map(solve, _each(batch))
             rows = [(k, f.n, f.r2, f.rmse, *f.coefficients) for k, f in zip(batch[group], fits)]
             yield pd.DataFrame(rows, columns=[group, "n", *figures])
 
     key = f"{quoted(group)} {df.schema[group].dataType.simpleString()}"
     schema = ", ".join([key, "n bigint", *[f"{quoted(name)} double" for name in figures]])
-    return sums.where(f"products[0] >= {min_rows}").mapInPandas(fit_each, schema)
+    return groups.where(f"n >= {min_rows}").mapInPandas(fit_each, schema)
 
 
 def ols_holdout(df: DataFrame, features: Sequence[str], target: str, fold: str) -> DataFrame:
@@ -167,21 +166,9 @@ def ols_holdout(df: DataFrame, features: Sequence[str], target: str, fold: str)
     The errors are null for a fold whose training rows do not determine the coefficients.
     """
     df = df.where(F.isnotnull(fold))
-    sums, origin = _product_sums(df, [*features, target], [fold])
-    folds = collect_bounded(sums, MAX_FOLDS, "folds")
-    # Sums from either end leave a fold out without subtracting it, which could cancel digits.
-    stacked = np.pad(np.array([row.products for row in folds], ndmin=2), ((1, 1), (0, 0)))
-    earlier, later = stacked.cumsum(axis=0), stacked[::-1].cumsum(axis=0)[::-1]
-    models = []
-    for i, row in enumerate(folds):
-        others = earlier[i] + later[i + 2]
-        fit = solve(others, origin) if others[0] else None
-        unique = fit.coefficients if fit and fit.unit_variances else None
-        models.append((row[fold], int(others[0]), unique, solve(row.products, origin).sst))
-
-    key = f"{quoted(fold)} {df.schema[fold].dataType.simpleString()}"
-    schema = f"{key}, n_train bigint, _b array<double>, _sst double"
-    scored = df.join(F.broadcast(small_table(df.sparkSession, models, schema)), fold)
+    models = _models_without_each(_moments(df, [*features, target], [fold]), fold)
+    used = df.selectExpr(*map(quoted, dict.fromkeys([fold, *features, target])))
+    scored = lookup(used, models, [fold], "inner")
     terms = [_number(df, name) * F.expr(f"_b[{i}]") for i, name in enumerate(features, start=1)]
     error = sum(terms, F.expr("_b[0]")) - _number(df, target)
     return (
@@ -194,3 +181,44 @@ def ols_holdout(df: DataFrame, features: Sequence[str], target: str, fold: str)
             F.expr("1 - try_divide(sum(error * error), max(_sst)) AS r2"),
         )
     )
+
+
+def _models_without_each(folds: DataFrame, fold: str) -> DataFrame:
+    """For each fold, the coefficients ``_b`` fitted to all others, and its own ``_sst``.
+
+    Folds are solved on the executors, in blocks. Only one total per block is fetched, and there are
+    at most as many blocks as the square root of the number of folds.
+    """
+    folds = measure(folds)
+    count = min(math.isqrt(folds.rows), folds.rows // _FOLDS_PER_BLOCK) + 1
+    blocks = folds.frame.withColumn("_block", F.pmod(F.xxhash64(fold), count)).groupBy("_block")
+
+    def add_up(block: pd.DataFrame) -> pd.DataFrame:
+        n, mean, scatter = reduce(Moments.merge, _each(block))
+        covariances = scatter[np.triu_indices(len(mean))] / n
+        return pd.DataFrame([(block["_block"][0], n, mean, covariances)])
+
+    elsewhere = {0: NO_ROWS}
+    if count > 1:
+        schema = "_block long, n long, means array<double>, covariances array<double>"
+        totals = blocks.applyInPandas(add_up, schema).toPandas()
+        elsewhere = dict(zip(totals["_block"], _all_but_each(_each(totals))))
+
+    def fit_each(block: pd.DataFrame) -> pd.DataFrame:
+        held_out, rows = _each(block), []
+        for name, own, nearby in zip(block[fold], held_out, _all_but_each(held_out)):
+            others = nearby.merge(elsewhere[block["_block"][0]])
+            fit = solve(others) if others.n else None
+            unique = list(fit.coefficients) if fit and fit.unit_variances else None
+            rows.append((name, others.n, unique, own.scatter[-1, -1] * own.varies[-1]))
+        return pd.DataFrame(rows)
+
+    key = f"{quoted(fold)} {folds.frame.schema[fold].dataType.simpleString()}"
+    return blocks.applyInPandas(fit_each, f"{key}, n_train bigint, _b array<double>, _sst double")
+
+
+def _all_but_each(parts: list[Moments]) -> list[Moments]:
+    """Merging from either end leaves a part out without subtracting, which could cancel digits."""
+    earlier = accumulate(parts[:-1], Moments.merge, initial=NO_ROWS)
+    later = list(accumulate(parts[:0:-1], Moments.merge, initial=NO_ROWS))
+    return list(map(Moments.merge, earlier, later[::-1]))

@@ -1,13 +1,7 @@
-import os
-
-import pandas as pd
 import pytest
 
 from skyreckon.aviation import SOURCE_TABLES
-
-
-def generated(name: str) -> pd.DataFrame:
-    return pd.read_parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", f"{name}.parquet"))
+from tests.support import generated
 
 
 @pytest.fixture(scope="session")

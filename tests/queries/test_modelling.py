@@ -3,9 +3,10 @@ import pandas as pd
 import pytest
 
 from skyreckon.aviation import AIRCRAFT_FEATURES, CAPS, REGRESSION_CAPS, REGRESSION_FEATURES
+from skyreckon.operators.regression import ols_holdout
 from skyreckon.queries import modelling, streams
 from tests.brute_force import design, inference, least_squares, target, within_caps
-from tests.support import assert_same_rows, checks
+from tests.support import assert_same_rows, checks, generated
 
 TERMS = ("const", *REGRESSION_FEATURES)
 
@@ -102,3 +103,40 @@ def test_streamed_messages_get_the_scores_of_the_archive_model(tables):
     scores = design(messages) @ least_squares(within_caps(tables.records, CAPS))
     expected = messages[["update_id", "ev_id"]].assign(score=scores)
     assert_same_rows(tables.arrow(streams.message_scores), expected)
+
+
+def centred_errors(train: pd.DataFrame, test: pd.DataFrame) -> tuple[float, float | None]:
+    """Standardising first keeps NumPy accurate when one feature has extreme values."""
+    x, y = design(train)[:, 1:], target(train)
+    mean, spread = x.mean(axis=0), np.where(x.std(axis=0) > 0, x.std(axis=0), 1)
+    slopes = np.linalg.lstsq((x - mean) / spread, y - y.mean())[0]
+    return quality(target(test), (design(test)[:, 1:] - mean) / spread @ slopes + y.mean())
+
+
+@pytest.mark.parametrize("extremes_first", [True, False])
+def test_extreme_records_change_nothing_by_where_they_are_stored(spark, tmp_path, extremes_first):
+    usual = within_caps(generated("accident_records"), CAPS).dropna(subset=["ev_date"])
+    # Corrupted on purpose: absurd build years, under a make and in a year of their own.
+    extremes = usual.head(60).assign(acft_make="X", acft_year=9999999999.0)
+    extremes["ev_date"] = pd.Timestamp("1999-01-01").as_unit("us")
+    kept = pd.concat([extremes, usual] if extremes_first else [usual, extremes], ignore_index=True)
+    kept.to_parquet(tmp_path / "accident_records.parquet")
+
+    makes = [(make, rows) for make, rows in kept.groupby("acft_make") if len(rows) >= 30]
+    fits = modelling.regression_by_make(spark, str(tmp_path))["acft_make", "rmse", "r2"]
+    assert_same_rows(fits, [(make, *centred_errors(rows, rows)) for make, rows in makes])
+    years = kept.groupby(kept.ev_date.dt.year)
+    expected = [(int(year), *centred_errors(kept.drop(rows.index), rows)) for year, rows in years]
+    folds = modelling.regression_year_holdout(spark, str(tmp_path))["ev_year", "rmse", "r2"]
+    assert_same_rows(folds, expected, rel=1e-7)
+
+
+def test_any_number_of_folds_is_solved_in_blocks(spark):
+    rows = spark.range(10_050).selectExpr("id", "sin(id) AS x", "sin(id) + cos(id * id) AS y")
+    errors = ols_holdout(rows, ["x"], "y", "id").toPandas().sort_values("id")
+    data = rows.toPandas()
+    x = np.column_stack([np.ones(len(data)), data.x])
+    leverage = (x @ np.linalg.inv(x.T @ x) * x).sum(axis=1)
+    left_out = (data.y - x @ np.linalg.lstsq(x, data.y)[0]) / (1 - leverage)
+    assert list(errors.mae) == pytest.approx(list(left_out.abs()), abs=1e-9)
+    assert set(errors.n_train) == {10_049}

@@ -2,6 +2,7 @@
 
 import inspect
 import math
+import os
 from concurrent.futures import Executor
 from functools import cached_property
 from pathlib import Path
@@ -14,6 +15,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from skyreckon import aviation
+from skyreckon.plans import charts
 
 
 def checks(*queries):
@@ -21,6 +23,11 @@ def checks(*queries):
     return pytest.mark.checks(queries=queries)
 
 
+def covers(*queries):
+    """Marks a test as the one for queries that it runs itself."""
+    return pytest.mark.covers(queries=queries)
+
+
 def named_queries(module) -> list:
     return [
         function
@@ -32,6 +39,11 @@ def named_queries(module) -> list:
     ]
 
 
+def generated(name: str) -> pd.DataFrame:
+    """One of the smallest generated tables."""
+    return pd.read_parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", f"{name}.parquet"))
+
+
 class Tables:
     """A folder of tables. Each query runs on it once, and several can run at the same time."""
 
@@ -112,3 +124,16 @@ def read_csv(folder) -> pd.DataFrame:
     options = {"keep_default_na": False, "na_values": [""], "float_precision": "high"}
     frames = [pd.read_csv(part, **options) for part in parts]
     return pd.concat([frame for frame in frames if len(frame)] or frames[:1], ignore_index=True)
+
+
+def break_chart(patch: pytest.MonkeyPatch, folder: str) -> None:
+    """Make the next write of one chart fail, and leave the queries in other threads alone."""
+    write, pending = charts.write_table, {folder}
+
+    def fail_once(table: DataFrame, path: str) -> None:
+        if path in pending:
+            pending.clear()
+            raise OSError("out of space")
+        write(table, path)
+
+    patch.setattr(charts, "write_table", fail_once)

@@ -1,5 +1,7 @@
 """The numeric helpers that run inside tasks."""
 
+from functools import reduce
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -8,7 +10,7 @@ from hypothesis.extra.numpy import arrays
 
 from skyreckon.functions import tails
 from skyreckon.functions.geometry import Cells, nearest
-from skyreckon.functions.least_squares import solve
+from skyreckon.functions.least_squares import Moments, solve
 from tests import brute_force
 
 repeatable = settings(derandomize=True, deadline=None, database=None)
@@ -74,9 +76,8 @@ def test_cells_stay_balanced_on_clustered_points():
 
 
 def fit(variables: np.ndarray):
-    origin = np.median(variables, axis=0)
-    design = np.column_stack([np.ones(len(variables)), variables - origin])
-    return solve((design.T @ design)[np.triu_indices(design.shape[1])], origin)
+    rows = [Moments(1, row, np.zeros((len(row), len(row)))) for row in variables]
+    return solve(reduce(Moments.merge, rows))
 
 
 def test_a_small_spread_on_a_large_mean_is_still_fitted():
