@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -47,3 +47,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     A column of its own would not do: filter pushdown copies a column's expression into every use.
     """
     return F.get(F.transform(F.array(value), body), 0)
+
+
+def computed_once(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Bind costly columns, so that a later filter tests their values instead of copying their work.
+
+    They pass through a generator of exactly one row, below which Spark pushes no filter on them.
+    """
+    bound = df.withColumn("_bound", F.explode(F.array(F.struct(*map(quoted, columns)))))
+    return bound.withColumns({name: F.col("_bound")[name] for name in columns}).drop("_bound")

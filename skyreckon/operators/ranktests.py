@@ -50,13 +50,16 @@ def eligibility(df: DataFrame, variables: Sequence[str], group: str) -> DataFram
     """Per variable and group: usable values, whether they are ``enough``, and the test's status.
 
     The status is ``too_few`` if any group is too small, ``error`` if there is one group or one
-    value only, and else ``ok``.
+    value only, and else ``ok``. A variable that the input lacks is ``absent``, with no values.
     """
+    absent = {name: F.lit(None).cast("double") for name in variables if name not in df.columns}
+    df = df.withColumns(absent)
     values = melt(drop_nulls(df, [group]), variables, [group]).withColumn("freq", F.lit(1))
     sizes = measure(group_sizes(values, ["variable", group]))
     statuses = sizes.reduced(sizes.frame.groupBy("variable").agg(F.expr(_STATUS)))
-    return lookup(sizes.frame, statuses, ["variable"]).selectExpr(
-        "variable", quoted(group), "n", f"n >= {MIN_GROUP_SIZE} AS enough", "status"
+    status = F.when(F.col("variable").isin(list(absent)), "absent").otherwise(F.col("status"))
+    return lookup(sizes.frame, statuses, ["variable"]).select(
+        "variable", group, "n", F.expr(f"n >= {MIN_GROUP_SIZE} AS enough"), status.alias("status")
     )
 
 

@@ -15,7 +15,7 @@ from skyreckon.operators.normalize import coerce_types, derive_age
 from skyreckon.operators.profile import completeness_audit
 from skyreckon.plans.outputs import JobResult, write_outputs
 from skyreckon.runtime import small_table
-from skyreckon.sources.tables import Source, load_records, with_record_numbers
+from skyreckon.sources.tables import Source, load_records
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +36,7 @@ def run(
     ``aircraft_age`` is derived if it is among the features. Unless ``allow_empty``, having no
     complete record is an error.
     """
-    records = with_record_numbers(load_records(spark, source))
+    records = load_records(spark, source, numbered=True)
     audited = {"features": features}
     if "aircraft_age" in features:
         records, audited["aircraft_age"] = with_aircraft_age(records), ["aircraft_age"]

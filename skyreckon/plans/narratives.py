@@ -13,7 +13,7 @@ from skyreckon.operators import text
 from skyreckon.operators.impute import impute_constant
 from skyreckon.plans.outputs import JobResult, write_outputs
 from skyreckon.runtime import concurrently, spread, stage
-from skyreckon.sources.tables import Source, load_records, with_record_numbers
+from skyreckon.sources.tables import Source, load_records
 
 TEXT = "narr_cause"
 TOP_TERMS = 200
@@ -28,8 +28,7 @@ def run(
     spark: SparkSession, source: Source, out_dir: str, stop_words: Iterable[str] | None = None
 ) -> JobResult:
     """Write the top words and word pairs, and the term weights for a word cloud of each."""
-    loaded = load_records(spark, source, typed=["record_no"], single_pass=True)
-    records = with_record_numbers(loaded)
+    records = load_records(spark, source, typed=["record_no"], single_pass=True, numbered=True)
     if TEXT not in records.columns:
         records = records.withColumn(TEXT, F.lit(aviation.NO_NARRATIVE))
     cleaned = clean(narratives_of(records, "record_no"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyreckon import aviation
 from skyreckon.aviation import EVENT_DATE_FORMATS
+from skyreckon.functions.columns import computed_once
 from skyreckon.functions.places import on_globe
 from skyreckon.operators import filters, impute, normalize
 from skyreckon.plans import events
@@ -45,7 +46,7 @@ def update_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def events_in_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events with a real date from 1980 on."""
     raw = read_table(spark, data_dir, "raw_events").select("ev_id", "ev_date")
-    dated = normalize.parse_dates(raw, "ev_date", EVENT_DATE_FORMATS)
+    dated = computed_once(normalize.parse_dates(raw, "ev_date", EVENT_DATE_FORMATS), ["ev_date"])
     return filters.filter_since(dated, "ev_date", aviation.FIRST_DAY)
 
 
@@ -94,7 +95,8 @@ def decoded_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def located_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events whose coordinates lie on the globe."""
-    return filters.filter_coordinates(decoded_coordinates(spark, data_dir).drop("in_range"))
+    decoded = decoded_coordinates(spark, data_dir).drop("in_range")
+    return filters.filter_coordinates(computed_once(decoded, aviation.LOCATION))
 
 
 def placed_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,12 +113,13 @@ def master_columns_of_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalized_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """The identified aircraft with numeric year and seats, and how many of those were no number."""
     raw = read_table(spark, data_dir, "raw_aircraft")
-    filled = "int(acft_year IS NOT NULL) + int(total_seats IS NOT NULL)"
+    numbers = {name: "double" for name in ("acft_year", "total_seats") if name in raw.columns}
+    filled = " + ".join(["0", *(f"int({name} IS NOT NULL)" for name in numbers)])
     return (
         filters.select_existing(raw, aviation.AIRCRAFT, required=["acft_make", "acft_model"])
         .transform(identify_aircraft)
         .withColumn("given", F.expr(filled))
-        .transform(normalize.coerce_types, {"acft_year": "double", "total_seats": "double"})
+        .transform(normalize.coerce_types, numbers)
         .withColumn("unparsed", F.expr(f"given - ({filled})"))
         .drop("given")
     )

@@ -50,6 +50,8 @@ _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 # Spark reads the quoted empty string as null unless some other text is declared to mean null.
 # This is a Unicode noncharacter, which no text contains.
 _NEVER_WRITTEN = "\ufdd0"
+# Holds the text of a row whose number of fields differs from the header's.
+_RAGGED = "_ragged_row"
 
 
 def export_path(spark: SparkSession, folder: str, table: str) -> str:
@@ -97,10 +99,24 @@ def csv_scan_typed(
 
 
 def csv_scan_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read every column that the header names as text."""
+    """Read every column that the header names as text.
+
+    A row that ends early is filled with nulls. One with more fields than the header is an error,
+    whichever of its columns are used, since its text would otherwise be cut or misplaced.
+    """
     require_path(spark, path)
-    options = {"multiLine": True, "enforceSchema": False, "nullValue": _NEVER_WRITTEN}
-    return spark.read.options(**_DIALECT, **options).csv(str(path))
+    options = _DIALECT | {"multiLine": True, "enforceSchema": False, "nullValue": _NEVER_WRITTEN}
+    headed = spark.read.options(**options).csv(str(path))
+    if not headed.columns:
+        return headed
+    schema = T.StructType([*headed.schema, T.StructField(_RAGGED, T.StringType())])
+    rows = spark.read.options(**options, columnNameOfCorruptRecord=_RAGGED).csv(str(path), schema)
+    line = F.col(_RAGGED)
+    commas = F.length(F.regexp_replace(line, '"[^"]*+"|[^,]', ""))
+    ends_early = F.isnull(quoted(headed.columns[-1])) & (commas < len(headed.columns))
+    problem = "A row of %s has more fields than its header: %s"
+    refusal = F.raise_error(F.format_string(problem, F.input_file_name(), F.left(line, F.lit(200))))
+    return rows.where(F.when(line.isNull() | ends_early, True).otherwise(refusal)).drop(_RAGGED)
 
 
 def null_missing_tokens(df: DataFrame, keep: Collection[str] = ()) -> DataFrame:

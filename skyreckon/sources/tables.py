@@ -6,14 +6,16 @@ import re
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyreckon import aviation
-from skyreckon.functions.columns import ddl, quoted, row_hash
+from skyreckon.functions.columns import quoted, row_hash
+from skyreckon.operators.joins import lookup
 from skyreckon.operators.normalize import coerce_types, parse_dates
-from skyreckon.operators.ordering import sort_and_number
-from skyreckon.runtime import collect_bounded, stage_columns
+from skyreckon.operators.ordering import running_totals, sort_and_number
+from skyreckon.runtime import stage_columns
 from skyreckon.sources import files
-from skyreckon.sources.csv_files import csv_scan_text
+from skyreckon.sources.csv_files import csv_scan_text, null_missing_tokens
 from skyreckon.sources.stored import StoredTable
 
 Source = DataFrame | str
@@ -28,16 +30,18 @@ RECORD_DATE_FORMATS = (
     "MM/dd/yyyy HH:mm:ss",
     "MM/dd/yyyy",
 )
-MAX_STOP_WORDS = 100_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, by its declared schema if the table is a known one."""
-    path, reader = f"{data_dir}/{name}.parquet", spark.read
+    """Read ``<data_dir>/<name>.parquet`` with just the columns that it has.
+
+    A column of a known table that is stored with another type is converted to the declared one.
+    """
+    path, declared = f"{data_dir}/{name}.parquet", aviation.TABLES.get(name, {})
     files.require_path(spark, path)
-    if name in aviation.TABLES:
-        reader = reader.schema(ddl(aviation.TABLES[name]))
-    return reader.parquet(path)
+    table = spark.read.parquet(path)
+    types = {c: declared[c] for c, stored in table.dtypes if declared.get(c, stored) != stored}
+    return coerce_types(table, types) if types else table
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -52,7 +56,7 @@ def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
     """The words of all stop lists together. They are a setting, and do not grow with the data."""
     words = read_table(spark, data_dir, "stop_words").select("word")
-    return sorted({row.word for row in collect_bounded(words, MAX_STOP_WORDS, "stop words")})
+    return sorted({row.word for row in words.collect()})
 
 
 def load_records(
@@ -61,13 +65,36 @@ def load_records(
     typed: Collection[str] = tuple(aviation.RECORDS),
     strict_dates: bool = False,
     single_pass: bool = False,
+    numbered: bool = False,
+    null_tokens: bool = False,
 ) -> DataFrame:
     """Open accident records given as a DataFrame, catalog table, stored table, Parquet or CSV.
 
-    CSV is read as text; those of the ``typed`` columns that it has then get the master table's
-    types. Unreadable values become null, but with ``strict_dates`` an unreadable date is an error.
-    Unless the caller makes only a ``single_pass``, CSV is parsed once and staged as Parquet.
+    CSV is read as text, with ``null_tokens`` taking words such as ``N/A`` for null; those of the
+    ``typed`` columns that it has then get the master table's types. Unreadable values become null,
+    but with ``strict_dates`` an unreadable date is an error. Unless the caller makes only a
+    ``single_pass``, CSV is parsed once and staged as Parquet.
+
+    If ``numbered``, records without a ``record_no`` get one: in file order if they come from CSV,
+    and in ``ev_id`` order if they come from a table, whose rows have no order.
     """
+    if (table := _open_table(spark, source)) is not None:
+        return with_record_numbers(table) if numbered else table
+
+    records = csv_scan_text(spark, source)
+    if null_tokens:
+        records = null_missing_tokens(records)
+    types = {name: aviation.RECORDS[name] for name in typed if name in records.columns}
+    if types.pop("ev_date", None):
+        records = parse_dates(records, "ev_date", RECORD_DATE_FORMATS, strict=strict_dates)
+    records = coerce_types(records, types)
+    if numbered and "record_no" not in records.columns:
+        return _number_in_file_order(records)
+    return records if single_pass else stage_columns(records)
+
+
+def _open_table(spark: SparkSession, source: Source) -> DataFrame | None:
+    """None if the source is CSV."""
     if isinstance(source, DataFrame):
         return source
     source = str(source).rstrip("/")
@@ -77,15 +104,22 @@ def load_records(
         raise FileNotFoundError(f"No such table, file or folder: {source}")
     if files.exists(spark, f"{source}/snapshot"):
         return StoredTable(spark, source).read()
-    if _holds_parquet(spark, source):
-        return spark.read.parquet(source)
+    return spark.read.parquet(source) if _holds_parquet(spark, source) else None
 
-    records = csv_scan_text(spark, source)
-    types = {name: aviation.RECORDS[name] for name in typed if name in records.columns}
-    if types.pop("ev_date", None):
-        records = parse_dates(records, "ev_date", RECORD_DATE_FORMATS, strict=strict_dates)
-    records = coerce_types(records, types)
-    return records if single_pass else stage_columns(records)
+
+def _number_in_file_order(scan: DataFrame) -> DataFrame:
+    """Number the rows of a CSV scan from 1, by file name and then by position in the file.
+
+    One task reads a whole file, so its rows get consecutive ids. They are staged with these, and
+    each file's ids are then shifted past the rows of all earlier files. No row is sorted.
+    """
+    name = F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B")))
+    place = {"_file": name, "_id": F.monotonically_increasing_id()}
+    placed = stage_columns(scan.withColumns(place))
+    sizes = placed.groupBy("_file").agg(F.count("*").alias("rows"), F.min("_id").alias("first"))
+    shifts = running_totals(sizes, [], ["_file"], "rows")
+    shifted = lookup(placed, shifts.selectExpr("_file", "before + 1 - first AS _shift"), ["_file"])
+    return shifted.selectExpr("_id + _shift AS record_no", *map(quoted, scan.columns))
 
 
 def _holds_parquet(spark: SparkSession, path: str) -> bool:

@@ -1,9 +1,11 @@
 """CSV and stored tables. The hostile field values are made up."""
 
+import io
 import math
 from datetime import datetime
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,3 +99,24 @@ def test_a_write_that_fails_leaves_the_earlier_contents(spark, tmp_path):
     assert_same_rows(stored.read(), [(0,), (1,)])
     stored.replace(stored.read().selectExpr("id + 5 AS id"))
     assert_same_rows(stored.read(), [(5,), (6,)])
+
+
+@pytest.mark.parametrize("row", ["a,loss of power, then fire", "a,,,x", 'a,"b\n",', ",b,c"])
+def test_a_row_with_surplus_fields_is_an_error_whatever_is_read(spark, tmp_path, row):
+    (tmp_path / "in.csv").write_text(f"id,text\nfine,row\n{row}\n")
+    text = csv_files.csv_scan_text(spark, tmp_path / "in.csv")
+    for read in (text.collect, text.count, text.select("id").where("id = 'fine'").collect):
+        with pytest.raises(Exception, match="in.csv has more fields than its header"):
+            read()
+
+
+def test_a_row_that_ends_early_is_filled_with_nulls(spark, tmp_path):
+    (tmp_path / "in.csv").write_text('a,b,c\n"1,2,""3"",4",5\n')
+    text = csv_files.csv_scan_text(spark, tmp_path / "in.csv")
+    assert rows_of(text) == [('1,2,"3",4', "5", None)]
+
+
+def test_the_missing_value_tokens_are_those_of_pandas():
+    words = [*csv_files.MISSING_TOKENS, "NONE", "none", "na", "Null", " NA", "-", "nil", "NaT"]
+    read = pd.read_csv(io.StringIO("n,word\n" + "".join(f"0,{word}\n" for word in words)))
+    assert list(read.word.isna()) == [True] * 19 + [False] * 8
