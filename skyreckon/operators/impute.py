@@ -1,7 +1,8 @@
 """Fill missing values from constants, rules and exact statistics of the table itself.
 
 NaN counts as missing. Table-wide statistics enter the plan as scalar subqueries; statistics per
-group are looked up with :func:`skyreckon.operators.joins.lookup`, since a group may be hot.
+group are looked up with :func:`skyreckon.operators.joins.lookup`, since a group may be hot. When
+those are fitted, a ``weight`` column may say how many rows each row stands for.
 """
 
 from __future__ import annotations
@@ -115,23 +116,29 @@ def apply_fills(df: DataFrame, *fills: GroupFill) -> DataFrame:
     return filled(df.where(~complete)).unionByName(unchanged)
 
 
-def fit_group_mode(df: DataFrame, column: str, group: str, default: object) -> GroupFill:
+def fit_group_mode(
+    df: DataFrame, column: str, group: str, default: object, weight: str | None = None
+) -> GroupFill:
     """Learn each group's most frequent value, the smallest on a tie; else use ``default``."""
     value = known(df, column)
-    counts = df.groupBy(group, value.alias("value")).count().where("value IS NOT NULL")
-    modes = counts.groupBy(group).agg(F.expr("min_by(value, struct(-count, value)) AS _fill"))
+    counts = _frequencies(df, group, value, weight).where("value IS NOT NULL")
+    modes = counts.groupBy(group).agg(F.expr("min_by(value, struct(-freq, value)) AS _fill"))
     return GroupFill(df, column, [group], measure(modes), value, F.lit(default))
 
 
-def fit_group_median(df: DataFrame, column: str, group: str) -> GroupFill:
+def fit_group_median(
+    df: DataFrame, column: str, group: str, weight: str | None = None
+) -> GroupFill:
     """Learn each group's exact median; a group without values gets the overall median."""
     value = as_double(df, column)
-    counts = value_counts(df.select(group, value.alias("value")), [group])
+    counts = measure(_frequencies(df, group, value, weight))
     medians = counts.reduced(quantiles(counts, [group], {"_fill": 0.5}).drop("n"))
     return GroupFill(df, column, [group], medians, value, _overall_median(counts))
 
 
-def fit_bounded_median(df: DataFrame, column: str, group: str, bound: str) -> GroupFill:
+def fit_bounded_median(
+    df: DataFrame, column: str, group: str, bound: str, weight: str | None = None
+) -> GroupFill:
     """Learn repairs for values that are missing or above the row's own ``bound``.
 
     The repair is the median of the group's values up to that bound, or else the lesser of the
@@ -144,7 +151,7 @@ def fit_bounded_median(df: DataFrame, column: str, group: str, bound: str) -> Gr
     value, limit = as_double(df, column), F.col(bound)
     kept = F.when(value <= limit, value)
     needed_bound = F.when(kept.isNull(), limit.cast("double"))
-    entry = F.stack(F.lit(2), value, F.lit(1), needed_bound, F.lit(0))
+    entry = F.stack(F.lit(2), value, _weight(weight), needed_bound, F.lit(0).cast("bigint"))
     counts = measure(
         df.select(group, entry.alias("value", "freq"))
         .where("value IS NOT NULL")
@@ -177,6 +184,14 @@ def fit_bounded_median(df: DataFrame, column: str, group: str, bound: str) -> Gr
     return GroupFill(df, column, [group, bound], measure(medians), kept, fallback)
 
 
+def _weight(column: str | None) -> Column:
+    return (F.col(column) if column else F.lit(1)).cast("bigint")
+
+
+def _frequencies(df: DataFrame, group: str, value: Column, weight: str | None) -> DataFrame:
+    return df.groupBy(group, value.alias("value")).agg(F.sum(_weight(weight)).alias("freq"))
+
+
 def _overall_median(counts: Measured) -> Column:
     return quantiles(regroup(counts, []), [], {"median": 0.5}).select("median").scalar()
 

@@ -32,6 +32,8 @@ _USED = {
     "raw_narratives": aviation.RAW_NARRATIVES,
 }
 _OPTIONAL = ("ev_state", "row_no", "injury_level", "inj_person_count")
+_NO_NARRATIVE = {"narr_cause": aviation.NO_NARRATIVE}
+_ROWS = "master_rows"
 
 
 class Sources(NamedTuple):
@@ -50,7 +52,7 @@ class WrittenMaster:
 
 def run(spark: SparkSession, source_dir: str, out_path: str) -> WrittenMaster:
     """Build the master from the CSV exports in ``source_dir`` and write it as CSV."""
-    master, written = build_master(read_exports(spark, source_dir)), Observation()
+    master, written = build_master(read_exports(spark, source_dir), parse_once=True), Observation()
     counted = master.observe(written, F.count("*").alias("rows"))
     csv_files.csv_sink(counted, out_path, csv_files.ISO_SECONDS)
     rows = written.get["rows"]
@@ -87,29 +89,57 @@ def read_exports(spark: SparkSession, source_dir: str) -> Sources:
     return Sources(*concurrently(spark, [partial(read, name) for name in aviation.SOURCE_TABLES]))
 
 
-def build_master(sources: Sources) -> DataFrame:
-    """The 22 columns of the master table."""
-    return master_stages(sources)["capped"].selectExpr(*aviation.MASTER)
+def require_sources(sources: Sources) -> None:
+    for (name, used), table in zip(_USED.items(), sources):
+        optional = set(_OPTIONAL) - {"row_no"}
+        require_columns(table, [column for column in used if column not in optional], name)
+
+
+def build_master(sources: Sources, parse_once: bool = False) -> DataFrame:
+    """The 22 columns of the master table.
+
+    The narratives are read for their keys first, and their text is attached last, to the finished
+    events. Where reading them means parsing, ``parse_once`` stages them as Parquet for that.
+    """
+    stages, narratives = _build(sources, parse_once)
+    master = join_fanout(stages["capped"], narratives, ["ev_id"], _NO_NARRATIVE)
+    return master.selectExpr(*aviation.MASTER)
 
 
 def master_stages(sources: Sources) -> dict[str, DataFrame]:
-    """The table after each stage of the build, in order.
+    """The events after each stage of the build, in order.
 
-    The caps come last on purpose: implausible values still feed the statistics that fill gaps.
+    From ``joined`` on, each has the number of ``master_rows`` that it stands for. The caps come
+    last on purpose: implausible values still feed the statistics that fill gaps.
     """
+    return _build(sources, parse_once=False)[0]
+
+
+def _build(sources: Sources, parse_once: bool) -> tuple[dict[str, DataFrame], DataFrame]:
+    require_sources(sources)
     sources = Sources(*[csv_files.null_missing_tokens(table, keep=["ev_id"]) for table in sources])
-    events = clean_events(sources.events)
-    joined = stage_columns(attach_children(sources._replace(events=events.clean.drop("ev_state"))))
+    texts = sources.narratives.select("ev_id", "narr_cause")
+    events, narratives = concurrently(
+        texts.sparkSession,
+        [
+            lambda: clean_events(sources.events),
+            lambda: stage_columns(texts) if parse_once else texts,
+        ],
+    )
+    told = narratives.groupBy("ev_id").agg(F.count("*").alias(_ROWS))
+    detailed = _with_details(sources._replace(events=events.clean.drop("ev_state")))
+    joined = stage_columns(enrich_left(detailed, told, ["ev_id"]).fillna({_ROWS: 1}))
     identified = identify_aircraft(joined)
-    return {
+    stages = {
         "loaded": sources.events,
         "dated": events.dated,
         "placed": events.placed,
         "located": events.located,
         "joined": joined,
         "identified": identified,
-        "capped": filters.filter_caps(fill_aircraft(identified), aviation.CAPS),
+        "capped": filters.filter_caps(fill_aircraft(identified, _ROWS), aviation.CAPS),
     }
+    return stages, narratives
 
 
 def first_aircraft_values(aircraft: DataFrame, rows: str | None = None) -> DataFrame:
@@ -123,13 +153,16 @@ def injury_totals(injury: DataFrame) -> DataFrame:
 
 def attach_children(sources: Sources) -> DataFrame:
     """Every event with its aircraft values and injury total, once for each of its narratives."""
-    persons = injury_totals(sources.injury).select("ev_id", "inj_total")
     narratives = sources.narratives.select("ev_id", "narr_cause")
+    return join_fanout(_with_details(sources), narratives, ["ev_id"], _NO_NARRATIVE)
+
+
+def _with_details(sources: Sources) -> DataFrame:
+    persons = injury_totals(sources.injury).select("ev_id", "inj_total")
     return (
         enrich_left(sources.events, first_aircraft_values(sources.aircraft), ["ev_id"])
         .transform(enrich_left, persons, ["ev_id"])
         .transform(impute.impute_constant, {"inj_total": 0})
-        .transform(join_fanout, narratives, ["ev_id"], {"narr_cause": aviation.NO_NARRATIVE})
     )
 
 
@@ -144,39 +177,35 @@ def fill_damage(rows: DataFrame) -> DataFrame:
     return impute.impute_by_rule(rows, "damage", [(F.expr("inj_total = 0"), "MINR")], "SUBS")
 
 
-def engine_fill(rows: DataFrame) -> impute.GroupFill:
-    return impute.fit_group_mode(rows, "num_eng", "acft_model", default=1.0)
+def engine_fill(rows: DataFrame, weight: str | None = None) -> impute.GroupFill:
+    return impute.fit_group_mode(rows, "num_eng", "acft_model", 1.0, weight)
 
 
-def seat_fill(rows: DataFrame) -> impute.GroupFill:
-    return impute.fit_group_median(rows, "total_seats", "acft_model")
+def seat_fill(rows: DataFrame, weight: str | None = None) -> impute.GroupFill:
+    return impute.fit_group_median(rows, "total_seats", "acft_model", weight)
 
 
-def build_year_fill(rows: DataFrame) -> impute.GroupFill:
-    return impute.fit_bounded_median(rows, "acft_year", "acft_model", bound="ev_year")
+def build_year_fill(rows: DataFrame, weight: str | None = None) -> impute.GroupFill:
+    return impute.fit_bounded_median(rows, "acft_year", "acft_model", "ev_year", weight)
 
 
-def fill_aircraft(rows: DataFrame) -> DataFrame:
+def fill_aircraft(rows: DataFrame, weight: str | None = None) -> DataFrame:
     """Fill damage, engines, seats and build year, each learnt from the unfilled rows."""
     rows = rows.withColumn("ev_year", F.year("ev_date"))
-    learners = [partial(learn, rows) for learn in (engine_fill, seat_fill, build_year_fill)]
+    learners = [partial(learn, rows, weight) for learn in (engine_fill, seat_fill, build_year_fill)]
     filled = impute.apply_fills(rows, *concurrently(rows.sparkSession, learners))
     return fill_damage(filled).drop("ev_year")
 
 
 def attrition(stages: Mapping[str, DataFrame]) -> DataFrame:
     """The rows and distinct events left after each of :func:`master_stages`."""
-    counts, fanned_out = [], False
-    for number, (name, rows) in enumerate(stages.items(), start=1):
-        # Until narratives are attached there is one row per event, and nothing need be shuffled.
-        fanned_out = fanned_out or name == "joined"
-        events = "count(DISTINCT ev_id)" if fanned_out else "count(1)"
-        counts.append(
-            rows.selectExpr(
-                f"{number} AS stage_no",
-                f"'{name}' AS stage",
-                "count(1) AS row_count",
-                f"{events} AS event_count",
-            )
+    counts = [
+        events.selectExpr(
+            f"{number} AS stage_no",
+            f"'{name}' AS stage",
+            f"coalesce(sum({_ROWS if _ROWS in events.columns else 1}), 0) AS row_count",
+            "count(1) AS event_count",
         )
+        for number, (name, events) in enumerate(stages.items(), start=1)
+    ]
     return reduce(DataFrame.unionByName, counts)

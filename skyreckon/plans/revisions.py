@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyreckon import aviation
-from skyreckon.functions.columns import ddl
+from skyreckon.functions.columns import ddl, require_columns
 from skyreckon.operators.versions import changed_keys, newer_versions
-from skyreckon.plans.master import Sources, build_master, read_sources
+from skyreckon.plans.master import Sources, build_master, read_sources, require_sources
 from skyreckon.sources.stored import StoredTable
 from skyreckon.sources.tables import read_table
 
 STORED_EVENTS = aviation.RAW_EVENTS | {"update_id": "bigint"}
 # The first load has no update_id, so it loses a tie on changed_at to any update.
 RECENCY = ("changed_at", "update_id")
+# The columns of an event that the master does without.
+_OPTIONAL = ("ev_state", "apt_name")
 
 
 def run(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
@@ -23,9 +25,10 @@ def run(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
     The first run starts the stored events from ``raw_events``. Returns the master's changes.
     """
     sources, events = read_sources(spark, data_dir), events_table(spark, f"{store_dir}/events")
+    updates = _as_stored(read_table(spark, data_dir, "event_updates"), "event_updates")
+    require_sources(sources)
     if not events.exists():
         store_events(sources.events, events.path)
-    updates = read_table(spark, data_dir, "event_updates")
     return refresh_master(master_table(spark, f"{store_dir}/master"), events, updates, sources)
 
 
@@ -40,16 +43,25 @@ def master_table(spark: SparkSession, path: str) -> StoredTable:
 def store_events(raw_events: DataFrame, path: str) -> StoredTable:
     """Start the events table at ``path`` from a full export."""
     table = events_table(raw_events.sparkSession, path)
-    table.replace(raw_events.withColumn("update_id", F.lit(None).cast("bigint")))
+    first_load = raw_events.withColumn("update_id", F.lit(None).cast("bigint"))
+    table.replace(_as_stored(first_load, "raw_events"))
     return table
 
 
+def _as_stored(events: DataFrame, name: str) -> DataFrame:
+    """A version that lacked a needed column would replace a whole one, so it is refused."""
+    require_columns(events, [column for column in STORED_EVENTS if column not in _OPTIONAL], name)
+    absent = {c: F.lit(None).cast(STORED_EVENTS[c]) for c in _OPTIONAL if c not in events.columns}
+    return events.withColumns(absent).selectExpr(*STORED_EVENTS)
+
+
 def merge_updates(events: StoredTable, updates: DataFrame) -> None:
     """Insert new events and replace revised ones; stale and repeated updates change nothing.
 
     Only the key and the version of each stored event are read, and only winners are written.
     """
-    events.add(newer_versions(updates.selectExpr(*STORED_EVENTS), events.read(), "ev_id", RECENCY))
+    updates = _as_stored(updates, "event_updates")
+    events.add(newer_versions(updates, events.read(), "ev_id", RECENCY))
 
 
 def refresh_master(
@@ -63,6 +75,7 @@ def refresh_master(
 
     Returns, lazily, each ``ev_id`` that changed and its kind of ``change``.
     """
+    require_sources(sources._replace(events=events.read()))
     merge_updates(events, updates)
     before = master.read()
     master.replace(build_master(sources._replace(events=events.read())))
