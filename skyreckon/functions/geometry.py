@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -58,6 +58,20 @@ class Cells(NamedTuple):
             pending.append((members[~below], np.where(on_axis, cut, lower), upper))
         return cls(*map(np.array, zip(*nodes)))
 
+    def refined(self, divisions: Mapping[int, Cells]) -> Cells:
+        """These cells, some of them cut further by a division that was fitted to all of space."""
+        nodes, parts, size = Cells(*map(np.copy, self)), [], len(self.child)
+        for cell, inner in sorted(divisions.items()):
+            child = np.where(inner.child > 0, inner.child + size - 1, 0)
+            lower = np.maximum(inner.lower, self.lower[cell])
+            upper = np.minimum(inner.upper, self.upper[cell])
+            grafted = (inner.axis, inner.cut, child, lower, upper)
+            for column, values in zip(nodes, grafted):
+                column[cell] = values[0]
+            parts.append([values[1:] for values in grafted])
+            size += len(child) - 1
+        return Cells(*map(np.concatenate, zip(nodes, *parts)))
+
     def home(self, points: np.ndarray) -> np.ndarray:
         """The cell of each point."""
         cell = np.zeros(len(points), dtype=np.int64)

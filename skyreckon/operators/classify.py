@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyreckon.functions.columns import quoted
-from skyreckon.operators.neighbours import with_neighbours, with_other_neighbours
+from skyreckon.operators.filters import keep_finite
+from skyreckon.operators.joins import lookup
+from skyreckon.operators.neighbours import neighbours_by_place, with_other_neighbours
 from skyreckon.runtime import stage
 
 
@@ -25,17 +27,15 @@ def knn_classify(
     """Add the ``predicted`` label of the ``k`` nearest training rows, and its ``votes``.
 
     The vote is unweighted and ties go to the lowest label. Without training rows there is no
-    prediction and there are no votes.
+    prediction and there are no votes. Rows on one point are voted on once.
     """
-    found = with_neighbours(queries, train, features, key, k, carry=[label])
-    return (
-        found.withColumn("_labels", F.col("neighbours")[label])
+    lists = neighbours_by_place(queries, train, features, key, k, carry=[label])
+    voted = (
+        lists.withColumn("_labels", F.col("neighbours")[label])
         .withColumn("_winner", _majority("_labels"))
-        .withColumns(
-            {"predicted": F.expr("_winner.code"), "votes": F.expr("coalesce(-_winner.against, 0)")}
-        )
-        .drop("neighbours", "_labels", "_winner")
+        .selectExpr(*map(quoted, features), "_winner.code predicted", "-_winner.against votes")
     )
+    return lookup(keep_finite(queries, features), voted, features).fillna({"votes": 0})
 
 
 def leave_one_out(

@@ -162,11 +162,9 @@ def kmeans_sweep(
     empty and moving to the means would lower the cost by at most ``tolerance`` of it. Clusters
     are numbered by their last feature, then by the one before.
     """
-    if max(ks) > _POINTS_PER_STRATUM:
-        raise ValueError(f"A sweep can seed at most {_POINTS_PER_STRATUM} clusters")
     fitted = {}
     with cached(keep_finite(df, features).select(*features)) as points:
-        sample, weights = seeding_sample(points, seed)
+        sample, weights = seeding_sample(points, seed, max(ks))
         open_fits = {k: seed_centroids(sample, weights, k, seed) for k in ks if k <= len(sample)}
         while open_fits:
             trials = [centroids[np.lexsort(centroids.T)] for centroids in open_fits.values()]
@@ -183,22 +181,23 @@ def kmeans_sweep(
     return [fitted[k] for k in sorted(fitted)]
 
 
-def seeding_sample(points: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def seeding_sample(points: DataFrame, seed: int, k: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """A repeatable priority sample of the distinct points, with the rows each one stands for.
 
     It is drawn in strata by hash, so that no one task has to merge every partition's candidates.
+    Any one stratum has room for ``k`` points, so the sample has that many if the table has.
     """
-    features = points.columns
+    features, room = points.columns, max(_POINTS_PER_STRATUM, k)
     priority = F.col("count") / random_uniform(F.struct(*features), seed, "seeding")
     stratum = F.pmod(F.xxhash64(*features), _SEEDING_STRATA)
     distinct = points.groupBy(*features).count()
     drawn = distinct.withColumns({"_priority": priority, "_stratum": stratum})
     order = [F.desc("_priority"), *features]
-    top = top_per_group(drawn, ["_stratum"], order, _POINTS_PER_STRATUM + 1, into="_at")
+    top = top_per_group(drawn, ["_stratum"], order, room + 1, into="_at")
     top = top.toArrow().sort_by([("_stratum", "ascending"), ("_at", "ascending")])
     counts, priorities, strata, places = as_matrix(top, ["count", "_priority", "_stratum", "_at"]).T
     # The first point that a stratum leaves out sets the least weight of those that it keeps.
-    kept, strata = places <= _POINTS_PER_STRATUM, strata.astype(int)
+    kept, strata = places <= room, strata.astype(int)
     floors = np.bincount(strata[~kept], priorities[~kept], _SEEDING_STRATA)
     return as_matrix(top, features)[kept], np.maximum(counts, floors[strata])[kept]
 

@@ -2,11 +2,12 @@
 
 1. Rows on one point are interchangeable but for their keys, so each point keeps only its k lowest
    keys and is searched from only once. A hot point thus becomes k rows.
-2. A bounded sample of those rows fixes a division of space into cells of similar population.
+2. Space is divided into cells of similar population, at least one for each core. The executors do
+   that level by level, each cutting one crowded cell by a bounded sample of its points.
 3. Points are shuffled to their cells and searched there, which gives every query a radius.
 4. A query whose radius crosses into other cells visits just those, and keeps the best of all.
 
-Nothing is left to chance: the sample decides only where work is done, not what is found.
+Samples are drawn by a hash of the key, and decide only where work is done, not what is found.
 """
 
 from __future__ import annotations
@@ -23,14 +24,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyreckon.functions.columns import quoted
+from skyreckon.functions.draws import random_uniform
 from skyreckon.functions.geometry import Cells, as_matrix, nearest
 from skyreckon.operators.filters import keep_finite
 from skyreckon.operators.joins import lookup
 from skyreckon.operators.ordering import top_per_group
 from skyreckon.runtime import Measured, concurrently, measure, rows_per_task, stage
 
-_SAMPLE_PER_CELL = 64
-_MAX_SAMPLE = 2_000_000
+_SAMPLE_PER_CELL = 256
+_CELLS_PER_CUT = 512
+_FEWEST_CELLS = 8
+# Bounds the broadcast division to some tens of megabytes. Beyond, cells grow, at linear cost.
+_MOST_CELLS = 1 << 18
 _MAX_TASKS = 20_000
 
 
@@ -47,6 +52,20 @@ def with_neighbours(
     Each is a struct of ``distance2`` (the squared distance), ``key`` and the columns to ``carry``.
     Equal distances prefer the lower key. Rows without finite features take no part.
     """
+    lists = neighbours_by_place(queries, train, features, key, k, carry)
+    found = lookup(keep_finite(queries, features), lists, features)
+    return found.withColumn("neighbours", F.expr("coalesce(neighbours, array())"))
+
+
+def neighbours_by_place(
+    queries: DataFrame,
+    train: DataFrame,
+    features: Sequence[str],
+    key: str,
+    k: int,
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """The ``neighbours`` of :func:`with_neighbours`, once for each distinct query point."""
     queries, train = keep_finite(queries, features), keep_finite(train, features)
     points, places = concurrently(
         train.sparkSession,
@@ -55,9 +74,7 @@ def with_neighbours(
             lambda: measure(queries.select(*features).distinct()),
         ],
     )
-    lists = _neighbour_lists(points, places, features, k)
-    found = lookup(queries, lists, features)
-    return found.withColumn("neighbours", F.expr("coalesce(neighbours, array())"))
+    return _neighbour_lists(points, places, features, k)
 
 
 def with_other_neighbours(
@@ -113,21 +130,21 @@ def _neighbour_lists(
     In all, ``may_miss`` neighbours are allowed not to be the true ones.
     """
     spark = points.frame.sparkSession
-    space = _divide_space(points, features, k)
-    # Bounded by the sample, and sent as plain arrays, which executors can read without our classes.
+    # What may be missed depends on the cells, so these must then not depend on the cluster's size.
+    cores = 1 if may_miss else spark.sparkContext.defaultParallelism
+    space = divide_space(points, features, k, max(cores, _FEWEST_CELLS))
+    # Sent as plain arrays, which executors can read without our classes.
     cells = spark.sparkContext.broadcast(tuple(space))
     search = _CellSearch(
         features=tuple(features),
         k=k,
         tasks=min(int(np.count_nonzero(space.child == 0)), _MAX_TASKS),
-        may_crowd=max(points.rows, (places or points).rows) > rows_per_task(spark),
+        may_crowd=(places or points).rows > rows_per_task(spark),
     )
     members = search.locate(points.frame, cells)
     probes = search.locate(places.frame, cells) if places else members.where("_copy = 1")
     probes = probes.select(*features, "_cell", "_clearance2", F.lit(np.inf).alias("_radius2"))
     members = members.drop("_copy")
-    if search.tasks == 1:
-        return search.run(members, probes).select(*features, "neighbours")
 
     at_home = stage(search.run(members, probes, cells))
     unsettled = at_home.where("size(_beyond) > 0")
@@ -140,7 +157,7 @@ def _neighbour_lists(
         "_clearance2",
         f"coalesce(get(neighbours, {k - 1}).distance2, double('inf')) AS _radius2",
     )
-    if search.may_crowd:
+    if points.rows > rows_per_task(spark):
         # Visitors come from outside, so points deeper inside than any visitor's radius can stay.
         depths = visits.groupBy("_cell").agg(F.expr("max(_radius2) AS _depth2"))
         members = lookup(members, depths, ["_cell"]).where("_clearance2 <= _depth2").drop("_depth2")
@@ -155,13 +172,46 @@ def _unproven_neighbours(lists: DataFrame, k: int) -> int:
     return lists.selectExpr(f"sum({rows_here} * ({k} - {proven}))").first()[0] or 0
 
 
-def _divide_space(points: Measured, features: Sequence[str], k: int) -> Cells:
-    capacity = max(rows_per_task(points.frame.sparkSession) // 4, 4 * k)
-    if points.rows <= capacity:
-        return Cells.fit(np.zeros((1, len(features))), capacity)
-    fraction = min(1.0, max(_SAMPLE_PER_CELL, 4 * k) / capacity, _MAX_SAMPLE / points.rows)
-    sample = points.frame.select(*features).sample(fraction, seed=0).toArrow()
-    return Cells.fit(as_matrix(sample, features), max(int(capacity * fraction), 2 * k), fewest=k)
+def divide_space(points: Measured, features: Sequence[str], k: int, fewest: int) -> Cells:
+    """At least ``fewest`` cells if there are points enough, none with fewer than ``k`` of them."""
+    spark = points.frame.sparkSession
+    wanted = min(rows_per_task(spark) // 4, 1.1 * points.rows / fewest)
+    wanted = max(wanted, 4 * k, points.rows / _MOST_CELLS)
+    space, population = Cells.fit(np.zeros((1, len(features))), 1), points.rows
+    while population > wanted:
+        population = max(wanted, population / _CELLS_PER_CUT)
+        space = _cut_cells(space, points.frame, features, k, population)
+    return space
+
+
+def _cut_cells(
+    space: Cells, points: DataFrame, features: Sequence[str], k: int, population: float
+) -> Cells:
+    """Cut every cell into cells of at most about ``population`` points; only walls are fetched."""
+    fraction = min(1.0, max(_SAMPLE_PER_CELL, 4 * k) / population)
+    outer = points.sparkSession.sparkContext.broadcast(tuple(space))
+
+    def home(*axes: pa.Array) -> pa.Array:
+        return pa.array(Cells(*outer.value).home(np.column_stack(axes).astype(float)))
+
+    def cut(sample: pa.Table) -> pa.Table:
+        inner = Cells.fit(as_matrix(sample, features), int(population * fraction), fewest=k)
+        walls = {name: [values.tolist()] for name, values in inner._asdict().items()}
+        return pa.table({"cell": sample["_cell"][:1]} | walls)
+
+    sample = points.where(random_uniform(F.col("key"), 0, "cells") <= fraction).select(*features)
+    cell = F.arrow_udf(home, "long")(*features) if len(space.child) > 1 else F.lit(0).cast("long")
+    schema = """cell long, axis array<long>, cut array<double>, child array<long>,
+        lower array<array<double>>, upper array<array<double>>"""
+    by_cell = sample.withColumn("_cell", cell).groupBy("_cell")
+    divisions = by_cell.applyInArrow(cut, schema).collect()
+    return space.refined({cell: Cells(*map(np.array, walls)) for cell, *walls in divisions})
+
+
+def _crowded_cells(probes: DataFrame) -> Measured:
+    """The cells with more probes than one task should get, and the ``_lanes`` that they need."""
+    lanes = F.expr(f"int(ceil(count(1) / {rows_per_task(probes.sparkSession)})) AS _lanes")
+    return measure(probes.groupBy("_cell").agg(lanes).where("_lanes > 1"))
 
 
 @dataclass(frozen=True)
@@ -175,8 +225,6 @@ class _CellSearch:
 
     def locate(self, rows: DataFrame, cells: Broadcast) -> DataFrame:
         """Add each row's ``_cell``, and its squared distance ``_clearance2`` from the walls."""
-        if self.tasks == 1:
-            return rows.withColumns({"_cell": F.lit(0), "_clearance2": F.lit(np.inf)})
 
         def find(*axes: pa.Array) -> pa.Array:
             space, places = Cells(*cells.value), np.column_stack(axes).astype(float)
@@ -184,8 +232,8 @@ class _CellSearch:
             figures = [cell.astype(np.int32), space.clearance2(places, cell)]
             return pa.StructArray.from_arrays(figures, ["_cell", "_clearance2"])
 
-        home = F.arrow_udf(find, "_cell int, _clearance2 double")(*self.features)
-        return stage(rows.withColumn("_home", home).select(*rows.columns, "_home.*"))
+        home = F.arrow_udf(find, "_cell int, _clearance2 double").asNondeterministic()
+        return rows.withColumn("_home", home(*self.features)).select(*rows.columns, "_home.*")
 
     def run(
         self, points: DataFrame, probes: DataFrame, cells: Broadcast | None = None
@@ -209,12 +257,12 @@ class _CellSearch:
         def search(block: pa.Table) -> pa.Table:
             return _search_block(block, features, entry.names, k, cells and Cells(*cells.value))
 
-        blocks = self._split_crowded_cells(rows) if self.may_crowd else None
-        if blocks is None:
-            # Cells are few bytes but much work, so Spark must not merge them into larger tasks.
-            dealt = rows.repartitionById(self.tasks, "_cell")
-            return dealt.groupBy("_cell").applyInArrow(search, schema)
-        return self.merge(blocks.groupBy("_cell", "_block").applyInArrow(search, schema))
+        if self.may_crowd and (crowded := _crowded_cells(probes)).rows:
+            lanes = self._in_lanes(rows, crowded)
+            return lanes.groupBy("_cell", "_lane").applyInArrow(search, schema)
+        # Cells are few bytes but much work, so Spark must not merge them into larger tasks.
+        dealt = rows.repartitionById(self.tasks, "_cell")
+        return dealt.groupBy("_cell").applyInArrow(search, schema)
 
     def merge(self, lists: DataFrame) -> DataFrame:
         """The best of the lists of each place, with the narrowest reach that any of them proved."""
@@ -224,28 +272,12 @@ class _CellSearch:
             F.expr("min(_clearance2) AS _clearance2"),
         )
 
-    def _split_crowded_cells(self, rows: DataFrame) -> DataFrame | None:
-        """Cut cells too full for one task into blocks; None if there are no such cells.
-
-        A cell's points are dealt into shards and its probes into lanes, with one block for each
-        shard and lane, so that every probe still meets every point of the cell.
-        """
-        limit = rows_per_task(rows.sparkSession)
-        loads = rows.groupBy("_cell").agg(
-            F.expr(f"int(greatest(1, ceil(count_if(_radius2 IS NULL) / {limit}))) AS _shards"),
-            F.expr(f"int(greatest(1, ceil(count(_radius2) / {limit}))) AS _lanes"),
-        )
-        crowded = measure(loads.where("_shards > 1 OR _lanes > 1"))
-        if not crowded.rows:
-            return None
-        lane = f"pmod(hash({', '.join(map(quoted, self.features))}), _lanes)"
-        blocks = f"""explode(CASE
-            WHEN _lanes IS NULL THEN array(0)
-            WHEN _radius2 IS NULL
-                THEN transform(sequence(0, _lanes - 1), i -> pmod(hash(key), _shards) * _lanes + i)
-            ELSE transform(sequence(0, _shards - 1), i -> i * _lanes + {lane}) END)"""
-        split = lookup(rows, crowded, ["_cell"]).withColumn("_block", F.expr(blocks))
-        return split.drop("_shards", "_lanes")
+    def _in_lanes(self, rows: DataFrame, crowded: Measured) -> DataFrame:
+        """Deal a crowded cell's probes into lanes, each with a copy of the cell's few points."""
+        own = f"pmod(hash({', '.join(map(quoted, self.features))}), _lanes)"
+        lanes = f"explode(if(_radius2 IS NULL, sequence(0, _lanes - 1), array({own})))"
+        counted = lookup(rows, crowded, ["_cell"]).fillna({"_lanes": 1})
+        return counted.withColumn("_lane", F.expr(lanes)).drop("_lanes")
 
 
 def _struct(types: dict[str, T.DataType]) -> T.StructType:

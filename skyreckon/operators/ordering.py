@@ -23,14 +23,21 @@ def top_per_group(
     """The first ``k`` rows of each group, numbered from 1 in ``into`` if that is given.
 
     Up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000), Spark cuts every group to ``k``
-    rows before the shuffle, so a hot group costs no more than any other.
+    rows before the shuffle, so a hot group costs no more than any other. Beyond that, the rows of
+    each input partition are cut in a shuffle of their own.
     """
+    rank = into or "_rank"
+
+    def first_rows(rows: DataFrame, *keys: str) -> DataFrame:
+        numbered = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return rows.withColumn(rank, numbered).where(f"{rank} <= {k}")
+
     if not by:
         df = df.orderBy(*order).limit(k)
-    rank = into or "_rank"
-    ranked = df.withColumn(rank, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-    top = ranked.where(f"{rank} <= {k}")
-    return top if into else top.drop(rank)
+    elif k > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        sourced = df.withColumn("_source", F.spark_partition_id())
+        df = first_rows(sourced, *by, "_source").drop("_source")
+    return first_rows(df, *by) if into else first_rows(df, *by).drop(rank)
 
 
 def running_totals(

@@ -15,7 +15,7 @@ from skyreckon.operators.filters import drop_nulls
 from skyreckon.operators.sampling import stratified_split
 from skyreckon.plans.outputs import JobResult, write_outputs
 from skyreckon.runtime import concurrently, stage
-from skyreckon.sources.tables import Source, load_records, with_record_numbers
+from skyreckon.sources.tables import Source, load_records
 
 NEIGHBOURS = 5
 EXAMPLES = 20
@@ -42,8 +42,8 @@ class Encoded:
 
 def run(spark: SparkSession, source: Source, out_dir: str, k: int = NEIGHBOURS) -> JobResult:
     """Hold out a quarter of the complete records, predict them, and write how well that went."""
-    encoded = split(encode(with_record_numbers(load_records(spark, source))))
-    tested = stage(predict_test_rows(encoded, k))
+    encoded = split(encode(load_records(spark, source, numbered=True)))
+    tested = predict_test_rows(encoded, k)
 
     def write_scores() -> None:
         matrix = classify.confusion_matrix(tested)
@@ -77,7 +77,7 @@ def encode(records: DataFrame, required: Sequence[str] = aviation.CATEGORIES) ->
 def split(encoded: Encoded) -> Encoded:
     """Add ``is_test`` to the rows."""
     rows = stratified_split(encoded.rows, "record_no", "ev_type", seed=SEED)
-    return Encoded(encoded.dictionary, stage(rows))
+    return Encoded(encoded.dictionary, rows)
 
 
 def predict(encoded: Encoded, queries: DataFrame, train: DataFrame, k: int) -> DataFrame:

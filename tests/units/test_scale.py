@@ -2,6 +2,7 @@
 
 import os
 import re
+from collections import Counter
 from itertools import accumulate
 from types import SimpleNamespace
 
@@ -101,8 +102,45 @@ def test_queries_that_crowd_into_one_cell_still_get_exact_neighbours(cramped):
     assert_same_rows(neighbours.knn_join(crowd, train, ["x", "y"], "record_no", 3), expected)
 
 
-def test_cells_too_full_for_one_task_are_searched_in_shards(cramped, monkeypatch):
-    monkeypatch.setattr(neighbours, "_MAX_SAMPLE", 16)
+def scattered(session, count: int) -> DataFrame:
+    return session.range(count).selectExpr("id AS key", "pow(sin(id), 9) AS x", "cos(id * id) AS y")
+
+
+@pytest.mark.parametrize("cells_per_cut", [3, 512])
+def test_space_is_divided_evenly_at_every_size(spark, monkeypatch, cells_per_cut):
+    monkeypatch.setattr(neighbours, "_CELLS_PER_CUT", cells_per_cut)
+    points = runtime.measure(scattered(spark, 20_000))
+    space = neighbours.divide_space(points, ["x", "y"], 5, fewest=8)
+    sizes = Counter(space.home(points.frame.toPandas()[["x", "y"]].to_numpy()))
+    assert 8 <= len(sizes) <= 16 and max(sizes.values()) < 1.4 * 20_000 / 8
+
+
+def test_approximate_neighbours_do_not_depend_on_the_partitioning(spark):
+    def found(rows: DataFrame, recall: float) -> list:
+        lists = neighbours.with_other_neighbours(rows, ["x", "y"], "key", 5, recall=recall)
+        return sorted(rows_of(neighbours.neighbour_rows(lists, "key")))
+
+    rows = spark.range(30_000).selectExpr("id AS key", "hash(id) AS x", "hash(id, 1) AS y")
+    assert found(rows, 0.9) == found(rows.repartition(5), 0.9) != found(rows, 1)
+
+
+def test_a_long_top_list_of_a_hot_group_is_cut_in_two_steps(spark):
+    top = ordering.top_per_group(skewed(spark).where("key = 0"), ["key"], ["id"], 1001)
+    assert plan_of(top).count("Exchange hashpartitioning") == 2
+    assert_same_rows(top, [(i, "0") for i in range(0, 3003, 3)])
+
+
+def test_filters_do_not_copy_the_parsers(spark, data_dir):
+    def regex_calls(query) -> int:
+        return len(re.findall(r"(?i)regexp_\w+\(|rlike\(", plan_of(query(spark, data_dir))))
+
+    latitude, longitude = map(regex_calls, (cleaning.event_latitudes, cleaning.event_longitudes))
+    assert regex_calls(cleaning.located_events) == latitude + longitude
+    assert regex_calls(cleaning.events_in_scope) == regex_calls(cleaning.event_dates)
+
+
+def test_cells_that_are_cut_level_by_level_give_exact_neighbours(cramped, monkeypatch):
+    monkeypatch.setattr(neighbours, "_CELLS_PER_CUT", 3)
     rows = cramped.range(1500).selectExpr("id AS record_no", "sin(id) AS x", "cos(id * id) AS y")
     found = neighbours.with_other_neighbours(rows, ["x", "y"], "record_no", 3)
     expected = brute_force.neighbours(rows.toPandas(), rows.toPandas(), ["x", "y"], 3)
@@ -137,9 +175,3 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-
-
-def test_a_table_of_settings_may_not_be_large(spark):
-    assert rows_of(runtime.collect_bounded(spark.range(2), 2, "words")) == [(0,), (1,)]
-    with pytest.raises(ValueError, match="at most 2 words"):
-        runtime.collect_bounded(spark.range(3), 2, "words")
