@@ -21,13 +21,17 @@ REMAINDER_LABEL = "Otros"
 SMALLEST_MARKER, MARKER_RANGE = 10, 100
 
 
-def histogram(df: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFrame:
+def histogram(
+    df: DataFrame, columns: Sequence[str], bins: int = 30, weight: str | None = None
+) -> DataFrame:
     """Equal-width bins over each column's range, empty ones included.
 
     Bins hold their lower edge, and the last also its upper. A constant column is widened by 0.5
-    each way. A column without values has no rows.
+    each way. A column without values has no rows. ``weight`` names a column of counts if the rows
+    are already aggregated.
     """
-    values = melt(df, columns).where("value IS NOT NULL")
+    counted = df.withColumn("_rows", F.col(weight) if weight else F.lit(1))
+    values = melt(counted, columns, ["_rows"]).where("value IS NOT NULL")
     widening = "if(min(value) = max(value), 0.5D, 0)"
     one_row_per_column = stage(
         values.groupBy("variable").agg(
@@ -44,7 +48,7 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFram
     hits = (
         values.join(F.broadcast(one_row_per_column), "variable")
         .withColumn("guess", F.expr(f"floor(try_divide(value - low, high - low) * {bins})"))
-        .selectExpr(*keys, f"int(least(guess + {correction}, {bins - 1})) AS bin", "1 AS n")
+        .selectExpr(*keys, f"int(least(guess + {correction}, {bins - 1})) AS bin", "_rows AS n")
     )
     blanks = one_row_per_column.selectExpr(*keys, f"explode(sequence(0, {bins - 1})) bin", "0 AS n")
     counts = hits.unionByName(blanks).groupBy(*keys, "bin").agg(F.expr("sum(n) AS n"))

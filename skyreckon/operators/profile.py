@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyreckon.functions.columns import all_of, quoted
 from skyreckon.functions.numbers import is_decimal, known
 from skyreckon.operators.joins import lookup
-from skyreckon.operators.quantiles import QUARTILES, melt, quantile, ranked_values, value_counts
-from skyreckon.runtime import small_table
+from skyreckon.operators.quantiles import QUARTILES, bracketed_quantiles, melt
+from skyreckon.runtime import small_table, stage
 
 NUMERIC_PERCENT = 90
 
@@ -56,16 +56,18 @@ def moments(df: DataFrame, variables: Sequence[str], by: Sequence[str] = ()) ->
     and excess G2: null below 3 and 4 values, and 0 if all values are equal.
     """
     values = melt(df, variables, by).where("value IS NOT NULL")
-    totals = values.groupBy("variable", *by).agg(
-        F.expr("count(1) AS n"),
+    return _corrected(values.groupBy("variable", *by).agg(F.expr("count(1) n"), *_shape()), by)
+
+
+def _shape() -> list[Column]:
+    return [
         F.expr("min(value) AS minimum"),
         F.expr("avg(value) AS mean"),
         F.expr("max(value) AS maximum"),
         F.expr("if(min(value) = max(value), 0, var_pop(value)) AS variance"),
         F.expr("skewness(value) AS g1"),
         F.expr("kurtosis(value) AS g2"),
-    )
-    return _corrected(totals, by)
+    ]
 
 
 def _corrected(totals: DataFrame, keep: Iterable[str]) -> DataFrame:
@@ -88,26 +90,9 @@ def _corrected(totals: DataFrame, keep: Iterable[str]) -> DataFrame:
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The figures of :func:`moments` and exact quartiles, for each column that has values.
 
-    The table is scanned once; all figures come from the counts of its distinct values.
+    The table is scanned twice, and its values are neither shuffled nor sorted.
     """
-    counts = value_counts(melt(df, columns).where("value IS NOT NULL"), ["variable"])
-    centres = ranked_values(counts, ["variable"]).groupBy("variable").agg(
-        F.expr("sum(freq * value) / sum(freq) AS mean"),
-        *[quantile(p).alias(name) for name, p in QUARTILES.items()],
-    )
-    m2, m3, m4 = (f"(sum(freq * pow(value - mean, {power})) / sum(freq))" for power in (2, 3, 4))
-    totals = (
-        counts.frame.join(F.broadcast(centres), "variable")
-        .groupBy("variable", "mean", *QUARTILES)
-        .agg(
-            F.expr("sum(freq) AS n"),
-            F.expr("min(value) AS minimum"),
-            F.expr("max(value) AS maximum"),
-            F.expr(f"if(count(1) = 1, 0, {m2}) AS variance"),
-            F.expr(f"try_divide({m3}, pow({m2}, 1.5)) AS g1"),
-            F.expr(f"try_divide({m4}, pow({m2}, 2)) - 3 AS g2"),
-        )
-    )
+    totals = bracketed_quantiles(melt(df, columns), ["variable"], QUARTILES, _shape()).frame
     described = _corrected(totals, keep=QUARTILES)
     figures = "n minimum q1 median mean q3 maximum std variance skewness kurtosis".split()
     return described.selectExpr("variable AS column_name", *figures)
@@ -137,6 +122,29 @@ def group_summary(
     )
 
 
+def group_summaries(
+    df: DataFrame, groupings: Mapping[tuple[str, ...], str], column: str, prefix: str
+) -> dict[tuple[str, ...], DataFrame]:
+    """Several of :func:`group_summary` from one scan. Each grouping names its counted column."""
+    keys, value = list(dict.fromkeys(name for by in groupings for name in by)), known(df, column)
+    counts = [F.count(known(df, counted)) for counted in groupings.values()]
+    totals = stage(
+        df.groupingSets([list(by) for by in groupings], *keys).agg(
+            F.grouping_id().alias("_set"),
+            F.array(*counts).alias("_counts"),
+            F.zeroifnull(F.sum(value)).alias(f"{prefix}_sum"),
+            F.avg(value).alias(f"{prefix}_mean"),
+        )
+    )
+    summaries = {}
+    for index, by in enumerate(groupings):
+        left_out = sum(1 << bit for bit, name in enumerate(reversed(keys)) if name not in by)
+        own = totals.where(F.col("_set") == left_out).dropna(subset=list(by))
+        count = F.get("_counts", index).alias(f"{prefix}_count")
+        summaries[by] = own.select(*by, count, f"{prefix}_sum", f"{prefix}_mean")
+    return summaries
+
+
 def counts_by_year(df: DataFrame, date: str) -> DataFrame:
     """``records`` per ``year`` that has any, in year order."""
     years = df.where(F.isnotnull(date)).groupBy(F.year(date).alias("year"))

@@ -2,7 +2,8 @@
 
 Spark's ``percentile`` gathers all distinct values of a group in one task. Here they stay a table:
 repeats collapse before the shuffle, running totals give each value its range of positions, and
-an ordinary aggregate picks the values at the positions wanted.
+an ordinary aggregate picks the values at the positions wanted. Where only a few quantiles of a
+column with many distinct values are needed, a sketch brackets them first.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyreckon.functions.columns import quoted
+from skyreckon.functions.columns import quoted, require_columns
 from skyreckon.functions.numbers import as_double
 from skyreckon.operators.joins import lookup
 from skyreckon.operators.ordering import running_totals
@@ -20,6 +21,7 @@ from skyreckon.runtime import Measured, measure
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 WHISKER_REACH = 1.5
+_SKETCH_ACCURACY = 2000
 
 
 def melt(df: DataFrame, variables: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -27,6 +29,7 @@ def melt(df: DataFrame, variables: Sequence[str], by: Sequence[str] = ()) -> Dat
 
     Values are doubles, null where the cell is null, NaN or no number.
     """
+    require_columns(df, [*variables, *by])
     cells = [part for name in variables for part in (F.lit(name), as_double(df, name))]
     if not cells:
         return df.selectExpr(*map(quoted, by), "'' AS variable", "0D AS value").limit(0)
@@ -62,20 +65,76 @@ def quantiles(counts: Measured, by: Sequence[str], wanted: Mapping[str, float])
     return ranked_values(counts, by).groupBy(*by).agg(F.expr("sum(freq) AS n"), *picks)
 
 
-def fences(counts: Measured, by: Sequence[str]) -> Measured:
-    """Per group: the quartiles, and the fences beyond which a value is an outlier."""
-    return counts.reduced(
-        quantiles(counts, by, QUARTILES).selectExpr(
-            "*",
-            f"q1 - {WHISKER_REACH}D * (q3 - q1) AS lower_fence",
-            f"q3 + {WHISKER_REACH}D * (q3 - q1) AS upper_fence",
-        )
+def bracketed_quantiles(
+    long: DataFrame,
+    by: Sequence[str],
+    wanted: Mapping[str, float],
+    figures: Sequence[Column] = (),
+    margin: float = 2 / _SKETCH_ACCURACY,
+) -> Measured:
+    """What :func:`quantiles` gives, and further aggregate ``figures``, from rows of ``value``.
+
+    A first scan sketches each group and brackets each quantile within ``margin`` of its rank. A
+    second counts the values inside the brackets one by one, and each stretch between as a whole, so
+    only a sliver of the values is shuffled and ranked. Should a quantile turn out to lie inside a
+    stretch, the brackets are widened and it is done again: the result is always exact. Rows with a
+    null in ``by`` are left out.
+    """
+    values = long.where("value IS NOT NULL")
+    shares = [min(max(p + side, 0.0), 1.0) for p in wanted.values() for side in (-margin, margin)]
+    sketch = F.percentile_approx("value", shares, _SKETCH_ACCURACY).alias("_edges")
+    groups = measure(values.groupBy(*by).agg(sketch, F.count("*").alias("n"), *figures))
+
+    opened = " + ".join(f"int(value >= _edges[{2 * i}])" for i in range(len(wanted)))
+    closed = " + ".join(f"int(value > _edges[{2 * i + 1}])" for i in range(len(wanted)))
+    stretches = (
+        lookup(values, groups.reduced(groups.frame.select(*by, "_edges")), by, "inner")
+        .groupBy(*by, F.expr(closed), F.expr(f"if({opened} > {closed}, value, NULL)"))
+        .agg(F.expr("count(1) AS freq"), F.expr("min(value) AS low"), F.expr("max(value) AS high"))
+        .select(*by, "freq", "low", "high")
+    )
+    picks = [_pick(p).alias(name) for name, p in wanted.items()]
+    picked = running_totals(stretches, by, ["low"], "freq").groupBy(*by).agg(*picks)
+    found = measure(lookup(picked, groups, by, "inner").drop("_edges"))
+    missed = found.frame.where(" OR ".join(f"{quoted(name)} IS NULL" for name in wanted))
+    if margin < 1 and not missed.isEmpty():
+        return bracketed_quantiles(long, by, wanted, figures, 16 * margin)
+    return found
+
+
+def _pick(p: float) -> Column:
+    """Like :func:`quantile` over stretches of values, of which only the two ends are known."""
+    position = f"(total - 1) * {p}D"
+    low, high = (
+        f"""max(CASE WHEN {to}({position}) = before THEN low
+            WHEN {to}({position}) BETWEEN if(low = high, before, before + freq - 1)
+                AND before + freq - 1 THEN high END)"""
+        for to in ("floor", "ceil")
     )
+    return F.expr(f"{low} + ({high} - {low}) * max({position} % 1)")
+
+
+def _with_fences(quartiles: DataFrame) -> DataFrame:
+    """Add the fences beyond which a value is an outlier."""
+    return quartiles.selectExpr(
+        "*",
+        f"q1 - {WHISKER_REACH}D * (q3 - q1) AS lower_fence",
+        f"q3 + {WHISKER_REACH}D * (q3 - q1) AS upper_fence",
+    )
+
+
+def fences(counts: Measured, by: Sequence[str]) -> Measured:
+    """Per group: the quartiles and their fences."""
+    return counts.reduced(_with_fences(quantiles(counts, by, QUARTILES)))
 
 
 def boxes(counts: Measured, by: Sequence[str]) -> DataFrame:
     """Per group: quartiles, whiskers at the last values inside the fences, and outlier counts."""
-    fenced = lookup(counts.frame, fences(counts, by), by, "inner")
+    return _whiskers(counts.frame, fences(counts, by), by)
+
+
+def _whiskers(values: DataFrame, limits: Measured, by: Sequence[str]) -> DataFrame:
+    fenced = lookup(values, limits, by, "inner")
     return fenced.groupBy(*by, "n", *QUARTILES).agg(
         F.expr("least(q1, min(value) FILTER (WHERE value >= lower_fence)) AS whisker_low"),
         F.expr("greatest(q3, max(value) FILTER (WHERE value <= upper_fence)) AS whisker_high"),
@@ -86,8 +145,10 @@ def boxes(counts: Measured, by: Sequence[str]) -> DataFrame:
 
 def box_stats(df: DataFrame, variables: Sequence[str], group: str) -> DataFrame:
     """Box-plot statistics of each variable for each non-null value of ``group``."""
-    by = ["variable", group]
-    return boxes(value_counts(melt(df.dropna(subset=[group]), variables, [group]), by), by)
+    long, by = melt(df.dropna(subset=[group]), variables, [group]), ["variable", group]
+    quartiles = bracketed_quantiles(long, by, QUARTILES)
+    limits = quartiles.reduced(_with_fences(quartiles.frame))
+    return _whiskers(long.withColumn("freq", F.lit(1)), limits, by)
 
 
 def box_outliers(df: DataFrame, column: str, group: str) -> DataFrame:

@@ -51,8 +51,12 @@ def approx_distinct(df: DataFrame, columns: Sequence[str], period: str, whole: s
         summaries.append(F.struct(F.lit(name), F.count(name), sketch))
     labels = F.array_compact(F.array(F.col(period).cast("string"), F.lit(whole)))
     merged = F.theta_sketch_estimate(F.theta_union_agg("sketch", _SKETCH_BITS))
+    # A row of nulls counts for nothing, but gives even an empty table its overall rows.
+    blank = df.sparkSession.range(1, numPartitions=1).select()
     return (
-        df.groupBy(period)
+        df.select(*dict.fromkeys([period, *columns]))
+        .unionByName(blank, allowMissingColumns=True)
+        .groupBy(period)
         .agg(F.array(*summaries).alias("summaries"))
         .selectExpr(quoted(period), "inline(summaries) AS (column_name, non_null, sketch)")
         .withColumn(period, F.explode(labels))

@@ -5,31 +5,80 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skyreckon import aviation
 from skyreckon.operators.distributions import histogram
-from skyreckon.operators.profile import describe_numeric, group_summary, numeric_columns
-from skyreckon.operators.quantiles import box_stats
+from skyreckon.operators.profile import (
+    describe_numeric,
+    group_summaries,
+    group_summary,
+    numeric_columns,
+)
+from skyreckon.operators.quantiles import boxes, melt, value_counts
 from skyreckon.plans.outputs import JobResult, write_outputs
+from skyreckon.runtime import concurrently, small_table
 from skyreckon.sources.tables import Source, load_records
 
 _AIRCRAFT = ("acft_make", "acft_model")
+# The columns that each output needs beside inj_total.
+_NEEDS = {
+    "injury_by_country": ("ev_country",),
+    "injury_by_type": ("ev_type",),
+    "injury_by_aircraft": ("ev_id", *_AIRCRAFT),
+    "injury_histogram": (),
+    "injury_box_stats": ("ev_type",),
+}
 
 
 def run(spark: SparkSession, source: Source, out_dir: str) -> JobResult:
-    """Write the profile, and those injury summaries whose columns the input has."""
+    """Write the profile, the injury summaries and a ``status`` report.
+
+    A summary whose columns the input lacks is skipped. It is written without rows, so that nothing
+    from an earlier run can mislead.
+    """
     records = load_records(spark, source)
-    summaries = {
-        "injury_by_country": (["ev_country"], partial(injuries_by, records, "ev_country")),
-        "injury_by_type": (["ev_type"], partial(injuries_by, records, "ev_type")),
-        "injury_by_aircraft": (["ev_id", *_AIRCRAFT], partial(injuries_by_aircraft, records)),
-        "injury_histogram": ([], partial(histogram, records, ["inj_total"])),
-        "injury_box_stats": (["ev_type"], partial(box_stats, records, ["inj_total"], "ev_type")),
+    lacking = {
+        name: ", ".join(column for column in ("inj_total", *needs) if column not in records.columns)
+        for name, needs in _NEEDS.items()
+    }
+    status = [
+        (name, "skipped", f"no column {absent}") if absent else (name, "ok", None)
+        for name, absent in lacking.items()
+    ]
+
+    def write_injuries() -> None:
+        outputs = _injury_outputs(records)
+        outputs |= {name: outputs[name].limit(0) for name, absent in lacking.items() if absent}
+        report = small_table(spark, status, "output string, status string, note string")
+        write_outputs(spark, out_dir, outputs | {"status": report.coalesce(1)})
+
+    write_profile = partial(write_outputs, spark, out_dir, {"profile": partial(profile, records)})
+    written, _ = concurrently(spark, [write_profile, write_injuries])
+    return JobResult(written("profile"), records)
+
+
+def _injury_outputs(records: DataFrame) -> dict[str, DataFrame]:
+    """One scan gives the three summaries, and another the counts behind histogram and boxes."""
+    absent = [name for name in aviation.MASTER if name not in records.columns]
+    records = records.withColumns({c: F.lit(None).cast(aviation.MASTER[c]) for c in absent})
+    groupings = {("ev_country",): "inj_total", ("ev_type",): "inj_total", _AIRCRAFT: "ev_id"}
+    by = ["variable", "ev_type"]
+    summaries, counts = concurrently(
+        records.sparkSession,
+        [
+            partial(group_summaries, records, groupings, "inj_total", "inj"),
+            partial(value_counts, melt(records, ["inj_total"], ["ev_type"]), by),
+        ],
+    )
+    persons = counts.frame.selectExpr("value AS inj_total", "freq")
+    return {
+        "injury_by_country": summaries["ev_country",],
+        "injury_by_type": summaries["ev_type",],
+        "injury_by_aircraft": summaries[_AIRCRAFT].withColumnRenamed("inj_count", "event_count"),
+        "injury_histogram": histogram(persons, ["inj_total"], weight="freq"),
+        "injury_box_stats": boxes(counts, by),
     }
-    outputs = {"profile": partial(profile, records)}
-    for name, (columns, build) in summaries.items():
-        if {"inj_total", *columns} <= set(records.columns):
-            outputs[name] = build
-    return JobResult(write_outputs(spark, out_dir, outputs)("profile"), records)
 
 
 def profile(records: DataFrame) -> DataFrame:
