@@ -1,68 +1,127 @@
-"""Spell text in any script with lower-case ASCII, one character at a time.
+"""Spell text in any script with lower-case ASCII, using built-in functions only.
 
-The aim is that equal words get equal, readable spellings and can be counted, not a scholarly
-romanisation. Most scripts are spelled by rule from the characters' Unicode names.
+The aim is that equal words get equal, readable spellings and can be counted. Each character is
+looked up in a constant table. Where its sound depends on its neighbours, the table leaves a capital
+letter as a marker, and a few regular expressions settle those afterwards:
+
+``A``  the vowel that a Devanagari consonant carries, silent at the end of a word;
+``X``  takes the vowel before it away (vowel signs, the virama, small kana);
+``Q``  doubles the consonant after it (the small tsu).
 """
 
 from __future__ import annotations
 
-import re
+import json
 import unicodedata
+from collections.abc import Collection, Mapping
+from functools import reduce
 
-import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from skyreckon.functions import alphabets
+from skyreckon.functions.columns import let
 from skyreckon.functions.text import ASCII_SPELLINGS, is_ascii
 
-# Customary spellings of Latin, Greek and Cyrillic letters whose Unicode names do not give them.
-_CUSTOMARY = ASCII_SPELLINGS | dict(
-    entry.split("=")
-    for entry in """
-    ð=d þ=th ı=i ŋ=ng ə=e
-    α=a β=b γ=g δ=d ε=e ζ=z η=e θ=th ι=i κ=k λ=l μ=m ν=n ξ=x ο=o π=p ρ=r ς=s σ=s τ=t υ=y φ=ph
-    χ=ch ψ=ps ω=o
-    а=a б=b в=v г=g д=d е=e ё=yo ж=zh з=z и=i й=y к=k л=l м=m н=n о=o п=p р=r с=s т=t у=u ф=f
-    х=kh ц=ts ч=ch ш=sh щ=shch ъ= ы=y ь= э=e ю=yu я=ya є=ye і=i ї=yi
-    """.split()
+_LETTERS = {
+    **ASCII_SPELLINGS,
+    **alphabets.LATIN,
+    **alphabets.GREEK,
+    **alphabets.CYRILLIC,
+    **alphabets.ARMENIAN,
+    **alphabets.GEORGIAN,
+    **alphabets.HEBREW,
+    **alphabets.ARABIC,
+    **alphabets.THAI,
+    **alphabets.HANGUL,
+    **alphabets.DEVANAGARI_VOWELS,
+    **{letter: f"{sound}A" for letter, sound in alphabets.DEVANAGARI_CONSONANTS.items()},
+    **{sign: f"X{sound}" for sign, sound in alphabets.DEVANAGARI_SIGNS.items()},
+}
+# Five Thai vowels are written before the consonant that they are spoken after.
+_THAI_ORDER = ("([เ-ไ])([ก-ฮ])", "$2$1")
+_MARKER_RULES = (
+    ("(sh|ch|j)iXy", "$1"),
+    ("(?<=[a-z&&[^aeiou]])[Aaeiou]X|X", ""),
+    ("A(?![a-z])", ""),
+    ("A", "a"),
+    ("Q(?=ch)", "t"),
+    ("Q(?=([a-z&&[^aeiou]])?)", "$1"),
 )
-# In these scripts a letter stands for the first sound of its name; elsewhere for the whole name.
-_ALPHABETS = ("ARABIC", "ARMENIAN", "CYRILLIC", "GEORGIAN", "GREEK", "HEBREW", "SYRIAC", "THAI")
 
 
-def spell(character: str) -> str:
-    """The ASCII spelling of one lower-case character; symbols become a space."""
-    if character.isascii():
-        return character
-    if character in _CUSTOMARY:
-        return _CUSTOMARY[character]
-    category, name = unicodedata.category(character), unicodedata.name(character, "")
+def transliterate(lowered: Column, spellings: Mapping[str, str]) -> Column:
+    """Spell lower-cased text whose characters are all ASCII or among the ``spellings``."""
+    # Characters become consecutive stand-ins, past the surrogates, which then index the table.
+    points = [n if n < 0xD800 else n + 0x800 for n in range(128, 128 + len(spellings))]
+    spelled = dict(zip(points, spellings.values())) | {n: chr(n) for n in range(128)}
+    table = _constant([spelled.get(n) for n in range(max(spelled) + 1)], "array<string>")
+
+    def spell(text: Column) -> Column:
+        ordered = F.regexp_replace(_composed(text, spellings), *_THAI_ORDER)
+        stand_ins = F.translate(ordered, "".join(spellings), "".join(map(chr, points)))
+        pieces = F.transform(F.split(stand_ins, ""), lambda one: F.get(table, F.ascii(one)))
+        marked = F.array_join(pieces, "")
+        settled = reduce(lambda value, rule: F.regexp_replace(value, *rule), _MARKER_RULES, marked)
+        return F.when(is_ascii(text), text).otherwise(settled)
+
+    return let(lowered, spell)
+
+
+def spellings_of(spark: SparkSession, characters: Collection[str]) -> dict[str, str]:
+    """The spelling of each non-ASCII character, and of each letter that two of them compose.
+
+    Letters outside the library's tables, Han among them, are looked up in Unicode's ICU, which
+    ships with Spark. What that does not know either is written as its code point, so that a word
+    in any script stays one token. Symbols become a space; accents and invisible marks go.
+    """
+    marks = [mark for mark in characters if unicodedata.combining(mark)]
+    pairs = {unicodedata.normalize("NFC", base + mark) for base in characters for mark in marks}
+    known = {one: _spell(one) for one in sorted({*characters, *pairs}) if len(one) == 1}
+    others = sorted({one for spelling in known.values() for one in spelling if not one.isascii()})
+    readings = str.maketrans(dict(zip(others, _readings(spark, others))))
+    return {one: spelling.translate(readings) for one, spelling in known.items()}
+
+
+def _spell(character: str) -> str:
+    """A letter that no table has stands for itself."""
+    if character.isascii() or character in _LETTERS:
+        return _LETTERS.get(character, character)
+    category, name = unicodedata.category(character), unicodedata.name(character, "").lower()
+    if name.startswith(("hiragana letter", "katakana letter")):
+        sound = name.split()[-1]
+        if "small" in name:
+            return "Q" if sound == "tu" else f"X{sound}"
+        return alphabets.HEPBURN.get(sound, sound)
+    if (parts := unicodedata.normalize("NFKD", character)) != character:
+        return "".join(map(_spell, parts.lower()))
     if category == "Nd":
         return str(unicodedata.digit(character))
-    if category in ("Cf", "Lm") or (category[0] == "M" and "VOWEL SIGN" not in name):
-        return ""
-    if category[0] not in "LM":
-        return " "
-    base = unicodedata.normalize("NFD", character)[0]
-    if base.isascii() or base in _CUSTOMARY:
-        return spell(base)
-    if not name or "IDEOGRAPH" in name:
-        return f" u{ord(character):x} "
-    words = name.split(" WITH ")[0].lower().split()
-    sound = words[2] if name.startswith("THAI") and "SARA" not in name else words[-1]
-    sound = re.sub("[^a-z0-9]", "", sound)
-    return re.match("[aeiou]|[^aeiou]+", sound)[0] if name.startswith(_ALPHABETS) else sound
-
-
-def transliterate(text: Column) -> Column:
-    """Lower-case ASCII for text in any script. Only texts that need it are sent to Python."""
-
-    def apply(texts: pd.Series) -> pd.Series:
-        lowered = texts.astype(object).str.normalize("NFKC").str.lower()
-        characters = set().union(*lowered.dropna())
-        table = {ord(character): spell(character) for character in characters}
-        return lowered.map(lambda value: value.translate(table), na_action="ignore")
-
-    foreign = F.pandas_udf(apply, T.StringType())(F.when(~is_ascii(text), text))
-    return F.coalesce(foreign, F.lower(text))
+    if category[0] == "M" or category in ("Cf", "Lm"):
+        return "" if "vowel sign" not in name else character
+    return character if category[0] == "L" else " "
+
+
+def _readings(spark: SparkSession, letters: list[str]) -> list[str]:
+    if not letters:
+        return []
+    rules = spark._jvm.com.ibm.icu.text.Transliterator.getInstance("Any-Latin; Latin-ASCII; Lower")
+    lines = rules.transliterate("\n".join(letters)).split("\n")
+    plain = ("".join(one for one in line if one.isascii() and one.isalnum()) for line in lines)
+    return [reading or f"u{ord(letter):x}" for letter, reading in zip(letters, plain, strict=True)]
+
+
+def _composed(text: Column, spellings: Mapping[str, str]) -> Column:
+    """Join a letter and its mark where that changes the sound, as in й or ガ."""
+    changes = [
+        {"parts": parts, "letter": letter}
+        for letter in spellings
+        if _spell(letter) != "".join(map(_spell, parts := unicodedata.normalize("NFD", letter)))
+    ]
+    listed = _constant(changes, "array<struct<parts: string, letter: string>>")
+    joined = F.aggregate(listed, text, lambda so_far, x: F.replace(so_far, x["parts"], x["letter"]))
+    return F.when(text.rlike(r"\p{Mn}"), joined).otherwise(text)
+
+
+def _constant(values: list, kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), kind)

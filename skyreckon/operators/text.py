@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skyreckon.functions import text
 from skyreckon.functions.columns import let, quoted
-from skyreckon.functions.transliteration import transliterate
+from skyreckon.functions.transliteration import spellings_of, transliterate
 from skyreckon.operators.joins import lookup
 from skyreckon.operators.ordering import number_rows, top_per_group
 from skyreckon.runtime import measure, stage
@@ -28,8 +28,14 @@ def text_fold(df: DataFrame, column: str) -> DataFrame:
 
 
 def text_transliterate(df: DataFrame, column: str) -> DataFrame:
-    """Fold to lower-case ASCII, spelling out letters of other scripts."""
-    return df.withColumn(column, transliterate(F.col(column)))
+    """Fold to lower-case ASCII, spelling out letters of other scripts.
+
+    A first scan finds the distinct characters beyond ASCII, which Unicode's size bounds.
+    """
+    foreign = F.regexp_extract_all(F.lower(column), F.lit(r"[^\x00-\x7f]"), 0)
+    used = df.where(~text.is_ascii(F.col(column))).select(F.explode(F.array_distinct(foreign)))
+    spellings = spellings_of(df.sparkSession, [one for (one,) in used.distinct().collect()])
+    return df.withColumn(column, transliterate(F.lower(column), spellings))
 
 
 def text_strip_boilerplate(df: DataFrame, column: str, patterns: Sequence[str]) -> DataFrame:

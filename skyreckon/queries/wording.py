@@ -11,7 +11,7 @@ from skyreckon.operators.filters import drop_nulls
 from skyreckon.plans import narratives
 from skyreckon.plans.narratives import TEXT, TOP_TERMS
 from skyreckon.runtime import scratch_folder, stage
-from skyreckon.sources.tables import read_records, read_stop_words
+from skyreckon.sources.tables import read_records, read_stop_words, read_table
 
 WORDS_PER_MAKE = 10
 DOMINANT_SHARE = 0.001
@@ -62,7 +62,17 @@ def clean_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transliterated_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each narrative spelled in ASCII whatever its script, and the cleaned text that this gives."""
-    spelled = text.text_transliterate(_narratives(spark, data_dir), TEXT)
+    return _transliterated(_narratives(spark, data_dir))
+
+
+def transliterated_foreign_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for the statements of cause that were filed in other scripts."""
+    foreign = read_table(spark, data_dir, "foreign_narratives")
+    return _transliterated(narratives.narratives_of(foreign, "record_no"))
+
+
+def _transliterated(statements: DataFrame) -> DataFrame:
+    spelled = text.text_transliterate(statements, TEXT)
     cleaned = narratives.clean(spelled.withColumn("narr_ascii", F.col(TEXT)))
     return cleaned.selectExpr("record_no", "narr_ascii", f"{TEXT} AS narr_clean")
 

@@ -54,7 +54,7 @@ def test_transliteration_adds_the_words_that_folding_drops(tables):
     assert all(text.isascii() and text == text.lower() for text in spelled.narr_ascii)
     originals = tables.records.narr_cause.fillna("").str.lower()
     for original, with_spelling, without in zip(originals, spelled.narr_clean, folded.narr_clean):
-        kept = [word for word in with_spelling.split() if word not in ("zholvir", "ruvuoku")]
+        kept = [word for word in with_spelling.split() if word not in ("zholvir", "ruvoku")]
         assert kept == without.split()
         assert with_spelling.count("zholvir") <= original.count("жолвир")
     assert spelled.narr_clean.str.contains("zholvir").any() == originals.str.contains("жолв").any()

@@ -1,12 +1,17 @@
 """Text cleaning and counting. All narratives, links and addresses here are made up."""
 
+import os
+import re
+import unicodedata
 from collections import Counter
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from skyreckon.operators import sketches, text
 from skyreckon.plans import narratives
-from tests.support import assert_same_rows, rows_of
+from skyreckon.queries import wording
+from tests.support import assert_same_rows, covers, rows_of
 
 
 def applied(table, step, cases: dict) -> dict:
@@ -20,6 +25,12 @@ def test_cleaning(table):
         "Stopped for undetermined reasons.": "stopped undetermined",
         "The reason for this occurrence was undetermined.": "",
         "Contributing to the severity was fire": "severity was fire",
+        "Ice contributed to it. Contributing factors in the accident were fog": "ice it fog",
+        "Contributing factor was ice; contributing factors were fog": "ice fog",
+        "Wind, a factor in it. A factor was sun. Also causal were birds": "wind it sun birds",
+        "The probable cause of this accident is unknown. Rain causing the accident here. End": (
+            "rain end"
+        ),
         "Ice. *This report was modified on May 1*\nFog.": "ice fog",
         "Member A. Nobody did not approve this.\nFog": "fog",
         "STRAßE Œuvre Ærø Cafe\u0301 İl": "strasse oeuvre aero cafe il",
@@ -34,19 +45,51 @@ def test_a_long_text_is_cleaned_to_its_last_word(table):
     assert applied(table, narratives.clean, {original: None})[original].endswith("x last")
 
 
-def test_transliteration(table):
-    cases = {
-        "Крыло ЩУКИ": "krylo shchuki",
-        "Αθήνα": "athena",
-        "Łódź Þing": "lodz thing",
-        "カメラ ひと": "kamera hito",
-        "서울": "seoul",
-        "飛行": " u98db  u884c ",
-        "ＡＢ ٤٢ ﬁn ✈": "ab 42 fin  ",
-        "Plain's": "plain's",
-        None: None,
-    }
-    assert applied(table, lambda rows: text.text_transliterate(rows, "narr_cause"), cases) == cases
+ROMANISED = {
+    "Łódź Þing İstanbul Việt": "lodz thing istanbul viet",
+    "Αθήνα ΟΔΟΣ": "athena odos",
+    "Крыло ЩУКИ, Толстой": "krylo shchuki, tolstoy",
+    "Љубљана Євген": "ljubljana yevgen",
+    "Հայաստան": "hayastan",
+    "თბილისი ᲑᲐᲗᲣᲛᲘ": "tbilisi batumi",
+    "שָׁלוֹם שלום": "shlvm shlvm",
+    "طائرة بغداد": "taira bghdad",
+    "नमस्ते भारत हिंदी": "namaste bharat hindi",
+    "แม่ ลำปาง": "mae lampang",
+    "ジェット きょうと まっちゃ しゃしん ファン": "jetto kyouto matcha shashin fan",
+    "서울 부산 한국": "seoul busan hanguk",
+    "飞机。北京": "feiji beijing",
+    "ＡＢ ٤٢ ﬁn ✈ a\u200eb\ufeff": "ab 42 fin   ab",
+    "Plain's AXQ\0": "plain's axq\0",
+    "AXQ\0 é": "axq\0 e",
+    "": "",
+}
+
+
+def transliterated(table, texts) -> dict:
+    return applied(table, lambda rows: text.text_transliterate(rows, "narr_cause"), texts)
+
+
+def test_known_romanisations_of_composed_and_decomposed_text(table):
+    decomposed = {unicodedata.normalize("NFD", word): known for word, known in ROMANISED.items()}
+    for cases in (ROMANISED, decomposed, {None: None, "Only ASCII": "only ascii"}):
+        assert transliterated(table, cases) == cases
+
+
+def test_a_word_in_a_script_without_a_table_stays_one_token(table):
+    assert transliterated(table, ["𐌰𐌱 ᚠᚢ"]) == {"𐌰𐌱 ᚠᚢ": "u10330u10331 u16a0u16a2"}
+
+
+@covers(wording.transliterated_foreign_narratives)
+def test_no_foreign_word_is_dropped_and_no_python_runs(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    result = wording.transliterated_foreign_narratives(spark, folder)
+    assert "Python" not in result._jdf.queryExecution().executedPlan().toString()
+    both = result.toPandas().merge(pd.read_parquet(f"{folder}/foreign_narratives.parquet"))
+    for original, spelled in zip(both.narr_cause.fillna("missing"), both.narr_ascii):
+        assert spelled.isascii() and spelled == spelled.lower()
+        words = [word for word in original.split() if sum(map(str.isalpha, word)) > 2]
+        assert len(re.findall("[a-z]+", spelled)) >= len(words)
 
 
 def test_pairs_span_stop_words_but_not_documents_and_need_three_of_them(table):
