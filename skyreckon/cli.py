@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyreckon import aviation
 from skyreckon.functions.columns import ddl
 from skyreckon.plans import (
+    associations,
     charts,
     classifier,
     clusters,
@@ -20,18 +21,21 @@ from skyreckon.plans import (
     exchange,
     forecast,
     injury_model,
+    intake,
     master,
     narratives,
     rank_tests,
     revisions,
     study,
 )
+from skyreckon.plans.outputs import JobResult, OutputsFailed
 from skyreckon.runtime import build_session
-from skyreckon.sources.tables import read_table
+from skyreckon.sources.tables import load_records, read_table
 from skyreckon.streaming import messages, regions, totals
 from skyreckon.streaming.job import file_stream
 
 _RECORDS = "accident records: a catalog table, Parquet or headed CSV"
+_MASTER_CSV = "a master table as a headed CSV file or a folder of them"
 _TABLES = "a folder of <table>.parquet"
 _INBOX = "a folder into which Parquet files arrive"
 _EXPORTS = "a folder with the four source tables as CSV"
@@ -52,6 +56,15 @@ def _export(spark: SparkSession, source: str, output: str, tables: Sequence[str]
     return report
 
 
+def _analyse(
+    job: Callable, spark: SparkSession, source: str, output: str, null_tokens: bool, **options
+) -> JobResult:
+    if null_tokens:
+        strict = job is forecast.run
+        source = load_records(spark, source, strict_dates=strict, numbered=True, null_tokens=True)
+    return job(spark, source, output, **options).complete()
+
+
 def _load(spark: SparkSession, source: str, output: str) -> DataFrame:
     return exchange.load_master_csv(spark, source, output).read()
 
@@ -75,7 +88,10 @@ def build_parser() -> argparse.ArgumentParser:
         command = jobs.add_parser(name, help=purpose, description=purpose)
         command.add_argument("source", help=source)
         command.add_argument("output", help="where to write")
-        command.set_defaults(run=run)
+        command.set_defaults(run=partial(_analyse, run) if source == _RECORDS else run)
+        if source in (_RECORDS, _MASTER_CSV):
+            tokens = "read words such as N/A and None in CSV as missing values"
+            command.add_argument("--null-tokens", action="store_true", help=tokens)
         return command
 
     export = job("export", _export, "export tables as CSV", _TABLES)
@@ -85,6 +101,9 @@ def build_parser() -> argparse.ArgumentParser:
     job("master", master.run, "build the master table", _EXPORTS)
     job("refresh", revisions.run, "apply event updates to a stored master", _TABLES)
     job("load", _load, "store CSV records as a typed table", "CSV with month-first dates")
+    job("intake", intake.run, "number, type and code a master CSV for the analyses", _MASTER_CSV)
+    job("correlate", associations.correlate, "correlate every two measures")
+    job("crosstab", associations.cross_tabulate, "test which categories tell the event type")
     job("describe", descriptive.run, "profile the numeric columns")
     job("charts", charts.run, "compute the tables behind the overview charts")
     tests = job("rank-tests", rank_tests.run, "test which measures differ between groups")
@@ -121,6 +140,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     run, source, output = options.pop("run"), options.pop("source"), options.pop("output")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("skyreckon").setLevel(logging.INFO)
-    result = run(build_session(), source, output, **options)
+    try:
+        result = run(build_session(), source, output, **options)
+    except (OutputsFailed, study.StudyFailed) as failure:
+        raise SystemExit(str(failure)) from failure
     (result if isinstance(result, DataFrame) else result.table).show()
     return 0

@@ -97,6 +97,7 @@ def run(
 
     A chart without its columns or without data is skipped, and a failing one does not stop the
     others. Either way its table is emptied, so that nothing from an earlier run can mislead.
+    The result lists the failed charts.
     """
     records = load_records(spark, source)
     folders = {name: f"{out_dir}/chart={name}" for name in charts}
@@ -111,7 +112,8 @@ def run(
 
     reader = spark.read.schema(f"{_MARKS}, chart string").option("basePath", str(out_dir))
     marks = reader.parquet(*folders.values()).where("is_outlier IS NOT TRUE")
-    return JobResult(marks.select("chart", "label", "x", "y", "value"), records)
+    failures = {name: note for name, status, note in outcomes if status == "failed"}
+    return JobResult(marks.select("chart", "label", "x", "y", "value"), records, failures)
 
 
 def _write_chart(records: DataFrame, chart: Chart, folder: str) -> tuple[str, str | None]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +12,26 @@ from skyreckon.runtime import concurrently
 from skyreckon.sources.csv_files import csv_scan_typed, csv_sink
 
 
+class OutputsFailed(RuntimeError):
+    """A job wrote only some of its outputs."""
+
+
 @dataclass(frozen=True)
 class JobResult:
-    """A job's main ``table``, and one row for each record that it ``used``. Both are lazy."""
+    """A job's main ``table``, and one row for each record that it ``used``. Both are lazy.
+
+    A job that carries on after an output has failed lists that among its ``failures``.
+    """
 
     table: DataFrame
     used: DataFrame
+    failures: Mapping[str, str] = field(default_factory=dict)
+
+    def complete(self) -> JobResult:
+        """This result, or an error if any output failed."""
+        if self.failures:
+            raise OutputsFailed("\n".join(f"{k} failed: {why}" for k, why in self.failures.items()))
+        return self
 
 
 def write_outputs(

@@ -90,7 +90,7 @@ def run(
         reused = receipt is not None and receipt["build"] == built["build"]
         try:
             if not reused:
-                rows = jobs[name](spark, records(), folder).used.count()
+                rows = jobs[name](spark, records(), folder).complete().used.count()
                 receipt = _finish(spark, folder, rows, built["build"])
             report.append((name, receipt["rows_used"], reused))
         except Exception as error:

@@ -18,7 +18,8 @@ CATEGORY_COLUMNS = (*aviation.CATEGORIES, "ev_city", "acft_model")
 
 def chart_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the chart job on the archive, and return the marks of all seven charts."""
-    return charts.run(spark, read_records(spark, data_dir), scratch_folder(spark, "charts")).table
+    out_dir = scratch_folder(spark, "charts")
+    return charts.run(spark, read_records(spark, data_dir), out_dir).complete().table
 
 
 def measure_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyreckon import aviation
 from skyreckon.operators import profile, sketches
 from skyreckon.operators.quantiles import QUARTILES
-from skyreckon.plans import descriptive
+from skyreckon.plans import associations, descriptive
 from skyreckon.plans.clusters import with_aircraft_age
 from skyreckon.runtime import scratch_folder
 from skyreckon.sources.tables import read_records, read_table
@@ -107,3 +107,15 @@ def approx_distinct_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_records(spark, data_dir).withColumn("period", F.year("ev_date"))
     columns = ["ev_id", "ev_city", "acft_make", "acft_model"]
     return sketches.approx_distinct(records, columns, "period", whole="all")
+
+
+def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the correlation job on the archive: Pearson and Spearman for every two measures."""
+    out_dir = scratch_folder(spark, "correlations")
+    return associations.correlate(spark, read_records(spark, data_dir), out_dir).table
+
+
+def category_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the cross-table job on the archive: how strongly each category tells the event type."""
+    out_dir = scratch_folder(spark, "cross-tables")
+    return associations.cross_tabulate(spark, read_records(spark, data_dir), out_dir).table

@@ -6,12 +6,30 @@ import pytest
 
 from skyreckon import aviation
 from skyreckon.functions.columns import MissingColumnError
-from skyreckon.plans import charts, clusters, exchange, forecast, injury_model, master, rank_tests
+from skyreckon.plans import (
+    associations,
+    charts,
+    clusters,
+    descriptive,
+    exchange,
+    forecast,
+    injury_model,
+    intake,
+    master,
+    rank_tests,
+)
 from skyreckon.plans.study import analyses
 from tests.support import assert_same_rows, read_csv, rows_of
 
+JOBS = analyses() | {
+    "master": master.run,
+    "intake": intake.run,
+    "correlations": associations.correlate,
+    "cross_tables": associations.cross_tabulate,
+}
 
-@pytest.mark.parametrize("job", [master.run, *analyses().values()], ids=["master", *analyses()])
+
+@pytest.mark.parametrize("job", JOBS.values(), ids=JOBS)
 def test_a_missing_input_fails_before_anything_is_written(spark, tmp_path, job):
     with pytest.raises(FileNotFoundError):
         job(spark, str(tmp_path / "absent"), str(tmp_path / "out"))
@@ -72,3 +90,14 @@ def test_the_forecast_refuses_an_unreadable_date(spark, tmp_path):
     (tmp_path / "in.csv").write_text("ev_id,ev_date,inj_total\na,2020-01-01,1\nb,2020-02-30,1\n")
     with pytest.raises(Exception, match="Unreadable date in ev_date: 2020-02-30"):
         forecast.run(spark, str(tmp_path / "in.csv"), str(tmp_path / "out"))
+
+
+def test_a_rerun_on_fewer_columns_leaves_no_stale_summary(spark, table, tmp_path):
+    records = table("ev_country string, ev_type string, inj_total long", ("USA", "ACC", 2))
+    descriptive.run(spark, records, str(tmp_path))
+    assert len(read_csv(tmp_path / "injury_by_country")) == 1
+    descriptive.run(spark, records.drop("ev_country"), str(tmp_path))
+    assert len(read_csv(tmp_path / "injury_by_country")) == 0
+    assert_same_rows(read_csv(tmp_path / "injury_by_type"), [("ACC", 1, 2, 2.0)])
+    status = read_csv(tmp_path / "status").set_index("output")
+    assert tuple(status.loc["injury_by_country"]) == ("skipped", "no column ev_country")

@@ -2,7 +2,7 @@ import pytest
 
 from skyreckon import cli
 from skyreckon.sources.stored import StoredTable
-from tests.support import assert_same_rows, read_csv
+from tests.support import assert_same_rows, break_chart, read_csv
 
 
 def test_options_reach_the_job(spark, tmp_path, capsys):
@@ -34,3 +34,18 @@ def test_each_stream_run_takes_in_only_the_new_files(spark, table, tmp_path):
         cli.main(["stream", str(tmp_path / "inbox"), str(tmp_path / "out"), "--keep", "words"])
     words = StoredTable(spark, str(tmp_path / "out/words"), key=["word"]).read()
     assert_same_rows(words, [("wing", 3, 2), ("tip", 1, 1)])
+
+
+def test_a_failed_chart_fails_the_command(spark, tmp_path, monkeypatch):
+    (tmp_path / "in.csv").write_text("acft_make\nA\n")
+    break_chart(monkeypatch, f"{tmp_path}/out/chart=map")
+    with pytest.raises(SystemExit, match="map failed"):
+        cli.main(["charts", str(tmp_path / "in.csv"), str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out/chart=makes")).count() == 1
+
+
+@pytest.mark.parametrize("option, label", [([], "N/A"), (["--null-tokens"], "<NA>")])
+def test_missing_value_tokens_are_labels_unless_asked_otherwise(spark, tmp_path, option, label):
+    (tmp_path / "in.csv").write_text("acft_make\nN/A\n")
+    cli.main(["charts", str(tmp_path / "in.csv"), str(tmp_path / "out"), *option])
+    assert spark.read.parquet(str(tmp_path / "out/chart=makes")).first().label == label

@@ -57,3 +57,13 @@ def test_no_usable_rows_give_no_result_rows(spark, data_dir):
 def test_the_rank_test_report_still_lists_every_measure(spark, data_dir):
     report = ranking.rank_test_report(spark, data_dir)
     assert rows_of(report["n", "k", "status", "h"]) == [(0, 0, "error", None)] * 10
+
+
+def test_reports_with_a_fixed_set_of_rows_keep_them_on_an_empty_table(spark, tmp_path):
+    write_tables(tmp_path, {})
+    distinct = profiling.approx_distinct_by_year(spark, str(tmp_path)).drop("column_name")
+    assert rows_of(distinct) == [("all", 0, 0)] * 4
+    correlations = profiling.measure_correlations(spark, str(tmp_path))
+    assert rows_of(correlations["n", "pearson", "spearman"]) == [(0, None, None)] * 45
+    tests = profiling.category_associations(spark, str(tmp_path)).drop("variable")
+    assert rows_of(tests) == [(0, 0, 0, None, None, None, None)] * 4

@@ -9,7 +9,7 @@ from skyreckon import aviation
 from skyreckon.plans import forecast, study
 from skyreckon.plans.master import read_master
 from skyreckon.queries.assembly_sql import MASTER_TABLE
-from tests.support import Tables, assert_same_rows, read_csv, rows_of
+from tests.support import Tables, assert_same_rows, break_chart, read_csv, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -19,14 +19,17 @@ def out_dir(tmp_path_factory):
 
 @pytest.fixture(scope="module", autouse=True)
 def restart_report(spark, exports, out_dir):
-    def break_midway(spark, records, folder):
+    def break_midway(spark, records, folder, run=forecast.run):
+        if not folder.startswith(str(out_dir)):
+            return run(spark, records, folder)
         records.limit(3).write.csv(f"{folder}/forecast", header=True)
         raise OSError("out of space")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(study.StudyFailed) as failure:
         patch.setattr(forecast, "run", break_midway)
+        break_chart(patch, f"{out_dir}/chart_tables/chart=map")
         study.run(spark, str(exports), str(out_dir))
-    assert list(failure.value.failures) == ["monthly_forecast"]
+    assert list(failure.value.failures) == ["chart_tables", "monthly_forecast"]
     return rows_of(study.run(spark, str(exports), str(out_dir)))
 
 
@@ -35,9 +38,10 @@ def master(out_dir, restart_report):
     return read_csv(out_dir / "build_master")
 
 
-def test_a_restart_redoes_only_the_stage_that_failed(restart_report):
+def test_a_restart_redoes_only_the_stages_that_failed_wholly_or_in_part(restart_report):
     assert len(restart_report) == 9
-    assert [stage for stage, _, reused in restart_report if not reused] == ["monthly_forecast"]
+    redone = [stage for stage, _, reused in restart_report if not reused]
+    assert redone == ["chart_tables", "monthly_forecast"]
 
 
 def test_the_master_does_not_depend_on_the_tool_that_exported_the_sources(spark, out_dir):
@@ -56,7 +60,8 @@ def test_descriptive_outputs(out_dir, master):
     assert len(bins) == 30 and bins.n.sum() == len(master)
 
 
-def test_chart_outputs(spark, out_dir):
+def test_chart_outputs(spark, out_dir, master):
+    assert spark.read.parquet(str(out_dir / "chart_tables/chart=map")).count() == len(master)
     assert list(read_csv(out_dir / "chart_tables/status").status) == ["ok"] * 7
     box = spark.read.parquet(str(out_dir / "chart_tables/chart=box")).toPandas()
     outliers = box[box.is_outlier]
