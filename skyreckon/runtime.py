@@ -11,7 +11,9 @@ one by the measured size of an intermediate table. Two session settings draw the
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -61,7 +63,8 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may do without the setting; it then gets a temporary folder.
+    Only a local session may do without the setting; it then gets a temporary folder of its own,
+    which is removed when the process ends.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -70,6 +73,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="skyreckon-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

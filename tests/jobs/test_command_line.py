@@ -37,7 +37,7 @@ def test_each_stream_run_takes_in_only_the_new_files(spark, table, tmp_path):
 
 
 def test_a_failed_chart_fails_the_command(spark, tmp_path, monkeypatch):
-    (tmp_path / "in.csv").write_text("acft_make\nA\n")
+    (tmp_path / "in.csv").write_text("acft_make,latitude,longitude,inj_total\nA,1,2,3\n")
     break_chart(monkeypatch, f"{tmp_path}/out/chart=map")
     with pytest.raises(SystemExit, match="map failed"):
         cli.main(["charts", str(tmp_path / "in.csv"), str(tmp_path / "out")])
