@@ -10,6 +10,8 @@ partial overlaps by itself, and these are summed per pair. Pairs are held in til
 5. The sums over the fragments decide the links, which leave the tile as counts and groups.
 
 A large family of near copies thus spreads over many equal tasks, and never becomes rows of pairs.
+Counting its links still takes a tile for every two of its blocks. Where only the groups are wanted,
+the family is first tied together by two tiles per block, and what is tied is not compared again.
 """
 
 from __future__ import annotations
@@ -26,13 +28,14 @@ from pyspark.sql import functions as F
 
 from skyreckon.functions.columns import require_columns
 from skyreckon.llm import ragged
-from skyreckon.llm.components import LINKS, label_members, summarise_links
+from skyreckon.llm.components import LINKS, connected_components, label_members, summarise_links
 from skyreckon.llm.frames import broadcast_if_small, column, one_row_per_id, unused_name
 from skyreckon.llm.prefixes import shared_prefixes, witnesses
 from skyreckon.llm.shingles import shingle_portions, unpack
 from skyreckon.runtime import stage
 
 _SHINGLES_PER_BLOCK = 1 << 19
+_MOST_BLOCKS_PAIRED = 4
 _COLUMNS_AT_ONCE = 8192
 _SEGMENTS = "block long, fragment long, members binary, shingles binary, bits binary"
 _OVERLAPS = "first long, second long, left binary, right binary, overlaps binary"
@@ -59,17 +62,24 @@ def jaccard_groups(
     """
     require_columns(df, [key, text])
     df = one_row_per_id(df, key, text)
-    groups = _groups(df, key, text, width, threshold, fragments, block_rows)
+    groups = _groups(df, key, text, width, threshold, fragments, block_rows, count_links=True)
     return groups.select(F.col("id").alias(key), "n_shingles", "component_id", "n_links")
 
 
 def drop_near_duplicates(
-    df: DataFrame, width: int = 5, threshold: float = 0.8, key: str = "doc_id", text: str = "text"
+    df: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    key: str = "doc_id",
+    text: str = "text",
+    fragments: int = 4,
+    block_rows: int = 256,
 ) -> DataFrame:
     """Keep one row of each group of :func:`jaccard_groups`: the one with the smallest id."""
     require_columns(df, [key, text])
     df, dropped = one_row_per_id(df, key, text), unused_name()
-    later = _groups(df, key, text, width, threshold).where("id != component_id")
+    later = _groups(df, key, text, width, threshold, fragments, block_rows, count_links=False)
+    later = later.where("id != component_id")
     later = broadcast_if_small(later.select(F.col("id").alias(dropped)))
     return df.join(later, column(key) == F.col(dropped), "anti")
 
@@ -80,8 +90,9 @@ def _groups(
     text: str,
     width: int,
     threshold: float,
-    fragments: int = 4,
-    block_rows: int = 256,
+    fragments: int,
+    block_rows: int,
+    count_links: bool,
 ) -> DataFrame:
     if not 0 < threshold <= 1 or min(width, fragments, block_rows) < 1:
         raise ValueError("The threshold must lie in (0, 1], and all sizes must be positive")
@@ -96,8 +107,18 @@ def _groups(
 
     candidates = stage(shared_prefixes(documents, profiles, nodes, width, threshold))
     blocked = stage(_in_blocks(candidates, block_rows))
-    segments = stage(_block_segments(documents, blocked, width, fragments))
-    links = _links(_tiles(blocked, threshold), segments, threshold)
+
+    def links_in(members: DataFrame, tiles: DataFrame) -> DataFrame:
+        segments = stage(_block_segments(documents, members, width, fragments))
+        return _links(tiles, segments, threshold)
+
+    crowded = blocked.where(f"parts > {_MOST_BLOCKS_PAIRED}")
+    if count_links or crowded.isEmpty():
+        links = links_in(blocked, _tiles(blocked.withColumn("party", F.col("block")), threshold))
+    else:
+        ties = stage(links_in(crowded, _tiles_with_first_block(crowded)))
+        regrouped = stage(_in_parties(candidates, connected_components(ties), block_rows))
+        links = ties.unionByName(links_in(regrouped, _tiles(regrouped, threshold)))
 
     members = profiles.select("id", "size", "digest").join(nodes, ["digest", "size"], "left")
     return label_members(members.drop("digest"), links).withColumnRenamed("size", "n_shingles")
@@ -117,24 +138,48 @@ def _in_blocks(candidates: DataFrame, block_rows: int) -> DataFrame:
     """Split each family by hash into blocks of bounded rows and shingles."""
     load = F.greatest(F.count("*") / block_rows, F.sum("size") / _SHINGLES_PER_BLOCK)
     parts = stage(candidates.groupBy("family").agg(F.ceil(load).alias("parts")))
-    block = F.xxhash64("family", F.pmod(F.xxhash64("node"), "parts")).alias("block")
-    return candidates.join(parts, "family").select(block, "node", "size", "copies", "prefix")
+    block = F.xxhash64("family", F.pmod(F.xxhash64("node"), "parts"))
+    return candidates.join(parts, "family").withColumn("block", block)
+
+
+def _tiles_with_first_block(blocked: DataFrame) -> DataFrame:
+    """Each block with itself, and with the first block of its family."""
+    partners = "explode(array(block, xxhash64(family, 0L))) AS second"
+    return blocked.selectExpr("block AS first", partners).distinct()
+
+
+def _in_parties(candidates: DataFrame, roots: DataFrame, block_rows: int) -> DataFrame:
+    """Give each large group that is known to be linked blocks of its own, all in one ``party``."""
+    large = roots.groupBy("root").count().where(f"count > {block_rows}").select("root")
+    tied = roots.join(broadcast_if_small(large), "root")
+    family = F.expr("nvl2(root, xxhash64(root), family)")
+    moved = candidates.join(tied, "node", "left").withColumn("family", family)
+    return _in_blocks(moved, block_rows).withColumn("party", F.expr("nvl2(root, family, block)"))
 
 
 def _tiles(blocked: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of blocks in which two nodes of fitting sizes may share a prefix shingle."""
+    """The pairs of blocks in which two nodes of fitting sizes may share a prefix shingle.
+
+    Two blocks of one ``party`` are not paired. A block first meets the other parties and only then
+    their blocks, so those pairs are not even enumerated.
+    """
     holders = stage(
-        blocked.select("block", "size", F.explode("prefix").alias("token"))
-        .groupBy("token", "block")
+        blocked.select("party", "block", "size", F.explode("prefix").alias("token"))
+        .groupBy("token", "party", "block")
         .agg(F.count("*").alias("nodes"), F.min("size").alias("least"), F.max("size").alias("most"))
     )
+    others = holders.selectExpr(
+        "token", "party AS other", "block AS second", "least AS lower", "most AS upper"
+    )
     low, high = threshold.numerator, threshold.denominator
-    meet = F.expr(
-        f"""a.token = b.token AND (a.block < b.block OR a.block = b.block AND a.nodes > 1)
-        AND {low} * greatest(a.least, b.least) <= {high} * least(a.most, b.most)"""
+    across = (
+        holders.join(others.select("token", "other").distinct(), "token")
+        .where("party < other")
+        .join(others, ["token", "other"])
+        .where(f"{low} * greatest(least, lower) <= {high} * least(most, upper)")
     )
-    met = holders.alias("a").join(holders.alias("b"), meet)
-    return met.selectExpr("a.block AS first", "b.block AS second").distinct()
+    within = holders.where("nodes > 1").selectExpr("block AS first", "block AS second")
+    return within.unionByName(across.selectExpr("block AS first", "second")).distinct()
 
 
 def _block_segments(

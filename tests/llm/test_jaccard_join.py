@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from skyreckon.llm import prefixes, queries
+from skyreckon.llm import jaccard_join, prefixes, queries
 from skyreckon.llm.components import connected_components
 from skyreckon.llm.jaccard_join import drop_near_duplicates, jaccard_groups
 from tests.llm.helpers import groups_of, invented_words, jaccard_by_brute_force
@@ -61,6 +61,18 @@ def test_dropping_keeps_one_row_of_each_group_with_its_own_columns(table):
     assert_same_rows(kept, [(1, "a b", "x"), (3, "c", "z"), (4, None, None), (5, None, None)])
 
 
+def test_tying_large_families_first_keeps_the_same_rows_with_far_fewer_tiles(table, monkeypatch):
+    words, tiles, compare = invented_words(150, "family"), [], jaccard_join._links
+    texts = edited_families(1) | {1000 + at: " ".join([*words, str(at)]) for at in range(400)}
+    monkeypatch.setattr(
+        jaccard_join, "_links", lambda *given: tiles.append(given[0].count()) or compare(*given)
+    )
+    kept = drop_near_duplicates(table(DOCUMENTS, *texts.items()), block_rows=4).select("doc_id")
+    groups = jaccard_by_brute_force(texts, 5, 0.8)
+    assert_same_rows(kept, [(key,) for key, _, root, _ in groups if key == root])
+    assert sum(tiles) < (400 / 4) ** 2 / 4
+
+
 def test_an_empty_table_has_no_groups(table):
     assert jaccard_groups(table(DOCUMENTS)).isEmpty()
 
