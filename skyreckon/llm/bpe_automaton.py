@@ -21,8 +21,6 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
-from skyreckon.llm import ragged
-
 Merge = tuple[int, int, int]
 NO_TOKEN = -1
 

@@ -82,8 +82,9 @@ class LanguageModel:
             return model
 
         data, offsets = ragged.from_arrow(pa.array(texts))
-        chances = 1 / (np.bincount(truth)[truth] * len(languages))
-        batches = rng.choice(len(texts), (steps, _STRETCHES_PER_STEP), p=chances)
+        # Rare languages are drawn more often, but a stray label must not rival a real one.
+        chances = np.bincount(truth)[truth] ** -0.5
+        batches = rng.choice(len(texts), (steps, _STRETCHES_PER_STEP), p=chances / chances.sum())
         optimiser = gru.Adam(weights, _LEARNING_RATE, steps)
         for rows in batches:
             first, end = offsets[rows], offsets[rows + 1]

@@ -29,7 +29,9 @@ _FURNITURE_WORDS = frozenset(
     popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe
     toolbar widget""".split()
 )
-# First words of classes that tell a state or a topic, as in "has-sidebar" or "tag-social".
+# Words in a class or id that mark the article's own container.
+_CONTENT_WORDS = frozenset("article content entry main post story".split())
+# Words of classes that tell a state or a topic, as in "has-sidebar" or "tag-social".
 _DESCRIBING = frozenset("category has no tag with without".split())
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
@@ -53,6 +55,7 @@ class Element:
     parent: Element | None = None
     furniture: bool = False
     main: bool = False
+    named_content: bool = False
     linked: bool = False
     in_article: bool = False
     words: int = 0
@@ -100,7 +103,10 @@ def _holds_most(element: Element, root: Element) -> bool:
 
 
 def _marked_article(tokens: list[Token], elements: list[Element]) -> Element | None:
-    """The wordiest ``article``, or else main element, unless it is a mere teaser."""
+    """The wordiest ``article``, or else main element, unless it is a mere teaser.
+
+    Failing both, the innermost container named like content that has a title and most of the prose.
+    """
     prose = sum(t.words for t in tokens if not (t.element.furniture or t.element.linked))
     candidates = [
         element
@@ -109,7 +115,9 @@ def _marked_article(tokens: list[Token], elements: list[Element]) -> Element | N
         and not element.furniture
         and (element.has_heading or 3 * element.words >= prose)
     ]
-    return max(candidates, key=lambda e: (not e.main, e.has_heading, e.words), default=None)
+    named = (e for e in reversed(elements) if e.named_content and e.has_heading and not e.furniture)
+    container = next((element for element in named if 2 * element.words > prose), None)
+    return max(candidates, key=lambda e: (not e.main, e.has_heading, e.words), default=container)
 
 
 def _tokenize(source: str) -> tuple[list[Token], list[Element]]:
@@ -157,7 +165,7 @@ def _tokenize(source: str) -> tuple[list[Token], list[Element]]:
 
 
 def _new_element(name: str, attributes: str, parent: Element, within_article: bool) -> Element:
-    hints, hidden, main = {name} & _FURNITURE_TAGS, False, name == "main"
+    words, hidden, main = set(), False, name == "main"
     for attribute, value in _ATTRIBUTE.findall(attributes) if attributes else ():
         attribute, value = attribute.lower(), value.strip("\"'")
         hidden |= attribute == "hidden"
@@ -166,7 +174,8 @@ def _new_element(name: str, attributes: str, parent: Element, within_article: bo
         for label in value.split() if attribute in ("class", "id", "role") else ():
             parts = [part.lower() for part in _NAME_PART.findall(label)]
             if _DESCRIBING.isdisjoint(parts):
-                hints.update(_FURNITURE_WORDS.intersection(parts))
+                words.update(parts)
+    hints = words & _FURNITURE_WORDS | {name} & _FURNITURE_TAGS
     if within_article:
         hints.discard("header")
     is_heading = name in ("h1", "h2", "h3", "h4", "h5", "h6")
@@ -176,6 +185,7 @@ def _new_element(name: str, attributes: str, parent: Element, within_article: bo
         parent,
         furniture=furniture and name not in ("html", "body"),
         main=main,
+        named_content=not words.isdisjoint(_CONTENT_WORDS),
         linked=name == "a",
         has_heading=name == "h1",
         has_main=main,

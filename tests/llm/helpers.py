@@ -2,9 +2,9 @@
 
 import random
 import re
-import string
 from fractions import Fraction
 from itertools import combinations
+from string import ascii_lowercase
 
 from hypothesis import strategies as st
 
@@ -26,7 +26,7 @@ LONG_TEXTS = [
 
 def invented_words(count: int, seed) -> list[str]:
     draw = random.Random(seed)
-    return ["".join(draw.choices(string.ascii_lowercase, k=draw.randint(5, 9))) for _ in range(count)]
+    return ["".join(draw.choices(ascii_lowercase, k=draw.randint(5, 9))) for _ in range(count)]
 
 
 def shingle_set(text: str | None, width: int) -> set:

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from skyreckon.llm import language, queries, toxicity
+from skyreckon.llm import gru, language, queries, toxicity
 from skyreckon.llm.examples import draw_examples
 from tests.llm.helpers import invented_words
 from tests.support import assert_same_rows
@@ -60,7 +60,7 @@ def test_backpropagation_through_time_over_bytes():
     symbols, truth = np.array([[5, 9], [7, 5], [5, 0], [8, 0]]), np.array([2, 0])
 
     def loss():
-        states = language.gru.Recurrence(model.weights, model.weights["bytes"]).states(symbols)
+        states = gru.Recurrence(model.weights, model.weights["bytes"]).states(symbols)
         chances = model.label_positions(states, symbols)[:, truth, [0, 1]]
         return -np.log(chances[symbols > 0]).mean()
 
@@ -93,7 +93,8 @@ def test_characters_carry_over_to_unseen_forms(insult_model):
 
 def test_scoring_odd_rows(table, insult_model):
     long = sentence(random.Random(2), 300_000)
-    cases = [(None, 0), ("", 0), ("?!", 0), (long, 0), (f"{long} grubsnout", 1), *[(INSULTS[1], 1)] * 2]
+    cases = [(None, 0), ("", 0), ("?!", 0), (long, 0), (f"{long} grubsnout", 1)]
+    cases += [("vilewort", 1)] * 2
     rows = table("text string, toxic int, score string", *[(*case, "old") for case in cases])
     scored = toxicity.score_toxicity(rows, insult_model).collect()
     assert [int(row.score >= 0.3) for row in scored] == [row.toxic for row in scored]

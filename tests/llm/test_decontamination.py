@@ -61,7 +61,8 @@ def test_what_counts_as_contaminated(table, spark, cramped, large):
 
 def test_empty_tables(table):
     assert find_contamination(table("text string"), table(BENCHMARK, *ITEMS)).isEmpty()
-    assert not find_contamination(table("text string", TRAIN), table(BENCHMARK)).first().contaminated
+    judged = find_contamination(table("text string", TRAIN), table(BENCHMARK))
+    assert not judged.first().contaminated
 
 
 def test_the_query_finds_just_the_documents_that_quote_an_item(spark, corpus_dir, corpus):

@@ -73,7 +73,8 @@ def test_the_automaton_of_any_merges_accepts_what_merging_gives(seed):
             merges.append((left, right, len(labels)))
             labels[len(labels)] = label
     words = [bytes(word) for length in range(1, 10) for word in product(b"ab", repeat=length)]
-    ids, offsets = TokenAutomaton.compile(labels, merges).encode(*ragged.from_arrow(pa.array(words)))
+    automaton = TokenAutomaton.compile(labels, merges)
+    ids, offsets = automaton.encode(*ragged.from_arrow(pa.array(words)))
     paths = [ids[start:end].tolist() for start, end in pairwise(offsets)]
     assert paths == [merged_in_order(word, merges) for word in words]
 
@@ -120,6 +121,6 @@ def test_the_encoding_query(spark, corpus_dir, corpus, byte_library):
     for key, text in corpus("documents")[["doc_id", "text"]].itertuples(index=False):
         ids = byte_library.encode(text, add_special_tokens=False).ids
         decoded = byte_library.decode(ids, skip_special_tokens=False).encode()
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        expected.append((key, len(ids), *(hashlib.sha256(b).hexdigest() for b in (packed, decoded))))
+        hashed = struct.pack(f"<{len(ids)}I", *ids), decoded
+        expected.append((key, len(ids), *(hashlib.sha256(part).hexdigest() for part in hashed)))
     assert_same_rows(queries.encoding_digests(spark, corpus_dir), expected)

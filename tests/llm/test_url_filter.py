@@ -21,6 +21,7 @@ def test_the_query_matches_sql_with_neither_join_nor_python(spark, corpus_dir, c
 
 
 def test_odd_urls_and_clashing_columns(table):
+    long_host, long_path = "a." * 9000 + "net", "/" * 9000
     cases = [
         (None, "", "", None, "allow"),
         ("", "", "", None, "allow"),
@@ -35,7 +36,7 @@ def test_odd_urls_and_clashing_columns(table):
         ("http://badexample.net/en/", "badexample.net", "/en/", "net/", "block"),
         ("http://a.net:80/", "a.net:80", "/", None, "allow"),
         ("x://a.org/fr/http://b.net/", "a.org", "/fr/http://b.net/", "org/fr/", "allow"),
-        ("x://" + "a." * 9000 + "net" + "/" * 9000, "a." * 9000 + "net", "/" * 9000, "net/", "block"),
+        (f"x://{long_host}{long_path}", long_host, long_path, "net/", "block"),
     ]
     pages = table("url string, host int, key int", *[(case[0], 1, 2) for case in cases])
     judged = judge_urls(pages, table(RULES, *queries.URL_RULES))
