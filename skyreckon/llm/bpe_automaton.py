@@ -23,6 +23,7 @@ import pandas as pd
 
 Merge = tuple[int, int, int]
 NO_TOKEN = -1
+_FEWEST_IN_STEP = 16
 
 
 @dataclass
@@ -79,7 +80,7 @@ class TokenAutomaton:
         arrived_by = np.full(len(data) + 1, NO_TOKEN, np.int32)
         start, end = offsets[:-1], offsets[1:]
         at, token = start.copy(), longest[start]
-        while len(at):
+        while len(at) > _FEWEST_IN_STEP:
             stuck = np.flatnonzero(token == NO_TOKEN)
             state = np.where(at == start, 0, self.target[arrived_by[at]])
             moving = np.flatnonzero(self.has_arc(state, token) & (token != NO_TOKEN))
@@ -93,9 +94,28 @@ class TokenAutomaton:
 
             going = np.flatnonzero(at < end)
             at, token, start, end = at[going], token[going], start[going], end[going]
+        for word in np.column_stack([at, token, start, end]).tolist():
+            self._finish_alone(memoryview(longest), memoryview(arrived_by), *word)
         path = np.flatnonzero(arrived_by != NO_TOKEN)
         return arrived_by[path], np.searchsorted(path, offsets, "right")
 
+    def _finish_alone(
+        self, longest: memoryview, arrived_by: memoryview, at: int, token: int, start: int, end: int
+    ) -> None:
+        """The same walk for one of the last, longest words, where arrays are all overhead."""
+        tables = (self.target, self.place, self.gaps, self.length, self.next_shorter)
+        target, place, gaps, length, next_shorter = map(memoryview, tables)
+        while at < end:
+            state = target[arrived_by[at]] if at > start else 0
+            if token == NO_TOKEN:
+                undone, arrived_by[at] = arrived_by[at], NO_TOKEN
+                at, token = at - length[undone], next_shorter[undone]
+            elif bisect_right(gaps, state + place[token]) % 2:
+                token = next_shorter[token]
+            else:
+                at += length[token]
+                arrived_by[at], token = token, longest[at]
+
     def _longest_labels(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each byte, the longest token that starts there and ends within the word."""
         longest = np.full(len(data) + 1, NO_TOKEN, np.int32)

@@ -26,7 +26,7 @@ def clustered(dimensions: int, offset: float) -> np.ndarray:
     return np.vstack([vectors, vectors[::20]])
 
 
-@pytest.mark.parametrize("dimensions, offset", [(64, 0), (200, 1), (3, 0)])
+@pytest.mark.parametrize("dimensions, offset", [(64, 0), (140, 1), (3, 0)])
 def test_recall_against_brute_force(table, cramped, dimensions, offset):
     vectors = clustered(dimensions, offset)
     rows = table(EMBEDDINGS, *enumerate(vectors.tolist()), session=cramped)

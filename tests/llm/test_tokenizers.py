@@ -79,6 +79,12 @@ def test_the_automaton_of_any_merges_accepts_what_merging_gives(seed):
     assert paths == [merged_in_order(word, merges) for word in words]
 
 
+def test_one_word_of_a_megabyte(byte_library):
+    word = "ab" * 500_000
+    paths = bpe.load_encoder(BYTES).encode(pa.array([word]))
+    assert paths.to_pylist() == [byte_library.encode(word).ids]
+
+
 def test_counting_odd_rows(table, piece_library):
     rows = table("text string, n_tokens string", *[(text, "old") for text in ODD_TEXTS])
     expected = [(t, len(piece_library.encode(t or "")), len((t or "").encode())) for t in ODD_TEXTS]
