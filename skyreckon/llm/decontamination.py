@@ -30,8 +30,8 @@ UNIT_WORDS = """$ € £ ¥ dollar euro cent yen % percent mm cm m km millimeter
 # Pronouns, which change along with names.
 PRONOUNS = "he she him her his hers himself herself".split()
 # Words that are capitalised for starting a sentence, and are never names.
-SENTENCE_OPENERS = """a after all an and as at before but by each every find for from how if in is it
-    of on that the then there these they this to we what when where which who why
+SENTENCE_OPENERS = """a after all an and as at before but by each every find for from how if in
+    is it of on that the then there these they this to we what when where which who why
     you""".split()
 
 # A number, a word, or a single ideograph, kana, percent or currency sign.
@@ -108,10 +108,13 @@ def _windows(texts: DataFrame, window: int) -> DataFrame:
     latter replaced by a placeholder in slots.
     """
     units = [*UNIT_WORDS, *(f"{unit}s" for unit in UNIT_WORDS if len(unit) > 1)]
-    placeholder = f"""CASE
-        WHEN token BETWEEN '0' AND ':' OR {_among("word", NUMBER_WORDS)} THEN {NUMBER}
+    listed = f"""CASE
+        WHEN {_among("word", NUMBER_WORDS)} THEN {NUMBER}
         WHEN {_among("word", units)} THEN {UNIT}
-        WHEN {_among("word", PRONOUNS)} THEN {PRONOUN}
+        WHEN {_among("word", PRONOUNS)} THEN {PRONOUN} END"""
+    placeholder = f"""CASE
+        WHEN {_among("word", [*NUMBER_WORDS, *units, *PRONOUNS])} THEN {listed}
+        WHEN token < ':' THEN {NUMBER}
         WHEN xxhash64(token) = word OR {_among("word", SENTENCE_OPENERS)} THEN word
         WHEN token = upper(token) THEN word
         ELSE {NAME} END"""
@@ -150,17 +153,17 @@ def _item_windows(benchmark: DataFrame, item: str, text: str, window: int) -> Da
 
 
 def _document_windows(texts: DataFrame, known: BloomFilter, window: int) -> DataFrame:
-    """The filter keeps all but a sliver of the corpus's windows out of the join."""
+    """The filter keeps all but a sliver of the corpus's windows out of the join.
+
+    Keys are exploded before they are probed. Otherwise Spark copies their hashing into every probe,
+    and the generated method grows too long for the JVM to compile.
+    """
+    keys = "if(verbatim = canonical, array(verbatim), array(verbatim, canonical))"
     return (
         _windows(texts, window)
-        .where(known.might_contain(F.col("verbatim")) | known.might_contain(F.col("canonical")))
-        .selectExpr(
-            "document",
-            "start",
-            f"slice(words, start + 1, {window}) AS words",
-            "if(verbatim = canonical, array(verbatim), array(verbatim, canonical)) AS keys",
-        )
-        .selectExpr("document", "start", "words", "explode(keys) AS key")
+        .withColumn("key", F.explode(F.expr(keys)))
+        .where(known.might_contain(F.col("key")))
+        .selectExpr("document", "start", f"slice(words, start + 1, {window}) AS words", "key")
     )
 
 
