@@ -81,8 +81,8 @@ def find_contamination(
     reports = found.groupBy(F.col("document").alias(document)).agg(
         F.struct(F.count("*").alias("n_items"), best.alias("best")).alias(report)
     )
-    judged = df.join(broadcast_if_small(reports), _fingerprint(text) == F.col(document), "left")
-    return judged.withColumns(
+    marked = df.withColumn(document, _fingerprint(text))
+    return marked.join(broadcast_if_small(reports), document, "left").withColumns(
         {
             "contaminated": F.col(report).isNotNull(),
             "n_items": F.coalesce(F.col(report)["n_items"], F.lit(0)),
