@@ -58,8 +58,9 @@ def link_audit(
     keys = [parents.selectExpr(f"{quoted(key)} AS key", "-1 AS source", "1L AS copies")]
     per_key, audits = [F.expr("bool_or(source = -1) AS linked")], []
     for i, (name, child) in enumerate(children.items()):
-        distinct = child.groupBy(*[quoted(c) for c in child.columns if c not in ignore]).count()
-        keys.append(distinct.selectExpr(f"{quoted(key)} AS key", f"{i} AS source", "count copies"))
+        alike = child.groupBy(*[quoted(c) for c in child.columns if c not in ignore])
+        distinct = alike.agg(F.count("*").alias("_rows"))
+        keys.append(distinct.selectExpr(f"{quoted(key)} AS key", f"{i} AS source", "_rows copies"))
         per_key.append(F.expr(f"sum(if(source = {i}, copies, 0)) AS rows{i}"))
         per_key.append(F.expr(f"count_if(source = {i}) AS distinct{i}"))
         figures = (

@@ -17,7 +17,7 @@ from skyreckon.functions.columns import quoted, require_columns
 from skyreckon.functions.numbers import as_double
 from skyreckon.operators.joins import lookup
 from skyreckon.operators.ordering import running_totals
-from skyreckon.runtime import Measured, measure
+from skyreckon.runtime import Measured, measure, rows_per_task
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 WHISKER_REACH = 1.5
@@ -146,6 +146,9 @@ def _whiskers(values: DataFrame, limits: Measured, by: Sequence[str]) -> DataFra
 def box_stats(df: DataFrame, variables: Sequence[str], group: str) -> DataFrame:
     """Box-plot statistics of each variable for each non-null value of ``group``."""
     long, by = melt(df.dropna(subset=[group]), variables, [group]), ["variable", group]
+    if df.count() <= rows_per_task(df.sparkSession):
+        # No group is too large to be sorted by one task, which spares two scans.
+        return boxes(value_counts(long, by), by)
     quartiles = bracketed_quantiles(long, by, QUARTILES)
     limits = quartiles.reduced(_with_fences(quartiles.frame))
     return _whiskers(long.withColumn("freq", F.lit(1)), limits, by)

@@ -41,7 +41,7 @@ def stratified_split(
         .selectExpr(quoted(label), cut)
     )
     return (
-        lookup(drawn, band.reduced(cuts), [label])
+        lookup(drawn, cuts, [label])
         .withColumn("is_test", F.expr("coalesce(_draw <= _cut, false)"))
         .drop("_draw", "_cut")
     )

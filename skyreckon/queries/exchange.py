@@ -77,7 +77,7 @@ def narratives_through_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def records_loaded_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand the records over as CSV with month-first dates, and load that into a stored table."""
     folder = scratch_folder(spark, "load")
-    records = spread(read_records(spark, data_dir))
+    records = spread(read_records(spark, data_dir).select(*aviation.RECORDS))
     csv_files.csv_sink(records, f"{folder}/csv", csv_files.MONTH_FIRST)
     stored = load_master_csv(spark, f"{folder}/csv", f"{folder}/table").read()
     return stored.select(
