@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import groupby
 
 import pyarrow as pa
@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 
 from skyreckon.functions.columns import require_columns
 from skyreckon.llm.frames import append_from_text, column, hash_draw, whole_text
-from skyreckon.llm.markup import BLOCKS, Page, Token, read_page
+from skyreckon.llm.markup import BLOCKS, PARAGRAPHS, Element, Page, Token, read_page
 
 # A token's place (inside or outside the marked article, or on an unmarked page) and its sort.
 Kind = tuple[str, str]
-_WORDS = ("word", "linked word", "furniture word")
-_PROSE_TAGS = frozenset("inline p br h1 h2 h3 h4 h5 h6 blockquote pre".split())
+# The chance of being article text that is assumed for each sort of word on an unmarked page.
+_WORDS = {"word": 0.95, "linked word": 0.1, "loose word": 0.05, "furniture word": 0.001}
+_PROSE_TAGS = PARAGRAPHS - {"li"} | {"inline", "br"}
 # The most words that a single tag can outweigh.
 _HIGHEST_PENALTY = 6.0
 
@@ -88,7 +89,7 @@ class TokenWeights:
 
     def extract(self, source: str) -> str:
         page = read_page(source)
-        kinds = (_kind_and_count(token, page.marked) for token in page.tokens)
+        kinds = (_kind_and_count(token, page) for token in page.tokens)
         region = best_region(self.weight(kind) * count for kind, count in kinds)
         shown = [token for token in page.tokens[region] if token.tag or not token.element.furniture]
         return "\n".join(text for text, _ in _blocks(shown))
@@ -109,23 +110,29 @@ def best_region(scores: Iterable[float]) -> slice:
 def _prior_chance(place: str, sort: str) -> float:
     """What is assumed about a kind of token before any page is seen; it weighs as one token."""
     if sort == "furniture word" or place == "outside":
-        return 0.001
-    if place == "inside" or sort == "word" or sort in _PROSE_TAGS:
-        return 0.95
-    return 0.3
+        return _WORDS["furniture word"]
+    return _WORDS["word"] if place == "inside" or sort in _PROSE_TAGS else _WORDS.get(sort, 0.3)
 
 
-def _kind_and_count(token: Token, marked: bool) -> tuple[Kind, int]:
+def _kind_and_count(token: Token, page: Page) -> tuple[Kind, int]:
     """A piece of furniture counts by its outermost tags alone, however many it holds."""
     element = token.element
-    place = ("inside" if element.in_article else "outside") if marked else "unmarked"
+    place = ("inside" if element.in_article else "outside") if page.marked else "unmarked"
     if not token.tag:
-        return (place, _WORDS[2 if element.furniture else element.linked]), token.words
+        return (place, _sort_of_word(element, page)), token.words
     if element.furniture:
         return (place, "furniture"), int(not element.parent.furniture)
     return (place, token.tag if token.tag in BLOCKS or token.tag == "a" else "inline"), 1
 
 
+def _sort_of_word(element: Element, page: Page) -> str:
+    if element.furniture:
+        return "furniture word"
+    if element.linked:
+        return "linked word"
+    return "loose word" if page.paragraphed and not element.in_paragraph else "word"
+
+
 def _blocks(tokens: list[Token]) -> Iterator[tuple[str, list[int]]]:
     """The text of each block that has any, with the positions of its tokens."""
     for is_break, run in groupby(range(len(tokens)), lambda index: tokens[index].tag in BLOCKS):
@@ -153,9 +160,9 @@ def _count_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not (words := _article_words(page, article.as_py())):
                 continue
             span = range(min(words), max(words))
-            for marked in {page.marked, False}:
+            for seen in (replace(page, marked=marked) for marked in {page.marked, False}):
                 for index, token in enumerate(page.tokens):
-                    kind, count = _kind_and_count(token, marked)
+                    kind, count = _kind_and_count(token, seen)
                     total[kind] += count
                     within[kind] += count * (index in (span if token.tag else words))
     if total:

@@ -14,6 +14,8 @@ BLOCKS = frozenset(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu
     nav ol p pre search section summary table tbody td tfoot th thead tr ul""".split()
 )
+# Blocks that are meant for running text, unlike those that only lay a page out.
+PARAGRAPHS = frozenset("blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre".split())
 # Elements without an end tag, and those whose end tag is implied by the next one of their kind.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SELF_ENDING = frozenset("a dd dt li option p td th tr".split())
@@ -57,6 +59,7 @@ class Element:
     main: bool = False
     named_content: bool = False
     linked: bool = False
+    in_paragraph: bool = False
     in_article: bool = False
     words: int = 0
     has_heading: bool = False
@@ -74,10 +77,11 @@ class Token(NamedTuple):
 
 @dataclass(frozen=True)
 class Page:
-    """``marked`` says whether the page's own markup tells where its article is."""
+    """A ``marked`` page tells where its article is; a ``paragraphed`` one uses ``PARAGRAPHS``."""
 
     tokens: list[Token]
     marked: bool
+    paragraphed: bool
 
 
 def read_page(source: str) -> Page:
@@ -92,22 +96,26 @@ def read_page(source: str) -> Page:
         wraps_page = element.has_main or element.has_heading and _holds_most(element, elements[0])
         element.furniture = element.parent.furniture or element.furniture and not wraps_page
         element.linked |= element.parent.linked
-    if article := _marked_article(tokens, elements):
+        element.in_paragraph = element.parent.in_paragraph or element.name in PARAGRAPHS
+
+    runs = [t for t in tokens if t.words and not (t.element.furniture or t.element.linked)]
+    prose = sum(run.words for run in runs)
+    if article := _marked_article(elements, prose):
         for element in elements[1:]:
             element.in_article = element is article or element.parent.in_article
-    return Page(tokens, article is not None)
+    in_paragraphs = sum(run.words for run in runs if run.element.in_paragraph)
+    return Page(tokens, article is not None, 3 * in_paragraphs >= prose)
 
 
 def _holds_most(element: Element, root: Element) -> bool:
     return element.name != "header" and 2 * element.words > root.words
 
 
-def _marked_article(tokens: list[Token], elements: list[Element]) -> Element | None:
+def _marked_article(elements: list[Element], prose: int) -> Element | None:
     """The wordiest ``article``, or else main element, unless it is a mere teaser.
 
     Failing both, the innermost container named like content that has a title and most of the prose.
     """
-    prose = sum(t.words for t in tokens if not (t.element.furniture or t.element.linked))
     candidates = [
         element
         for element in elements

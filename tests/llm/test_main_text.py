@@ -22,6 +22,8 @@ LAYOUTS = {
     "hinted": f"<div id=cookieNotice>{NOISE}</div><div>{STORY}</div><div class='x sidebar'>{NOISE}",
     "bare": f"<div>{MENU}</div><div><div>{STORY}</div></div><div>{MENU}</div><div>(c) Us</div>",
     "named": f"<div id=main><div class=post>{STORY}</div><div class=c7><p>{NOISE}</div></div>",
+    "nameless": f"<div>{NOISE}</div><div>{STORY}</div><div>{NOISE}</div>",
+    "no paragraphs": f"<div>{MENU}</div><div><h1>A title</h1>{FIRST}<br>{SECOND}</div>{MENU}",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td>{MENU}</table>",
     "comments": f"<main><article>{STORY}</article><ol class=comments>"
     + f"<li><article><p>{NOISE * 5}</article>" * 3,
