@@ -1,5 +1,5 @@
 """Operators that prepare a text corpus for training language models.
 
-Operators that judge rows one by one return their input with more columns; a column that already
+Operators that treat rows one by one return their input with more columns; a column that already
 has such a name is replaced. Operators that link rows return one row per id.
 """

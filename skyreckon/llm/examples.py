@@ -28,7 +28,8 @@ def draw_examples(
 
     Ids are drawn by hash before any text is read, so the corpus is scanned once and not shuffled,
     and the sample does not depend on the order or partitioning of the rows. Rows with a null id or
-    label and empty texts are no examples, and a text that repeats under a label counts once.
+    label, empty texts and texts that would fill half of their label's bytes are no examples, and an
+    id or text that repeats under a label counts once.
     """
     marks = labels.select(column(key).alias("id"), column(label).alias("label")).dropna()
     totals = dict(marks.groupBy("label").count().collect())
@@ -42,6 +43,8 @@ def draw_examples(
     texts = documents.select(column(key).alias("id"), whole_text(text).alias("text"))
     candidates = stage(
         texts.join(F.broadcast(drawn), "id")
+        .groupBy("label", "draw")
+        .agg(F.max("text").alias("text"))
         .groupBy("label", "text")
         .agg(F.min("draw").alias("draw"), F.max(F.octet_length("text")).alias("size"))
         .where(F.col("size").between(1, size_each // 2))

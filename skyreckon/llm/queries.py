@@ -24,7 +24,7 @@ from skyreckon.llm import (
     warc,
     warc_files,
 )
-from skyreckon.runtime import scratch_folder, small_table, stage
+from skyreckon.runtime import scratch_folder, small_table, spread, stage
 from skyreckon.sources.tables import read_table
 
 # Host, path and verdict.
@@ -56,7 +56,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, from a model that saw no label of the held-out quarter."""
     documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
     labels = read_table(spark, data_dir, "labels").where(~held_out)
-    scored = toxicity.score_toxicity(documents, toxicity.fit_toxicity_model(documents, labels))
+    model = toxicity.fit_toxicity_model(documents, labels)
+    scored = toxicity.score_toxicity(spread(documents), model)
     predicted = (F.col("score") >= TOXICITY_THRESHOLD).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
@@ -65,7 +66,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, from a model that saw nothing of the held-out third."""
     documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)
     model = language.fit_language_model(documents.where(~held_out))
-    labelled = language.identify_language(documents, model)
+    labelled = language.identify_language(spread(documents), model)
     return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
@@ -73,12 +74,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, as it is or with other values, and which."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     benchmark = read_table(spark, data_dir, "benchmark")
-    return decontamination.find_contamination(documents, benchmark).drop("text")
+    return decontamination.find_contamination(spread(documents), benchmark).drop("text")
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each page, by weights learned from the pages that mark theirs."""
-    pages = read_table(spark, data_dir, "pages")
+    pages = spread(read_table(spark, data_dir, "pages"))
     extracted = main_text.extract_main_text(pages, main_text.fit_token_weights(pages))
     return extracted.select("page_id", "url", "text", "n_chars")
 
@@ -86,7 +87,7 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least nine tenths of their word triples."""
     documents = read_table(spark, data_dir, "documents")
-    return jaccard_join.jaccard_groups(documents, width=3, threshold=0.9)
+    return jaccard_join.jaccard_groups(spread(documents), width=3, threshold=0.9)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +114,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes and SentencePiece tokens of each document, and whether it overflows a context."""
     documents = read_table(spark, data_dir, "documents")
-    counted = token_counts.count_tokens(documents, tokenizer_path(PIECE_MODEL))
+    counted = token_counts.count_tokens(spread(documents), tokenizer_path(PIECE_MODEL))
     over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
 
@@ -127,7 +128,7 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoding_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of each document's token ids and of the text that they decode to."""
     tokenizer = tokenizer_path(BYTE_TOKENIZER)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), tokenizer)
+    encoded = bpe.encode(spread(read_table(spark, data_dir, "documents")), tokenizer)
     return bpe.decode(encoded, tokenizer).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

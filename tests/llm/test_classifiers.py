@@ -116,9 +116,9 @@ def test_identifying_odd_rows_and_whole_texts(table, tongue_model):
 
 def test_a_result_does_not_depend_on_the_other_texts_of_a_batch(insult_model, tongue_model):
     texts = [sentence(random.Random(seed), 7 * seed, seed % 2) for seed in range(12)]
-    for judge in (insult_model.score, tongue_model.probabilities):
-        alone = np.concatenate([judge(pa.array([text])) for text in texts])
-        assert judge(pa.array(texts)) == pytest.approx(alone, abs=1e-5)
+    for apply in (insult_model.score, tongue_model.probabilities):
+        alone = np.concatenate([apply(pa.array([text])) for text in texts])
+        assert apply(pa.array(texts)) == pytest.approx(alone, abs=1e-5)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None), (None, "x", "aa", 1)]])
