@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import re
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, lru_cache
 from pathlib import Path
@@ -32,16 +33,25 @@ _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 _IDS_AT_ONCE = 1 << 20
 
 
-def encode(df: DataFrame, tokenizer_file: str, text: str = "text", into: str = "ids") -> DataFrame:
+def encode(
+    df: DataFrame, tokenizer_file: str, text: str = "text", into: str = "ids", verify: bool = False
+) -> DataFrame:
     """Add the token ids of each whole text, with no tokens added, cut off or padded.
 
     A special token's string in a text becomes that token. Null and empty texts get no ids, repeated
-    rows are encoded alike, and an empty table stays empty.
+    rows are encoded alike, and an empty table stays empty. With ``verify``, the ids are decoded
+    again in the same pass, and ``lossless`` says whether that gave the text.
     """
     require_columns(df, [text])
     encoder = load_encoder(tokenizer_file)
-    schema = f"{quoted(into)} array<int>"
-    return append_from_text(df, text, lambda texts: [encoder.encode(texts)], schema, 4 << 20)
+
+    def encode_portion(texts: pa.Array) -> Iterator[pa.Array]:
+        yield (paths := encoder.encode(texts))
+        if verify:
+            yield pc.equal(emit_labels(paths, encoder.labels), texts)
+
+    schema = f"{quoted(into)} array<int>" + (", lossless boolean" if verify else "")
+    return append_from_text(df, text, encode_portion, schema, 4 << 20)
 
 
 def decode(
@@ -200,9 +210,10 @@ def _bytes_by_stand_in() -> dict[str, int]:
 @cache
 def _character_classes() -> np.ndarray:
     """The class of each code point, in the Unicode version of the tokenizers library."""
-    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
     classes = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
-    for kind, others in ((_LETTER, r"\P{L}+"), (_NUMBER, r"\P{N}+"), (_BLANK, r"\S+")):
-        members = normalizers.Replace(Regex(others), "").normalize_str(characters)
-        classes[np.frombuffer(members.encode("utf-32-le"), np.uint32)] = kind
+    for plane in np.arange(len(classes), dtype="<u4").reshape(-1, 1 << 16):
+        characters = plane.tobytes().decode("utf-32-le", errors="ignore")
+        for kind, others in ((_LETTER, r"\P{L}+"), (_NUMBER, r"\P{N}+"), (_BLANK, r"\S+")):
+            members = normalizers.Replace(Regex(others), "").normalize_str(characters)
+            classes[np.frombuffer(members.encode("utf-32-le"), "<u4")] = kind
     return classes

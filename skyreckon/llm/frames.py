@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -38,7 +38,7 @@ def whole_text(name: str) -> Column:
 def append_from_text(
     df: DataFrame,
     text: str,
-    compute: Callable[[pa.Array], Sequence],
+    compute: Callable[[pa.Array], Iterable],
     schema: str,
     portion_bytes: int = PORTION_BYTES,
 ) -> DataFrame:
@@ -49,13 +49,12 @@ def append_from_text(
     fields = T.StructType.fromDDL(schema)
     kind = to_arrow_type(fields)
 
-    def in_portions(texts: pa.Array) -> pa.Array:
-        parts = [pa.array([], kind)]
-        for rows in ragged.portions(ragged.from_arrow(texts)[1], portion_bytes):
-            results = zip(compute(texts[rows]), kind, strict=True)
-            arrays = [pa.array(values, field.type) for values, field in results]
-            parts.append(pa.StructArray.from_arrays(arrays, fields=list(kind)))
-        return pa.concat_arrays(parts)
+    def in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for rows in ragged.portions(ragged.from_arrow(texts)[1], portion_bytes):
+                results = zip(compute(texts[rows]), kind, strict=True)
+                arrays = [pa.array(values, field.type) for values, field in results]
+                yield pa.StructArray.from_arrays(arrays, fields=list(kind))
 
     # Marked as nondeterministic, the call is not copied into a later filter and run twice.
     call, result = F.arrow_udf(in_portions, fields).asNondeterministic(), unused_name()
@@ -85,11 +84,11 @@ def one_row_per_id(df: DataFrame, key: str, content: str) -> DataFrame:
 
 
 def keep_rows(
-    df: DataFrame, judge: Callable[[DataFrame], DataFrame], keep: Column, text: str = "text"
+    df: DataFrame, assess: Callable[[DataFrame], DataFrame], keep: Column, text: str = "text"
 ) -> DataFrame:
     """Filter by the columns that an operator adds, and return only ``df``'s own, untouched."""
     working = [name if name == text else unused_name() for name in df.columns]
-    return judge(df.toDF(*working)).where(keep).select(*map(column, working)).toDF(*df.columns)
+    return assess(df.toDF(*working)).where(keep).select(*map(column, working)).toDF(*df.columns)
 
 
 def hash_draw(*values: Column) -> Column:

@@ -26,7 +26,7 @@ _VECTOR = 4
 _TEXTS_PER_CLASS = 16
 _WINDOWS_AT_ONCE = 1024
 _LEARNING_RATE = 0.03
-_PORTION_BYTES = 2 << 20
+_PORTION_BYTES = 1 << 20
 # Feature vectors decay towards their start, the faster the fewer examples there are beside this.
 _PRIOR_TEXTS = 50
 

@@ -18,7 +18,7 @@ _BUCKET_BITS = 22
 _COMMON_WORDS = 64
 _MOST_FEATURES = 1 << 16
 _SKETCH_SIZE = 8
-_PORTION_BYTES = 1 << 19
+_PORTION_BYTES = 1 << 18
 # The n-grams of a word come and go together, so about this many features make one independent test.
 _FEATURES_PER_TEST = 8
 
@@ -95,9 +95,9 @@ class Vocabulary:
         pass a likelihood-ratio test, corrected for the number of features that were tried. A text
         that nearly repeats an earlier one is no fresh evidence, and is not counted.
         """
-        counts, totals = np.zeros((2, 1 << _BUCKET_BITS), np.uint32), np.zeros((2, 1))
+        counts = np.zeros((2, 1 << _BUCKET_BITS), np.min_scalar_type(len(texts)))
         feature_in, is_word = np.zeros(counts.shape[1], np.uint64), np.zeros(counts.shape[1], bool)
-        sketched = set()
+        totals, sketched = np.zeros((2, 1)), set()
         for (words, features), label in zip(_features_by_text(texts), toxic.astype(int)):
             sketch = _sketch(words)
             if 2 * len(sketch & sketched) <= len(sketch):
@@ -108,7 +108,7 @@ class Vocabulary:
             sketched |= sketch
 
         tried = np.flatnonzero(counts[0] + counts[1] >= 3)
-        counts = counts[:, tried]
+        counts = counts[:, tried].astype(float)
         rates = (counts + totals / totals.sum().clip(1)) / (totals + 1)
         log_ratios = np.log(rates[1].clip(1e-9) / rates[0].clip(1e-9))
         evidence = np.where(log_ratios > 0, _log_likelihood_ratios(counts, totals), 0)
