@@ -50,11 +50,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and whether they decode to its text. A null text has no tokens."""
-    tokenizer = tokenizer_path(BYTE_TOKENIZER)
-    decoded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), tokenizer), tokenizer)
-    return decoded.selectExpr(
-        "doc_id", "ids", "bigint(size(ids)) AS n_tokens", "decoded = coalesce(text, '') AS lossless"
-    )
+    encoded = bpe.encode(docs, tokenizer_path(BYTE_TOKENIZER), verify=True)
+    return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "lossless")
 
 
 STAGES = [
