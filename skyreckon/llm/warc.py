@@ -77,11 +77,15 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     links = records.selectExpr("record_id AS a", "explode(concurrent_to) AS b").selectExpr(
         "stack(2, a, b, b, a) AS (record_id, through)"
     )
-    direct = links.join(main.selectExpr("record_id AS through"), "through", "semi")
-    indirect = links.join(direct.selectExpr("record_id AS through", "through AS main"), "through")
+    direct = (
+        links.join(main.selectExpr("record_id AS through"), "through", "semi")
+        .groupBy("record_id")
+        .agg(F.min("through").alias("capture_id"))
+    )
+    indirect = links.join(direct.toDF("through", "capture_id"), "through").drop("through")
     owners = (
-        direct.selectExpr("record_id", "through AS capture_id", "1 AS steps")
-        .unionByName(indirect.selectExpr("record_id", "main AS capture_id", "2 AS steps"))
+        direct.withColumn("steps", F.lit(1))
+        .unionByName(indirect.withColumn("steps", F.lit(2)).where("record_id != capture_id"))
         .groupBy("record_id")
         .agg(F.min(F.struct("steps", "capture_id"))["capture_id"].alias("capture_id"))
     )

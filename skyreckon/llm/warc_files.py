@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import io
 import zlib
@@ -86,7 +85,7 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
 def _open(content: pa.Buffer) -> BinaryIO:
     stream = pa.BufferReader(content)
     is_packed = content[:2].to_pybytes() == b"\x1f\x8b"
-    return gzip.GzipFile(fileobj=stream, mode="rb") if is_packed else io.BufferedReader(stream)
+    return io.BufferedReader(pa.CompressedInputStream(stream, "gzip") if is_packed else stream)
 
 
 def _split_records(stream: BinaryIO, path: str) -> Iterator[tuple[dict[str, list[str]], bytes]]:

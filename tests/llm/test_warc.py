@@ -97,10 +97,13 @@ def test_records_join_in_either_direction_and_across_files(spark, tmp_path):
     assert_same_rows(captures, expected)
 
 
-@pytest.mark.parametrize("content", [record("r", "response")[:-5], b"not an archive"])
+@pytest.mark.parametrize(
+    "content",
+    [record("r", "response")[:-5], gzip.compress(record("r", "response"))[:-12], b"not an archive"],
+)
 def test_a_damaged_file_is_an_error(spark, tmp_path, content):
     (tmp_path / "a.warc").write_bytes(content)
-    with pytest.raises(Exception, match="cut short|expected a WARC record"):
+    with pytest.raises(Exception, match="cut short|Truncated|expected a WARC record"):
         read_records(spark, tmp_path).collect()
 
 
