@@ -19,7 +19,7 @@ from fractions import Fraction
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from skyreckon.llm import ragged
@@ -60,21 +60,22 @@ def shared_prefixes(
     order = _RarityOrder(
         width, threshold, _next_prime(slices), pd.Index(hot.view(np.uint64)), seen * _WITNESS_ODDS
     )
+    tasks = min(order.slices, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
-    packed = "address long, owners binary, codes binary"
-    ranked = (
-        documents.mapInArrow(order.send, f"{packed}, hot boolean")
-        .groupBy("address")
-        .applyInArrow(lambda table: order.rank(table), f"{packed}, ranks binary, slice long")
+    def dealt(rows: DataFrame, address: str) -> GroupedData:
+        # Slices are few and equal, so they are dealt in turn; hashing would pile them up.
+        return rows.repartitionById(tasks, address).groupBy(address)
+
+    packed = "address int, owners binary, codes binary"
+    sent = documents.mapInArrow(order.send, f"{packed}, hot boolean")
+    ranked = dealt(sent, "address").applyInArrow(
+        lambda table: order.rank(table), f"{packed}, ranks binary, slice long"
     )
-    address = F.pmod(F.shiftright("node", _RUN_BITS), F.lit(order.slices))
-    return (
-        ranked.groupBy("address")
-        .cogroup(nodes.select(address.alias("home"), "node", "size", "copies").groupBy("home"))
-        .applyInArrow(
-            lambda replies, owners: order.select(replies, owners),
-            "node long, size long, copies long, family long, prefix array<long>",
-        )
+    home = F.pmod(F.shiftright("node", _RUN_BITS), F.lit(order.slices)).cast("int").alias("home")
+    homes = dealt(nodes.select(home, "node", "size", "copies"), "home")
+    return dealt(ranked, "address").cogroup(homes).applyInArrow(
+        lambda replies, owners: order.select(replies, owners),
+        "node long, size long, copies long, family long, prefix array<long>",
     )
 
 

@@ -70,7 +70,7 @@ def pack(addresses: np.ndarray, owners: np.ndarray, **fields: np.ndarray) -> pa.
     differences, which are small or zero in a run of documents and so compress to almost nothing.
     """
     order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), stable=True)
-    addresses, owners = addresses[order].astype(np.int64), owners[order]
+    addresses, owners = addresses[order].astype(np.int32), owners[order]
     starts = np.flatnonzero(np.diff(addresses, prepend=-1))
     steps, offsets = np.diff(owners, prepend=0), np.append(starts, len(order))
     steps[starts] = owners[starts]
