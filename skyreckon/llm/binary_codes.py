@@ -10,7 +10,7 @@ import numpy as np
 _MOST_COMPONENTS = 128
 _ITERATIONS = 30
 # The bits by which whole codes are compared.
-DISTANCE_BITS = 256
+DISTANCE_BITS = 128
 # Rotations learned on few dimensions all end up alike, so further bits come from random ones.
 _LEARNED_ROTATIONS = 4
 _FEWEST_KEY_BITS, _MOST_KEY_BITS = 8, 31
@@ -67,21 +67,25 @@ class BinaryCoder:
         return cls(centre, axes @ np.hstack(rotations), key_bits, tables, radius)
 
     def encode(self, units: np.ndarray) -> np.ndarray:
-        """A row of 32-bit numbers for each vector: its key in every table, then its packed bits."""
-        bits = (units - self.centre) @ self.projection > 0
-        runs = bits[:, : self.tables * self.key_bits].reshape(len(bits), self.tables, self.key_bits)
-        keys = runs @ (1 << np.arange(self.key_bits, dtype=np.int32))
-        return np.hstack([keys, np.packbits(bits[:, :DISTANCE_BITS], axis=1).view(np.int32)])
+        """A row of packed bits for each vector."""
+        used = self.projection[:, : max(self.tables * self.key_bits, DISTANCE_BITS)]
+        return np.packbits((units - self.centre) @ used > 0, axis=1)
+
+    def keys(self, codes: np.ndarray) -> np.ndarray:
+        """Each code's key in every table."""
+        bits = np.unpackbits(codes, axis=1, count=self.tables * self.key_bits)
+        runs = bits.reshape(len(codes), self.tables, self.key_bits)
+        return runs @ (1 << np.arange(self.key_bits, dtype=np.int32))
 
     def candidates(self, left: np.ndarray, right: np.ndarray, table: int) -> tuple[np.ndarray, ...]:
         """The near pairs of two sets of codes from one bucket that no earlier table has had."""
-        packed = (np.ascontiguousarray(c[:, self.tables :]).view(np.uint64) for c in (left, right))
-        distances = np.zeros((len(left), len(right)), np.uint16)
-        for ours, theirs in zip(*(words.T for words in packed)):
+        words = (codes[:, : DISTANCE_BITS // 8].copy().view(np.uint64).T for codes in (left, right))
+        distances = np.zeros((len(left), len(right)), np.uint8)
+        for ours, theirs in zip(*words):
             distances += np.bitwise_count(ours[:, None] ^ theirs)
         first, second = np.nonzero(distances <= self.radius)
-        for earlier in range(table):
-            apart = left[first, earlier] != right[second, earlier]
+        for ours, theirs in zip(self.keys(left).T[:table], self.keys(right).T):
+            apart = ours[first] != theirs[second]
             first, second = first[apart], second[apart]
         return first, second
 

@@ -95,8 +95,8 @@ def _unit_matrix(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
 
 def _links(nodes: DataFrame, coder: BinaryCoder, threshold: float, block_rows: int) -> DataFrame:
     vectors = nodes.where(F.size("vector") <= len(coder.centre)).select("node", "vector")
-    codes = stage(vectors.mapInArrow(partial(_encode, coder), "node long, code array<int>"))
-    entries = codes.selectExpr("*", f"posexplode(slice(code, 1, {coder.tables})) AS (table, key)")
+    codes = vectors.mapInArrow(partial(_encode, coder), "node long, code binary, keys array<int>")
+    entries = stage(codes).selectExpr("node", "code", "posexplode(keys) AS (table, key)")
     crowded = (
         entries.groupBy("table", "key")
         .agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
@@ -109,7 +109,7 @@ def _links(nodes: DataFrame, coder: BinaryCoder, threshold: float, block_rows: i
         .selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
         .selectExpr("*", "least(block, other) AS first", "greatest(block, other) AS second")
     )
-    schema = "table int, key int, first int, second int, node long, block int, code array<int>"
+    schema = "table int, key int, first int, second int, node long, block int, code binary"
     near = _by_tile(placed, "node", "block", "code").mapInArrow(partial(_retrieve, coder), schema)
     near = near.join(nodes.select("node", "copies", "vector"), "node")
     tiles = _by_tile(near, "node", "block", "code", "copies", "vector")
@@ -125,14 +125,16 @@ def _by_tile(entries: DataFrame, *fields: str) -> DataFrame:
 def _encode(coder: BinaryCoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         codes = coder.encode(_unit_matrix(batch["vector"], len(coder.centre)))
-        lists = pa.ListArray.from_arrays(np.arange(len(codes) + 1) * codes.shape[1], codes.ravel())
-        yield pa.record_batch([batch["node"], lists], ["node", "code"])
+        rows = np.arange(len(codes) + 1)
+        packed = ragged.to_binary(codes.ravel(), rows * codes.shape[1])
+        keys = pa.ListArray.from_arrays(rows * coder.tables, coder.keys(codes).ravel())
+        yield pa.record_batch([batch["node"], packed, keys], ["node", "code", "keys"])
 
 
 def _near_pairs(coder: BinaryCoder, tiles: pa.RecordBatch) -> Iterator[tuple]:
     """For each tile, its slice of the members of all tiles, and its candidates within that."""
     members = tiles["members"].flatten()
-    codes = members.field("code").flatten().to_numpy().reshape(len(members), -1)
+    codes = ragged.from_arrow(members.field("code"))[0].reshape(len(members), -1)
     blocks = members.field("block").to_numpy()
     offsets = ragged.offsets_of(tiles["members"].value_lengths())
     for index, tile in enumerate(tiles.select(_TILE).to_pylist()):

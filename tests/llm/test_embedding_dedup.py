@@ -39,6 +39,16 @@ def test_recall_against_brute_force(table, cramped, dimensions, offset):
     assert (exact[found[:, 2], 2] == exact[:, 2]).all()
 
 
+def test_lone_pairs_just_above_the_threshold_are_found_and_none_just_below(table):
+    rng = np.random.default_rng(0)
+    start, aside = np.linalg.qr(rng.normal(size=(2000, 64, 2)))[0].transpose(2, 0, 1)
+    cosines = np.where(np.arange(2000) % 2, 0.95 - 1e-9, 0.95 + 1e-9)[:, None]
+    vectors = np.vstack([start, cosines * start + np.sqrt(1 - cosines**2) * aside])
+    groups = embedding_groups(table(EMBEDDINGS, *enumerate(vectors.tolist())), sample_rows=1000)
+    links = groups.toPandas().sort_values("vec_id").n_links.to_numpy()
+    assert links[::2].mean() >= 0.99 and not links[1::2].any()
+
+
 def test_odd_vectors(table):
     inf, nan = float("inf"), float("nan")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 1.0]] * 2
