@@ -27,7 +27,8 @@ from skyreckon.llm.shingles import ShingleSets, pack, shingle_portions, unpack,
 
 _FEWEST_SLICES = 251
 _POSTINGS_PER_SLICE = 1 << 20
-# One posting in so many is a witness, and a shingle with so many witnesses is hot.
+# One posting in so many is a witness, and a shingle with so many witnesses is hot. It must also
+# have its share of all witnesses, which no more than ``_MOST_HOT`` shingles can.
 _WITNESS_ODDS, _HOT_WITNESSES = 1024, 8
 _MOST_HOT = 1 << 20
 _RANKS_PER_DOUBLING = 4
@@ -52,11 +53,11 @@ def shared_prefixes(
     ``nodes`` the ``node``, ``size`` and ``copies`` of each distinct set. Near copies tend to get
     the same family, which is only a hint for putting them side by side.
     """
-    postings = profiles.agg(F.sum("size")).first()[0] or 0
+    postings, drawn = profiles.selectExpr("sum(size)", "sum(size(witnesses))").fillna(0).first()
     slices = max(min(_FEWEST_SLICES, postings >> 14), postings // _POSTINGS_PER_SLICE, 2)
     counted = profiles.select(F.explode("witnesses").alias("shingle")).groupBy("shingle").count()
-    hottest = counted.where(F.col("count") >= _HOT_WITNESSES).orderBy(F.desc("count"), "shingle")
-    hot, seen = (values.to_numpy() for values in hottest.limit(_MOST_HOT).toArrow().columns)
+    hottest = counted.where(F.col("count") >= max(_HOT_WITNESSES, drawn / _MOST_HOT))
+    hot, seen = (values.to_numpy() for values in hottest.toArrow().sort_by("shingle").columns)
     order = _RarityOrder(
         width, threshold, _next_prime(slices), pd.Index(hot.view(np.uint64)), seen * _WITNESS_ODDS
     )
