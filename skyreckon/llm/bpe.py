@@ -71,6 +71,23 @@ def decode(
     return df.withColumn(into, F.arrow_udf(spell, "string")(column(ids)))
 
 
+def encode_and_decode(df: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
+    """Add ``packed_ids``, and the text ``decoded`` from them, in one pass through Python.
+
+    The ids are those of :func:`encode`, with the same results for odd rows, packed as little-endian
+    unsigned 32-bit integers, as training jobs read them.
+    """
+    require_columns(df, [text])
+    encoder = load_encoder(tokenizer_file)
+
+    def there_and_back(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        paths = encoder.encode(texts)
+        packed = ragged.to_binary(paths.values.to_numpy().astype("<u4"), paths.offsets.to_numpy())
+        return packed, emit_labels(paths, encoder.labels)
+
+    return append_from_text(df, text, there_and_back, "packed_ids binary, decoded string", 4 << 20)
+
+
 def emit_labels(paths: pa.ListArray, labels: pa.Array) -> pa.Array:
     """The labels of each list of ids, joined and read as UTF-8."""
     offsets = ragged.offsets_of(paths.value_lengths().fill_null(0).to_numpy())

@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +14,6 @@ from skyreckon.llm import (
     jaccard_join,
     language,
     main_text,
-    ragged,
     token_counts,
     toxicity,
     url_filter,
@@ -127,22 +123,14 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoding_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of each document's token ids and of the text that they decode to."""
-    tokenizer = tokenizer_path(BYTE_TOKENIZER)
-    encoded = bpe.encode(spread(read_table(spark, data_dir, "documents")), tokenizer)
-    return bpe.decode(encoded, tokenizer).select(
+    documents = spread(read_table(spark, data_dir, "documents"))
+    return bpe.encode_and_decode(documents, tokenizer_path(BYTE_TOKENIZER)).selectExpr(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_digest_ids, "string")("ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "length(packed_ids) div 4 AS n_tokens",
+        "sha2(packed_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == fold
-
-
-def _digest_ids(lists: pa.Array) -> pa.Array:
-    ids = lists.flatten().to_numpy()
-    rows = pairwise(ragged.offsets_of(lists.value_lengths().to_numpy()))
-    digests = [hashlib.sha256(ids[start:end].astype("<u4")).hexdigest() for start, end in rows]
-    return pa.array(digests, pa.string())

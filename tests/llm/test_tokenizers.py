@@ -97,6 +97,10 @@ def test_encoding_odd_rows(table, byte_library):
     expected = [(text, byte_library.encode(text or "").ids, text or "") for text in ODD_TEXTS]
     assert_same_rows(bpe.decode(bpe.encode(rows, BYTES), BYTES), expected)
     assert bpe.decode(bpe.encode(table("text string"), BYTES), BYTES).isEmpty()
+    packed = [(struct.pack(f"<{len(ids)}I", *ids), decoded) for _, ids, decoded in expected]
+    assert_same_rows(bpe.encode_and_decode(rows, BYTES).select("packed_ids", "decoded"), packed)
+    only_null = bpe.encode_and_decode(table("text string", None), BYTES)
+    assert_same_rows(only_null, [(None, b"", "")])
 
 
 def test_invalid_bytes_and_ids(spark, table, byte_library):
