@@ -7,11 +7,13 @@ import hashlib
 import io
 import zlib
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,7 +24,8 @@ from skyreckon.sources import files
 RECORDS = """record_id string, record_type string, target_uri string, date string,
     concurrent_to array<string>, refers_to string, http_head string, payload_bytes long,
     payload_digest string, payload binary, file string"""
-_FILES = "*.{warc,warc.gz}"
+_RECORD_START = b"WARC/1."
+_GZIP_MAGIC = b"\x1f\x8b"
 _BATCH_BYTES = 8 << 20
 _LONGEST_HEADER_LINE = 1 << 24
 
@@ -60,32 +63,69 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
     The size and SHA-1 digest of a payload are computed from its bytes; those of a revisit are the
     ones that it declares for the payload left out. Without ``payloads``, only metadata records keep
     their bytes. A file that is cut short or malformed is an error, and a folder without archives
-    gives no rows. A task holds one compressed file at a time and unpacks it record by record.
+    gives no rows. A ``.warc.gz`` file is streamed, so that its size does not matter to a task's
+    memory. A plain ``.warc`` file is held whole, and may have 2 GB at most.
     """
     files.require_path(spark, folder)
-    if next(files.find(spark, folder, _FILES), None) is None:
+    scans = [
+        scan(spark.read.option("pathGlobFilter", pattern), str(folder))
+        for pattern, scan in (("*.warc.gz", _scan_in_pieces), ("*.warc", _scan_whole))
+        if next(files.find(spark, folder, pattern), None)
+    ]
+    if not scans:
         return small_table(spark, [], RECORDS)
     schema = to_arrow_schema(T.StructType.fromDDL(RECORDS))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for fields, block in _split_records(_open(content.as_buffer()), path):
-                    rows.append(_describe(fields, block, payloads) | {"file": path})
-                    if (held := held + 1024 + len(block)) > _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, schema)
-                        rows, held = [], 0
+        for path, stream in _streams(batches):
+            for fields, block in _split_records(stream, path):
+                rows.append(_describe(fields, block, payloads) | {"file": path})
+                if (held := held + 1024 + len(block)) > _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    archives = spark.read.load(str(folder), "binaryFile", pathGlobFilter=_FILES)
-    return archives.select("path", "content").mapInArrow(parse, RECORDS)
+    return reduce(lambda one, other: one.union(other), scans).mapInArrow(parse, RECORDS)
+
+
+def _scan_in_pieces(reader: DataFrameReader, folder: str) -> DataFrame:
+    """Spark never splits a gzip file, so all its pieces reach one task, unpacked and in order."""
+    pieces = reader.text(folder, lineSep=_RECORD_START.decode())
+    return pieces.selectExpr("_metadata.file_path AS path", "binary(value) AS content")
+
+
+def _scan_whole(reader: DataFrameReader, folder: str) -> DataFrame:
+    """A split of a plain file could start inside a payload that looks like a record."""
+    return reader.load(folder, "binaryFile").select("path", "content")
+
+
+def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, BinaryIO]]:
+    """Each file's path and bytes. Payloads may have been cut too, so every cut is mended."""
+    rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["content"]))
+    for path, own in groupby(rows, itemgetter(0)):
+        stream = io.BufferedReader(_Rejoined(content.as_buffer() for _, content in own))
+        if stream.peek(2).startswith(_GZIP_MAGIC):
+            stream = io.BufferedReader(pa.CompressedInputStream(stream, "gzip"))
+        yield path, stream
+
+
+class _Rejoined(io.RawIOBase):
+    """The pieces of a file as one stream, with ``_RECORD_START`` put back between them."""
+
+    def __init__(self, pieces: Iterator[pa.Buffer]):
+        self._pieces, self._current = pieces, pa.BufferReader(next(pieces))
 
+    def readable(self) -> bool:
+        return True
 
-def _open(content: pa.Buffer) -> BinaryIO:
-    stream = pa.BufferReader(content)
-    is_packed = content[:2].to_pybytes() == b"\x1f\x8b"
-    return io.BufferedReader(pa.CompressedInputStream(stream, "gzip") if is_packed else stream)
+    def readinto(self, target: memoryview) -> int:
+        if count := self._current.readinto(target):
+            return count
+        if (piece := next(self._pieces, None)) is None:
+            return 0
+        self._current = io.BytesIO(_RECORD_START + piece)
+        return self._current.readinto(target)
 
 
 def _split_records(stream: BinaryIO, path: str) -> Iterator[tuple[dict[str, list[str]], bytes]]:

@@ -1,6 +1,7 @@
 import base64
 import gzip
 import hashlib
+import random
 import zlib
 
 import pyarrow as pa
@@ -107,6 +108,38 @@ def test_a_damaged_file_is_an_error(spark, tmp_path, content):
         read_records(spark, tmp_path).collect()
 
 
+@pytest.mark.parametrize(
+    "content",
+    [gzip.compress(record("r", "response")[:-5]), gzip.compress(record("r", "response"))[:-12]],
+)
+def test_a_damaged_compressed_file_is_an_error(spark, tmp_path, content):
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(record("q", "request")) + content)
+    with pytest.raises(Exception, match="cut short|FAILED_READ_FILE"):
+        read_records(spark, tmp_path).collect()
+
+
+def test_streaming_keeps_every_byte_across_cuts_batches_and_files(spark, tmp_path):
+    # Made up for the test: payloads of invalid UTF-8 and of whole and partial record starts.
+    parts = [b"WARC/1.", b"WARC/1.1\r\n", b"WARC/", b"WAR", b"W", b"\r\n", b"\xff\xfe", b"\0"]
+    draw, expected = random.Random(0), []
+    for file in "abc":
+        members = [gzip.compress(b"")]
+        for index, length in enumerate([0, 1, 2, 30, 60_000, 5]):
+            name, payload = f"{file}{index}", b"".join(draw.choices(parts, k=length))
+            head = f"WARC/1.1\r\nWARC-Record-ID: {name}\r\nContent-Length: {len(payload)}\r\n\r\n"
+            members.append(gzip.compress(head.encode() + payload + b"\r\n\r\n"))
+            expected.append((name, payload, f"{file}.warc.gz"))
+        (tmp_path / f"{file}.warc.gz").write_bytes(b"".join(draw.sample(members, len(members))))
+    (tmp_path / "empty.warc.gz").touch()
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    records = read_records(session, tmp_path)
+    found = records.selectExpr("record_id", "payload", "substring_index(file, '/', -1)")
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_an_existing_folder_is_left_alone(table, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     with pytest.raises(Exception, match="already exists"):
