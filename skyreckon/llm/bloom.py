@@ -14,44 +14,62 @@ from skyreckon.runtime import stage
 
 # The share of false positives in each level of a cascade but the first.
 _LATER_ERROR = 1 / 64
+# A byte's top bit stays clear, so that ``ascii`` can read it as a number.
+_BITS_PER_BYTE = 7
+# Bytes, as powers of two, in a page of a filter and in a bitmap of ``bitmap_construct_agg``.
+_PAGE_SHIFT, _BITMAP_SHIFT = 20, 12
 
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """``size`` bits, held as a constant array of 64-bit words, and the seeds of its hashes."""
+    """``size`` bits, held as a constant array of binary pages, and the seeds of its hashes.
 
-    words: Column
+    All probes in a plan share the pages, and physical plans do not spell them out. An array of
+    numbers would be boxed, copied and printed once for each probe.
+    """
+
+    pages: Column
     size: int
     seeds: range
 
     @classmethod
     def build(cls, keys: DataFrame, bits: int, hashes: int, level: int = 0) -> BloomFilter:
-        """Encode the column ``key``. At most ``bits / 64`` rows are fetched, one for each word."""
-        words = [0] * (bits // 64 + 1)
-        size, seeds = 64 * len(words), range(level << 8, (level << 8) + hashes)
+        """Encode the column ``key``. Only the finished bitmaps are fetched: ``bits / 7`` bytes."""
+        length = bits // _BITS_PER_BYTE + 8
+        size, seeds = _BITS_PER_BYTE * length, range(level << 8, (level << 8) + hashes)
         positions = F.array(*[_position(F.col("key"), seed, size) for seed in seeds])
+        bitmap, byte, bit = _locate(F.col("position"), _BITMAP_SHIFT)
         filled = (
             keys.select(F.explode(positions).alias("position"))
-            .groupBy(F.expr("position div 64"))
-            .agg(F.expr("bit_or(shiftleft(1L, int(position % 64)))"))
+            .groupBy(bitmap)
+            .agg(F.bitmap_construct_agg(8 * byte + bit))
         )
-        for index, word in filled.collect():
-            words[index] = word
-        # Catalyst folds this into one array constant, however many words there are.
-        return cls(F.from_json(F.lit(json.dumps(words)), "array<bigint>"), size, seeds)
+        found, blank = dict(filled.collect()), bytes(1 << _BITMAP_SHIFT)
+        data = b"".join(found.get(i, blank) for i in range((length >> _BITMAP_SHIFT) + 1))[:length]
+        step = 1 << _PAGE_SHIFT
+        pages = [F.lit(data[start : start + step]) for start in range(0, length, step)]
+        return cls(F.array(*pages), size, seeds)
 
     def might_contain(self, key: Column) -> Column:
-        positions = [_position(key, seed, self.size) for seed in self.seeds]
-        return all_of(
-            F.getbit(F.get(self.words, F.shiftright(at, 6).cast("int")), (at % 64).cast("int")) == 1
-            for at in positions
-        )
+        return all_of(self._is_set(_position(key, seed, self.size)) for seed in self.seeds)
+
+    def _is_set(self, position: Column) -> Column:
+        page, byte, bit = _locate(position, _PAGE_SHIFT)
+        held = F.substring(F.get(self.pages, page), byte + 1, 1)
+        return F.getbit(F.ascii(held.cast("string")), bit) == 1
 
 
 def _position(key: Column, seed: int, size: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), key), F.lit(size))
 
 
+def _locate(position: Column, shift: int) -> tuple[Column, ...]:
+    """Which run of ``2 ** shift`` bytes a position lies in, its byte in that, and its bit."""
+    byte = F.call_function("div", position, F.lit(_BITS_PER_BYTE))
+    parts = F.shiftright(byte, shift), byte.bitwiseAND((1 << shift) - 1), position % _BITS_PER_BYTE
+    return tuple(part.cast("int") for part in parts)
+
+
 @dataclass(frozen=True)
 class BloomCascade:
     """Exact membership in a list, for all keys of a known universe (Larisch et al., 2017).
