@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from skyreckon.functions.columns import require_columns
 from skyreckon.llm.bloom import BloomFilter
 from skyreckon.llm.frames import broadcast_if_small, column, unused_name, whole_text
+from skyreckon.llm.verdicts import join_verdicts
 from skyreckon.runtime import measure
 
 NUMBER, NAME, UNIT, PRONOUN = 1, 2, 3, 4
@@ -82,7 +83,7 @@ def find_contamination(
         F.struct(F.count("*").alias("n_items"), best.alias("best")).alias(report)
     )
     marked = df.withColumn(document, _fingerprint(text))
-    return marked.join(broadcast_if_small(reports), document, "left").withColumns(
+    return join_verdicts(marked, reports, [document], "left").withColumns(
         {
             "contaminated": F.col(report).isNotNull(),
             "n_items": F.coalesce(F.col(report)["n_items"], F.lit(0)),

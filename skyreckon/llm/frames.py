@@ -62,13 +62,16 @@ def append_from_text(
     return df.withColumn(result, call(whole_text(text))).withColumns(added).drop(result)
 
 
+def fits_broadcast(verdicts: Measured) -> bool:
+    """Whether a table that is joined to the corpus is small enough to be broadcast."""
+    limit = broadcast_limit(verdicts.frame.sparkSession)
+    return limit >= 0 and verdicts.size <= max(limit, VERDICT_BROADCAST_BYTES)
+
+
 def broadcast_if_small(verdicts: DataFrame | Measured) -> DataFrame:
     """Stage a narrow table for a join to the corpus, as a broadcast if its measured size allows."""
     verdicts = measure(verdicts)
-    limit = broadcast_limit(verdicts.frame.sparkSession)
-    if limit >= 0 and verdicts.size <= max(limit, VERDICT_BROADCAST_BYTES):
-        return F.broadcast(verdicts.frame)
-    return verdicts.frame
+    return F.broadcast(verdicts.frame) if fits_broadcast(verdicts) else verdicts.frame
 
 
 def one_row_per_id(df: DataFrame, key: str, content: str) -> DataFrame:

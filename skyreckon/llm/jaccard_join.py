@@ -32,6 +32,7 @@ from skyreckon.llm.components import LINKS, connected_components, label_members,
 from skyreckon.llm.frames import broadcast_if_small, column, one_row_per_id, unused_name
 from skyreckon.llm.prefixes import shared_prefixes, witnesses
 from skyreckon.llm.shingles import shingle_portions, unpack
+from skyreckon.llm.verdicts import join_verdicts
 from skyreckon.runtime import stage
 
 _SHINGLES_PER_BLOCK = 1 << 19
@@ -79,9 +80,9 @@ def drop_near_duplicates(
     require_columns(df, [key, text])
     df, dropped = one_row_per_id(df, key, text), unused_name()
     later = _groups(df, key, text, width, threshold, fragments, block_rows, count_links=False)
-    later = later.where("id != component_id")
-    later = broadcast_if_small(later.select(F.col("id").alias(dropped)))
-    return df.join(later, column(key) == F.col(dropped), "anti")
+    later = later.where("id != component_id").select(F.col("id").alias(dropped))
+    keyed = df.withColumn(dropped, column(key).cast("long"))
+    return join_verdicts(keyed, later, [dropped], "anti").drop(dropped)
 
 
 def _groups(
@@ -200,10 +201,10 @@ def _block_segments(
                 .append_column("shingles", ragged.to_binary(sets.shingles, offsets))
             )
 
-    wanted = broadcast_if_small(blocked.selectExpr("node AS id", "block", "size", "copies"))
+    wanted = blocked.selectExpr("node AS id", "block", "size", "copies")
     schema = "id long, block long, size long, copies long, fragment long, shingles binary"
     return (
-        documents.join(wanted, "id")
+        join_verdicts(documents, wanted, ["id"], "inner")
         .mapInArrow(cut, schema)
         .repartition("block", "fragment")
         .groupBy("block", "fragment")

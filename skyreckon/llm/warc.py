@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyreckon.functions.columns import require_columns
-from skyreckon.llm.frames import broadcast_if_small, column
+from skyreckon.llm.frames import column
+from skyreckon.llm.verdicts import join_verdicts
 from skyreckon.llm.warc_files import write_records
 from skyreckon.operators.joins import lookup
 from skyreckon.runtime import stage, stage_columns
@@ -50,8 +51,8 @@ def archive_pages(
     ).withColumn("content", F.sha2("payload", 256))
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    revisits = broadcast_if_small(_revisits(pages, min_revisit_bytes))
-    marked = pages.join(revisits, ["id", "content"], "left").withColumns(
+    revisits = _revisits(pages, min_revisit_bytes)
+    marked = join_verdicts(pages, revisits, ["id", "content"], "left").withColumns(
         {
             "sha1": F.sha1("payload"),
             "capture": _capture_hash(F.col("id"), F.col("uri"), stamp),
