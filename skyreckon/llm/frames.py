@@ -62,6 +62,18 @@ def append_from_text(
     return df.withColumn(result, call(whole_text(text))).withColumns(added).drop(result)
 
 
+def spread_columnar(scan: DataFrame) -> DataFrame:
+    """Give a Parquet scan whose rows lie in few splits to all cores, by DataFrame calls alone.
+
+    Counting those splits reads no column, and is skipped for a table of many files.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    splits = scan.select(F.spark_partition_id()).distinct()
+    if len(scan.inputFiles()) > cores or 2 * splits.count() > cores:
+        return scan
+    return scan.repartition(cores)
+
+
 def fits_broadcast(verdicts: Measured) -> bool:
     """Whether a table that is joined to the corpus is small enough to be broadcast."""
     limit = broadcast_limit(verdicts.frame.sparkSession)

@@ -20,7 +20,8 @@ from skyreckon.llm import (
     warc,
     warc_files,
 )
-from skyreckon.runtime import scratch_folder, small_table, spread, stage
+from skyreckon.llm.frames import spread_columnar
+from skyreckon.runtime import scratch_folder, spread, stage
 from skyreckon.sources.tables import read_table
 
 # Host, path and verdict.
@@ -43,7 +44,8 @@ def tokenizer_path(name: str) -> str:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
-    rules = small_table(spark, URL_RULES, "host string, path string, verdict string")
+    listed = F.array(*[F.struct(*map(F.lit, rule)) for rule in URL_RULES])
+    rules = spark.range(1, numPartitions=1).select(F.inline(listed)).toDF("host", "path", "verdict")
     judged = url_filter.judge_urls(read_table(spark, data_dir, "pages"), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
@@ -70,7 +72,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, as it is or with other values, and which."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     benchmark = read_table(spark, data_dir, "benchmark")
-    return decontamination.find_contamination(spread(documents), benchmark).drop("text")
+    return decontamination.find_contamination(spread_columnar(documents), benchmark).drop("text")
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

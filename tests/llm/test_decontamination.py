@@ -59,6 +59,12 @@ def test_what_counts_as_contaminated(table, spark, cramped, large):
     )
 
 
+def test_the_query_uses_built_in_functions_only(spark, corpus_dir, monkeypatch, capsys):
+    monkeypatch.setattr(type(spark.range(0)), "rdd", None)
+    queries.benchmark_contamination(spark, corpus_dir).explain("formatted")
+    assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
+
+
 def test_empty_tables(table):
     assert find_contamination(table("text string"), table(BENCHMARK, *ITEMS)).isEmpty()
     judged = find_contamination(table("text string", TRAIN), table(BENCHMARK))
