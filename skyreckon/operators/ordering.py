@@ -53,19 +53,11 @@ def running_totals(
     slice is summed on its own, and then offset by the totals of the slices before it.
     """
     table, weights = measure(table), weight if isinstance(weight, Mapping) else {"": weight}
-    spark = table.frame.sparkSession
-    limit = rows_per_task(spark)
+    limit = rows_per_task(table.frame.sparkSession)
     if table.rows <= limit or (by and _largest_group(table.frame, by) <= limit):
         return _window_totals(table.frame, by, order, weights)
 
-    slices = max(math.ceil(table.rows / limit), spark.sparkContext.defaultParallelism)
-    slices = min(slices, _MAX_SLICES)
-    # Range boundaries come from a sample, so the slices are stored before they are used twice.
-    sliced = stage(
-        table.frame.repartitionByRange(slices, *by, *order).withColumn(
-            "_slice", F.spark_partition_id()
-        )
-    )
+    sliced, slices = _in_slices(table, by, order)
     part = F.struct("_slice", *by).alias("_part")
     sums = [F.sum(weight).alias(f"_weight{s}") for s, weight in weights.items()]
     parts = sliced.groupBy("_slice", *by).agg(*sums)
@@ -87,6 +79,44 @@ def running_totals(
     )
 
 
+def running_maximum(
+    table: DataFrame | Measured, by: Sequence[str], order: Order, value: Column, into: str
+) -> DataFrame:
+    """Add the greatest ``value`` of each row's group up to that row, equal rows included.
+
+    Each slice of the sort order is scanned on its own, and then raised to the maximum of the slices
+    before it. Equal rows share a task, so aggregate repeats first.
+    """
+    sliced, slices = _in_slices(measure(table), by, order)
+    part = F.struct("_slice", *by).alias("_part")
+    earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    # Only a group that began in an earlier slice carries anything over: at most one per slice.
+    carried = (
+        sliced.groupBy("_slice", *by)
+        .agg(F.max(value).alias("_most"))
+        .select(part, F.max("_most").over(earlier).alias("_carried"))
+        .where("_carried IS NOT NULL")
+    )
+    within = F.max(value).over(Window.partitionBy("_slice", *by).orderBy(*order))
+    return (
+        sliced.repartitionById(slices, "_slice")
+        .withColumns({into: within, "_part": part})
+        .join(F.broadcast(carried), "_part", "left")
+        .withColumn(into, F.greatest(into, "_carried"))
+        .drop("_part", "_slice", "_carried")
+    )
+
+
+def _in_slices(table: Measured, by: Sequence[str], order: Order) -> tuple[DataFrame, int]:
+    """The rows with their ``_slice`` of the sort order, and the number of slices."""
+    spark = table.frame.sparkSession
+    needed = math.ceil(table.rows / rows_per_task(spark))
+    slices = min(max(needed, spark.sparkContext.defaultParallelism), _MAX_SLICES)
+    ranged = table.frame.repartitionByRange(slices, *by, *order)
+    # Range boundaries come from a sample, so the slices are stored before they are used twice.
+    return stage(ranged.withColumn("_slice", F.spark_partition_id())), slices
+
+
 def _largest_group(df: DataFrame, by: Sequence[str]) -> int:
     sizes = df.groupBy(*by).agg(F.expr("count(1) AS _rows"))
     return sizes.selectExpr("coalesce(max(_rows), 0)").first()[0]

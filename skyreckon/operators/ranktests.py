@@ -15,9 +15,9 @@ from skyreckon.functions import tails
 from skyreckon.functions.columns import quoted
 from skyreckon.operators.filters import drop_nulls
 from skyreckon.operators.joins import lookup
-from skyreckon.operators.ordering import running_totals
+from skyreckon.operators.ordering import running_maximum, running_totals
 from skyreckon.operators.quantiles import melt, value_counts
-from skyreckon.runtime import Measured, measure
+from skyreckon.runtime import Measured, measure, rows_per_task
 
 ALPHA = 0.05
 MIN_GROUP_SIZE = 2
@@ -113,20 +113,43 @@ def kruskal_effect_size(tests: DataFrame) -> DataFrame:
     return tests.withColumn("eta2", F.expr(eta2))
 
 
-def holm_adjust(tests: DataFrame, family: Sequence[str] = (), alpha: float = ALPHA) -> DataFrame:
-    """Add ``p_holm`` and ``reject`` to a table of one row per test; null ``p_raw`` stays out."""
-    ordered = Window.partitionBy(*family).orderBy(F.asc_nulls_last("p_raw"))
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    remaining = F.count("p_raw").over(whole) - F.row_number().over(ordered) + 1
-    adjusted = F.least(F.max("_scaled").over(ordered), F.lit(1.0))
+def holm_adjust(
+    tests: DataFrame | Measured, family: Sequence[str] = (), alpha: float = ALPHA
+) -> DataFrame:
+    """Add ``p_holm`` and ``reject`` to a table of one row per test; null ``p_raw`` stays out.
+
+    A family is sorted in one task. Measure the table if the number of tests grows with the data:
+    too many for a task are then corrected in slices, with the same result.
+    """
+    frame = tests.frame if isinstance(tests, Measured) else tests
+    is_large = isinstance(tests, Measured) and tests.rows > rows_per_task(frame.sparkSession)
     return (
-        tests.withColumn("_scaled", remaining * F.col("p_raw"))
-        .withColumn("p_holm", F.when(F.isnotnull("p_raw"), adjusted))
+        (_step_down_in_slices if is_large else _step_down)(frame, family)
+        .withColumn("p_holm", F.when(F.isnotnull("p_raw"), F.least("_raised", F.lit(1.0))))
         .withColumn("reject", F.col("p_holm") <= alpha)
-        .drop("_scaled")
+        .drop("_raised")
     )
 
 
+def _step_down(tests: DataFrame, family: Sequence[str]) -> DataFrame:
+    """Add ``_raised``: the running maximum of each p-value times the number of tests remaining."""
+    ordered = Window.partitionBy(*family).orderBy(F.asc_nulls_last("p_raw"))
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    remaining = F.count("p_raw").over(whole) - F.row_number().over(ordered) + 1
+    scaled = tests.withColumn("_raised", remaining * F.col("p_raw"))
+    return scaled.withColumn("_raised", F.max("_raised").over(ordered))
+
+
+def _step_down_in_slices(tests: DataFrame, family: Sequence[str]) -> DataFrame:
+    """Like :func:`_step_down`, over the counts of the distinct p-values."""
+    counts = tests.where("p_raw IS NOT NULL").groupBy(*family, "p_raw").count()
+    placed = running_totals(counts, family, ["p_raw"], "count")
+    scaled = F.expr("(total - before) * p_raw")
+    level = F.struct(*family, "p_raw").alias("_level")
+    raised = running_maximum(placed, family, ["p_raw"], scaled, "_raised").select(level, "_raised")
+    return lookup(tests.withColumn("_level", level), raised, ["_level"]).drop("_level")
+
+
 def rank_tests(counts: Measured, group: str, by: Sequence[str] = ()) -> DataFrame:
     """Tests, effect sizes and decisions for :func:`rank_counts`, corrected as one family."""
     return holm_adjust(kruskal_effect_size(kruskal_wallis(counts, group, [*by, "variable"])))
@@ -162,7 +185,7 @@ def pairwise_tests(counts: Measured, group: str) -> DataFrame:
     pair = ["variable", "group_a", "group_b", "n_a"]
     tests = (_compare_ranks if ranked_at_once else kruskal_wallis)(entries, group, pair)
     tests = tests.where("status = 'ok'").selectExpr(*pair, "n - n_a AS n_b", "h", "p_raw")
-    return holm_adjust(tests, ["variable"])
+    return holm_adjust(tests if ranked_at_once else measure(tests), ["variable"])
 
 
 def _ranked_against_each(values: Measured, group: str, labels: Sequence) -> DataFrame:

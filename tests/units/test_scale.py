@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyreckon import runtime
-from skyreckon.operators import joins, neighbours, ordering
+from skyreckon.operators import joins, neighbours, ordering, ranktests
 from skyreckon.queries import cleaning, profiling, wording
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of
@@ -84,6 +84,23 @@ def test_running_totals_of_one_large_group_are_shared_between_tasks(uncoalesced)
     assert_same_rows(placed, expected)
 
 
+def test_a_running_maximum_carries_over_from_slice_to_slice(uncoalesced):
+    rows = uncoalesced.range(0, 3000, 1, 4).selectExpr("if(id < 2990, NULL, 1) AS g", "id")
+    raised = ordering.running_maximum(rows, ["g"], ["id"], F.expr("id % 1000"), "most")
+    assert largest_task_share(raised) < 1 / 3
+    expected = [(None, i, min(i, 999)) if i < 2990 else (1, i, i % 1000) for i in range(3000)]
+    assert_same_rows(raised, expected)
+
+
+@pytest.mark.parametrize("family", [[], ["family"]])
+def test_a_large_family_of_tests_is_corrected_like_a_small_one(cramped, family):
+    p_raw = "CASE WHEN id % 3 = 0 THEN 1e-5 WHEN id % 50 > 0 THEN pow(id / 3000, 9) / 99 END p_raw"
+    tests = cramped.range(3000).selectExpr("id", "if(id % 7 = 0, 'b', NULL) AS family", p_raw)
+    in_slices = ranktests.holm_adjust(runtime.measure(tests), family)
+    assert "Window" not in plan_of(in_slices)
+    assert_same_rows(in_slices, ranktests.holm_adjust(tests, family))
+
+
 def test_numbering_runs_on_across_partitions_and_through_a_hot_value(uncoalesced):
     rows = uncoalesced.range(0, 3000, 1, 4).selectExpr("if(id % 3 = 0, 7, id) AS value")
     values = sorted(7 if i % 3 == 0 else i for i in range(3000))
