@@ -58,6 +58,7 @@ def find_contamination(
 
     An item is found if consistent alignments cover ``min_tokens`` of its tokens or ``min_coverage``
     of them. An alignment is consistent if at most ``max_conflicts`` of its slots contradict others.
+    Windows that match word for word always count, whatever conflicts lie around them.
     The best match is the longest, then the smallest ``item_id``; ``matched_tokens``, ``coverage``
     and ``reparameterised`` describe it. Case, spacing and punctuation play no part.
 
@@ -172,11 +173,13 @@ def _alignments(matches: DataFrame, window: int) -> DataFrame:
     """Windows that lie at the same shift against an item are one alignment, bounded by the item.
 
     ``conflicts`` counts the values that were replaced in more than one way, and the names that
-    stand for more than one name.
+    stand for more than one name. The verbatim windows also form an alignment of their own, which
+    cannot have a conflict.
     """
     aligned = f"""inline(transform(sequence(0, {window - 1}), i -> named_struct(
         'position', item_start + i, 'kind', kinds[i], 'old', item_words[i], 'new', words[i])))"""
-    alignment = ["document", "item", "item_id", "item_tokens", "shift"]
+    alignment = ["document", "item", "item_id", "item_tokens", "shift", "verbatim"]
+    readings = "if(words = item_words, array(false, true), array(false))"
 
     def distinct(slots: str, value: str) -> str:
         return f"size(array_distinct(transform({slots}, slot -> {value})))"
@@ -184,6 +187,7 @@ def _alignments(matches: DataFrame, window: int) -> DataFrame:
     pair = "xxhash64(slot.old, slot.new)"
     return (
         matches.withColumn("shift", F.expr("start - item_start"))
+        .withColumn("verbatim", F.explode(F.expr(readings)))
         .selectExpr(*alignment, aligned)
         .groupBy(*alignment)
         .agg(F.expr("collect_set(struct(position, kind, old, new)) AS tokens"))

@@ -27,6 +27,7 @@ def variant(**changes) -> str:
 def test_what_counts_as_contaminated(table, spark, cramped, large):
     filler, question = " ".join(invented_words(40_000, 0)), variant()
     renamed = variant(a="Li", d="Li", b="Omar", c="Omar", n="1,250.5", m="seven", u="lbs", v="lbs")
+    muddled = dict(a="Li", b="Omar", c="Ana", d="Omar", v="miles")
     cases = [
         ("verbatim", f"{filler} {question}", 1, False),
         ("shouted", question.upper().replace(" ", "!!\n"), 1, False),
@@ -35,7 +36,9 @@ def test_what_counts_as_contaminated(table, spark, cramped, large):
         ("edited", question.replace("the market", "a little old market"), 1, False),
         ("half", " ".join(question.split()[:14]), 1, False),
         ("renamed", f"Try this: {renamed}", 1, True),
-        ("inconsistent", variant(a="Li", b="Omar", c="Ana", d="Omar", v="miles"), None, None),
+        ("consistent", renamed.split(" How")[0], 1, True),
+        ("inconsistent", variant(**muddled, n="9", m="4").split(" How")[0], None, None),
+        ("inconsistent around a quote", variant(**muddled), 1, False),
         ("phrase", "She gave 3 kg of apples at the market and left.", None, None),
         ("tie", TRAIN, 2, False),
         ("tie", TRAIN, 2, False),
@@ -59,6 +62,26 @@ def test_what_counts_as_contaminated(table, spark, cramped, large):
     )
 
 
+def assert_matches(table, items: list[str], cases: list[tuple]) -> None:
+    """A case is a text, then the index of its item, the tokens matched and whether they changed."""
+    documents = table("text string", *[text for text, *_ in cases])
+    judged = find_contamination(documents, table(BENCHMARK, *enumerate(items)))
+    assert_same_rows(judged.select("text", "item_id", "matched_tokens", "reparameterised"), cases)
+
+
+def test_a_conflict_next_to_a_quote_does_not_hide_it(table):
+    # A sentence made up for the test.
+    quote = "Nora walked down to the old harbour and asked the ferryman to wait there for"
+    words = variant().split()
+    cases = [
+        (f"{quote}. Nobody came.", 1, 15, False),
+        (" ".join([*words[:16], "Nobody came."]), 0, 16, False),
+        (" ".join(["Tom", *words[1:16]]), 0, 15, False),
+        (" ".join([*words[4:16], "Nobody came."]), None, None, None),
+    ]
+    assert_matches(table, [variant(), f"{quote} Nora until dusk."], cases)
+
+
 def test_the_query_uses_built_in_functions_only(spark, corpus_dir, monkeypatch, capsys):
     monkeypatch.setattr(type(spark.range(0)), "rdd", None)
     queries.benchmark_contamination(spark, corpus_dir).explain("formatted")
