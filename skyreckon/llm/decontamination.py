@@ -1,9 +1,10 @@
 """Find benchmark items in a corpus, also where their numbers, names or units have been changed.
 
 Both sides are turned into templates, with a typed placeholder in each such slot, and windows of the
-templates are joined by hash. The windows that align a document with an item show which value took
-the place of which. In a re-parameterised question that is consistent: one name always gives way to
-the same other name. In a chance resemblance it is not. Only built-in functions are used.
+templates are joined by hash. Each hit is a seed, from which the document is aligned with the whole
+item, and that shows which value took the place of which. In a re-parameterised question that is
+consistent: one name always gives way to the same other name. In a chance resemblance it is not.
+Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -68,13 +69,17 @@ def find_contamination(
     """
     require_columns(df, [text])
     require_columns(benchmark, [item, item_text], "The benchmark")
-    items = measure(_item_windows(benchmark, item, item_text, window))
-    bits = min(_FILTER_BITS_PER_WINDOW * items.rows, _MOST_FILTER_BITS)
-    known = BloomFilter.build(items.frame, bits, _FILTER_HASHES)
+    items = measure(_items(benchmark, item, item_text))
+    seeds = measure(_seeds(items.frame, window, min_tokens, min_coverage))
+    lengths = sorted(seeds.frame.agg(F.collect_set("length")).first()[0])
+    bits = min(_FILTER_BITS_PER_WINDOW * seeds.rows, _MOST_FILTER_BITS)
+    keys = seeds.frame.selectExpr("explode(array(head, key)) AS key")
+    known = BloomFilter.build(keys, bits, _FILTER_HASHES)
 
     texts = df.select(_fingerprint(text).alias("document"), whole_text(text).alias("text"))
-    matches = _document_windows(texts, known, window).join(broadcast_if_small(items), "key")
-    found = _coverage(_alignments(matches, window).where(f"conflicts <= {max_conflicts} * slots"))
+    hits = _document_keys(texts, known, window, lengths).join(broadcast_if_small(seeds), "key")
+    passages = _passages(texts, hits).join(broadcast_if_small(items), "item")
+    found = _coverage(_alignments(passages, window).where(f"conflicts <= {max_conflicts} * slots"))
     found = found.where(f"matched_tokens >= {min_tokens} OR coverage >= {min_coverage}")
 
     details = ["item_id", "matched_tokens", "coverage", "reparameterised"]
@@ -103,11 +108,10 @@ def _among(word: str, listed: list[str]) -> str:
     return f"{word} IN ({hashes})"
 
 
-def _windows(texts: DataFrame, window: int) -> DataFrame:
-    """One row per window of ``text``, with its ``start`` and its ``verbatim`` and template keys.
+def _tokenised(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by the arrays ``words`` and ``template``.
 
-    The arrays ``words`` and ``template`` hold a hash for each token of the whole text, in the
-    latter replaced by a placeholder in slots.
+    Both hold a hash for each token, in the latter replaced by a placeholder in slots.
     """
     units = [*UNIT_WORDS, *(f"{unit}s" for unit in UNIT_WORDS if len(unit) > 1)]
     listed = f"""CASE
@@ -120,81 +124,151 @@ def _windows(texts: DataFrame, window: int) -> DataFrame:
         WHEN xxhash64(token) = word OR {_among("word", SENTENCE_OPENERS)} THEN word
         WHEN token = upper(token) THEN word
         ELSE {NAME} END"""
-
-    def key(array: str) -> Column:
-        return F.xxhash64(*[F.get(array, F.col("start") + step) for step in range(window)])
-
-    last = f"size(words) - {window}"
     return (
         texts.withColumn("text", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
         .withColumn("words", F.expr("transform(text, token -> xxhash64(lower(token)))"))
         .withColumn("template", F.expr(f"zip_with(text, words, (token, word) -> {placeholder})"))
         .drop("text")
-        .withColumn("start", F.expr(f"explode(if({last} < 0, null, sequence(0, {last})))"))
-        .withColumns({"verbatim": key("words"), "canonical": key("template")})
     )
 
 
-def _item_windows(benchmark: DataFrame, item: str, text: str, window: int) -> DataFrame:
-    """Each window under its verbatim key, and under its template's if half of it is not slots."""
+def _key(array: str, length: int) -> str:
+    """The hash of a slice from ``start``, without the cost of making the slice."""
+    tokens = ", ".join(f"get({array}, start + {step})" for step in range(length))
+    return f"xxhash64({tokens})"
+
+
+def _wordy(length: int | str, window: int) -> str:
+    """Whether so many of an item's tokens from ``start`` hold half a window that is not slots."""
+    fixed = f"kind -> kind NOT BETWEEN {NUMBER} AND {PRONOUN}"
+    return f"2 * size(filter(slice(kinds, start + 1, {length}), {fixed})) >= {window}"
+
+
+def _items(benchmark: DataFrame, item: str, text: str) -> DataFrame:
     items = benchmark.select(column(item).alias("item_id"), whole_text(text).alias("text"))
     items = items.distinct().withColumn("item", F.xxhash64("item_id", "text"))
-    windows = _windows(items, window).selectExpr(
-        "item",
-        "item_id",
-        "verbatim",
-        "canonical",
-        "start AS item_start",
-        "size(words) AS item_tokens",
-        f"slice(words, start + 1, {window}) AS item_words",
-        f"slice(template, start + 1, {window}) AS kinds",
+    return _tokenised(items).selectExpr(
+        "item", "item_id", "size(words) AS item_tokens", "words AS item_words", "template AS kinds"
+    )
+
+
+def _seeds(items: DataFrame, window: int, min_tokens: int, min_coverage: float) -> DataFrame:
+    """Each window under its verbatim key, and under that of ``length`` tokens of the template.
+
+    A window that is mostly slots would match every table of figures, so it grows to the length at
+    which the item is found. If that is still not wordy, the first window grows to the whole item.
+    ``head`` is the key of the window from which a seed grew.
+    """
+    enough = f"int(least({min_tokens}, ceil({min_coverage} * item_tokens)))"
+    length = f"""CASE
+        WHEN {_wordy(window, window)} THEN {window}
+        WHEN start + {enough} <= item_tokens AND {_wordy(enough, window)} THEN {enough}
+        WHEN start = 0 THEN item_tokens END"""
+    verbatim = _key("item_words", window)
+    keys = f"""stack(2,
+        {window}, {verbatim}, {verbatim},
+        length, {_key("kinds", window)}, xxhash64(slice(kinds, start + 1, length))
+    ) AS (length, head, key)"""
+    return (
+        items.where(f"item_tokens >= {window}")
+        .withColumn("start", F.expr(f"explode(sequence(0, item_tokens - {window}))"))
+        .withColumn("length", F.expr(length))
+        .selectExpr("item", "item_tokens", "start AS item_start", keys)
+        .where("length IS NOT NULL")
+        .distinct()
     )
-    slots = f"size(filter(kinds, kind -> kind BETWEEN {NUMBER} AND {PRONOUN}))"
-    keys = f"array_distinct(array(verbatim, if(2 * {slots} <= {window}, canonical, verbatim)))"
-    return windows.withColumn("key", F.explode(F.expr(keys))).drop("verbatim", "canonical")
 
 
-def _document_windows(texts: DataFrame, known: BloomFilter, window: int) -> DataFrame:
+def _document_keys(
+    texts: DataFrame, known: BloomFilter, window: int, lengths: list[int]
+) -> DataFrame:
     """The filter keeps all but a sliver of the corpus's windows out of the join.
 
     Keys are exploded before they are probed. Otherwise Spark copies their hashing into every probe,
-    and the generated method grows too long for the JVM to compile.
+    and the generated method grows too long for the JVM to compile. Only the windows that pass are
+    grown to the longer of the seeds' ``lengths``.
     """
+    last = f"size(words) - {window}"
     keys = "if(verbatim = canonical, array(verbatim), array(verbatim, canonical))"
+    longer = [length for length in lengths if length > window]
+    grown = f"if(length = {window}, key, xxhash64(slice(template, start + 1, length)))"
     return (
-        _windows(texts, window)
+        _tokenised(texts)
+        .withColumn("start", F.expr(f"explode(if({last} < 0, null, sequence(0, {last})))"))
+        .withColumn("verbatim", F.expr(_key("words", window)))
+        .withColumn("canonical", F.expr(_key("template", window)))
         .withColumn("key", F.explode(F.expr(keys)))
         .where(known.might_contain(F.col("key")))
-        .selectExpr("document", "start", f"slice(words, start + 1, {window}) AS words", "key")
+        .withColumn("length", F.explode(F.lit([window, *longer])))
+        .withColumn("key", F.explode(F.array(F.expr(grown))))
+        .where(known.might_contain(F.col("key")))
+        .select("document", "start", "key")
+    )
+
+
+def _passages(texts: DataFrame, hits: DataFrame) -> DataFrame:
+    """The tokens of a document that lie opposite an item, once for each shift that has a hit.
+
+    Documents with hits are tokenised again, so that no hit has to carry its text through a join.
+    """
+    place = "struct(item, item_tokens, start - item_start AS shift)"
+    places = hits.groupBy("document").agg(F.expr(f"collect_set({place}) AS places"))
+
+    def opposite(array: str) -> str:
+        inside = f"slice({array}, greatest(shift, 0) + 1, item_tokens + least(shift, 0))"
+        return f"concat(array_repeat(0L, -shift), {inside}) AS {array}"
+
+    return (
+        _tokenised(join_verdicts(texts, places, ["document"], "inner"))
+        .selectExpr("document", "words", "template", "inline(places)")
+        .selectExpr("document", "item", opposite("words"), opposite("template"))
     )
 
 
-def _alignments(matches: DataFrame, window: int) -> DataFrame:
-    """Windows that lie at the same shift against an item are one alignment, bounded by the item.
+def _alignments(passages: DataFrame, window: int) -> DataFrame:
+    """Align each passage by its verbatim windows, by those and the wordy ones, and by all that fit.
 
-    ``conflicts`` counts the values that were replaced in more than one way, and the names that
-    stand for more than one name. The verbatim windows also form an alignment of their own, which
-    cannot have a conflict.
+    The three are judged apart, so a conflict in a wider one takes nothing from a narrower one, and
+    the first cannot have any. ``conflicts`` counts the values that were replaced in more than one
+    way, and the names that stand for more than one name. Changed values with no word left standing
+    among them are no alignment.
     """
-    aligned = f"""inline(transform(sequence(0, {window - 1}), i -> named_struct(
-        'position', item_start + i, 'kind', kinds[i], 'old', item_words[i], 'new', words[i])))"""
-    alignment = ["document", "item", "item_id", "item_tokens", "shift", "verbatim"]
-    readings = "if(words = item_words, array(false, true), array(false))"
+    covered = f"sequence(start, start + {window - 1})"
+    fits = "item_words[i] <=> get(words, i) OR kinds[i] <=> get(template, i)"
+    starts = f"sequence(0, item_tokens - {window})"
+
+    def equal(ours: str, theirs: str) -> str:
+        return f"slice({ours}, start + 1, {window}) = slice({theirs}, start + 1, {window})"
+
+    verbatim = equal("item_words", "words")
+    wordy = f"{equal('kinds', 'template')} AND {_wordy(window, window)}"
+    readings = f"""array_distinct(array(
+        filter(starts, start -> {verbatim}),
+        filter(starts, start -> {verbatim} OR {wordy}),
+        starts))"""
+    positions = f"array_distinct(flatten(transform(starts, start -> {covered})))"
+    token = "named_struct('position', i, 'kind', kinds[i], 'old', item_words[i], 'new', words[i])"
+    recognisable = f"""forall(tokens, t -> t.old = t.new)
+        OR exists(tokens, t -> t.old = t.new AND t.kind != {NUMBER})"""
 
     def distinct(slots: str, value: str) -> str:
         return f"size(array_distinct(transform({slots}, slot -> {value})))"
 
     pair = "xxhash64(slot.old, slot.new)"
+    fitting = f"filter({starts}, start -> forall({covered}, i -> {fits}))"
     return (
-        matches.withColumn("shift", F.expr("start - item_start"))
-        .withColumn("verbatim", F.explode(F.expr(readings)))
-        .selectExpr(*alignment, aligned)
-        .groupBy(*alignment)
-        .agg(F.expr("collect_set(struct(position, kind, old, new)) AS tokens"))
+        passages.withColumn("starts", F.expr(fitting))
+        .withColumn("starts", F.explode(F.expr(readings)))
+        # Exploded, the tokens are not worked out anew for each mention in a filter.
+        .withColumn("tokens", F.expr(f"explode(array(transform({positions}, i -> {token})))"))
+        .where(recognisable)
         .withColumn("filled", F.expr(f"filter(tokens, t -> t.kind IN ({NUMBER}, {NAME}, {UNIT}))"))
         .withColumn("names", F.expr(f"filter(filled, slot -> slot.kind = {NAME})"))
         .selectExpr(
-            *alignment,
+            "document",
+            "item",
+            "item_id",
+            "item_tokens",
             "tokens.position AS positions",
             "exists(filled, slot -> slot.old != slot.new) AS changed",
             "size(filled) AS slots",

@@ -43,7 +43,8 @@ def test_what_counts_as_contaminated(table, spark, cramped, large):
         ("tie", TRAIN, 2, False),
         ("tie", TRAIN, 2, False),
         ("numbers", "Sum 11 23 35 47 59 61 and 73", 7, False),
-        ("other numbers", "Sum 1, 2, 3, 4, 5, 6 and 7", None, None),
+        ("other numbers", "Sum 1, 2, 3, 4, 5, 6 and 7", 7, True),
+        ("bare numbers", "1, 2, 3, 4, 5, 6, 7, 8 and 9", None, None),
         ("short item", "Yes or no?", None, None),
         ("clean", filler, None, None),
         ("empty", "", None, None),
@@ -82,6 +83,30 @@ def test_a_conflict_next_to_a_quote_does_not_hide_it(table):
     assert_matches(table, [variant(), f"{quote} Nora until dusk."], cases)
 
 
+def test_questions_that_are_mostly_slots_are_found_with_other_values(table):
+    # Questions made up for the test.
+    items = [
+        "Tom ran 5 km in 20 minutes. Ann ran 7 km in 30 minutes. Who was faster?",
+        "Convert 5 hours 20 minutes to seconds.",
+        "Calculate 12 + 7 + 30 + 4 + 2",
+        "What is the median of the values that are given in this list: 2, 4, 6, 8, 8, 8?",
+    ]
+    race = "Li ran 3 miles in 25 minutes. Omar ran 4 miles in 40 minutes."
+    cases = [
+        (f"{race} Who was faster?", 0, 17, True),
+        (f"{race[3:]} Who was faster?", 0, 16, True),
+        (f"we heard that {race} so they say", 0, 14, True),
+        ("Li ran 3 miles in 25 days. Li ran 4 feet in 40 hours. Who was faster?", None, None, None),
+        ("Convert 3 hours 45 minutes to seconds.", 1, 7, True),
+        ("try this: Convert 2 days 6 hours to minutes, and be quick", 1, 7, True),
+        ("About 3 hours 10 minutes to go.", None, None, None),
+        ("Calculate 1 + 2 + 3 + 4 + 5", 2, 6, True),
+        ("Pages 1, 2, 3, 4, 5", None, None, None),
+        (items[3].replace("2, 4, 6, 8, 8, 8", "1, 3, 5, 7, 9, 11"), 3, 16, True),
+    ]
+    assert_matches(table, items, cases)
+
+
 def test_the_query_uses_built_in_functions_only(spark, corpus_dir, monkeypatch, capsys):
     monkeypatch.setattr(type(spark.range(0)), "rdd", None)
     queries.benchmark_contamination(spark, corpus_dir).explain("formatted")
