@@ -64,8 +64,9 @@ def find_contamination(
     and ``reparameterised`` describe it. Case, spacing and punctuation play no part.
 
     Null and empty texts are clean, as is everything if the benchmark is empty. An item shorter than
-    a window is too short to be evidence and is never found. Only the text decides, so repeated rows
-    and rows with null ids are judged like any other. An empty table stays empty.
+    a window is found wherever all of it stands word for word; its template is too short to be
+    evidence. Only the text decides, so repeated rows and rows with null ids are judged like any
+    other. An empty table stays empty.
     """
     require_columns(df, [text])
     require_columns(benchmark, [item, item_text], "The benchmark")
@@ -157,21 +158,23 @@ def _seeds(items: DataFrame, window: int, min_tokens: int, min_coverage: float)
 
     A window that is mostly slots would match every table of figures, so it grows to the length at
     which the item is found. If that is still not wordy, the first window grows to the whole item.
-    ``head`` is the key of the window from which a seed grew.
+    ``head`` is the key of the window from which a seed grew. An item shorter than a window has just
+    the verbatim key of all its tokens.
     """
     enough = f"int(least({min_tokens}, ceil({min_coverage} * item_tokens)))"
     length = f"""CASE
+        WHEN item_tokens < {window} THEN null
         WHEN {_wordy(window, window)} THEN {window}
         WHEN start + {enough} <= item_tokens AND {_wordy(enough, window)} THEN {enough}
         WHEN start = 0 THEN item_tokens END"""
     verbatim = _key("item_words", window)
     keys = f"""stack(2,
-        {window}, {verbatim}, {verbatim},
+        least(item_tokens, {window}), {verbatim}, {verbatim},
         length, {_key("kinds", window)}, xxhash64(slice(kinds, start + 1, length))
     ) AS (length, head, key)"""
     return (
-        items.where(f"item_tokens >= {window}")
-        .withColumn("start", F.expr(f"explode(sequence(0, item_tokens - {window}))"))
+        items.where("item_tokens > 0")
+        .withColumn("start", F.expr(f"explode(sequence(0, greatest(item_tokens - {window}, 0)))"))
         .withColumn("length", F.expr(length))
         .selectExpr("item", "item_tokens", "start AS item_start", keys)
         .where("length IS NOT NULL")
@@ -188,8 +191,10 @@ def _document_keys(
     and the generated method grows too long for the JVM to compile. Only the windows that pass are
     grown to the longer of the seeds' ``lengths``.
     """
-    last = f"size(words) - {window}"
+    last = f"size(words) - {min([window, *lengths])}"
     keys = "if(verbatim = canonical, array(verbatim), array(verbatim, canonical))"
+    if shorter := [_key("words", length) for length in lengths if length < window]:
+        keys = f"concat({keys}, array({', '.join(shorter)}))"
     longer = [length for length in lengths if length > window]
     grown = f"if(length = {window}, key, xxhash64(slice(template, start + 1, length)))"
     return (
@@ -233,9 +238,9 @@ def _alignments(passages: DataFrame, window: int) -> DataFrame:
     way, and the names that stand for more than one name. Changed values with no word left standing
     among them are no alignment.
     """
-    covered = f"sequence(start, start + {window - 1})"
+    covered = f"sequence(start, start + least(item_tokens, {window}) - 1)"
     fits = "item_words[i] <=> get(words, i) OR kinds[i] <=> get(template, i)"
-    starts = f"sequence(0, item_tokens - {window})"
+    starts = f"sequence(0, greatest(item_tokens - {window}, 0))"
 
     def equal(ours: str, theirs: str) -> str:
         return f"slice({ours}, start + 1, {window}) = slice({theirs}, start + 1, {window})"

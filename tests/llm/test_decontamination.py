@@ -45,7 +45,7 @@ def test_what_counts_as_contaminated(table, spark, cramped, large):
         ("numbers", "Sum 11 23 35 47 59 61 and 73", 7, False),
         ("other numbers", "Sum 1, 2, 3, 4, 5, 6 and 7", 7, True),
         ("bare numbers", "1, 2, 3, 4, 5, 6, 7, 8 and 9", None, None),
-        ("short item", "Yes or no?", None, None),
+        ("short item", "Yes or no?", 4, False),
         ("clean", filler, None, None),
         ("empty", "", None, None),
         (None, None, None, None),
@@ -107,6 +107,21 @@ def test_questions_that_are_mostly_slots_are_found_with_other_values(table):
     assert_matches(table, items, cases)
 
 
+def test_items_shorter_than_a_window_are_found_word_for_word(table):
+    # Questions made up for the test.
+    items = ["Who wrote Pride and Prejudice?", "Define entropy.", "Photosynthesis", "?!"]
+    cases = [
+        (items[0], 0, 5, False),
+        (f"The quiz began with: {items[0].upper()} Nobody in the room knew.", 0, 5, False),
+        ("The last task of the day was to define entropy", 1, 2, False),
+        ("photosynthesis", 2, 1, False),
+        ("Who wrote Romeo and Juliet?", None, None, None),
+        ("Who wrote Pride and", None, None, None),
+        ("?!", None, None, None),
+    ]
+    assert_matches(table, items, cases)
+
+
 def test_the_query_uses_built_in_functions_only(spark, corpus_dir, monkeypatch, capsys):
     monkeypatch.setattr(type(spark.range(0)), "rdd", None)
     queries.benchmark_contamination(spark, corpus_dir).explain("formatted")
