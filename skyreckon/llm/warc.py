@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import string
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,10 +67,11 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     """One row per capture: ``capture_id``, ``response``, ``request`` and a list of ``metadata``.
 
     A request or metadata record joins the main record that it is concurrent to, in either direction
-    and directly or through one other such record; among several, the smallest id. If there is none,
-    it is a capture by itself with a null ``response``. Of several requests the one with the
-    smallest id is shown, and ``n_records`` counts all. Records that share an id count once; those
-    without an id, and other types such as ``warcinfo``, belong to no capture.
+    and directly or through any number of other such records; among several, the nearest and then
+    the smallest id. If there is none, it is a capture by itself with a null ``response``. Of
+    several requests the one with the smallest id is shown, and ``n_records`` counts all. Records
+    that share an id count once; those without an id, and other types such as ``warcinfo``, belong
+    to no capture.
     """
     kind = F.col("record_type")
     records = records.where(kind.isin(*_MAIN_TYPES, "request", "metadata"))
@@ -78,18 +80,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     links = records.selectExpr("record_id AS a", "explode(concurrent_to) AS b").selectExpr(
         "stack(2, a, b, b, a) AS (record_id, through)"
     )
-    direct = (
-        links.join(main.selectExpr("record_id AS through"), "through", "semi")
-        .groupBy("record_id")
-        .agg(F.min("through").alias("capture_id"))
-    )
-    indirect = links.join(direct.toDF("through", "capture_id"), "through").drop("through")
-    owners = (
-        direct.withColumn("steps", F.lit(1))
-        .unionByName(indirect.withColumn("steps", F.lit(2)).where("record_id != capture_id"))
-        .groupBy("record_id")
-        .agg(F.min(F.struct("steps", "capture_id"))["capture_id"].alias("capture_id"))
-    )
+    owners = _owners(links, main)
 
     record = F.struct(*records.columns)
     members = others.join(owners, "record_id", "left").unionByName(main, allowMissingColumns=True)
@@ -108,6 +99,24 @@ def metadata_field(name: str) -> Column:
     return F.nullif(value, F.lit(""))
 
 
+def _owners(links: DataFrame, main: DataFrame) -> DataFrame:
+    """The ``capture_id`` of each record from which links lead to a main record.
+
+    Captures spread by one link a pass. Only the links of records that are still unassigned go into
+    the next pass, so cycles end.
+    """
+    ids = main.select("record_id").distinct()
+    frontier, found = ids.withColumn("capture_id", F.col("record_id")), []
+    links = links.join(ids, "record_id", "anti")
+    while True:
+        offers = links.join(frontier.toDF("through", "capture_id"), "through").groupBy("record_id")
+        frontier = stage_columns(offers.agg(F.min("capture_id").alias("capture_id")))
+        found.append(frontier)
+        links = stage_columns(links.join(frontier, "record_id", "anti"))
+        if links.isEmpty() or frontier.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+
+
 def _once_each(records: Column) -> Column:
     ordered = F.sort_array(records)
     ids = ordered["record_id"]

@@ -98,6 +98,26 @@ def test_records_join_in_either_direction_and_across_files(spark, tmp_path):
     assert_same_rows(captures, expected)
 
 
+def test_chains_of_any_length_stay_in_their_capture(spark, tmp_path):
+    # Made up for the test: a chain with a cycle, a chain between two responses, and a stray cycle.
+    records = [record("r1", "response"), record("q", "request", "r1")]
+    records += [record("m1", "metadata", "q"), record("m2", "metadata", "m1", "m3")]
+    records += [record("m3", "metadata", "m4"), record("m4", "metadata", "m3")]
+    records += [record("r2", "response", "n1"), record("r3", "response", "n5")]
+    records += [record(f"n{i}", "metadata", f"n{min(i + 1, 5)}") for i in range(1, 6)]
+    records += [record("x", "metadata", "y"), record("y", "metadata", "x")]
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    captures = assemble_captures(read_records(spark, tmp_path))
+    expected = [
+        ("r1", ["m1", "m2", "m3", "m4"], 6),
+        ("r2", ["n1", "n2", "n3"], 4),
+        ("r3", ["n4", "n5"], 3),
+        ("x", ["x"], 1),
+        ("y", ["y"], 1),
+    ]
+    assert_same_rows(captures.select("capture_id", "metadata.record_id", "n_records"), expected)
+
+
 @pytest.mark.parametrize(
     "content",
     [record("r", "response")[:-5], gzip.compress(record("r", "response"))[:-12], b"not an archive"],
