@@ -39,6 +39,17 @@ class Moments(NamedTuple):
     def varies(self) -> np.ndarray:
         return np.diag(self.scatter) > self.n * np.square(_FLAT * self.mean)
 
+    @property
+    def norm(self) -> np.ndarray:
+        """The root of each variable's sum of squares; 1 for a constant."""
+        return np.sqrt(np.where(self.varies, np.diag(self.scatter), 1))
+
+    @property
+    def correlations(self) -> np.ndarray:
+        """A constant correlates with nothing, not even with itself."""
+        norm, varies = self.norm, self.varies
+        return self.scatter / np.outer(norm, norm) * np.outer(varies, varies)
+
 
 NO_ROWS = Moments(0, np.zeros(0), np.zeros((0, 0)))
 
@@ -53,6 +64,20 @@ class Fit:
     sst: float
     # Variance of each coefficient per unit of error variance; None if the terms are dependent.
     unit_variances: tuple[float, ...] | None
+    # The means of the features and the target, and their scatter matrix row after row.
+    means: tuple[float, ...]
+    scatter: tuple[float, ...]
+
+    @property
+    def moments(self) -> Moments:
+        scatter = np.reshape(self.scatter, (len(self.means), -1))
+        return Moments(self.n, np.array(self.means), scatter)
+
+    @property
+    def whitening(self) -> np.ndarray:
+        """Turns centred features into uncorrelated scores whose squares sum to 1 over the rows."""
+        moments = self.moments
+        return _whitening(moments.correlations) / moments.norm[:-1, None]
 
     @property
     def freedom(self) -> int:
@@ -78,13 +103,8 @@ def solve(moments: Moments) -> Fit:
 
     Constant and dependent features get the shortest solution.
     """
-    n, mean, varies = moments.n, moments.mean, moments.varies
-    norm = np.sqrt(np.where(varies, np.diag(moments.scatter), 1))
-    scatter = moments.scatter / np.outer(norm, norm) * np.outer(varies, varies)
-
-    strength, axes = np.linalg.eigh(scatter[:-1, :-1])
-    real = strength > _NOISE
-    whitening = axes[:, real] / np.sqrt(strength[real])
+    n, mean, norm, scatter = moments.n, moments.mean, moments.norm, moments.correlations
+    whitening = _whitening(scatter)
     explained = scatter[-1, :-1] @ whitening
     weights = whitening @ explained
     slopes = weights * norm[-1] / norm[:-1]
@@ -93,7 +113,7 @@ def solve(moments: Moments) -> Fit:
         residual = 0.0
 
     variances = None
-    if real.all():
+    if whitening.shape[1] == len(slopes):
         intercept = 1 / float(n) + np.square(mean[:-1] / norm[:-1] @ whitening).sum()
         others = np.square(whitening).sum(axis=1) / np.square(norm[:-1])
         variances = (float(intercept), *others.tolist())
@@ -103,4 +123,13 @@ def solve(moments: Moments) -> Fit:
         sse=float(residual * norm[-1] ** 2),
         sst=float(scatter[-1, -1] * norm[-1] ** 2),
         unit_variances=variances,
+        means=tuple(mean.tolist()),
+        scatter=tuple(moments.scatter.ravel().tolist()),
     )
+
+
+def _whitening(correlations: np.ndarray) -> np.ndarray:
+    """One column for each independent mix of the features, scaled to a sum of squares of 1."""
+    strength, axes = np.linalg.eigh(correlations[:-1, :-1])
+    real = strength > _NOISE
+    return axes[:, real] / np.sqrt(strength[real])

@@ -10,6 +10,7 @@ import math
 from collections.abc import Callable, Iterator
 from itertools import count
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -64,6 +65,46 @@ def student_critical(alpha: float, freedom: float) -> float:
     return high
 
 
+def fisher_tail(statistic: float, upper_freedom: float, lower_freedom: float) -> float:
+    """The chance that a ratio of two mean squares, an F variable, exceeds ``statistic``."""
+    ratio = statistic * upper_freedom / lower_freedom
+    if ratio <= 0:
+        return 1.0
+    if lower_freedom >= 1e7:
+        # Bartlett's approximation, where log-gamma differences would lose digits.
+        scaled = (lower_freedom + upper_freedom / 2 - 1) * math.log1p(ratio)
+        return chi_square_tail(scaled, upper_freedom)
+    a, b, x, rest = lower_freedom / 2, upper_freedom / 2, 1 / (1 + ratio), ratio / (1 + ratio)
+    if x < (a + 1) / (a + b + 2):
+        return _floored(_incomplete_beta(a, b, x, rest))
+    return 1 - _incomplete_beta(b, a, rest, x)
+
+
+def hypergeometric_tail(hits: float, draws: float, marked: float, total: float) -> float:
+    """The chance of at least ``hits`` marked items among ``draws`` taken without replacement."""
+    hits, draws, marked, total = map(int, (hits, draws, marked, total))
+    if hits <= max(0, draws + marked - total):
+        return 1.0
+    if hits > min(draws, marked):
+        return 0.0
+    if hits * total <= draws * marked:
+        return 1 - hypergeometric_tail(draws - hits + 1, draws, total - marked, total)
+
+    # Beyond the mean the terms only fall, so they are added until they no longer count.
+    series, term, first, last = 1.0, 1.0, hits, min(draws, marked)
+    while first < last and term > series * _EPSILON:
+        k = np.arange(first, min(last, 2 * first - hits + 64), dtype=float)
+        ratios = (marked - k) * (draws - k) / ((k + 1) * (total - marked - draws + k + 1))
+        terms = term * np.cumprod(ratios)
+        series, term, first = series + terms.sum(), terms[-1], first + len(k)
+    log_first = (
+        _log_binomial_chance(hits, marked, draws, total)
+        + _log_binomial_chance(draws - hits, total - marked, draws, total)
+        - _log_binomial_chance(draws, total, draws, total)
+    )
+    return _floored(math.exp(log_first + math.log(series)))
+
+
 def per_row(function: Callable[[float, float], float], value: Column, freedom: Column) -> Column:
     """Apply one of the functions above to columns; null without a value or any freedom."""
 
@@ -75,6 +116,26 @@ def per_row(function: Callable[[float, float], float], value: Column, freedom: C
     return F.pandas_udf(apply, T.DoubleType())(value, freedom)
 
 
+def _log_binomial_chance(hits: int, trials: int, part: int, whole: int) -> float:
+    """The logarithm of the chance of ``hits`` at a rate of ``part / whole`` (Loader, 2000).
+
+    The large parts of the factorials cancel in the formula, so billions of trials lose no digits.
+    """
+    result = _log_factorial_rest(trials)
+    for seen, share in ((hits, part), (trials - hits, whole - part)):
+        if seen:
+            excess = (seen * whole - trials * share) / (trials * share)
+            result -= _log_factorial_rest(seen) + seen * math.log1p(excess)
+    return result
+
+
+def _log_factorial_rest(n: int) -> float:
+    """``log(n!) - (n * log(n) - n)``, by Stirling's series once that is exact."""
+    if n < 100:
+        return math.lgamma(n + 1) - n * math.log(n) + n
+    return math.log(2 * math.pi * n) / 2 + 1 / (12 * n) - 1 / (360 * n**3) + 1 / (1260 * n**5)
+
+
 def _incomplete_beta(a: float, b: float, x: float, rest: float) -> float:
     """The regularised incomplete beta function (DLMF 8.17.22); ``rest`` is ``1 - x``."""
 

@@ -1,9 +1,8 @@
 """Ordinary least squares with an intercept, for one model or one per group.
 
-A fit is a single aggregation: the means and covariances of its variables, combined before the
-shuffle whatever the size of a group. Each group is centred on its own means, so neither row order
-nor another group's extremes affect it. Only the small system of equations is solved with NumPy.
-Null, NaN and unreadable values count as 0, in features and target alike.
+A fit needs only the means and covariances of its variables, which Spark sums whatever the size of a
+group (see :mod:`skyreckon.operators.moments`). Only the small system of equations is solved with
+NumPy. Null, NaN and unreadable values count as 0, in features and target alike.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
-from itertools import accumulate, combinations_with_replacement
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -24,6 +23,7 @@ from skyreckon.functions.columns import quoted, require_columns
 from skyreckon.functions.least_squares import NO_ROWS, Fit, Moments, solve
 from skyreckon.functions.numbers import as_double
 from skyreckon.operators.joins import lookup
+from skyreckon.operators.moments import centred_moments
 from skyreckon.runtime import measure, small_table
 
 INTERCEPT = "const"
@@ -38,12 +38,29 @@ class LinearModel:
     target: str
     fit: Fit | None
 
+    @property
+    def terms(self) -> tuple[str, ...]:
+        return (INTERCEPT, *self.features)
+
+    @property
+    def error_variance(self) -> float | None:
+        """None unless the rows determine all coefficients and leave some freedom."""
+        fit = self.fit
+        return fit.sse / fit.freedom if fit and fit.unit_variances and fit.freedom > 0 else None
+
+    @property
+    def standard_errors(self) -> list[float]:
+        if self.error_variance is None:
+            return []
+        return [math.sqrt(unit * self.error_variance) for unit in self.fit.unit_variances]
+
     def prediction(self, df: DataFrame) -> Column:
         """The model's value for each row of ``df``."""
         if self.fit is None:
             return F.lit(None).cast("double")
         intercept, *slopes = self.fit.coefficients
-        return sum((_number(df, x) * b for x, b in zip(self.features, slopes)), F.lit(intercept))
+        terms = [model_input(df, name) * slope for name, slope in zip(self.features, slopes)]
+        return sum(terms, F.lit(intercept))
 
     def to_dict(self) -> dict:
         return asdict(self)
@@ -57,19 +74,17 @@ class LinearModel:
         return cls(tuple(saved["features"]), saved["target"], Fit(**figures) if figures else None)
 
 
-def _number(df: DataFrame, name: str) -> Column:
+def model_input(df: DataFrame, name: str) -> Column:
+    """A feature or target as every fit and prediction reads it."""
     return F.zeroifnull(as_double(df, name))
 
 
-def _moments(df: DataFrame, variables: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def _moments(
+    df: DataFrame, variables: Sequence[str], by: Sequence[str] = (), min_rows: int = 1
+) -> DataFrame:
     """Per group, the ``n``, ``means`` and ``covariances`` that :meth:`Moments.of` takes."""
     require_columns(df, [*variables, *by])
-    names = [f"_v{i}" for i in range(len(variables))]
-    numbers = df.select(*by, *[_number(df, v).alias(name) for v, name in zip(variables, names)])
-    means = ", ".join(f"avg({name})" for name in names)
-    pairs = ", ".join(f"covar_pop({a}, {b})" for a, b in combinations_with_replacement(names, 2))
-    figures = ("count(1) AS n", f"array({means}) AS means", f"array({pairs}) AS covariances")
-    return numbers.groupBy(*by).agg(*map(F.expr, figures))
+    return centred_moments(df, [model_input(df, name) for name in variables], by, min_rows)
 
 
 def _each(groups: pd.DataFrame) -> list[Moments]:
@@ -78,14 +93,14 @@ def _each(groups: pd.DataFrame) -> list[Moments]:
 
 def ols_fit(df: DataFrame, features: Sequence[str], target: str) -> LinearModel:
     """Fit ``target`` on ``features``. Dependent features get one of the equally good solutions."""
-    (totals,) = _moments(df, [*features, target]).collect()
-    return LinearModel(tuple(features), target, solve(Moments.of(*totals)) if totals.n else None)
+    totals = _moments(df, [*features, target]).first()
+    return LinearModel(tuple(features), target, solve(Moments.of(*totals)) if totals else None)
 
 
 def ols_coefficients(spark: SparkSession, model: LinearModel) -> DataFrame:
     """One row per term, each repeating the fit's ``n``, ``r2`` and ``r2_adj``."""
     fit = model.fit
-    terms = zip((INTERCEPT, *model.features), fit.coefficients) if fit else ()
+    terms = zip(model.terms, fit.coefficients) if fit else ()
     rows = [(term, value, fit.n, fit.r2, fit.r2_adj) for term, value in terms]
     schema = "term string, coefficient double, n bigint, r2 double, r2_adj double"
     return small_table(spark, rows, schema)
@@ -101,20 +116,52 @@ def ols_metrics(spark: SparkSession, model: LinearModel) -> DataFrame:
 
 def ols_inference(spark: SparkSession, model: LinearModel, alpha: float = 0.05) -> DataFrame:
     """Classical errors, tests and intervals per term; no rows if they are not determined."""
-    fit, rows = model.fit, []
-    if fit and fit.unit_variances and fit.freedom > 0:
-        critical = tails.student_critical(alpha, fit.freedom)
-        terms = zip((INTERCEPT, *model.features), fit.coefficients, fit.unit_variances)
-        for term, value, variance in terms:
-            error = (variance * fit.sse / fit.freedom) ** 0.5
+    return coefficient_tests(spark, model, model.standard_errors, alpha)
+
+
+def coefficient_tests(
+    spark: SparkSession,
+    model: LinearModel,
+    errors: Sequence[float],
+    alpha: float,
+    freedom: int | None = None,
+) -> DataFrame:
+    """A t-test and an interval for each term that has one of these standard ``errors``."""
+    rows = []
+    if errors:
+        freedom = freedom or model.fit.freedom
+        critical = tails.student_critical(alpha, freedom)
+        for term, value, error in zip(model.terms, model.fit.coefficients, errors):
             t = value / error if error else None
-            p = tails.student_tail(t, fit.freedom) if error else None
+            p = tails.student_tail(t, freedom) if error else None
             margin = critical * error
             rows.append((term, value, error, t, p, value - margin, value + margin))
     figures = ("estimate", "std_error", "t_value", "p_value", "ci_lower", "ci_upper")
     return small_table(spark, rows, "term string, " + ", ".join(f"{f} double" for f in figures))
 
 
+def ols_feature_report(spark: SparkSession, model: LinearModel) -> DataFrame:
+    """What each feature is worth, from the fit's own moments; no rows for dependent features.
+
+    ``standardized`` is the coefficient in standard deviations of feature and target, ``vif`` the
+    factor by which the other features inflate its variance, ``r2_alone`` what the feature explains
+    by itself, and ``r2_lost`` what the model would lose without it.
+    """
+    fit, rows = model.fit, []
+    if fit and fit.unit_variances and fit.sst:
+        norm, with_target = fit.moments.norm, fit.moments.correlations[-1, :-1]
+        slopes, variances = np.array(fit.coefficients[1:]), np.array(fit.unit_variances[1:])
+        rows = zip(
+            model.features,
+            slopes * norm[:-1] / norm[-1],
+            variances * np.square(norm[:-1]),
+            np.square(with_target),
+            np.square(slopes) / variances / fit.sst,
+        )
+    schema = "feature string, standardized double, vif double, r2_alone double, r2_lost double"
+    return small_table(spark, rows, schema)
+
+
 def ols_predict(df: DataFrame, model: LinearModel) -> DataFrame:
     """Add ``pred_<target>``; the row's own columns keep their nulls."""
     return df.withColumn(f"pred_{model.target}", model.prediction(df))
@@ -124,9 +171,9 @@ def ols_diagnostics(
     df: DataFrame, model: LinearModel, variables: Sequence[str], keep: Sequence[str] = ()
 ) -> DataFrame:
     """Each row's ``actual`` and ``prediction`` against each variable's value, for plotting."""
-    cells = [part for name in variables for part in (F.lit(name), _number(df, name))]
+    cells = [part for name in variables for part in (F.lit(name), model_input(df, name))]
     paired = df.withColumns(
-        {"actual": _number(df, model.target), "prediction": model.prediction(df)}
+        {"actual": model_input(df, model.target), "prediction": model.prediction(df)}
     )
     pairs = F.stack(F.lit(len(variables)), *cells).alias("variable", "value")
     return paired.select(*keep, pairs, "actual", "prediction")
@@ -146,7 +193,7 @@ def ols_by_group(
     df: DataFrame, features: Sequence[str], target: str, group: str, min_rows: int
 ) -> DataFrame:
     """One fit per non-null group of at least ``min_rows`` rows, solved on the executors."""
-    groups = _moments(df.where(F.isnotnull(group)), [*features, target], [group])
+    groups = _moments(df.where(F.isnotnull(group)), [*features, target], [group], min_rows)
     figures = ["r2", "rmse", "intercept", *[f"b_{name}" for name in features]]
 
     def fit_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -157,11 +204,11 @@ def ols_by_group(
 
     key = f"{quoted(group)} {df.schema[group].dataType.simpleString()}"
     schema = ", ".join([key, "n bigint", *[f"{quoted(name)} double" for name in figures]])
-    return groups.where(f"n >= {min_rows}").mapInPandas(fit_each, schema)
+    return groups.mapInPandas(fit_each, schema)
 
 
 def ols_holdout(df: DataFrame, features: Sequence[str], target: str, fold: str) -> DataFrame:
-    """Cross-validate by predicting each fold from all the others, in two scans for all folds.
+    """Cross-validate by predicting each fold from all the others, in three scans for all folds.
 
     The errors are null for a fold whose training rows do not determine the coefficients.
     """
@@ -169,8 +216,8 @@ def ols_holdout(df: DataFrame, features: Sequence[str], target: str, fold: str)
     models = _models_without_each(_moments(df, [*features, target], [fold]), fold)
     used = df.selectExpr(*map(quoted, dict.fromkeys([fold, *features, target])))
     scored = lookup(used, models, [fold], "inner")
-    terms = [_number(df, name) * F.expr(f"_b[{i}]") for i, name in enumerate(features, start=1)]
-    error = sum(terms, F.expr("_b[0]")) - _number(df, target)
+    terms = [model_input(df, name) * F.expr(f"_b[{i}]") for i, name in enumerate(features, 1)]
+    error = sum(terms, F.expr("_b[0]")) - model_input(df, target)
     return (
         scored.select(fold, "n_train", "_sst", error.alias("error"))
         .groupBy(fold, "n_train")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyreckon import aviation
 from skyreckon.functions.columns import require_columns
-from skyreckon.operators import regression
+from skyreckon.operators import regression, residuals
 from skyreckon.operators.filters import filter_caps
 from skyreckon.operators.regression import LinearModel
 from skyreckon.plans.outputs import JobResult, write_outputs
@@ -17,6 +17,7 @@ from skyreckon.sources.tables import Source, load_records
 
 TARGET = "inj_total"
 PLOTTED = (TARGET, "vis_sm", "wind_vel_kts", "total_seats")
+_SHOWN = ("record_no", "ev_id", *aviation.REGRESSION_FEATURES, TARGET)
 
 
 def run(
@@ -41,6 +42,33 @@ def run(
     return JobResult(coefficients, predictions)
 
 
+def diagnose(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str,
+    caps: Mapping[str, float] = aviation.REGRESSION_CAPS,
+    cluster: str | None = None,
+) -> JobResult:
+    """Fit as :func:`run` does, and write what is needed to judge the model.
+
+    The outputs are its ``metrics``, what its ``features`` are worth, ``classical`` and ``robust``
+    inference, the ``tests`` of its assumptions, which are also the result's table, and the
+    ``intervals`` and ``influence`` of each record. Records of one ``cluster`` may err together.
+    """
+    kept, model = fit(load_records(spark, source), caps)
+    shown = kept.select(*[name for name in _SHOWN if name in kept.columns])
+    outputs = {
+        "metrics": regression.ols_metrics(spark, model),
+        "features": regression.ols_feature_report(spark, model).coalesce(1),
+        "classical": regression.ols_inference(spark, model).coalesce(1),
+        "robust": lambda: residuals.ols_robust_inference(kept, model, cluster).coalesce(1),
+        "tests": lambda: residuals.ols_tests(kept, model).coalesce(1),
+        "intervals": residuals.ols_intervals(shown, model),
+        "influence": residuals.ols_influence(shown, model),
+    }
+    return JobResult(write_outputs(spark, out_dir, outputs)("tests"), kept)
+
+
 def fit(records: DataFrame, caps: Mapping[str, float]) -> tuple[DataFrame, LinearModel]:
     """The plausible records, and the model fitted to them."""
     require_columns(records, [TARGET], "The regression has no target: its input")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyreckon.aviation import CAPS, REGRESSION_CAPS, REGRESSION_FEATURES
-from skyreckon.operators import regression
+from skyreckon.operators import regression, residuals
 from skyreckon.operators.filters import filter_caps
 from skyreckon.plans import injury_model
 from skyreckon.plans.injury_model import PLOTTED, TARGET
@@ -64,6 +64,38 @@ def regression_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.errors_by_value(prediction_pairs(spark, data_dir))
 
 
+def regression_feature_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feature adds to the regression, and how much of it the others already say."""
+    _, model = injury_model.fit(read_records(spark, data_dir), CAPS)
+    return regression.ols_feature_report(spark, model)
+
+
+def regression_assumption_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the diagnosis job, and return its tests of effect, linearity, variance and normality."""
+    out_dir = scratch_folder(spark, "diagnosis")
+    return injury_model.diagnose(spark, read_records(spark, data_dir), out_dir, CAPS).table
+
+
+def regression_robust_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inference that allows for errors of unequal size, shared by the records of one event."""
+    kept, model = injury_model.fit(read_records(spark, data_dir), CAPS)
+    return residuals.ols_robust_inference(kept, model, cluster="ev_id")
+
+
+def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plausible record's prediction, with 95% intervals for its mean and for the record."""
+    kept, model = injury_model.fit(read_records(spark, data_dir), CAPS)
+    ends = ("mean_lower", "mean_upper", "obs_lower", "obs_upper")
+    return residuals.ols_intervals(kept, model).select("record_no", f"pred_{TARGET}", *ends)
+
+
+def record_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual each plausible record is, and how far leaving it out would move the model."""
+    kept, model = injury_model.fit(read_records(spark, data_dir), CAPS)
+    figures = ("residual", "leverage", "studentized", "cooks_distance")
+    return residuals.ols_influence(kept, model).select("record_no", *figures)
+
+
 def regression_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
     """A model of its own for every make with at least 30 plausible records."""
     kept = filter_caps(read_records(spark, data_dir), CAPS)

@@ -40,6 +40,24 @@ def student_critical(freedom: int) -> float:
     return high
 
 
+def fisher_tail(statistic: float, upper: int, lower: int) -> float:
+    """Simpson's rule, after substituting F = lower / upper * tan(angle) ** 2."""
+    start = math.atan((statistic * upper / lower) ** 0.5)
+    angles, step = np.linspace(start, math.pi / 2, 400_001, retstep=True)
+    log_beta = math.lgamma(upper / 2) + math.lgamma(lower / 2) - math.lgamma((upper + lower) / 2)
+    y = np.sin(angles) ** (upper - 1) * np.cos(angles) ** (lower - 1)
+    area = step / 3 * (y[0] + 4 * y[1::2].sum() + 2 * y[2:-1:2].sum() + y[-1])
+    p = float(2 * area / math.exp(log_beta))
+    return p if p >= 1e-300 else 0.0
+
+
+def hypergeometric_tail(hits: int, draws: int, marked: int, total: int) -> float:
+    """By counting the draws, in whole numbers."""
+    ways = [math.comb(marked, k) * math.comb(total - marked, draws - k) for k in range(draws + 1)]
+    p = sum(ways[hits:]) / sum(ways)
+    return p if p >= 1e-300 else 0.0
+
+
 def kruskal(values: pd.Series, groups: pd.Series) -> dict:
     sizes = values.groupby(groups).count()
     values = values[groups.notna()].dropna()
@@ -74,6 +92,36 @@ def target(records: pd.DataFrame) -> np.ndarray:
     return records.inj_total.fillna(0).to_numpy(float)
 
 
+def residuals_of(x: np.ndarray, y) -> np.ndarray:
+    x, y = x / np.linalg.norm(x, axis=0), np.asarray(y)
+    return y - x @ np.linalg.lstsq(x, y)[0]
+
+
+def clustered_errors(x: np.ndarray, y, clusters: pd.Series) -> tuple[np.ndarray, int]:
+    """The sandwich's standard errors, and the number of clusters."""
+    keys = [f"row {row}" if pd.isna(key) else key for row, key in enumerate(clusters)]
+    pulls = pd.DataFrame((np.linalg.pinv(x) * residuals_of(x, y)).T).groupby(np.array(keys)).sum()
+    correction = len(pulls) / (len(pulls) - 1) * (len(x) - 1) / (len(x) - x.shape[1])
+    return np.sqrt(correction * np.square(pulls.to_numpy()).sum(axis=0)), len(pulls)
+
+
+def assumption_tests(x: np.ndarray, y) -> list[tuple]:
+    (n, terms), y = x.shape, np.asarray(y)
+    errors = residuals_of(x, y)
+    sse, fitted, z = errors @ errors, y - errors, errors / errors.std()
+    effect = (n * y.var() - sse) / (terms - 1) / (sse / (n - terms))
+    curved = np.square(residuals_of(np.column_stack([x, fitted**2, fitted**3]), y)).sum()
+    bend = (sse - curved) / 2 / (curved / (n - terms - 2))
+    spread = n * (1 - residuals_of(x, errors**2).var() / np.var(errors**2))
+    shape = n / 6 * (np.mean(z**3) ** 2 + (np.mean(z**4) - 3) ** 2 / 4)
+    return [
+        ("no_effect", float(effect), terms - 1, fisher_tail(effect, terms - 1, n - terms)),
+        ("linearity", float(bend), 2, fisher_tail(bend, 2, n - terms - 2)),
+        ("equal_variance", float(spread), terms - 1, chi_square_tail(spread, terms - 1)),
+        ("normal_errors", float(shape), 2, chi_square_tail(shape, 2)),
+    ]
+
+
 def least_squares(records: pd.DataFrame) -> np.ndarray:
     return np.linalg.lstsq(design(records), target(records))[0]
 

@@ -5,6 +5,7 @@ import pytest
 from skyreckon.aviation import AIRCRAFT_FEATURES, CAPS, REGRESSION_CAPS, REGRESSION_FEATURES
 from skyreckon.operators.regression import ols_holdout
 from skyreckon.queries import modelling, streams
+from tests import brute_force
 from tests.brute_force import design, inference, least_squares, target, within_caps
 from tests.support import assert_same_rows, checks, generated
 
@@ -53,6 +54,30 @@ def test_inference(tables):
     assert_same_rows(tables.arrow(modelling.regression_inference), expected, rel=1e-7, margin=0)
 
 
+@checks(modelling.regression_assumption_tests, modelling.regression_robust_inference)
+def test_assumptions_and_errors_shared_within_events(tables):
+    kept = within_caps(tables.records, CAPS)
+    tests = brute_force.assumption_tests(design(kept), target(kept))
+    assert_same_rows(tables.arrow(modelling.regression_assumption_tests), tests, 1e-6, margin=0)
+    errors, clusters = brute_force.clustered_errors(design(kept), target(kept), kept.ev_id)
+    found = tables.result(modelling.regression_robust_inference)
+    assert list(found.term) == list(TERMS) and list(found.std_error) == pytest.approx(list(errors))
+    freedom = min(clusters - 1, len(kept) - len(TERMS))
+    chances = [brute_force.student_tail(t, freedom) for t in least_squares(kept) / errors]
+    assert list(found.p_value) == pytest.approx(chances)
+
+
+@checks(modelling.prediction_intervals)
+def test_intervals(tables):
+    kept = predicted(tables.records, CAPS)
+    leverage, freedom = np.square(np.linalg.qr(design(kept))[0]).sum(axis=1), len(kept) - len(TERMS)
+    variance = np.square(target(kept) - kept.pred_inj_total).sum() / freedom
+    margins = brute_force.student_critical(freedom) * np.sqrt(variance * (leverage + [[0], [1]]))
+    ends = [kept.pred_inj_total + side * margin for margin in margins for side in (-1, 1)]
+    expected = zip(kept.record_no, kept.pred_inj_total, *ends)
+    assert_same_rows(tables.arrow(modelling.prediction_intervals), expected, margin=1e-7)
+
+
 @checks(modelling.prediction_pairs, modelling.regression_diagnostics)
 def test_diagnostics(tables):
     kept = predicted(tables.records, CAPS).fillna({"inj_total": 0})

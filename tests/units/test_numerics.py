@@ -35,6 +35,31 @@ def test_student_critical_values_match_the_printed_tables():
         assert tails.student_critical(0.05, freedom) == pytest.approx(value, abs=1e-6)
 
 
+@pytest.mark.parametrize(("upper", "lower"), [(1, 1), (2, 9), (6, 1000), (7, 9_999_999), (7, 10**7)])
+def test_fisher_tail_agrees_with_the_integral(upper, lower):
+    for statistic in (0, 1e-3, 0.8, 1.5, 4, 60):
+        expected = brute_force.fisher_tail(statistic, upper, lower)
+        assert tails.fisher_tail(statistic, upper, lower) == pytest.approx(expected, 1e-4, 0)
+
+
+@repeatable
+@given(st.lists(st.integers(0, 8) | st.integers(0, 600), min_size=4, max_size=4))
+def test_hypergeometric_tail_agrees_with_counting(cells):
+    hits, misses, marked_left, _ = cells
+    table = hits, hits + misses, hits + marked_left, sum(cells)
+    expected = brute_force.hypergeometric_tail(*table)
+    assert tails.hypergeometric_tail(*table) == pytest.approx(expected, 1e-10, 0)
+
+
+def test_hypergeometric_tail_keeps_its_digits_among_a_trillion_items():
+    for hits in (1, 40, 41, 90, 200):
+        table = hits, 200, 2 * 10**11, 10**12
+        expected = brute_force.hypergeometric_tail(*table)
+        assert tails.hypergeometric_tail(*table) == pytest.approx(expected, 1e-10, 0)
+    majority = tails.hypergeometric_tail(10**10 + 1, 2 * 10**10 + 1, 5 * 10**11, 10**12)
+    assert majority == pytest.approx(0.5, 1e-9)
+
+
 def test_known_results_far_in_the_tails():
     assert tails.chi_square_tail(618.997019791184, 1) == pytest.approx(1.2356685e-136, 1e-7, 0)
     assert tails.student_tail(-4.425435, 209) == pytest.approx(1.549152e-05, 1e-5, 0)
