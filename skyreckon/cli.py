@@ -19,6 +19,8 @@ from skyreckon.plans import (
     clusters,
     descriptive,
     exchange,
+    fatal_causes,
+    fill_quality,
     forecast,
     injury_model,
     intake,
@@ -100,6 +102,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--tables", nargs="+", default=aviation.SOURCE_TABLES)
     job("master", master.run, "build the master table", _EXPORTS)
     job("refresh", revisions.run, "apply event updates to a stored master", _TABLES)
+    job("fill-errors", fill_quality.run, "measure the errors of the master's fills", _TABLES)
     job("load", _load, "store CSV records as a typed table", "CSV with month-first dates")
     job("intake", intake.run, "number, type and code a master CSV for the analyses", _MASTER_CSV)
     job("correlate", associations.correlate, "correlate every two measures")
@@ -109,14 +112,17 @@ def build_parser() -> argparse.ArgumentParser:
     tests = job("rank-tests", rank_tests.run, "test which measures differ between groups")
     tests.add_argument("--group", default="ev_type")
     regress = job("regress", injury_model.run, "model the number of persons involved")
-    regress.add_argument(
-        "--master-caps",
-        dest="caps",
-        action="store_const",
-        const=aviation.CAPS,
-        default=aviation.REGRESSION_CAPS,
-        help="drop records by the master table's four caps",
-    )
+    diagnose = job("diagnose", injury_model.diagnose, "show how far that model can be trusted")
+    diagnose.add_argument("--cluster", help="a column, such as ev_id, whose records err together")
+    for command in (regress, diagnose):
+        command.add_argument(
+            "--master-caps",
+            dest="caps",
+            action="store_const",
+            const=aviation.CAPS,
+            default=aviation.REGRESSION_CAPS,
+            help="drop records by the master table's four caps",
+        )
     classify = job("classify", classifier.run, "tell accidents from incidents")
     classify.add_argument("-k", type=int, default=classifier.NEIGHBOURS, help="neighbours")
     cluster = job("cluster", clusters.run, "group events by k-means")
@@ -125,11 +131,12 @@ def build_parser() -> argparse.ArgumentParser:
     trend = job("forecast", forecast.run, "forecast the monthly number of events")
     trend.add_argument("--horizon", type=int, default=forecast.HORIZON, help="months")
     terms = job("terms", narratives.run, "count the words and word pairs of the narratives")
+    causes = job("fatal-causes", fatal_causes.run, "find the terms that go with fatal events")
     whole = job("study", study.run, "run or resume the master and all analyses", _EXPORTS)
     whole.add_argument("--stop-after", choices=[study.MASTER_STAGE, *study.analyses()])
     stream = job("stream", _catch_up, "take in the files that arrived since the last run", _INBOX)
     stream.add_argument("--keep", required=True, choices=_STREAMS, help="what to keep current")
-    for command in (terms, whole):
+    for command in (terms, causes, whole):
         command.add_argument("--stop-words", type=_word_list, help="a text file of words to skip")
     return parser
 

@@ -143,10 +143,6 @@ def fit_bounded_median(
 
     The repair is the median of the group's values up to that bound, or else the lesser of the
     overall median and the bound.
-
-    Joining every bound to all values below it would be quadratic within a group. Instead, bounds
-    are sorted in among the values, which tells how many values each one admits; the median of
-    those sits at a known position of the sorted group, which an equi-join finds.
     """
     value, limit = as_double(df, column), F.col(bound)
     kept = F.when(value <= limit, value)
@@ -158,12 +154,33 @@ def fit_bounded_median(
         .groupBy(group, "value")
         .agg(F.expr("sum(freq) AS freq"), F.expr("bool_or(freq = 0) AS is_bound"))
     )
-    placed = running_totals(counts, [group], ["value"], "freq")
-    key = quoted(group)
-    middles = placed.where("is_bound AND before + tied > 0").selectExpr(
-        key,
-        "value AS _bound",
-        "explode(array((before + tied - 1) div 2, (before + tied) div 2)) AS position",
+    medians = (
+        values_within_bounds(counts, group, ["(_n - 1) div 2", "_n div 2"])
+        .groupBy(group, F.col("_bound").cast(df.schema[bound].dataType).alias(bound))
+        .agg(F.expr("avg(value) AS _fill"))
+    )
+    overall = _overall_median(counts.reduced(counts.frame.where("freq > 0")))
+    fallback = F.when(overall > limit, limit).otherwise(overall)
+    return GroupFill(df, column, [group, bound], measure(medians), kept, fallback)
+
+
+def values_within_bounds(
+    counts: DataFrame | Measured, group: str, positions: Sequence[str]
+) -> DataFrame:
+    """For each ``_bound``, the ``value`` at some positions among the ``_n`` values up to it.
+
+    ``counts`` has the ``freq`` of each ``value`` in a group, and says which of them ``is_bound``.
+    Positions count from 0, and are SQL in terms of ``_n``.
+
+    Joining every bound to all values below it would be quadratic within a group. Instead, bounds
+    are sorted in among the values, which tells how many values each one admits; the value wanted
+    sits at a known position of the sorted group, which an equi-join finds.
+    """
+    placed, key = running_totals(counts, [group], ["value"], "freq"), quoted(group)
+    wanted = (
+        placed.where("is_bound AND before + tied > 0")
+        .selectExpr(key, "value AS _bound", "before + tied AS _n")
+        .selectExpr("*", f"explode(array({', '.join(positions)})) AS position")
     )
     holders = placed.where("tied > 0").selectExpr(
         key,
@@ -172,16 +189,12 @@ def fit_bounded_median(
         "before + tied - 1 AS last",
         f"explode(sequence(before div {_BLOCK}, (before + tied - 1) div {_BLOCK})) AS block",
     )
-    medians = (
-        middles.withColumn("block", F.expr(f"position div {_BLOCK}"))
+    return (
+        wanted.withColumn("block", F.expr(f"position div {_BLOCK}"))
         .join(holders, [group, "block"])
         .where("position BETWEEN first AND last")
-        .groupBy(group, F.col("_bound").cast(df.schema[bound].dataType).alias(bound))
-        .agg(F.expr("avg(value) AS _fill"))
+        .select(group, "_bound", "_n", "value")
     )
-    overall = _overall_median(counts.reduced(counts.frame.where("freq > 0")))
-    fallback = F.when(overall > limit, limit).otherwise(overall)
-    return GroupFill(df, column, [group, bound], measure(medians), kept, fallback)
 
 
 def _weight(column: str | None) -> Column:

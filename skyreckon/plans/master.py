@@ -15,8 +15,8 @@ from skyreckon import aviation
 from skyreckon.functions.columns import ddl, require_columns
 from skyreckon.operators import filters, impute
 from skyreckon.operators.children import child_totals, first_non_null
-from skyreckon.operators.joins import enrich_left, join_fanout
-from skyreckon.operators.normalize import coerce_types, uppercase_labels
+from skyreckon.operators.joins import enrich_left, join_fanout, lookup
+from skyreckon.operators.normalize import coerce_types, parse_dates, uppercase_labels
 from skyreckon.plans.events import clean_events
 from skyreckon.runtime import concurrently, stage_columns
 from skyreckon.sources import csv_files
@@ -24,6 +24,8 @@ from skyreckon.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+# The engines of a model of which no aircraft states any.
+DEFAULT_ENGINES = 1.0
 # The columns that are read from each source table, and those of them that may be absent.
 _USED = {
     "raw_events": aviation.EVENTS,
@@ -172,13 +174,20 @@ def identify_aircraft(rows: DataFrame) -> DataFrame:
     return uppercase_labels(filters.drop_nulls(rows, names), names)
 
 
+def date_aircraft(aircraft: DataFrame, raw_events: DataFrame) -> DataFrame:
+    """The aircraft whose event has a real date, with its ``ev_year``."""
+    dated = parse_dates(raw_events, "ev_date", aviation.EVENT_DATE_FORMATS, year="ev_year")
+    joined = lookup(aircraft, dated.select("ev_id", "ev_year"), ["ev_id"], "inner")
+    return joined.where("ev_year IS NOT NULL")
+
+
 def fill_damage(rows: DataFrame) -> DataFrame:
     """Take missing damage to be minor if nobody was counted, and else substantial."""
     return impute.impute_by_rule(rows, "damage", [(F.expr("inj_total = 0"), "MINR")], "SUBS")
 
 
 def engine_fill(rows: DataFrame, weight: str | None = None) -> impute.GroupFill:
-    return impute.fit_group_mode(rows, "num_eng", "acft_model", 1.0, weight)
+    return impute.fit_group_mode(rows, "num_eng", "acft_model", DEFAULT_ENGINES, weight)
 
 
 def seat_fill(rows: DataFrame, weight: str | None = None) -> impute.GroupFill:

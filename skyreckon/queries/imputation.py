@@ -10,8 +10,8 @@ from skyreckon.functions.dates import minutes_to_clock
 from skyreckon.operators import impute, normalize
 from skyreckon.operators.filters import drop_nulls
 from skyreckon.operators.joins import lookup
-from skyreckon.plans import events, master
-from skyreckon.runtime import stage
+from skyreckon.plans import events, fill_quality, master
+from skyreckon.runtime import scratch_folder, stage
 from skyreckon.sources.tables import read_records, read_table
 
 _MODE_ORIGINS = ("given", "model", "default")
@@ -69,19 +69,21 @@ def filled_seats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repaired_build_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The build year of every identified aircraft of a dated event, never later than the event."""
-    raw = read_table(spark, data_dir, "raw_events")
-    dated = normalize.parse_dates(raw, "ev_date", aviation.EVENT_DATE_FORMATS, year="ev_year")
     aircraft = stage(
         master.identify_aircraft(read_table(spark, data_dir, "raw_aircraft"))
         .select("row_no", "ev_id", "acft_model", "acft_year")
-        .transform(lookup, dated.select("ev_id", "ev_year"), ["ev_id"], "inner")
-        .where("ev_year IS NOT NULL")
+        .transform(master.date_aircraft, read_table(spark, data_dir, "raw_events"))
         .transform(normalize.coerce_types, {"acft_year": "double"})
         .select("row_no", "acft_model", "ev_year", "acft_year")
     )
     return master.build_year_fill(aircraft).transform(aircraft, "origin", _MEDIAN_ORIGINS)
 
 
+def imputation_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the job that hides and refills every known weather and aircraft value in turn."""
+    return fill_quality.run(spark, data_dir, scratch_folder(spark, "fill-quality"))
+
+
 def archive_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's injury fields and narrative, with the master table's fixed defaults."""
     defaults = {

@@ -73,9 +73,43 @@ SELECT row_no, acft_model, num_eng, origin FROM ({engines_filled(f"({NORMALIZED_
 FILLED_SEATS = f"""
 SELECT row_no, acft_model, total_seats, origin FROM ({seats_filled(f"({NORMALIZED_AIRCRAFT})")})"""
 
-REPAIRED_BUILD_YEARS = years_filled(f"""(
+_DATED_AIRCRAFT = f"""(
     SELECT row_no, acft_model, ev_year, acft_year
-    FROM ({NORMALIZED_AIRCRAFT}) JOIN ({EVENT_DATES}) USING (ev_id) WHERE ev_year IS NOT NULL)""")
+    FROM ({NORMALIZED_AIRCRAFT}) JOIN ({EVENT_DATES}) USING (ev_id) WHERE ev_year IS NOT NULL)"""
+
+REPAIRED_BUILD_YEARS = years_filled(_DATED_AIRCRAFT)
+
+
+def _refill_errors(rows: str, column: str, refill: str, kept: str = "value IS NOT NULL") -> str:
+    return f"""
+    WITH known AS MATERIALIZED (
+        SELECT *, row_number() OVER () AS id, {real(column)} AS value FROM {rows}
+    )
+    SELECT '{column}' AS column_name, count(*) FILTER (kept IS NOT TRUE) AS gaps,
+        count(miss) AS trials, avg(miss) AS bias, avg(abs(miss)) AS mae,
+        sqrt(avg(miss * miss)) AS rmse
+    FROM (SELECT {kept} AS kept, CASE WHEN {kept} THEN {refill} - value END AS miss FROM known own)"""
+
+
+_OTHERS = "FROM known WHERE id != own.id AND value IS NOT NULL"
+_MEDIAN = f"SELECT median(value) {_OTHERS}"
+_MODEL_MEDIAN = f"{_MEDIAN} AND acft_model = own.acft_model"
+_MODEL_MODE = f"""SELECT value {_OTHERS} AND acft_model = own.acft_model
+    GROUP BY value ORDER BY count(*) DESC, value LIMIT 1"""
+_YEAR_REFILL = f"""coalesce(({_MODEL_MEDIAN} AND value <= own.ev_year),
+    if(({_MEDIAN}) > ev_year, ev_year, ({_MEDIAN})))"""
+_AIRCRAFT = f"({NORMALIZED_AIRCRAFT})"
+
+IMPUTATION_ERROR_REPORT = sql.union_all(
+    [
+        _refill_errors("raw_events", "vis_sm", f"({_MEDIAN})"),
+        _refill_errors("raw_events", "wind_vel_kts", f"({_MEDIAN})"),
+        _refill_errors("raw_events", "wx_temp", f"(SELECT avg(value) {_OTHERS})"),
+        _refill_errors(_AIRCRAFT, "num_eng", f"coalesce(({_MODEL_MODE}), 1)"),
+        _refill_errors(_AIRCRAFT, "total_seats", f"coalesce(({_MODEL_MEDIAN}), ({_MEDIAN}))"),
+        _refill_errors(_DATED_AIRCRAFT, "acft_year", _YEAR_REFILL, kept="value <= ev_year"),
+    ]
+)
 
 ARCHIVE_WITH_DEFAULTS = f"""
 SELECT record_no, coalesce(ev_highest_injury, 'NONE') AS ev_highest_injury,

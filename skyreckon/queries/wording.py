@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyreckon import aviation
 from skyreckon.operators import sketches, text
 from skyreckon.operators.filters import drop_nulls
-from skyreckon.plans import narratives
+from skyreckon.plans import fatal_causes, narratives
 from skyreckon.plans.narratives import TEXT, TOP_TERMS
 from skyreckon.runtime import scratch_folder, stage
 from skyreckon.sources.tables import read_records, read_stop_words, read_table
@@ -141,3 +141,9 @@ def word_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which words grow or fade: the yearly trend of the share of narratives that have them."""
     documents = _documents(spark, data_dir, "ev_date").withColumn("ev_year", F.year("ev_date"))
     return text.term_trends(documents, "ev_year").withColumnRenamed("term", "word")
+
+
+def fatal_cause_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the job that tests which words and word pairs go with fatal events."""
+    records, out_dir = read_records(spark, data_dir), scratch_folder(spark, "fatal-causes")
+    return fatal_causes.run(spark, records, out_dir, read_stop_words(spark, data_dir)).table

@@ -2,7 +2,7 @@ import pytest
 
 from skyreckon import cli
 from skyreckon.sources.stored import StoredTable
-from tests.support import assert_same_rows, break_chart, read_csv
+from tests.support import assert_same_rows, break_chart, generated, read_csv
 
 
 def test_options_reach_the_job(spark, tmp_path, capsys):
@@ -49,3 +49,13 @@ def test_missing_value_tokens_are_labels_unless_asked_otherwise(spark, tmp_path,
     (tmp_path / "in.csv").write_text("acft_make\nN/A\n")
     cli.main(["charts", str(tmp_path / "in.csv"), str(tmp_path / "out"), *option])
     assert spark.read.parquet(str(tmp_path / "out/chart=makes")).first().label == label
+
+
+def test_the_diagnosis_of_the_regression_writes_all_its_outputs(spark, tmp_path):
+    records = generated("accident_records").drop(columns=["record_no", "narr_cause"])
+    records.to_csv(tmp_path / "in.csv", index=False)
+    cli.main(["diagnose", str(tmp_path / "in.csv"), str(tmp_path / "out"), "--cluster", "ev_id"])
+    sizes = {folder.name: len(read_csv(folder)) for folder in (tmp_path / "out").iterdir()}
+    fitted = read_csv(tmp_path / "out/metrics").n[0]
+    summaries = {"metrics": 1, "features": 6, "classical": 7, "robust": 7, "tests": 4}
+    assert sizes == summaries | {"intervals": fitted, "influence": fitted}

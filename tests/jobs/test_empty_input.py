@@ -28,12 +28,15 @@ QUERIES = (
     ranking.pairwise_damage_tests,
     modelling.injury_regression,
     modelling.regression_year_holdout,
+    modelling.regression_by_make,
+    modelling.regression_assumption_tests,
     classification.nearest_events,
     clustering.location_clusters,
     clustering.cluster_count_sweep,
     forecasting.monthly_forecast,
     forecasting.seasonal_forecast,
     wording.narrative_term_report,
+    wording.fatal_cause_report,
     streams.running_location_clusters,
 )
 
