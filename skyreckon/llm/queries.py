@@ -13,7 +13,10 @@ from skyreckon.llm import (
     embedding_dedup,
     jaccard_join,
     language,
+    lexical_search,
     main_text,
+    manifest,
+    mixing,
     token_counts,
     toxicity,
     url_filter,
@@ -35,6 +38,8 @@ TOXICITY_THRESHOLD = 0.3
 CONTEXT_TOKENS = 4096
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def tokenizer_path(name: str) -> str:
@@ -134,5 +139,25 @@ def encoding_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25."""
+    documents, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    index = lexical_search.build_index(spread(documents), lexical_search.terms_of(items))
+    return lexical_search.search(index, items, k=10)
+
+
+def documents_manifest(spark: SparkSession, data_dir: str) -> manifest.Manifest:
+    """The manifest of the documents, with a tree of three children per node for each source."""
+    documents = spread(read_table(spark, data_dir, "documents"))
+    return manifest.build_manifest(documents, MANIFEST_FIELDS, arity=3)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a weighted mix as large as the corpus takes from each document."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    mix = mixing.plan_mix(spread_columnar(documents), mixing.weights_in_turn(SOURCE_WEIGHTS))
+    return mix.usage().selectExpr("id AS doc_id", "size", "source_size", "target", "taken", "source")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == fold
