@@ -84,7 +84,7 @@ def build_index(
 ) -> SearchIndex:
     """Index the whole text of every row that has an integer id.
 
-    Terms are parted by the ASCII characters that are no letters or digits, and have A-Z lower-cased.
+    Terms are parted by all ASCII characters but letters and digits, and have A-Z lower-cased.
     Summaries make an index several times as large as its postings, so name the terms that will be
     searched for as ``vocabulary`` where they are known. One that is too large to broadcast is
     ignored. Document lengths always count all terms. The last three settings only shape the work.
@@ -96,21 +96,22 @@ def build_index(
     require_columns(df, [key, text])
     if min(block_rows, segment_rows, coordinates) < 1 or k1_tenths < 0 or not 0 <= b_percent <= 100:
         raise ValueError("Sizes must be positive, k1 not negative, and b between 0 and 100 percent")
-    listed = vocabulary and measure(vocabulary.select("term"))
-    vocabulary = listed.frame if listed and fits_broadcast(listed) else None
-    wanted = vocabulary and vocabulary.toArrow()["term"].combine_chunks()
+    wanted = None
+    if vocabulary is not None and fits_broadcast(listed := measure(vocabulary.select("term"))):
+        wanted = listed.frame.toArrow()["term"].combine_chunks()
 
     texts = df.select(column(key).cast("long").alias("id"), whole_text(text).alias("text")).dropna()
     segments = texts.mapInArrow(partial(_segments, wanted, segment_rows), SEGMENT)
     totals = Observation()
-    documents = F.expr("sum(size(array_remove(lengths, 0L))) AS documents")
-    length = F.expr("sum(aggregate(lengths, 0L, (sum, one) -> sum + one)) AS terms")
+    documents = F.expr("nvl(sum(size(array_remove(lengths, 0L))), 0) AS documents")
+    length = F.expr("nvl(sum(aggregate(lengths, 0L, (sum, one) -> sum + one)), 0) AS terms")
     numbered = segments.withColumn("segment", F.monotonically_increasing_id())
     segments = stage(numbered.observe(totals, documents, length))
     saturation = Saturation(**totals.get, k1_tenths=k1_tenths, b_percent=b_percent)
 
-    terms, places = _weigh_terms(segments, saturation.documents or 0, coordinates)
+    terms, places = _weigh_terms(segments, saturation.documents, coordinates)
     blocks = segments.mapInArrow(partial(_blocks, saturation, places, block_rows), BLOCK)
+    vocabulary = None if wanted is None else listed.frame
     return SearchIndex(segments, stage_columns(blocks), terms, saturation, vocabulary)
 
 
@@ -127,8 +128,9 @@ def search(
     texts = queries.groupBy(column(key).alias("query")).agg(F.max(whole_text(text)).alias("text"))
     asked = texts.dropna().select("query", _each_term(F.col("text")))
     asked = asked.groupBy("query", "term").count()
-    if index.vocabulary and (unknown := asked.join(index.vocabulary, "term", "anti").first()):
-        raise ValueError(f"The index was built without the term {unknown.term!r}")
+    if index.vocabulary is not None:
+        if unknown := asked.join(F.broadcast(index.vocabulary), "term", "anti").first():
+            raise ValueError(f"The index was built without the term {unknown.term!r}")
     weighted = lookup(asked, index.terms, ["term"], "inner").where("weight > 0")
     weighted = measure(weighted.withColumn("weight", F.expr("weight * count")).drop("count"))
 
@@ -151,7 +153,7 @@ def _each_term(text: Column) -> Column:
 
 
 def _weigh_terms(segments: DataFrame, documents: int, width: int) -> tuple[Measured, Coordinates]:
-    """Count the documents of each term. Only the terms with a coordinate of their own are fetched."""
+    """Count each term's documents. Only the terms with a coordinate of their own are fetched."""
     counts = measure(
         segments.selectExpr("inline(arrays_zip(terms, holders)) AS (term, holders)")
         .groupBy("term")
@@ -239,7 +241,8 @@ def _score(
     """The best ``k`` documents of each visit to a segment."""
     for batch in batches:
         for row, visits in enumerate(batch["visits"]):
-            segment, (queries, vectors, rows) = Segment.from_row(batch, row), visits.values.flatten()
+            segment = Segment.from_row(batch, row)
+            queries, vectors, rows = visits.values.flatten()
             scores = segment.scores(saturation.impacts(segment), vectors, rows)
             ids, visit = segment.ids[rows.flatten()], rows.value_parent_indices().to_numpy()
             best = np.lexsort((ids, -scores, visit))[ragged.ranges(0, rows.value_lengths()) < k]

@@ -101,7 +101,8 @@ def build_manifest(
     ``page_slots`` only shapes the work.
 
     Rows without an id get no leaf. Rows that share a group and an id share a leaf, the least of
-    their digests, so exact repeats verify and a conflicting row does not. An empty table has no root.
+    their digests, so exact repeats verify and a conflicting row does not. An empty text differs
+    from a null one, a very long one is hashed whole, and an empty table has no root.
     """
     require_columns(df, [key, group, *fields])
     if not fields or not 2 <= arity <= page_slots:
@@ -191,6 +192,7 @@ def _pages(nodes: DataFrame, layout: Layout) -> DataFrame:
         .selectExpr(
             "tree",
             "page",
+            "total",
             "slice(levels, 1, size(levels) - 1) AS levels",
             "element_at(levels, -1)[0] AS digest",
         )
@@ -212,7 +214,7 @@ def _stored(pages: DataFrame) -> Measured:
 
 
 def _paths(nodes: DataFrame, pages: Measured, layout: Layout) -> DataFrame:
-    """Add to each node its recorded digest, ``leaf``, and its ``path`` through and above its page."""
+    """Add each node's recorded digest, ``leaf``, and its ``path`` through and above its page."""
     slot, steps = f"int(position % {layout.slots})", []
     for level, width in enumerate(_levels(layout.slots, layout.arity)):
         run, at = f"get(levels, {level})", f"int({slot} div {width})"

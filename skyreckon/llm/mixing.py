@@ -50,9 +50,9 @@ class Mix:
     block_tokens: int
 
     def spans(self) -> DataFrame:
-        """What each chosen block holds: from its ``offset``, ``tokens`` of a document from ``first``."""
+        """What each chosen block holds: at ``offset``, ``tokens`` of a text from its ``first``."""
         figures = ("shard", "source", "block", "offset", "id", "first", "tokens")
-        return self._pieces().where("shard IS NOT NULL").select(*figures)
+        return self._pieces().where("shard IS NOT NULL AND tokens > 0").select(*figures)
 
     def usage(self) -> DataFrame:
         """Every document with the tokens that are ``taken`` from it, repeats counted."""
@@ -73,16 +73,16 @@ class Mix:
         )
 
     def _pieces(self) -> DataFrame:
-        """Each document cut at the block borders of each pass, with the block's shard if it has one."""
+        """Each document cut at the block borders of each pass, with the block's shard, if any."""
         size = self.block_tokens
-        passes = f"coalesce(int(try_divide(bids * {size} - 1, source_size)), 0)"
+        passes = f"sequence(0, greatest(int(try_divide(bids * {size} - 1, source_size)), 0))"
         blocks = f"sequence(start div {size}, (start + greatest(size - 1, 0)) div {size})"
         inside = {
             "offset": f"greatest(start - block * {size}, 0)",
             "first": f"greatest(block * {size} - start, 0)",
         }
         return (
-            self.documents.withColumn("pass", F.expr(f"explode(sequence(0, greatest({passes}, 0)))"))
+            self.documents.withColumn("pass", F.explode(F.expr(passes)))
             .withColumn("start", F.expr("start + pass * source_size"))
             .withColumn("block", F.explode(F.expr(blocks)))
             .withColumns({name: F.expr(value) for name, value in inside.items()})
@@ -92,7 +92,7 @@ class Mix:
 
 
 def weights_in_turn(cycle: Sequence[float]) -> Column:
-    """A weight for :func:`plan_mix` that goes through ``cycle`` again and again, source by source."""
+    """A weight for :func:`plan_mix` that repeats ``cycle`` from one source to the next."""
     return F.get(F.lit(list(map(float, cycle))), (F.col("stream") % len(cycle)).cast("int"))
 
 
@@ -117,20 +117,23 @@ def plan_mix(
     No source gets more than its target rounded up to a whole block. Blocks have ``block_tokens``
     tokens, or fewer if the mix would else have under ``min_blocks``, too few to meet its targets.
 
-    The plan depends on the seed, not on the order or partitioning of the rows. Equal quotients go to
-    the source that sorts first, and null is a source like any other. Null and empty texts have size
-    0, and a very long one lies in many blocks, which are chosen one by one. Rows without an id are
-    left out, rows that share one count once, as the largest, and an empty table gives an empty mix.
+    The plan depends on the seed, not on the order or partitioning of the rows. Equal quotients go
+    to the source that sorts first, and null is a source like any other. Null and empty texts have
+    size 0, and a very long one lies in many blocks, which are chosen one by one. Rows without an id
+    are left out, and rows that share one count once, as the largest. Other columns play no part,
+    and an empty table gives an empty mix.
     """
     require_columns(df, [key, source, text])
     if min(block_tokens, min_blocks, shard_blocks) < 1 or min(share, max_passes) < 0:
         raise ValueError("Sizes must be positive, and the share and the passes not negative")
-    facts = F.struct(F.size(_words(text)).cast("long").alias("size"), column(source).alias("source"))
+    size = F.size(_words(text)).cast("long")
+    facts = F.struct(size.alias("size"), column(source).alias("source"))
     sizes = stage(df.select(column(key).alias("id"), facts.alias("facts")))
     sizes = one_row_per_id(sizes, "id", "facts").select("id", "facts.*")
 
-    totals = F.sum("size").alias("source_size"), F.count("*").alias("rows")
-    sources = number_rows(sizes.groupBy("source").agg(*totals), [F.asc_nulls_last("source")], "stream")
+    totals = sizes.groupBy("source").agg(F.sum("size"), F.count("*"))
+    totals = totals.toDF("source", "source_size", "rows")
+    sources = number_rows(totals, [F.asc_nulls_last("source")], "stream")
     sources = measure(sources.withColumn("weight", F.greatest(F.nanvl(weight, F.lit(0)), F.lit(0))))
     budget = share * (sources.frame.agg(F.sum("source_size")).first()[0] or 0)
     block_tokens = min(block_tokens, max(1, int(budget // min_blocks)))
@@ -150,7 +153,7 @@ def _with_targets(sources: Measured, budget: float, max_passes: float) -> DataFr
     """Add each ``target``: the lesser of the source's ``limit`` and one ``level`` times its weight.
 
     Sources reach their limits in the order of limit by weight. Taking any first few of them to be
-    full gives too low a level, unless they are the right ones, so the level is the greatest of these.
+    full gives too low a level, unless they are the right ones, so the greatest such level holds.
     """
     limited = sources.frame.withColumn("limit", F.floor(F.col("source_size") * max_passes))
     # Summed as decimals, the weights give the same digits in any order.
@@ -159,13 +162,14 @@ def _with_targets(sources: Measured, budget: float, max_passes: float) -> DataFr
     filled = running_totals(weighted, [], [F.expr("limit / weight"), "stream"], sums)
     level = f"max(try_divide({budget}D - before_limit, double(total_weight - before_weight)))"
     level = F.zeroifnull(filled.selectExpr(level).scalar())
-    return limited.withColumn("target", F.least(F.col("limit").cast("double"), level * F.col("weight")))
+    return limited.withColumn("target", F.least(F.expr("double(limit)"), level * F.col("weight")))
 
 
 def _with_bids(sources: DataFrame, size: int) -> DataFrame:
     """Add the whole tokens of a target that whole blocks can meet, and the blocks to bid for."""
-    voted = sources.withColumn("votes", F.expr(f"least(bigint(round(target)), limit - limit % {size})"))
-    return voted.withColumn("bids", F.expr(f"(votes + {size - 1}) div {size}"))
+    votes = f"least(bigint(round(target)), limit - limit % {size})"
+    bids = f"({votes} + {size - 1}) div {size}"
+    return sources.withColumns({"votes": F.expr(votes), "bids": F.expr(bids)})
 
 
 def _quotas(sources: DataFrame, size: int, shard_blocks: int) -> DataFrame:

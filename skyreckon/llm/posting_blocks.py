@@ -31,8 +31,8 @@ class Saturation:
     b_percent: int
 
     def impacts(self, segment: Segment) -> np.ndarray:
-        b, sizes = self.b_percent, np.diff(segment.offsets)
-        norms = [100 - b + b * n * self.documents // self.terms for n in segment.lengths.tolist()]
+        b, sizes, terms = self.b_percent, np.diff(segment.offsets), max(self.terms, 1)
+        norms = [100 - b + b * n * self.documents // terms for n in segment.lengths.tolist()]
         thousandths = 1000 * segment.counts.astype(np.int64)
         damping = self.k1_tenths * np.repeat(norms, sizes)
         return FULL_IMPACT * thousandths // (thousandths + damping)
@@ -106,7 +106,8 @@ class Segment:
         """For each query vector of terms and weights, the exact scores of its rows, end to end."""
         terms, weights = vectors.flatten().flatten()
         known, weights = pc.index_in(terms, self.terms).fill_null(-1).to_numpy(), weights.to_numpy()
-        weight_of, sizes, scores = np.zeros(len(self.terms) + 1, np.int64), np.diff(self.offsets), []
+        weight_of = np.zeros(len(self.terms) + 1, np.int64)
+        sizes, scores = np.diff(self.offsets), []
         for (first, end), wanted in zip(pairwise(ragged.offsets_of(vectors.value_lengths())), rows):
             weight_of[known[first:end]], wanted = weights[first:end], wanted.values.to_numpy()
             held = ragged.ranges(self.offsets[wanted], sizes[wanted])

@@ -146,9 +146,8 @@ def benchmark_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return lexical_search.search(index, items, k=10)
 
 
-def documents_manifest(spark: SparkSession, data_dir: str) -> manifest.Manifest:
-    """The manifest of the documents, with a tree of three children per node for each source."""
-    documents = spread(read_table(spark, data_dir, "documents"))
+def documents_manifest(documents: DataFrame) -> manifest.Manifest:
+    """The manifest of some documents, with a tree of three children per node for each source."""
     return manifest.build_manifest(documents, MANIFEST_FIELDS, arity=3)
 
 
@@ -156,7 +155,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a weighted mix as large as the corpus takes from each document."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
     mix = mixing.plan_mix(spread_columnar(documents), mixing.weights_in_turn(SOURCE_WEIGHTS))
-    return mix.usage().selectExpr("id AS doc_id", "size", "source_size", "target", "taken", "source")
+    used = mix.usage().withColumnRenamed("id", "doc_id")
+    return used.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def _in_fold(fold: int, of: int) -> Column:

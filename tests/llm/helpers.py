@@ -1,9 +1,10 @@
 """Made-up texts, and plain versions of what the operators compute."""
 
+import hashlib
 import random
 import re
 from fractions import Fraction
-from itertools import combinations
+from itertools import batched, combinations
 from string import ascii_lowercase
 
 from hypothesis import strategies as st
@@ -59,3 +60,36 @@ def jaccard_by_brute_force(texts: dict, width: int, threshold: float) -> list[tu
         and shared >= least * (len(sets[a]) + len(sets[b]) - shared)
     ]
     return [(key, len(sets[key]), *group) for key, group in groups_of(sets, links).items()]
+
+
+def sha256(*parts: str) -> str:
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def leaf_of(row: tuple) -> str:
+    return sha256(*("-" if v is None else f"{len(str(v).encode())}:{v}" for v in row))
+
+
+def merkle_tree(nodes: list[str], arity: int) -> tuple[str, list[list]]:
+    """The root, and each leaf's siblings to the left and right, from the bottom up."""
+    siblings, width = [[] for _ in nodes], 1
+    while len(nodes) > 1:
+        runs = list(batched(nodes, arity))
+        for leaf in range(len(siblings)):
+            run, place = divmod(leaf // width, arity)
+            siblings[leaf].append(("".join(runs[run][:place]), "".join(runs[run][place + 1 :])))
+        nodes, width = [sha256(*run) for run in runs], width * arity
+    return nodes[0], siblings
+
+
+def merkle_by_sorting(rows: list[tuple], arity: int) -> dict:
+    """For rows that begin with an id and a source, each id's leaf, subroot, root and siblings."""
+    sources = sorted({row[1] for row in rows}, key=lambda s: (s is not None, (s or "").encode()))
+    groups = [sorted(row for row in rows if row[1] == source) for source in sources]
+    trees = [merkle_tree(list(map(leaf_of, group)), arity) for group in groups]
+    root, uppers = merkle_tree([subroot for subroot, _ in trees], arity)
+    return {
+        row[0]: (leaf_of(row), subroot, root, lower + upper)
+        for group, (subroot, lowers), upper in zip(groups, trees, uppers)
+        for row, lower in zip(group, lowers)
+    }
