@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from skyreckon.functions.columns import quoted
+from skyreckon.sources.files import locate
 
 ROWS_PER_TASK = "spark.skyreckon.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 200_000
@@ -103,10 +104,28 @@ def stage(df: DataFrame) -> DataFrame:
 
 def stage_columns(df: DataFrame) -> DataFrame:
     """Like :func:`stage`, but as Parquet, for a wide table whose readers need few columns."""
-    spark = df.sparkSession
-    folder = scratch_folder(spark, "staged")
+    return _reread(df, scratch_folder(df.sparkSession, "staged"))
+
+
+def stage_in_turn(df: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to a Parquet copy of what the step before returned.
+
+    Each copy that is made here is removed once the next is complete, so only the result stays.
+    """
+    spark, superseded = df.sparkSession, None
+    for step in steps:
+        folder = scratch_folder(spark, "staged")
+        df = _reread(step(df), folder)
+        if superseded:
+            system, location = locate(spark, superseded)
+            system.delete(location, True)
+        superseded = folder
+    return df
+
+
+def _reread(df: DataFrame, folder: str) -> DataFrame:
     df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 @contextmanager

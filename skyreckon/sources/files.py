@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 _OUTPUT_FILES = "{part-*,.*.crc,_SUCCESS,_temporary,_*.json}"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and its object for that path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
@@ -29,7 +30,7 @@ def require_path(spark: SparkSession, path: str) -> None:
 
 def _glob(spark: SparkSession, folder: str, pattern: str):
     literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(folder))
-    system, location = _locate(spark, f"{literal}/{pattern}")
+    system, location = locate(spark, f"{literal}/{pattern}")
     return system.globStatus(location) or ()
 
 
@@ -44,7 +45,7 @@ def replacing(df: DataFrame, path: str) -> DataFrameWriter:
     Spark's overwrite mode empties whatever it is pointed at, so a mistyped path could cost data.
     """
     spark = df.sparkSession
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if system.exists(location) and (
         system.isFile(location)
         or len(_glob(spark, path, "*")) > len(_glob(spark, path, _OUTPUT_FILES))
@@ -54,19 +55,19 @@ def replacing(df: DataFrame, path: str) -> DataFrameWriter:
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.mkdirs(location)
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    system, location = _locate(spark, path)
-    if not system.rename(location, _locate(spark, new_path)[1]):
+    system, location = locate(spark, path)
+    if not system.rename(location, locate(spark, new_path)[1]):
         raise OSError(f"Could not rename {path} to {new_path}")
 
 
 def write_json(spark: SparkSession, path: str, content: dict) -> None:
     """Write a small document, such as a model or a progress note."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(json.dumps(content, indent=2).encode())
@@ -76,7 +77,7 @@ def write_json(spark: SparkSession, path: str, content: dict) -> None:
 
 def read_json(spark: SparkSession, path: str) -> dict:
     require_path(spark, path)
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
