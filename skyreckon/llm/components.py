@@ -8,13 +8,15 @@ The output is thus linear in the size of the tile, however densely its nodes are
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from skyreckon.runtime import stage
+from skyreckon.llm.frames import attach
+from skyreckon.runtime import Measured, measure
 
 LINKS = "node long, root long, links long"
 _NODES_PER_BATCH = 1 << 18
@@ -59,25 +61,26 @@ def _merge(rows: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([nodes, roots, links], ["node", "root", "links"])
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame | Measured) -> DataFrame:
     """From edges of a ``node`` to a smaller ``root``, each such node's smallest reachable one.
 
     In each pass a node keeps only its smallest root, its other roots are tied to that one, and then
     every edge skips to its root's root (after Liu and Tarjan, 2019). Edges never multiply, and
-    paths halve. The centre of a large group is only a join key, which adaptive execution splits.
+    paths halve. The centre of a large group is only a join key, which is salted if it is hot.
     """
-    edges = edges.where("root < node").select("node", "root")
+    edges = measure(edges)
     while True:
-        parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
-        tied = edges.join(parents, "node").selectExpr(
+        downward = edges.frame.where("root < node").select("node", "root")
+        parents = downward.groupBy("node").agg(F.min("root").alias("parent"))
+        tied = downward.join(parents, "node").selectExpr(
             "if(root = parent, node, root) AS node", "parent AS root", "root != parent AS moved"
         )
-        skipped = tied.join(parents.toDF("root", "parent"), "root", "left")
+        skipped = attach(tied, replace(edges, frame=parents.toDF("root", "parent")), ["root"])
         changes = Observation()
         counted = skipped.observe(changes, F.expr("count_if(moved OR parent IS NOT NULL) AS n"))
-        edges = stage(counted.selectExpr("node", "coalesce(parent, root) AS root").distinct())
-        if edges.isEmpty() or not changes.get["n"]:
-            return edges
+        edges = measure(counted.selectExpr("node", "coalesce(parent, root) AS root").distinct())
+        if not edges.rows or not changes.get["n"]:
+            return edges.frame
 
 
 def label_members(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -85,12 +88,11 @@ def label_members(members: DataFrame, links: DataFrame) -> DataFrame:
 
     A node is named by its smallest id. A row whose node is null links with nothing.
     """
-    links = stage(links)
-    linked = links.groupBy("node").agg(F.sum("links").alias("links"))
+    links = measure(links)
+    linked = links.frame.groupBy("node").agg(F.sum("links").alias("links"))
     linked = linked.join(connected_components(links), "node", "left")
     members = members.withColumn("node", F.coalesce("node", "id"))
-    # Staged, the right side gets a shuffle of its own, without which a hot key cannot be split.
-    return members.join(stage(linked), "node", "left").withColumns(
+    return attach(members, linked, ["node"]).withColumns(
         {
             "component_id": F.coalesce("root", "node"),
             "n_links": F.expr("coalesce(copies, 1) - 1 + coalesce(links, 0)"),

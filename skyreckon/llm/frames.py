@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from skyreckon.functions.columns import quoted
 from skyreckon.llm import ragged
+from skyreckon.operators.joins import lookup
 from skyreckon.runtime import Measured, broadcast_limit, measure
 
 PORTION_BYTES = 2 << 20
@@ -86,6 +87,14 @@ def broadcast_if_small(verdicts: DataFrame | Measured) -> DataFrame:
     return F.broadcast(verdicts.frame) if fits_broadcast(verdicts) else verdicts.frame
 
 
+def attach(rows: DataFrame, table: DataFrame | Measured, on: Sequence[str]) -> DataFrame:
+    """A left join, as a broadcast if the table's measured size allows, or with hot keys salted."""
+    table = measure(table)
+    if fits_broadcast(table) or not table.rows:
+        return rows.join(F.broadcast(table.frame), list(on), "left")
+    return lookup(rows, table, on)
+
+
 def one_row_per_id(df: DataFrame, key: str, content: str) -> DataFrame:
     """Of rows that share an id, keep the one with the greatest content; drop rows without an id.
 

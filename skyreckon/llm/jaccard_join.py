@@ -10,8 +10,8 @@ partial overlaps by itself, and these are summed per pair. Pairs are held in til
 5. The sums over the fragments decide the links, which leave the tile as counts and groups.
 
 A large family of near copies thus spreads over many equal tasks, and never becomes rows of pairs.
-Counting its links still takes a tile for every two of its blocks. Where only the groups are wanted,
-the family is first tied together by two tiles per block, and what is tied is not compared again.
+It is first tied together by two tiles per block, and what is tied is not compared again, so the
+work grows in proportion to its size. Only counting its links takes a tile for every two blocks.
 """
 
 from __future__ import annotations
@@ -29,14 +29,15 @@ from pyspark.sql import functions as F
 from skyreckon.functions.columns import require_columns
 from skyreckon.llm import ragged
 from skyreckon.llm.components import LINKS, connected_components, label_members, summarise_links
-from skyreckon.llm.frames import broadcast_if_small, column, one_row_per_id, unused_name
+from skyreckon.llm.frames import attach, column, one_row_per_id, unused_name
 from skyreckon.llm.prefixes import shared_prefixes, witnesses
 from skyreckon.llm.shingles import shingle_portions, unpack
 from skyreckon.llm.verdicts import join_verdicts
-from skyreckon.runtime import stage
+from skyreckon.runtime import measure, stage
 
 _SHINGLES_PER_BLOCK = 1 << 19
 _MOST_BLOCKS_PAIRED = 4
+_BLOCKS_PER_PARENT = 16
 _COLUMNS_AT_ONCE = 8192
 _SEGMENTS = "block long, fragment long, members binary, shingles binary, bits binary"
 _OVERLAPS = "first long, second long, left binary, right binary, overlaps binary"
@@ -50,21 +51,25 @@ def jaccard_groups(
     text: str = "text",
     fragments: int = 4,
     block_rows: int = 256,
+    count_links: bool = False,
 ) -> DataFrame:
-    """One row per integer id, with ``n_shingles``, ``component_id`` and ``n_links``.
+    """One row per integer id, with ``n_shingles`` and ``component_id``.
 
     Two documents link if their sets of ``width``-word shingles have a Jaccard similarity of at
     least ``threshold``, compared in whole numbers, so a tie links. ``component_id`` is the smallest
-    id reachable by links, and ``n_links`` counts the documents linked directly, copies included.
+    id reachable by links. ``count_links`` adds ``n_links``, the documents linked directly, copies
+    included; that takes time quadratic in the size of a family of distinct near copies.
     ``fragments`` and ``block_rows`` only shape the work. Shingles are compared by 64-bit hashes.
 
-    Null and wordless texts link with nothing. Rows without an id are left out, rows that share an
-    id are one document with the greatest of their texts, and an empty table gives no rows.
+    Null and wordless texts link with nothing, and a very long one is compared whole, in a block of
+    fewer rows. Rows without an id are left out, rows that share an id are one document with the
+    greatest of their texts, and an empty table gives no rows.
     """
     require_columns(df, [key, text])
     df = one_row_per_id(df, key, text)
-    groups = _groups(df, key, text, width, threshold, fragments, block_rows, count_links=True)
-    return groups.select(F.col("id").alias(key), "n_shingles", "component_id", "n_links")
+    groups = _groups(df, key, text, width, threshold, fragments, block_rows, count_links)
+    counts = ["n_links"] if count_links else []
+    return groups.select(F.col("id").alias(key), "n_shingles", "component_id", *counts)
 
 
 def drop_near_duplicates(
@@ -117,11 +122,11 @@ def _groups(
     if count_links or crowded.isEmpty():
         links = links_in(blocked, _tiles(blocked.withColumn("party", F.col("block")), threshold))
     else:
-        ties = stage(links_in(crowded, _tiles_with_first_block(crowded)))
+        ties = measure(links_in(crowded, _tiles_of_tree(crowded)))
         regrouped = stage(_in_parties(candidates, connected_components(ties), block_rows))
-        links = ties.unionByName(links_in(regrouped, _tiles(regrouped, threshold)))
+        links = ties.frame.unionByName(links_in(regrouped, _tiles(regrouped, threshold)))
 
-    members = profiles.select("id", "size", "digest").join(nodes, ["digest", "size"], "left")
+    members = attach(profiles.drop("witnesses"), nodes.where("copies > 1"), ["digest", "size"])
     return label_members(members.drop("digest"), links).withColumnRenamed("size", "n_shingles")
 
 
@@ -138,21 +143,24 @@ def _profile(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 def _in_blocks(candidates: DataFrame, block_rows: int) -> DataFrame:
     """Split each family by hash into blocks of bounded rows and shingles."""
     load = F.greatest(F.count("*") / block_rows, F.sum("size") / _SHINGLES_PER_BLOCK)
-    parts = stage(candidates.groupBy("family").agg(F.ceil(load).alias("parts")))
-    block = F.xxhash64("family", F.pmod(F.xxhash64("node"), "parts"))
-    return candidates.join(parts, "family").withColumn("block", block)
+    crowded = candidates.groupBy("family").agg(F.ceil(load).alias("parts")).where("parts > 1")
+    return (
+        attach(candidates, crowded, ["family"])
+        .withColumn("part", F.expr("pmod(xxhash64(node), nvl(parts, 1))"))
+        .withColumn("block", F.xxhash64("family", "part"))
+    )
 
 
-def _tiles_with_first_block(blocked: DataFrame) -> DataFrame:
-    """Each block with itself, and with the first block of its family."""
-    partners = "explode(array(block, xxhash64(family, 0L))) AS second"
+def _tiles_of_tree(blocked: DataFrame) -> DataFrame:
+    """Each block with itself and with its parent in a tree over its family, so that none is hot."""
+    partners = f"explode(array(block, xxhash64(family, part div {_BLOCKS_PER_PARENT}))) AS second"
     return blocked.selectExpr("block AS first", partners).distinct()
 
 
 def _in_parties(candidates: DataFrame, roots: DataFrame, block_rows: int) -> DataFrame:
     """Give each large group that is known to be linked blocks of its own, all in one ``party``."""
-    large = roots.groupBy("root").count().where(f"count > {block_rows}").select("root")
-    tied = roots.join(broadcast_if_small(large), "root")
+    large = roots.groupBy("root").count().where(f"count > {block_rows}")
+    tied = attach(roots, large, ["root"]).dropna().drop("count")
     family = F.expr("nvl2(root, xxhash64(root), family)")
     moved = candidates.join(tied, "node", "left").withColumn("family", family)
     return _in_blocks(moved, block_rows).withColumn("party", F.expr("nvl2(root, family, block)"))

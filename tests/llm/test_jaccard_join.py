@@ -36,21 +36,22 @@ def edited_families(seed: int) -> dict:
 def test_groups_equal_brute_force(table, cramped, width, threshold, fragments, block_rows):
     texts = edited_families(width)
     documents = table(DOCUMENTS, *texts.items(), session=cramped)
-    groups = jaccard_groups(documents, width, threshold, fragments=fragments, block_rows=block_rows)
+    sizes = {"fragments": fragments, "block_rows": block_rows}
+    groups = jaccard_groups(documents, width, threshold, count_links=True, **sizes)
     assert_same_rows(groups, jaccard_by_brute_force(texts, width, threshold))
 
 
 def test_hot_shingles_take_another_way_to_the_same_result(table, monkeypatch):
     monkeypatch.setattr(prefixes, "_WITNESS_ODDS", 4)
     texts = edited_families(0)
-    groups = jaccard_groups(table(DOCUMENTS, *texts.items()), 3, 0.8)
+    groups = jaccard_groups(table(DOCUMENTS, *texts.items()), 3, 0.8, count_links=True)
     assert_same_rows(groups, jaccard_by_brute_force(texts, 3, 0.8))
 
 
 def test_a_tie_at_the_threshold_links(table):
     words = invented_words(10, 0)
     texts = {1: " ".join(words), 2: " ".join(words[:9]), 3: " ".join(words[2:])}
-    groups = jaccard_groups(table(DOCUMENTS, *texts.items()), 1, 0.9)
+    groups = jaccard_groups(table(DOCUMENTS, *texts.items()), 1, 0.9, count_links=True)
     assert_same_rows(groups, [(1, 10, 1, 1), (2, 9, 1, 1), (3, 8, 3, 0)])
 
 
@@ -73,14 +74,29 @@ def test_tying_large_families_first_keeps_the_same_rows_with_far_fewer_tiles(tab
     assert sum(tiles) < (400 / 4) ** 2 / 4
 
 
+def test_tiles_grow_in_proportion_to_a_family(table, monkeypatch):
+    words, tiles, compare = invented_words(150, "family"), [], jaccard_join._links
+    monkeypatch.setattr(
+        jaccard_join, "_links", lambda *given: tiles[-1].append(given[0].count()) or compare(*given)
+    )
+    for size in (500, 2000):
+        tiles.append([])
+        family = table(DOCUMENTS, *[(key, " ".join([*words, str(key)])) for key in range(size)])
+        groups = jaccard_groups(family, 3, 0.9, block_rows=16)
+        assert_same_rows(groups, [(key, 149, 0) for key in range(size)])
+    assert sum(tiles[1]) < 4.5 * sum(tiles[0])
+
+
 def test_an_empty_table_has_no_groups(table):
     assert jaccard_groups(table(DOCUMENTS)).isEmpty()
 
 
-def test_components_of_a_long_path_and_a_star(table):
+@pytest.mark.parametrize("large", [False, True])
+def test_components_of_a_long_path_and_a_star(table, spark, cramped, large):
     order = random.Random(0).sample(range(200), 200)
     links = [*zip(order, order[1:]), *((1000, leaf) for leaf in range(500, 700))]
-    edges = table("node long, root long", *[(max(link), min(link)) for link in links])
+    downward = [(max(link), min(link)) for link in links]
+    edges = table("node long, root long", *downward, session=cramped if large else spark)
     groups = groups_of({node for link in links for node in link}, links)
     expected = [(node, root) for node, (root, _) in groups.items() if node != root]
     assert_same_rows(connected_components(edges), expected)
@@ -88,5 +104,5 @@ def test_components_of_a_long_path_and_a_star(table):
 
 def test_the_query_equals_brute_force(spark, corpus_dir, corpus):
     texts = dict(corpus("documents")[["doc_id", "text"]].itertuples(index=False))
-    expected = jaccard_by_brute_force(texts, 3, 0.9)
+    expected = [row[:3] for row in jaccard_by_brute_force(texts, 3, 0.9)]
     assert_same_rows(queries.similar_documents(spark, corpus_dir), expected)
