@@ -7,15 +7,17 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from skyreckon.llm import ragged
+
+SIGNATURE_WORDS = 2
+_SIGNATURE_BITS = 64 * SIGNATURE_WORDS
 _MOST_COMPONENTS = 128
 _ITERATIONS = 30
-# The bits by which whole codes are compared.
-DISTANCE_BITS = 128
-# Rotations learned on few dimensions all end up alike, so further bits come from random ones.
-_LEARNED_ROTATIONS = 4
+_ROWS_PER_ROTATION = 2500
 _FEWEST_KEY_BITS, _MOST_KEY_BITS = 8, 31
 _VECTORS_PER_BUCKET = 256
 _CALIBRATION_PAIRS = 4000
+_SIGNATURES_AT_ONCE = 64
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -26,10 +28,10 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class BinaryCoder:
-    """Table ``i`` is keyed by the ``i``-th run of ``key_bits`` bits of a vector's code.
+    """A code is a signature of 128 bits, followed by a key of ``key_bits`` bits for each table.
 
-    Two vectors are candidates if they share a key and at most ``radius`` of their first
-    ``DISTANCE_BITS`` bits differ.
+    Two vectors are candidates if they share a key and at most ``radius`` bits of their signatures
+    differ. Every bit comes from a learned rotation.
     """
 
     centre: np.ndarray
@@ -53,41 +55,78 @@ class BinaryCoder:
         reduced = (sample - centre) @ axes
         ends = (_trial_pairs(sample, threshold, rng) - centre) @ axes
 
-        rotations, differing = [], np.zeros((_CALIBRATION_PAIRS, 0), bool)
-        tables, found = 0, np.zeros(_CALIBRATION_PAIRS, bool)
-        fewest = _tables_for_random_bits(key_bits, threshold, recall)
-        while tables < fewest or found.mean() < recall:
-            tables += 1
-            while differing.shape[1] < max(tables * key_bits, DISTANCE_BITS):
-                learned = len(rotations) < _LEARNED_ROTATIONS
-                rotations.append(learn_rotation(reduced, rng, _ITERATIONS * learned))
-                differing = np.hstack([differing, np.not_equal(*(ends @ rotations[-1] > 0))])
-            found |= ~differing[:, (tables - 1) * key_bits : tables * key_bits].any(axis=1)
-        radius = int(differing[:, :DISTANCE_BITS].sum(axis=1).max()) + DISTANCE_BITS // 16
-        return cls(centre, axes @ np.hstack(rotations), key_bits, tables, radius)
-
-    def encode(self, units: np.ndarray) -> np.ndarray:
-        """A row of packed bits for each vector."""
-        used = self.projection[:, : max(self.tables * self.key_bits, DISTANCE_BITS)]
-        return np.packbits((units - self.centre) @ used > 0, axis=1)
-
-    def keys(self, codes: np.ndarray) -> np.ndarray:
-        """Each code's key in every table."""
-        bits = np.unpackbits(codes, axis=1, count=self.tables * self.key_bits)
-        runs = bits.reshape(len(codes), self.tables, self.key_bits)
-        return runs @ (1 << np.arange(self.key_bits, dtype=np.int32))
-
-    def candidates(self, left: np.ndarray, right: np.ndarray, table: int) -> tuple[np.ndarray, ...]:
-        """The near pairs of two sets of codes from one bucket that no earlier table has had."""
-        words = (codes[:, : DISTANCE_BITS // 8].copy().view(np.uint64).T for codes in (left, right))
+        def distances(directions: np.ndarray) -> np.ndarray:
+            return np.not_equal(*(ends @ directions > 0)).sum(axis=1)
+
+        signature = learn_bits(reduced, _SIGNATURE_BITS, rng)
+        keys, found = [], np.zeros(_CALIBRATION_PAIRS, bool)
+        fewest = _tables_for_independent_bits(key_bits, threshold, recall)
+        while len(keys) < fewest or found.mean() < recall:
+            keys.append(learn_bits(reduced, key_bits, rng))
+            found |= distances(keys[-1]) == 0
+        radius = int(distances(signature).max()) + 1
+        return cls(centre, axes @ np.hstack([signature, *keys]), key_bits, len(keys), radius)
+
+    def signatures(self, units: np.ndarray) -> np.ndarray:
+        """A row of ``SIGNATURE_WORDS`` integers for each vector."""
+        return np.packbits(self._bits(units, 0, _SIGNATURE_BITS), axis=1).view(np.uint64)
+
+    def keys(self, units: np.ndarray, table: int) -> np.ndarray:
+        bits = self._bits(units, _SIGNATURE_BITS + table * self.key_bits, self.key_bits)
+        return bits @ (1 << np.arange(self.key_bits))
+
+    def near(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For two lists of signatures, which pairs lie within the radius."""
         distances = np.zeros((len(left), len(right)), np.uint8)
-        for ours, theirs in zip(*words):
+        for ours, theirs in zip(left.T, right.T.copy()):
             distances += np.bitwise_count(ours[:, None] ^ theirs)
-        first, second = np.nonzero(distances <= self.radius)
-        for ours, theirs in zip(self.keys(left).T[:table], self.keys(right).T):
-            apart = ours[first] != theirs[second]
-            first, second = first[apart], second[apart]
-        return first, second
+        return distances <= self.radius
+
+    def near_groups(
+        self, signatures: np.ndarray, offsets: np.ndarray, left: np.ndarray, right: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Of two lists of rows of ragged signatures, the pairs of different rows with any near.
+
+        Longer rows are first compared by one signature each. What that shows to be near is not
+        compared again, which spares a dense family nearly all of its comparisons.
+        """
+        (ours, our_rows), (theirs, their_rows) = (_members(offsets, rows) for rows in (left, right))
+        near = (same := left[:, None] == right).copy()
+        long = [offsets[rows + 1] - offsets[rows] > 1 for rows in (left, right)]
+        heads = [signatures[offsets[rows[chosen]]] for rows, chosen in zip((left, right), long)]
+        near[np.ix_(*long)] = self.near(*heads)
+        for first in range(0, len(ours), _SIGNATURES_AT_ONCE):
+            run = slice(first, first + _SIGNATURES_AT_ONCE)
+            undecided = np.flatnonzero(~near[our_rows[run]].all(axis=0)[their_rows])
+            one, other = np.nonzero(self.near(signatures[ours[run]], signatures[theirs[undecided]]))
+            near[our_rows[run][one], their_rows[undecided[other]]] = True
+        one, other = np.nonzero(near & ~same)
+        return left[one], right[other]
+
+    def _bits(self, units: np.ndarray, first: int, count: int) -> np.ndarray:
+        directions = self.projection[:, first : first + count]
+        return units @ directions > self.centre @ directions
+
+
+def _members(offsets: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the values of some ragged rows, and to which of those rows each belongs."""
+    lengths = offsets[rows + 1] - offsets[rows]
+    return ragged.ranges(offsets[rows], lengths), np.repeat(np.arange(len(rows)), lengths)
+
+
+def learn_bits(points: np.ndarray, count: int, rng: np.random.Generator) -> np.ndarray:
+    """Directions for ``count`` bits, from as many learned rotations as that takes.
+
+    Rotations of the same points would end up alike, and miss the same pairs. So each is learned on
+    a draw of its own, within a subspace of its own that has at most half of the dimensions.
+    """
+    dimensions, learned = points.shape[1], []
+    width = min(count, -(-dimensions // 2))
+    for _ in range(0, count, width):
+        subspace = np.linalg.qr(rng.normal(size=(dimensions, width)))[0]
+        drawn = points[rng.permutation(len(points))[:_ROWS_PER_ROTATION]]
+        learned.append(subspace @ learn_rotation(drawn @ subspace, rng, _ITERATIONS))
+    return np.hstack(learned)[:, :count]
 
 
 def learn_rotation(points: np.ndarray, rng: np.random.Generator, iterations: int) -> np.ndarray:
@@ -114,6 +153,6 @@ def _trial_pairs(sample: np.ndarray, cosine: float, rng: np.random.Generator) ->
     return np.stack([start, cosine * start + math.sqrt(1 - cosine**2) * aside])
 
 
-def _tables_for_random_bits(key_bits: int, cosine: float, recall: float) -> float:
+def _tables_for_independent_bits(key_bits: int, cosine: float, recall: float) -> float:
     missed = 1 - (1 - math.acos(cosine) / math.pi) ** key_bits
     return math.log(1 - recall) / math.log(missed) if missed else 1

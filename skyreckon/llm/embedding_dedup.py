@@ -1,33 +1,41 @@
 """Near-duplicate embeddings, found through Hamming tables of learned codes and then reranked.
 
 1. Equal vectors collapse into one node.
-2. A rotation that is learned on a sample gives every node a balanced binary code.
-3. Each table groups the codes, without their vectors, by one run of bits. A crowded bucket is split
-   into blocks, and each two blocks form a tile, so that no task gets more than a bounded share.
-4. Only nodes that have a near code in some tile are sent there with their vectors, and their exact
-   cosines decide the links, which leave the tile as counts and groups.
+2. Rotations that are learned on a sample give every node a signature and a key for each table.
+3. Nodes that the first table shows to be near form a bounded block. Most blocks are a single node.
+4. Each table groups the blocks by their members' keys. An entry holds signatures of 16 bytes and no
+   vector, however many tables there are. Two blocks with near signatures in a bucket are a
+   candidate, which counts once, in however many tables it is found.
+5. The smaller block of each candidate visits the larger with its vectors. Exact cosines decide the
+   links, which leave the task as counts and groups.
+
+A dense family thus costs the tables one comparison for every two of its blocks, and its vectors are
+compared a single time. Crowded buckets are split, so no task gets more than a bounded share.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyreckon.functions.columns import require_columns
 from skyreckon.llm import ragged
-from skyreckon.llm.binary_codes import BinaryCoder, unit_rows
+from skyreckon.llm.binary_codes import SIGNATURE_WORDS, BinaryCoder, unit_rows
 from skyreckon.llm.components import LINKS, label_members, summarise_links
-from skyreckon.llm.frames import broadcast_if_small, column, hash_draw, one_row_per_id
+from skyreckon.llm.frames import attach, column, hash_draw, one_row_per_id
+from skyreckon.llm.shingles import unpack
 from skyreckon.runtime import small_table, stage
 
-_TILE = ["table", "key", "first", "second"]
 _USABLE = """exists(vector, x -> x != 0)
     AND forall(vector, x -> coalesce(abs(x) < double('infinity'), false))"""
+_SIGNATURE_BYTES_PER_PART = 1 << 20
+_MEMBERS_AT_ONCE = 8192
 
 
 def embedding_groups(
@@ -65,9 +73,12 @@ def embedding_groups(
     if coder is None:
         links = small_table(df.sparkSession, [], LINKS)
     else:
-        links = _links(nodes, coder, threshold, block_rows)
-    members = rows.drop("vector").join(nodes.drop("vector"), "digest", "left").drop("digest")
-    return label_members(members, links).select(
+        blocks = stage(_in_blocks(nodes, coder, block_rows))
+        visits = _visits(blocks, _candidates(blocks, coder, block_rows), block_rows)
+        rerank = partial(_rerank, coder, threshold)
+        links = visits.mapInArrow(lambda batches: summarise_links(rerank(batches)), LINKS)
+    members = attach(rows.drop("vector"), nodes.where("copies > 1").drop("vector"), ["digest"])
+    return label_members(members.drop("digest"), links).select(
         F.col("id").alias(key), "n_links", "component_id", F.expr("id = component_id AS kept")
     )
 
@@ -87,83 +98,149 @@ def _fit_coder(
     return BinaryCoder.fit(units, count, threshold, recall)
 
 
-def _unit_matrix(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), dimensions))
-    matrix[np.arange(dimensions) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten()
-    return unit_rows(matrix)
+def _in_blocks(nodes: DataFrame, coder: BinaryCoder, block_rows: int) -> DataFrame:
+    """One row per ``block``, with the node, copies and vector of its ``members``."""
+
+    def first_key(vectors: pa.Array) -> pa.Array:
+        return pa.array(coder.keys(_unit_matrix(vectors, len(coder.centre)), table=0))
+
+    keyed = nodes.where(F.size("vector") <= len(coder.centre)).select(
+        "node", "copies", "vector", F.arrow_udf(first_key, "long")("vector").alias("bucket")
+    )
+    members = "collect_list(struct(node, copies, vector)) AS members"
+    parts = _in_parts(keyed, "node", F.count("*") / block_rows)
+    parts = _gathered(parts, ["bucket", "part"], members).select("members")
+    schema = f"block long, members {parts.schema['members'].dataType.simpleString()}"
+    return parts.mapInArrow(partial(_form_blocks, coder), schema)
+
+
+def _candidates(blocks: DataFrame, coder: BinaryCoder, block_rows: int) -> DataFrame:
+    """Each two near blocks once: the larger as ``host``, and the ``guest`` with its ``size``."""
+    schema = "bucket long, block long, size int, signatures binary"
+    entries = blocks.mapInArrow(partial(_entries, coder), schema)
+    held = F.sum(F.length("signatures")) / _SIGNATURE_BYTES_PER_PART
+    tiles = (
+        _in_parts(entries, "block", F.greatest(F.count("*") / block_rows, held))
+        .selectExpr("*", "explode(sequence(0, parts - 1)) AS other")
+        .selectExpr("*", "least(part, other) AS first", "greatest(part, other) AS second")
+    )
+    listed = "collect_list(struct(part, block, size, signatures)) AS entries"
+    return (
+        _gathered(tiles, ["bucket", "first", "second"], listed)
+        .where("size(entries) > 1")
+        .mapInArrow(partial(_retrieve, coder), "host long, guest long, size int")
+        .distinct()
+    )
 
 
-def _links(nodes: DataFrame, coder: BinaryCoder, threshold: float, block_rows: int) -> DataFrame:
-    vectors = nodes.where(F.size("vector") <= len(coder.centre)).select("node", "vector")
-    codes = vectors.mapInArrow(partial(_encode, coder), "node long, code binary, keys array<int>")
-    entries = stage(codes).selectExpr("node", "code", "posexplode(keys) AS (table, key)")
-    crowded = (
-        entries.groupBy("table", "key")
-        .agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
-        .where("blocks > 1")
+def _visits(blocks: DataFrame, candidates: DataFrame, block_rows: int) -> DataFrame:
+    """Each host with a bounded ``turn`` of its guests. The first ``hosts`` members are its own."""
+    alone = blocks.where("size(members) > 1").selectExpr("block AS host", "block AS guest", "0")
+    earlier = F.sum("size").over(Window.partitionBy("host").orderBy("guest")) - F.col("size")
+    present = (
+        candidates.union(alone)
+        .withColumn("turn", F.floor(earlier / block_rows))
+        .selectExpr("host", "turn", "explode(array(host, guest)) AS block")
+        .distinct()
+        .join(blocks, "block")
     )
-    placed = (
-        entries.join(broadcast_if_small(crowded), ["table", "key"], "left")
-        .fillna({"blocks": 1})
-        .selectExpr("*", "pmod(hash(node), blocks) AS block")
-        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
-        .selectExpr("*", "least(block, other) AS first", "greatest(block, other) AS second")
+    own, visiting = (
+        f"flatten(collect_list(if(block {test} host, members, null)))" for test in ("=", "!=")
     )
-    schema = "table int, key int, first int, second int, node long, block int, code binary"
-    near = _by_tile(placed, "node", "block", "code").mapInArrow(partial(_retrieve, coder), schema)
-    near = near.join(nodes.select("node", "copies", "vector"), "node")
-    tiles = _by_tile(near, "node", "block", "code", "copies", "vector")
-    return tiles.mapInArrow(lambda rows: summarise_links(_rerank(coder, threshold, rows)), LINKS)
+    members = f"concat({own}, {visiting}) AS members"
+    return _gathered(present, ["host", "turn"], f"size({own}) AS hosts", members)
 
 
-def _by_tile(entries: DataFrame, *fields: str) -> DataFrame:
-    members = F.collect_list(F.struct(*fields)).alias("members")
-    grouped = entries.select(*_TILE, *fields).repartition(*_TILE).groupBy(*_TILE).agg(members)
-    return grouped.where("size(members) > 1")
+def _in_parts(rows: DataFrame, name: str, load: Column) -> DataFrame:
+    """Split each bucket into as many ``parts`` as its ``load``, by the hash of a column."""
+    crowded = rows.groupBy("bucket").agg(F.ceil(load).cast("int").alias("parts")).where("parts > 1")
+    split = attach(rows, crowded, ["bucket"]).fillna({"parts": 1})
+    return split.withColumn("part", F.pmod(F.hash(name), "parts"))
 
 
-def _encode(coder: BinaryCoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _gathered(rows: DataFrame, by: list[str], *lists: str) -> DataFrame:
+    """Lists shrink nothing before a shuffle, so they are only begun after it."""
+    return rows.repartition(*by).groupBy(*by).agg(*map(F.expr, lists))
+
+
+def _unit_matrix(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
+    matrix = np.zeros((len(vectors), dimensions))
+    matrix[np.arange(dimensions) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten()
+    return unit_rows(matrix)
+
+
+def _portions(coder: BinaryCoder, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Bounded runs of rows, with their members end to end, their offsets and their unit vectors."""
     for batch in batches:
-        codes = coder.encode(_unit_matrix(batch["vector"], len(coder.centre)))
-        rows = np.arange(len(codes) + 1)
-        packed = ragged.to_binary(codes.ravel(), rows * codes.shape[1])
-        keys = pa.ListArray.from_arrays(rows * coder.tables, coder.keys(codes).ravel())
-        yield pa.record_batch([batch["node"], packed, keys], ["node", "code", "keys"])
-
-
-def _near_pairs(coder: BinaryCoder, tiles: pa.RecordBatch) -> Iterator[tuple]:
-    """For each tile, its slice of the members of all tiles, and its candidates within that."""
-    members = tiles["members"].flatten()
-    codes = ragged.from_arrow(members.field("code"))[0].reshape(len(members), -1)
-    blocks = members.field("block").to_numpy()
-    offsets = ragged.offsets_of(tiles["members"].value_lengths())
-    for index, tile in enumerate(tiles.select(_TILE).to_pylist()):
-        own = slice(offsets[index], offsets[index + 1])
-        left, right = (np.flatnonzero(blocks[own] == tile[side]) for side in ("first", "second"))
-        first, second = coder.candidates(codes[own][left], codes[own][right], tile["table"])
-        once = (first < second) | (tile["first"] != tile["second"])
-        yield own, left[first[once]], right[second[once]]
+        sizes = batch["members"].value_lengths().to_numpy()
+        for rows in ragged.portions(ragged.offsets_of(sizes), _MEMBERS_AT_ONCE):
+            members = batch["members"][rows].flatten()
+            units = _unit_matrix(members.field("vector"), len(coder.centre))
+            yield batch[rows], members, ragged.offsets_of(sizes[rows]), units
+
+
+def _form_blocks(coder: BinaryCoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A node's block is named by the smallest node of its part that has a near signature."""
+    for _, members, offsets, units in _portions(coder, batches):
+        nodes, signatures = members.field("node").to_numpy(), coder.signatures(units)
+        leaders = np.empty_like(nodes)
+        for first, end in pairwise(offsets):
+            part = first + np.argsort(nodes[first:end])
+            near = coder.near(signatures[part], signatures[part])
+            leaders[part] = nodes[part[near.argmax(axis=1)]]
+        names, sizes = np.unique(leaders, return_counts=True)
+        ordered = members.take(np.lexsort((nodes, leaders)))
+        listed = pa.ListArray.from_arrays(ragged.offsets_of(sizes), ordered)
+        yield pa.record_batch([names, listed], ["block", "members"])
+
+
+def _entries(coder: BinaryCoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block once in every bucket where it has members, with their signatures."""
+    for blocks, _, offsets, units in _portions(coder, batches):
+        signatures, owners = coder.signatures(units), ragged.rows_of(offsets)
+        for table in range(coder.tables):
+            cells = owners << 32 | coder.keys(units, table)
+            filled, counts = np.unique(cells, return_counts=True)
+            words = signatures[np.argsort(cells, stable=True)].ravel()
+            entries = {
+                "bucket": table << 32 | filled & 0xFFFFFFFF,
+                "block": blocks["block"].take(filled >> 32),
+                "size": blocks["members"].value_lengths().take(filled >> 32),
+                "signatures": ragged.to_binary(words, SIGNATURE_WORDS * ragged.offsets_of(counts)),
+            }
+            yield pa.record_batch(entries)
 
 
 def _retrieve(coder: BinaryCoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The members that have a candidate in their tile."""
+    """The candidates among the blocks of each two parts of a bucket."""
     for tiles in batches:
-        members = tiles["members"].flatten()
-        wanted = np.zeros(len(members), bool)
-        for own, first, second in _near_pairs(coder, tiles):
-            wanted[own][first] = wanted[own][second] = True
-        places = tiles.select(_TILE).take(tiles["members"].value_parent_indices().filter(wanted))
-        columns = [*places.columns, *members.filter(wanted).flatten()]
-        yield pa.record_batch(columns, [*_TILE, "node", "block", "code"])
+        *facts, packed = tiles["entries"].flatten().flatten()
+        parts, blocks, sizes = (fact.to_numpy() for fact in facts)
+        words, offsets = unpack(packed, np.uint64)
+        signatures, offsets = words.reshape(-1, SIGNATURE_WORDS), offsets // SIGNATURE_WORDS
+        bounds = pairwise(ragged.offsets_of(tiles["entries"].value_lengths()))
+        for (start, end), tile in zip(bounds, tiles.select(["first", "second"]).to_pylist()):
+            sides = [start + np.flatnonzero(parts[start:end] == part) for part in tile.values()]
+            one, other = coder.near_groups(signatures, offsets, *sides)
+            if len(one):
+                tied, lower = sizes[one] == sizes[other], blocks[one] < blocks[other]
+                larger = (sizes[one] > sizes[other]) | tied & lower
+                host, guest = np.where(larger, [one, other], [other, one])
+                found = {"host": blocks[host], "guest": blocks[guest], "size": sizes[guest]}
+                yield pa.record_batch(found)
 
 
 def _rerank(
     coder: BinaryCoder, threshold: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple]:
-    for tiles in batches:
-        for own, first, second in _near_pairs(coder, tiles):
-            nodes, _, _, copies, vectors = tiles["members"].flatten()[own].flatten()
-            units = _unit_matrix(vectors, len(coder.centre))
-            cosines, lengths = (units @ units.T)[first, second], vectors.value_lengths().to_numpy()
-            linked = (cosines >= threshold) & (lengths[first] == lengths[second])
-            yield nodes.to_numpy(), copies.to_numpy(), first[linked], second[linked]
+    """The links of a host's members with its guests, and in its first turn with each other."""
+    for visits, members, offsets, units in _portions(coder, batches):
+        nodes, copies = (members.field(name).to_numpy() for name in ("node", "copies"))
+        lengths = members.field("vector").value_lengths().to_numpy()
+        turns = visits.select(["hosts", "turn"]).to_pylist()
+        for (start, end), visit in zip(pairwise(offsets), turns):
+            hosts, present = slice(start, start + visit["hosts"]), slice(start, end)
+            linked = np.triu(units[hosts] @ units[present].T >= threshold, 1)
+            linked &= lengths[hosts, None] == lengths[present]
+            linked[:, : visit["hosts"]] &= visit["turn"] == 0
+            yield nodes[present], copies[present], *np.nonzero(linked)

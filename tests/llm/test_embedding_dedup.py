@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from skyreckon.llm import queries
+from skyreckon.llm import binary_codes, queries
 from skyreckon.llm.binary_codes import BinaryCoder, learn_rotation, unit_rows
 from skyreckon.llm.embedding_dedup import embedding_groups
 from tests.llm.helpers import groups_of
@@ -26,8 +26,11 @@ def clustered(dimensions: int, offset: float) -> np.ndarray:
     return np.vstack([vectors, vectors[::20]])
 
 
-@pytest.mark.parametrize("dimensions, offset", [(64, 0), (140, 1), (3, 0)])
-def test_recall_against_brute_force(table, cramped, dimensions, offset):
+@pytest.mark.parametrize(
+    "dimensions, offset, key_bits", [(64, 0, 8), (140, 1, 8), (3, 0, 8), (64, 0, 22)]
+)
+def test_recall_against_brute_force(table, cramped, monkeypatch, dimensions, offset, key_bits):
+    monkeypatch.setattr(binary_codes, "_FEWEST_KEY_BITS", key_bits)
     vectors = clustered(dimensions, offset)
     rows = table(EMBEDDINGS, *enumerate(vectors.tolist()), session=cramped)
     found = np.array(sorted(embedding_groups(rows, block_rows=64).collect()))
@@ -39,7 +42,11 @@ def test_recall_against_brute_force(table, cramped, dimensions, offset):
     assert (exact[found[:, 2], 2] == exact[:, 2]).all()
 
 
-def test_lone_pairs_just_above_the_threshold_are_found_and_none_just_below(table):
+@pytest.mark.parametrize("key_bits", [8, 16, 22])
+def test_lone_pairs_just_above_the_threshold_are_found_and_none_just_below(
+    table, monkeypatch, key_bits
+):
+    monkeypatch.setattr(binary_codes, "_FEWEST_KEY_BITS", key_bits)
     rng = np.random.default_rng(0)
     start, aside = np.linalg.qr(rng.normal(size=(2000, 64, 2)))[0].transpose(2, 0, 1)
     cosines = np.where(np.arange(2000) % 2, 0.95 - 1e-9, 0.95 + 1e-9)[:, None]
@@ -78,6 +85,37 @@ def test_learning_lowers_the_quantisation_error_and_keeps_bits_balanced():
     assert np.abs(((sample - coder.centre) @ coder.projection > 0).mean(axis=0) - 0.5).max() < 0.1
 
 
+@pytest.mark.parametrize("count", [10**3, 10**9])
+def test_every_bit_is_learned_at_any_size(count):
+    rng = np.random.default_rng(0)
+    centres = rng.normal(size=(12, 64))[rng.integers(12, size=2000)]
+    sample = unit_rows(centres + rng.normal(0, 0.5, centres.shape))
+    coder = BinaryCoder.fit(sample, count, 0.95, 0.99)
+
+    def fit_to_corners(directions: np.ndarray) -> float:
+        projected = (sample - coder.centre) @ directions
+        return np.abs(projected).mean() / projected.std()
+
+    for directions in np.split(coder.projection[:, 128:], coder.tables, axis=1):
+        turned = directions @ np.linalg.qr(rng.normal(size=(coder.key_bits,) * 2))[0]
+        assert fit_to_corners(directions) > fit_to_corners(turned) + 0.02
+
+
+def test_groups_of_signatures_are_near_if_any_two_of_them_are():
+    rng = np.random.default_rng(0)
+    coder = BinaryCoder(None, None, key_bits=8, tables=1, radius=42)
+    signatures = rng.integers(2**64, size=(600, 2), dtype=np.uint64)
+    offsets = np.array([0, *sorted(rng.choice(range(1, 400), 79, replace=False)), 600])
+    groups, left, right = np.split(signatures, offsets[1:-1]), np.arange(20, 80), np.arange(80)
+    found = set(zip(*coder.near_groups(signatures, offsets, left, right)))
+    distances = {
+        (a, b): np.bitwise_count(groups[a][:, None] ^ groups[b]).sum(axis=2).min()
+        for a in left
+        for b in right
+    }
+    assert set() < found == {(a, b) for (a, b), bits in distances.items() if bits <= 42 and a != b}
+
+
 def test_the_query_equals_brute_force(spark, corpus_dir, corpus):
     embeddings = corpus("embeddings")
     expected = by_brute_force(np.stack(embeddings.embedding).astype(float), list(embeddings.vec_id))
