@@ -4,7 +4,8 @@ Both sides are turned into templates, with a typed placeholder in each such slot
 templates are joined by hash. Each hit is a seed, from which the document is aligned with the whole
 item, and that shows which value took the place of which. In a re-parameterised question that is
 consistent: one name always gives way to the same other name. In a chance resemblance it is not.
-Only built-in functions are used.
+Texts are also read word for word, which finds quotes whatever their case. Only built-in functions
+are used.
 """
 
 from __future__ import annotations
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 
 from skyreckon.functions.columns import require_columns
 from skyreckon.llm.bloom import BloomFilter
-from skyreckon.llm.frames import broadcast_if_small, column, unused_name, whole_text
+from skyreckon.llm.frames import attach, broadcast_if_small, column, unused_name, whole_text
 from skyreckon.llm.verdicts import join_verdicts
-from skyreckon.runtime import measure
+from skyreckon.runtime import measure, stage
 
 NUMBER, NAME, UNIT, PRONOUN = 1, 2, 3, 4
 
@@ -36,11 +37,25 @@ SENTENCE_OPENERS = """a after all an and as at before but by each every find for
     is it of on that the then there these they this to we what when where which who why
     you""".split()
 
+_UNITS = [*UNIT_WORDS, *(f"{unit}s" for unit in UNIT_WORDS if len(unit) > 1)]
+_SLOT_WORDS = [*NUMBER_WORDS, *_UNITS, *PRONOUNS]
+
+_LETTER = r"[\p{L}\p{M}&&[^\x{3040}-\x{9FFF}]]"
+_DIGITS = r"[0-9]++(?:,[0-9]{3}){0,6}+(?:\.[0-9]++)?"
+_SPELLED, _NO_NAME = (
+    f"(?i:{'|'.join(filter(str.isalpha, words))})(?!{_LETTER})"
+    for words in (NUMBER_WORDS, _SLOT_WORDS + SENTENCE_OPENERS)
+)
+_NAME = rf"(?=\p{{Lu}}\p{{Ll}})(?!{_NO_NAME}){_LETTER}++"
 # A number, a word, or a single ideograph, kana, percent or currency sign.
-_TOKEN = (
-    r"[0-9]++(?:,[0-9]{3}){0,6}+(?:\.[0-9]++)?"
-    r"|[\p{L}\p{M}&&[^\x{3040}-\x{9FFF}]]++|[\p{L}%\p{Sc}]"
+_WORD = rf"{_DIGITS}|{_LETTER}++|[\p{{L}}%\p{{Sc}}]"
+# In a template, a number or a name of several words fills a single slot.
+_WORD_OR_RUN = (
+    rf"(?:{_DIGITS}|{_SPELLED})(?:[ -]{_SPELLED})++"
+    rf"|(?=\p{{Lu}}{_LETTER}++[ -]\p{{Lu}}){_NAME}(?:[ -]{_NAME})++|{_WORD}"
 )
+# A colon ends a sentence only if at least three words follow it.
+_SENTENCE_END = r"[\n\r!?。！？]|\.(?![0-9])|:(?=(?: ++[^\s.!?]++){3})"
 _FILTER_BITS_PER_WINDOW, _MOST_FILTER_BITS, _FILTER_HASHES = 64, 1 << 26, 4
 
 
@@ -52,26 +67,32 @@ def find_contamination(
     item_text: str = "text",
     window: int = 6,
     min_tokens: int = 13,
-    min_coverage: float = 0.8,
     max_conflicts: float = 0.1,
+    stock_uses: int = 8,
 ) -> DataFrame:
     """Add ``contaminated``, the number of items found (``n_items``), and the best match.
 
-    An item is found if consistent alignments cover ``min_tokens`` of its tokens or ``min_coverage``
-    of them. An alignment is consistent if at most ``max_conflicts`` of its slots contradict others.
-    Windows that match word for word always count, whatever conflicts lie around them.
-    The best match is the longest, then the smallest ``item_id``; ``matched_tokens``, ``coverage``
-    and ``reparameterised`` describe it. Case, spacing and punctuation play no part.
+    An item is found if consistent alignments cover ``min_tokens`` of its words, or all if it has
+    fewer. An alignment is consistent if at most ``max_conflicts`` of its slots contradict others.
+    Windows that match word for word always count, whatever conflicts lie around them. The best
+    match is the longest, then an unchanged one, then the smallest ``item_id``; ``matched_tokens``,
+    ``coverage`` and ``reparameterised`` describe it. A quote is found in any case and punctuation.
 
-    Null and empty texts are clean, as is everything if the benchmark is empty. An item shorter than
-    a window is found wherever all of it stands word for word; its template is too short to be
-    evidence. Only the text decides, so repeated rows and rows with null ids are judged like any
-    other. An empty table stays empty.
+    A window that the benchmark has more than ``stock_uses`` times is a stock phrase. It counts in
+    line with a rarer window of the item, or within a stretch that is long enough to be a finding.
+    Items that have all of such a stretch in common are one finding, under the smallest id. An item
+    shorter than a window must be a whole text, line or sentence, word for word.
+
+    Null and empty texts are clean, as is everything if the benchmark is empty. A very long text is
+    searched whole. Only the text decides, so repeated rows and rows with null ids are judged like
+    any other. An empty table stays empty.
     """
     require_columns(df, [text])
     require_columns(benchmark, [item, item_text], "The benchmark")
+    if not 1 <= window <= min_tokens:
+        raise ValueError("A window must have between 1 and min_tokens words")
     items = measure(_items(benchmark, item, item_text))
-    seeds = measure(_seeds(items.frame, window, min_tokens, min_coverage))
+    seeds = measure(_seeds(items.frame, window, min_tokens, stock_uses))
     lengths = sorted(seeds.frame.agg(F.collect_set("length")).first()[0])
     bits = min(_FILTER_BITS_PER_WINDOW * seeds.rows, _MOST_FILTER_BITS)
     keys = seeds.frame.selectExpr("explode(array(head, key)) AS key")
@@ -79,12 +100,16 @@ def find_contamination(
 
     texts = df.select(_fingerprint(text).alias("document"), whole_text(text).alias("text"))
     hits = _document_keys(texts, known, window, lengths).join(broadcast_if_small(seeds), "key")
-    passages = _passages(texts, hits).join(broadcast_if_small(items), "item")
-    found = _coverage(_alignments(passages, window).where(f"conflicts <= {max_conflicts} * slots"))
-    found = found.where(f"matched_tokens >= {min_tokens} OR coverage >= {min_coverage}")
+    passages = join_verdicts(_passages(texts, hits), items, ["item", "verbatim"], "inner")
+    aligned = _alignments(passages, window).where(f"conflicts <= {max_conflicts} * slots")
+    if lengths and lengths[0] < window:
+        whole = _whole_sentences(texts, seeds.frame.where(f"length < {window}"), window)
+        aligned = aligned.unionByName(whole, allowMissingColumns=True)
+    found = _coverage(aligned).where(f"matched_tokens >= least({min_tokens}, item_tokens)")
 
     details = ["item_id", "matched_tokens", "coverage", "reparameterised"]
-    best = F.min(F.struct((-F.col("matched_tokens")).alias("order"), *details))
+    order = F.expr("struct(-matched_tokens, reparameterised) AS order")
+    best = F.min(F.struct(order, *details))
     document, report = unused_name(), unused_name()
     reports = found.groupBy(F.col("document").alias(document)).agg(
         F.struct(F.count("*").alias("n_items"), best.alias("best")).alias(report)
@@ -109,76 +134,106 @@ def _among(word: str, listed: list[str]) -> str:
     return f"{word} IN ({hashes})"
 
 
-def _tokenised(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by the arrays ``words`` and ``template``.
+def _readings(texts: DataFrame) -> DataFrame:
+    """Each text twice, ``verbatim`` and as a template, as ``tokens``, ``values`` and ``kinds``.
 
-    Both hold a hash for each token, in the latter replaced by a placeholder in slots.
+    A value is the hash of a token. So is its kind, unless it fills a slot of a template.
     """
-    units = [*UNIT_WORDS, *(f"{unit}s" for unit in UNIT_WORDS if len(unit) > 1)]
     listed = f"""CASE
-        WHEN {_among("word", NUMBER_WORDS)} THEN {NUMBER}
-        WHEN {_among("word", units)} THEN {UNIT}
-        WHEN {_among("word", PRONOUNS)} THEN {PRONOUN} END"""
-    placeholder = f"""CASE
-        WHEN {_among("word", [*NUMBER_WORDS, *units, *PRONOUNS])} THEN {listed}
+        WHEN {_among("value", NUMBER_WORDS)} THEN {NUMBER}
+        WHEN {_among("value", _UNITS)} THEN {UNIT}
+        ELSE {PRONOUN} END"""
+    first_word = "xxhash64(lower(split(token, '[ -]')[0]))"
+    kind = f"""CASE
+        WHEN {_among("value", _SLOT_WORDS)} THEN {listed}
         WHEN token < ':' THEN {NUMBER}
-        WHEN xxhash64(token) = word OR {_among("word", SENTENCE_OPENERS)} THEN word
-        WHEN token = upper(token) THEN word
+        WHEN contains(token, ' ') OR contains(token, '-')
+            THEN if({_among(first_word, NUMBER_WORDS)}, {NUMBER}, {NAME})
+        WHEN xxhash64(token) = value OR {_among("value", SENTENCE_OPENERS)} THEN value
+        WHEN token = upper(token) THEN value
         ELSE {NAME} END"""
+    kinds = f"if(verbatim, values, zip_with(tokens, values, (token, value) -> {kind}))"
+    words, runs = (F.regexp_extract_all("text", F.lit(one), 0) for one in (_WORD, _WORD_OR_RUN))
     return (
-        texts.withColumn("text", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
-        .withColumn("words", F.expr("transform(text, token -> xxhash64(lower(token)))"))
-        .withColumn("template", F.expr(f"zip_with(text, words, (token, word) -> {placeholder})"))
+        texts.withColumn("verbatim", F.explode(F.lit([True, False])))
+        .withColumn("tokens", F.when(F.col("verbatim"), words).otherwise(runs))
+        .withColumn("values", F.expr("transform(tokens, token -> xxhash64(lower(token)))"))
+        .withColumn("kinds", F.expr(kinds))
         .drop("text")
     )
 
 
-def _key(array: str, length: int) -> str:
-    """The hash of a slice from ``start``, without the cost of making the slice."""
-    tokens = ", ".join(f"get({array}, start + {step})" for step in range(length))
-    return f"xxhash64({tokens})"
+def _head(kinds: str, window: int) -> str:
+    """The key of the window from ``start``, without the cost of making a slice."""
+    tokens = ", ".join(f"get({kinds}, start + {step})" for step in range(window))
+    return f"xxhash64(verbatim, {tokens})"
+
+
+def _places(length: int | str) -> str:
+    return f"sequence(start, start + {length} - 1)"
 
 
 def _wordy(length: int | str, window: int) -> str:
     """Whether so many of an item's tokens from ``start`` hold half a window that is not slots."""
-    fixed = f"kind -> kind NOT BETWEEN {NUMBER} AND {PRONOUN}"
-    return f"2 * size(filter(slice(kinds, start + 1, {length}), {fixed})) >= {window}"
+    fixed = f"i -> item_kinds[i] NOT BETWEEN {NUMBER} AND {PRONOUN}"
+    return f"2 * size(filter({_places(length)}, {fixed})) >= {window}"
 
 
 def _items(benchmark: DataFrame, item: str, text: str) -> DataFrame:
+    """Both readings of each item. ``firsts`` has the word at which each token, or the end, lies."""
     items = benchmark.select(column(item).alias("item_id"), whole_text(text).alias("text"))
     items = items.distinct().withColumn("item", F.xxhash64("item_id", "text"))
-    return _tokenised(items).selectExpr(
-        "item", "item_id", "size(words) AS item_tokens", "words AS item_words", "template AS kinds"
+    steps = "flatten(transform(tokens, token -> sequence(0, regexp_count(token, '[ -]'))))"
+    firsts = f"transform(array_append({steps}, 0), (step, word) -> if(step = 0, word, null))"
+    return _readings(items).selectExpr(
+        "item",
+        "verbatim",
+        "item_id",
+        f"size({steps}) AS item_tokens",
+        "size(tokens) AS span",
+        "values AS item_values",
+        "kinds AS item_kinds",
+        f"array_compact({firsts}) AS firsts",
     )
 
 
-def _seeds(items: DataFrame, window: int, min_tokens: int, min_coverage: float) -> DataFrame:
-    """Each window under its verbatim key, and under that of ``length`` tokens of the template.
+def _seeds(items: DataFrame, window: int, min_tokens: int, stock_uses: int) -> DataFrame:
+    """The ``key`` of ``length`` tokens from each window, whose own key is the ``head``.
 
-    A window that is mostly slots would match every table of figures, so it grows to the length at
-    which the item is found. If that is still not wordy, the first window grows to the whole item.
-    ``head`` is the key of the window from which a seed grew. An item shorter than a window has just
-    the verbatim key of all its tokens.
+    A window that is mostly slots would match every table of figures, and a stock phrase would pair
+    many texts with many items. Such a window grows to the length at which its item is found. If
+    that is still not wordy, the first window grows to the whole item. Grown seeds that are equal,
+    also in which values they repeat, judge any text alike, so the first stands for them all.
     """
-    enough = f"int(least({min_tokens}, ceil({min_coverage} * item_tokens)))"
+    enough = f"least({min_tokens}, span)"
     length = f"""CASE
-        WHEN item_tokens < {window} THEN null
-        WHEN {_wordy(window, window)} THEN {window}
-        WHEN start + {enough} <= item_tokens AND {_wordy(enough, window)} THEN {enough}
-        WHEN start = 0 THEN item_tokens END"""
-    verbatim = _key("item_words", window)
-    keys = f"""stack(2,
-        least(item_tokens, {window}), {verbatim}, {verbatim},
-        length, {_key("kinds", window)}, xxhash64(slice(kinds, start + 1, length))
-    ) AS (length, head, key)"""
-    return (
-        items.where("item_tokens > 0")
-        .withColumn("start", F.expr(f"explode(sequence(0, greatest(item_tokens - {window}, 0)))"))
+        WHEN start + {enough} <= span AND {_wordy(enough, window)} THEN {enough}
+        WHEN start = 0 THEN span END"""
+    values = f"transform({_places('length')}, i -> item_values[i])"
+    repeats = f"xxhash64(transform({values}, value -> array_position({values}, value)))"
+    windows = stage(
+        items.where(f"span >= if(verbatim, 1, {window})")
+        .withColumn("start", F.expr(f"explode(sequence(0, greatest(span - {window}, 0)))"))
         .withColumn("length", F.expr(length))
-        .selectExpr("item", "item_tokens", "start AS item_start", keys)
+        .selectExpr(
+            "struct(item_id, item, start AS item_start, verbatim, span) AS owner",
+            "length",
+            f"{_head('item_kinds', window)} AS head",
+            f"xxhash64(verbatim, transform({_places('length')}, i -> item_kinds[i])) AS key",
+            f"if(length <= {min_tokens}, {repeats}, item) AS repeats",
+            f"span >= {window} AND {_wordy(window, window)} AS wordy",
+        )
+    )
+    stock = windows.groupBy("head").count().where(f"count > {stock_uses}")
+    rare = F.expr("wordy AND count IS NULL")
+    own = {"length": F.lit(window), "key": F.col("head"), "repeats": F.xxhash64("owner")}
+    return (
+        attach(windows, stock, ["head"])
+        .withColumns({name: F.when(rare, own[name]).otherwise(F.col(name)) for name in own})
         .where("length IS NOT NULL")
-        .distinct()
+        .groupBy("head", "key", "length", "repeats")
+        .agg(F.min("owner").alias("owner"))
+        .select("head", "key", "length", "owner.*")
     )
 
 
@@ -191,21 +246,16 @@ def _document_keys(
     and the generated method grows too long for the JVM to compile. Only the windows that pass are
     grown to the longer of the seeds' ``lengths``.
     """
-    last = f"size(words) - {min([window, *lengths])}"
-    keys = "if(verbatim = canonical, array(verbatim), array(verbatim, canonical))"
-    if shorter := [_key("words", length) for length in lengths if length < window]:
-        keys = f"concat({keys}, array({', '.join(shorter)}))"
+    last = f"size(kinds) - {window}"
     longer = [length for length in lengths if length > window]
-    grown = f"if(length = {window}, key, xxhash64(slice(template, start + 1, length)))"
     return (
-        _tokenised(texts)
+        _readings(texts)
         .withColumn("start", F.expr(f"explode(if({last} < 0, null, sequence(0, {last})))"))
-        .withColumn("verbatim", F.expr(_key("words", window)))
-        .withColumn("canonical", F.expr(_key("template", window)))
-        .withColumn("key", F.explode(F.expr(keys)))
+        .withColumn("key", F.expr(f"explode(array({_head('kinds', window)}))"))
         .where(known.might_contain(F.col("key")))
         .withColumn("length", F.explode(F.lit([window, *longer])))
-        .withColumn("key", F.explode(F.array(F.expr(grown))))
+        .withColumn("key", F.expr("xxhash64(verbatim, slice(kinds, start + 1, length))"))
+        .withColumn("key", F.explode(F.array("key")))
         .where(known.might_contain(F.col("key")))
         .select("document", "start", "key")
     )
@@ -216,43 +266,37 @@ def _passages(texts: DataFrame, hits: DataFrame) -> DataFrame:
 
     Documents with hits are tokenised again, so that no hit has to carry its text through a join.
     """
-    place = "struct(item, item_tokens, start - item_start AS shift)"
+    place = "struct(item, verbatim, span, start - item_start AS shift)"
     places = hits.groupBy("document").agg(F.expr(f"collect_set({place}) AS places"))
 
     def opposite(array: str) -> str:
-        inside = f"slice({array}, greatest(shift, 0) + 1, item_tokens + least(shift, 0))"
+        inside = f"slice({array}, greatest(shift, 0) + 1, span + least(shift, 0))"
         return f"concat(array_repeat(0L, -shift), {inside}) AS {array}"
 
     return (
-        _tokenised(join_verdicts(texts, places, ["document"], "inner"))
-        .selectExpr("document", "words", "template", "inline(places)")
-        .selectExpr("document", "item", opposite("words"), opposite("template"))
+        _readings(join_verdicts(texts, places, ["document"], "inner"))
+        .selectExpr("document", "values", "kinds", "verbatim AS reading", "inline(places)")
+        .where("verbatim = reading")
+        .selectExpr("document", "item", "verbatim", opposite("values"), opposite("kinds"))
     )
 
 
 def _alignments(passages: DataFrame, window: int) -> DataFrame:
-    """Align each passage by its verbatim windows, by those and the wordy ones, and by all that fit.
+    """Align each passage by its wordy windows, and by all windows that fit.
 
-    The three are judged apart, so a conflict in a wider one takes nothing from a narrower one, and
-    the first cannot have any. ``conflicts`` counts the values that were replaced in more than one
-    way, and the names that stand for more than one name. Changed values with no word left standing
-    among them are no alignment.
+    The two are judged apart, so a conflict in the wider takes nothing from the narrower, and a
+    verbatim reading cannot have any. ``conflicts`` counts the values that were replaced in more
+    than one way, and the names that stand for more than one name. Changed values with no word left
+    standing among them are no alignment.
     """
-    covered = f"sequence(start, start + least(item_tokens, {window}) - 1)"
-    fits = "item_words[i] <=> get(words, i) OR kinds[i] <=> get(template, i)"
-    starts = f"sequence(0, greatest(item_tokens - {window}, 0))"
-
-    def equal(ours: str, theirs: str) -> str:
-        return f"slice({ours}, start + 1, {window}) = slice({theirs}, start + 1, {window})"
-
-    verbatim = equal("item_words", "words")
-    wordy = f"{equal('kinds', 'template')} AND {_wordy(window, window)}"
-    readings = f"""array_distinct(array(
-        filter(starts, start -> {verbatim}),
-        filter(starts, start -> {verbatim} OR {wordy}),
-        starts))"""
-    positions = f"array_distinct(flatten(transform(starts, start -> {covered})))"
-    token = "named_struct('position', i, 'kind', kinds[i], 'old', item_words[i], 'new', words[i])"
+    same_kind = "item_kinds[i] <=> get(kinds, i)"
+    fits = f"forall({_places(window)}, i -> {same_kind} OR item_values[i] <=> get(values, i))"
+    wordy = f"forall({_places(window)}, i -> {same_kind}) AND {_wordy(window, window)}"
+    fitting = f"filter(sequence(0, span - {window}), start -> {fits})"
+    choices = f"array_distinct(array(filter(starts, start -> {wordy}), starts))"
+    places = f"array_distinct(flatten(transform(starts, start -> {_places(window)})))"
+    token = "struct(i AS place, item_kinds[i] AS kind, item_values[i] AS old, values[i] AS new)"
+    words = "flatten(transform(tokens, t -> sequence(firsts[t.place], firsts[t.place + 1] - 1)))"
     recognisable = f"""forall(tokens, t -> t.old = t.new)
         OR exists(tokens, t -> t.old = t.new AND t.kind != {NUMBER})"""
 
@@ -260,12 +304,11 @@ def _alignments(passages: DataFrame, window: int) -> DataFrame:
         return f"size(array_distinct(transform({slots}, slot -> {value})))"
 
     pair = "xxhash64(slot.old, slot.new)"
-    fitting = f"filter({starts}, start -> forall({covered}, i -> {fits}))"
     return (
         passages.withColumn("starts", F.expr(fitting))
-        .withColumn("starts", F.explode(F.expr(readings)))
+        .withColumn("starts", F.explode(F.expr(choices)))
         # Exploded, the tokens are not worked out anew for each mention in a filter.
-        .withColumn("tokens", F.expr(f"explode(array(transform({positions}, i -> {token})))"))
+        .withColumn("tokens", F.expr(f"explode(array(transform({places}, i -> {token})))"))
         .where(recognisable)
         .withColumn("filled", F.expr(f"filter(tokens, t -> t.kind IN ({NUMBER}, {NAME}, {UNIT}))"))
         .withColumn("names", F.expr(f"filter(filled, slot -> slot.kind = {NAME})"))
@@ -274,7 +317,7 @@ def _alignments(passages: DataFrame, window: int) -> DataFrame:
             "item",
             "item_id",
             "item_tokens",
-            "tokens.position AS positions",
+            f"{words} AS positions",
             "exists(filled, slot -> slot.old != slot.new) AS changed",
             "size(filled) AS slots",
             f"""{distinct("filled", pair)} - {distinct("filled", "slot.old")}
@@ -283,6 +326,28 @@ def _alignments(passages: DataFrame, window: int) -> DataFrame:
     )
 
 
+def _whole_sentences(texts: DataFrame, seeds: DataFrame, window: int) -> DataFrame:
+    """Align the items that are shorter than a window with equal runs of whole sentences."""
+    words = F.transform(
+        F.split("text", _SENTENCE_END), lambda one: F.regexp_extract_all(one, F.lit(_WORD), 0)
+    )
+    hashed = f"""transform(filter(sentences, words -> size(words) > 0), words ->
+        if(size(words) < {window}, transform(words, word -> xxhash64(lower(word))), array(0L)))"""
+    following = [f"get(sentences, first + {step})" for step in range(window)]
+    runs = ", ".join(f"xxhash64(true, {', '.join(following[:n])})" for n in range(1, window))
+    keys = f"array_distinct(flatten(transform(sentences, (words, first) -> array({runs}))))"
+    sentences = texts.withColumn("sentences", words).withColumn("sentences", F.expr(hashed))
+    keyed = sentences.selectExpr("document", f"explode_outer({keys}) AS key")
+    return join_verdicts(keyed, seeds, ["key"], "inner").selectExpr(
+        "document",
+        "item",
+        "item_id",
+        "span AS item_tokens",
+        "sequence(0, span - 1) AS positions",
+        "false AS changed",
+    )
+
+
 def _coverage(alignments: DataFrame) -> DataFrame:
     """An item that was edited, or is quoted in parts, aligns at several shifts."""
     return (

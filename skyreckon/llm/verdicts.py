@@ -15,7 +15,9 @@ from skyreckon.runtime import Measured, measure
 _BITS_PER_VERDICT, _MOST_FILTER_BITS, _MOST_HASHES = 16, 1 << 26, 4
 
 
-def join_verdicts(corpus: DataFrame, verdicts: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def join_verdicts(
+    corpus: DataFrame, verdicts: DataFrame | Measured, on: Sequence[str], how: str
+) -> DataFrame:
     """An ``inner``, ``left`` or ``anti`` join, whose plan follows the verdicts' measured size.
 
     Few verdicts are broadcast. Of more, a Bloom filter of at most 10 MB picks out the rows that may

@@ -1,8 +1,9 @@
+import random
 import re
 
 import pytest
 
-from skyreckon.llm import queries
+from skyreckon.llm import decontamination, queries
 from skyreckon.llm.decontamination import find_contamination
 from tests.llm.helpers import invented_words
 from tests.support import assert_same_rows
@@ -17,6 +18,11 @@ ASKED = dict(a="Maria", b="Tom", c="Tom", d="Maria", n="12", m="5", k="2", u="kg
 TRAIN = "Which of the following rivers flows north through three different countries?"
 ITEMS = [(1, APPLES.format(**ASKED)), (2, TRAIN), (3, TRAIN), (3, TRAIN), (4, "Yes or no?")]
 ITEMS += [(5, None), (6, ""), (7, "Sum 11, 23, 35, 47, 59, 61 and 73")]
+SLOT_VALUES = {
+    "name": ["Maria", "Tom", "Li Wei", "Ana Sofia Ruiz"],
+    "number": ["7", "1,250.5", "twelve", "two hundred"],
+    "unit": ["kg", "miles", "%"],
+}
 
 
 def variant(**changes) -> str:
@@ -107,13 +113,18 @@ def test_questions_that_are_mostly_slots_are_found_with_other_values(table):
     assert_matches(table, items, cases)
 
 
-def test_items_shorter_than_a_window_are_found_word_for_word(table):
+def test_items_shorter_than_a_window_are_found_as_whole_sentences(table):
     # Questions made up for the test.
     items = ["Who wrote Pride and Prejudice?", "Define entropy.", "Photosynthesis", "?!"]
+    items += ["True", "Rain. Why? Explain."]
     cases = [
         (items[0], 0, 5, False),
         (f"The quiz began with: {items[0].upper()} Nobody in the room knew.", 0, 5, False),
-        ("The last task of the day was to define entropy", 1, 2, False),
+        ("The last task of the day\ndefine entropy", 1, 2, False),
+        ("The last task of the day was to define entropy", None, None, None),
+        ("It is true that the weather was fine all week.", None, None, None),
+        ("enabled: true", None, None, None),
+        ("It was a wet week all over the land. Rain! Why? Explain.", 5, 3, False),
         ("photosynthesis", 2, 1, False),
         ("Who wrote Romeo and Juliet?", None, None, None),
         ("Who wrote Pride and", None, None, None),
@@ -122,6 +133,104 @@ def test_items_shorter_than_a_window_are_found_word_for_word(table):
     assert_matches(table, items, cases)
 
 
+def test_a_name_or_number_of_several_words_fills_one_slot(table):
+    # Questions made up for the test.
+    race = "{} ran {} km in 20 minutes. {} ran 7 km in 30 minutes. Who was faster?"
+    sale = "{0} sold {1} tickets on the first day. How many did {0} sell after that?"
+    cases = [
+        (race.format("Li Wei", 3, "Omar Khan").replace("km", "miles"), 0, 17, True),
+        (race.format("Jean-Luc", "twenty-five", "Ann"), 0, 17, True),
+        (f"Question: {sale.format('Ida', 9)}", 1, 18, True),
+    ]
+    items = [race.format("Tom", 5, "Ann"), sale.format("Mary Lou", "3 million")]
+    assert_matches(table, items, cases)
+
+
+def test_a_short_question_must_match_in_all_its_words(table):
+    # Questions made up for the test.
+    cases = [
+        ("Which of the following is not a prime number?", None, None, None),
+        ("So which of the following is not a mammal, then?", 0, 8, False),
+    ]
+    assert_matches(table, ["Which of the following is not a mammal?"], cases)
+
+
+def test_alignments_do_not_grow_with_the_items_that_share_a_phrase(table, monkeypatch):
+    stem, long_stem = "which of the following statements is true about", invented_words(14, "stem")
+    aligned, align = [], decontamination._alignments
+
+    def counting(passages, window):
+        aligned.append(passages.count())
+        return align(passages, window)
+
+    def question(start: str, seed) -> str:
+        return " ".join([start, *invented_words(6, seed)])
+
+    monkeypatch.setattr(decontamination, "_alignments", counting)
+    cases = [(question(stem, f"text {seed}"), None, None, None) for seed in range(50)]
+    cases += [(question(stem, 6), 6, 14, False), (question(" ".join(long_stem), "x"), 1, 14, False)]
+    for count in (20, 400):
+        starts = [stem, " ".join(long_stem)] * (count // 2)
+        assert_matches(table, list(map(question, starts, range(count))), cases)
+    assert aligned == [4, 4]
+
+
+def aligned_words(item: list[tuple], text: list[tuple]) -> set[int]:
+    """Slide one list of kinds and values along another, and gather the words that fit."""
+    covered = set()
+    for shift in range(-len(item), len(text)):
+        facing = {at: text[at + shift] for at in range(len(item)) if 0 <= at + shift < len(text)}
+        equal = {at for at, token in facing.items() if token[0] == item[at][0]}
+        windows = [set(range(at, at + 6)) for at in equal]
+        aligned = set().union(*[window for window in windows if window <= equal])
+        slots = [(*item[at], facing[at][1]) for at in aligned if item[at][0] in SLOT_VALUES]
+        names = {slot for slot in slots if slot[0] == "name"}
+        conflicts = len(set(slots)) - len({slot[1] for slot in slots})
+        conflicts += len(names) - len({slot[2] for slot in names})
+        if conflicts <= 0.1 * len(slots):
+            covered |= aligned
+    owners = [at for at, (_, value) in enumerate(item) for _ in value.split()]
+    return {word for word, at in enumerate(owners) if at in covered}
+
+
+def template_matches(item: list[tuple], text: list[tuple]) -> bool:
+    plain = [[(word, word) for _, value in one for word in value.split()] for one in (item, text)]
+    return len(aligned_words(item, text) | aligned_words(*plain)) >= 13
+
+
+def test_a_plain_template_matcher_agrees_on_random_variants(table):
+    draw = random.Random(0)
+
+    def invented(count: int) -> list[tuple]:
+        return [(word, word) for word in invented_words(count, draw.random())]
+
+    def question() -> list[tuple]:
+        kinds = draw.choices(list(SLOT_VALUES), k=draw.randint(5, 9))
+        slots = [(kind, draw.choice(SLOT_VALUES[kind])) for kind in kinds]
+        return [token for slot in slots for token in [*invented(draw.randint(2, 3)), slot]]
+
+    def variant_of(item: list[tuple]) -> list[tuple]:
+        new = {k: dict(zip(old, draw.sample(old, len(old)))) for k, old in SLOT_VALUES.items()}
+        slips, tokens = draw.choice([0, 0.6]), []
+        for kind, value in item[draw.choice([0, 0, 6]) :]:
+            if kind in new:
+                meant = draw.choice(SLOT_VALUES[kind]) if draw.random() < slips else value
+                value = new[kind][meant]
+            tokens += [(kind, value), *invented(draw.random() < 0.05)]
+        return [*invented(draw.randint(0, 9)), *tokens, *invented(draw.randint(0, 9))]
+
+    def spelled(lists: list[list]) -> list[tuple]:
+        return [(key, " ".join(value for _, value in tokens)) for key, tokens in enumerate(lists)]
+
+    items = [question() for _ in range(20)]
+    texts = [variant_of(items[key % 20]) for key in range(400)]
+    expected = [(key, template_matches(items[key % 20], text)) for key, text in enumerate(texts)]
+    documents = table("key long, text string", *spelled(texts))
+    judged = find_contamination(documents, table(BENCHMARK, *spelled(items)))
+    assert_same_rows(judged.select("key", "contaminated"), expected)
+    assert 100 < sum(found for _, found in expected) < 300
+
+
 def test_the_query_uses_built_in_functions_only(spark, corpus_dir, monkeypatch, capsys):
     monkeypatch.setattr(type(spark.range(0)), "rdd", None)
     queries.benchmark_contamination(spark, corpus_dir).explain("formatted")
