@@ -1,18 +1,22 @@
 """Find a web page's article as the maximum-scoring subsequence of its words and tags.
 
 After Pasternack and Roth (2009). Every word scores above zero and every tag below, by how often
-tokens of its kind lay within the article on labelled pages, and one linear scan finds the
-contiguous region with the highest sum. Adverts, forms and other furniture that are set into that
-region are left out of its text.
+tokens like it lay within the article on labelled pages, and one linear scan finds the contiguous
+region with the highest sum. A token is known by its sort, its tag name and the words of its class;
+it does not know whether it lies in a marked article. The scan alone sets the article's borders.
+Only furniture that is set in between its words, such as an advert or a form, is cut out afterwards.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass
 from itertools import groupby
+from statistics import geometric_mean
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,26 +24,42 @@ from pyspark.sql import functions as F
 
 from skyreckon.functions.columns import require_columns
 from skyreckon.llm.frames import append_from_text, column, hash_draw, whole_text
-from skyreckon.llm.markup import BLOCKS, PARAGRAPHS, Element, Page, Token, read_page
-
-# A token's place (inside or outside the marked article, or on an unmarked page) and its sort.
-Kind = tuple[str, str]
-# The chance of being article text that is assumed for each sort of word on an unmarked page.
-_WORDS = {"word": 0.95, "linked word": 0.1, "loose word": 0.05, "furniture word": 0.001}
-_PROSE_TAGS = PARAGRAPHS - {"li"} | {"inline", "br"}
-# The most words that a single tag can outweigh.
-_HIGHEST_PENALTY = 6.0
+from skyreckon.llm.markup import BLOCKS, Page, Token, read_page
+
+# For each sort of token, its chance of being article text before any page is seen.
+_PRIOR_CHANCES = {
+    "word": 0.9,
+    "linked word": 0.02,
+    "loose word": 0.005,
+    "menu word": 0.0001,
+    "furniture word": 0.05,
+    "prose tag": 0.5,
+    "frame tag": 0.5,
+    "layout tag": 0.9,
+    "menu tag": 0.998,
+    "furniture tag": 0.9,
+}
+# A tag outweighs at most one word, unless it is listed here. An inset must not part an article.
+_HIGHEST_PENALTIES = {"frame tag": math.inf, "furniture tag": 0.1}
+_LAYOUT_TAGS = frozenset("article center div form header main section".split())
+_SILENT_TAGS = frozenset("base body head html link meta".split())
+_NO_PROSE = ("menu word", "furniture word")
+_LINKS_PER_MENU = 3
+_WORDED = re.compile(r"\w")
 
 
 def fit_token_weights(
-    pages: DataFrame, html: str = "html", article: str | None = None, max_pages: int = 10_000
+    pages: DataFrame,
+    html: str = "html",
+    article: str | None = None,
+    max_pages: int = 10_000,
+    max_features: int = 50_000,
 ) -> TokenWeights:
-    """Learn the weights from about ``max_pages`` pages, drawn by a hash of their content.
+    """Learn the commonest ``max_features`` from about ``max_pages`` pages, drawn by their hash.
 
     ``article`` names a column with each page's true text, one block per line; rows where it is null
     are left out. Without it, pages that mark their article in their own markup are the labelled
-    ones. Each page is counted once as it is and once with that mark hidden, so that the weights
-    also serve pages that have no such mark.
+    ones.
     """
     require_columns(pages, [html, article] if article else [html])
     if article:
@@ -48,19 +68,22 @@ def fit_token_weights(
     drawn = pages.where(hash_draw(column(html)) * pages.count() < max_pages)
     counts = (
         drawn.select(whole_text(html).alias("html"), truth.cast("string").alias("article"))
-        .mapInArrow(_count_kinds, "place string, sort string, within long, total long")
-        .groupBy("place", "sort")
-        .sum("within", "total")
+        .mapInArrow(_count_features, "sort string, detail string, within long, total long")
+        .groupBy("sort", "detail")
+        .agg(F.sum("within").alias("within"), F.sum("total").alias("total"))
+        .orderBy(F.desc("total"), "sort", "detail")
+        .head(max_features)
     )
-    return TokenWeights({(row[0], row[1]): (row[2], row[3]) for row in counts.collect()})
+    return TokenWeights({(row.sort, row.detail): (row.within, row.total) for row in counts})
 
 
 def extract_main_text(df: DataFrame, weights: TokenWeights, html: str = "html") -> DataFrame:
-    """Add the article's ``text`` and its ``n_chars``, from the whole of each page.
+    """Add the article's ``text`` and its ``n_chars``, from the whole of each page, however long.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
-    joined by line feeds. Null, empty and wordless pages give an empty text. Of equally good regions
-    the first wins. Repeated rows are treated alike, and an empty table stays empty.
+    joined by line feeds. Null and empty pages, and those with nothing but menus and furniture, give
+    an empty text. Of equally good regions the first wins. Repeated rows are treated alike, and an
+    empty table stays empty.
     """
     require_columns(df, [html])
 
@@ -71,28 +94,58 @@ def extract_main_text(df: DataFrame, weights: TokenWeights, html: str = "html")
     return append_from_text(df, html, extract, "text string, n_chars long")
 
 
-@dataclass
+class Kind(NamedTuple):
+    """What a weight depends on. A word goes by the ``name`` of its block."""
+
+    sort: str
+    name: str
+    labels: frozenset[str]
+
+    def features(self) -> list[tuple[str, str]]:
+        details = ["", f"<{self.name}>", *sorted(self.labels)]
+        return [(self.sort, detail) for detail in details]
+
+
+@dataclass(frozen=True)
 class TokenWeights:
-    """For each kind of token, how many lay within an article, and how many there were."""
+    """For each feature, how many of its tokens lay within an article, and how many there were."""
 
-    counts: dict[Kind, tuple[int, int]]
-    _weights: dict[Kind, float] = field(default_factory=dict, compare=False, repr=False)
+    counts: dict[tuple[str, str], tuple[int, int]]
 
     def weight(self, kind: Kind) -> float:
-        """A word scores its chance of being article text, and a tag the logarithm of that."""
-        if kind not in self._weights:
-            within, total = self.counts.get(kind, (0, 0))
-            chance = (within + _prior_chance(*kind)) / (total + 1)
-            penalty = max(math.log(chance), -_HIGHEST_PENALTY)
-            self._weights[kind] = chance if kind[1] in _WORDS else penalty
-        return self._weights[kind]
+        """A word scores its chance of being article text, and a tag loses the odds against that.
+
+        The odds of the sort are refined by the name, and then by each known word of the class.
+        """
+        (sort, name, *labels), chance = kind.features(), _PRIOR_CHANCES[kind.sort]
+        odds = self._refined(self._refined(chance / (1 - chance), sort), name)
+        if known := [self._refined(odds, label) for label in labels if label in self.counts]:
+            odds = geometric_mean(known)
+        if kind.sort.endswith("word"):
+            return odds / (1 + odds)
+        return -min(1 / odds, _HIGHEST_PENALTIES.get(kind.sort, 1.0))
 
     def extract(self, source: str) -> str:
-        page = read_page(source)
-        kinds = (_kind_and_count(token, page) for token in page.tokens)
-        region = best_region(self.weight(kind) * count for kind, count in kinds)
-        shown = [token for token in page.tokens[region] if token.tag or not token.element.furniture]
-        return "\n".join(text for text, _ in _blocks(shown))
+        tokens = read_page(source).tokens
+        kinds = list(_kinds(tokens))
+        weights = {kind: self.weight(kind) if kind else 0 for kind in set(kinds)}
+        scores = (weights[kind] * _amount(token) for token, kind in zip(tokens, kinds))
+        region = range(len(tokens))[best_region(scores)]
+        prose = [at for at in region if tokens[at].words and kinds[at].sort not in _NO_PROSE]
+        if not prose:
+            return ""
+        for at, token in enumerate(tokens):
+            if token.words and token.element.furniture:
+                if at not in region or prose[0] < at < prose[-1]:
+                    tokens[at] = token._replace(text="")
+        return "\n".join(
+            text for text, run in _blocks(tokens) if run[0] <= region[-1] and region[0] <= run[-1]
+        )
+
+    def _refined(self, odds: float, feature: tuple[str, str]) -> float:
+        """The odds by a feature's counts, beside which the odds so far weigh as one token."""
+        within, total = self.counts.get(feature, (0, 0))
+        return (within + odds / (1 + odds)) / (total - within + 1 / (1 + odds))
 
 
 def best_region(scores: Iterable[float]) -> slice:
@@ -107,30 +160,49 @@ def best_region(scores: Iterable[float]) -> slice:
     return best
 
 
-def _prior_chance(place: str, sort: str) -> float:
-    """What is assumed about a kind of token before any page is seen; it weighs as one token."""
-    if sort == "furniture word" or place == "outside":
-        return _WORDS["furniture word"]
-    return _WORDS["word"] if place == "inside" or sort in _PROSE_TAGS else _WORDS.get(sort, 0.3)
+def _kinds(tokens: list[Token]) -> Iterator[Kind | None]:
+    """None for a token that says nothing: white space, and the tags inside a piece of furniture."""
+    menus = _menus(tokens)
+    for at, (tag, _, words, element) in enumerate(tokens):
+        if words:
+            sort = "linked word" if element.link else "loose word" if element.loose else "word"
+            sort = "furniture word" if element.furniture else "menu word" if at in menus else sort
+        elif not tag or tag in _SILENT_TAGS:
+            sort = None
+        elif element.furniture:
+            sort = "furniture tag" if element.furniture is element else None
+        elif element.frame and tag == element.name:
+            sort = "frame tag"
+        else:
+            sort = "layout tag" if tag in _LAYOUT_TAGS else "prose tag"
+            sort = "menu tag" if at in menus else sort
+        yield sort and Kind(sort, tag or element.block, element.labels)
 
 
-def _kind_and_count(token: Token, page: Page) -> tuple[Kind, int]:
-    """A piece of furniture counts by its outermost tags alone, however many it holds."""
-    element = token.element
-    place = ("inside" if element.in_article else "outside") if page.marked else "unmarked"
-    if not token.tag:
-        return (place, _sort_of_word(element, page)), token.words
-    if element.furniture:
-        return (place, "furniture"), int(not element.parent.furniture)
-    return (place, token.tag if token.tag in BLOCKS or token.tag == "a" else "inline"), 1
+def _amount(token: Token) -> float:
+    """A piece of furniture counts as one word, so that even long comments outweigh no article."""
+    piece = token.element.furniture
+    return token.words / piece.words if token.words and piece else token.words or 1
 
 
-def _sort_of_word(element: Element, page: Page) -> str:
-    if element.furniture:
-        return "furniture word"
-    if element.linked:
-        return "linked word"
-    return "loose word" if page.paragraphed and not element.in_paragraph else "word"
+def _menus(tokens: list[Token]) -> set[int]:
+    """The positions in stretches of several links whose blocks have no other words."""
+
+    def links_at(positions: Iterable[int]) -> int:
+        elements = (tokens[at].element for at in positions)
+        return len({element.link for element in elements if not element.furniture} - {None})
+
+    def only_links(run: list[int]) -> bool:
+        worded = (tokens[at].element for at in run if _WORDED.search(tokens[at].text))
+        return all(element.link and not element.furniture for element in worded)
+
+    found = set()
+    if links_at(range(len(tokens))) >= _LINKS_PER_MENU:
+        for linked, runs in groupby((run for _, run in _blocks(tokens)), only_links):
+            positions = [at for run in runs for at in run]
+            if linked and links_at(positions) >= _LINKS_PER_MENU:
+                found.update(range(positions[0], positions[-1] + 1))
+    return found
 
 
 def _blocks(tokens: list[Token]) -> Iterator[tuple[str, list[int]]]:
@@ -141,30 +213,46 @@ def _blocks(tokens: list[Token]) -> Iterator[tuple[str, list[int]]]:
             yield " ".join(words), run
 
 
-def _article_words(page: Page, article: str | None) -> set[int]:
-    """The positions of the article's runs of words, by its given text or else by the markup."""
-    tokens = page.tokens
-    if article is None:
-        found = (i for i, token in enumerate(tokens) if token.element.in_article)
-    else:
-        lines = {" ".join(line.split()) for line in article.splitlines()}
-        found = (i for text, run in _blocks(tokens) if text in lines for i in run)
-    return {i for i in found if tokens[i].words and not tokens[i].element.furniture}
+def _marked_article(page: Page) -> set[int]:
+    """The positions in the wordiest ``article`` with a title or without, or in the last frame."""
+    frames = [element for element in page.elements if element.frame and element.prose]
+    if not frames:
+        return set()
+    articles = (frame for frame in frames if frame.name == "article")
+    inside = {max(articles, key=lambda frame: (frame.has_title, frame.prose), default=frames[-1])}
+    for element in page.elements:
+        if element.parent in inside:
+            inside.add(element)
+    return {at for at, token in enumerate(page.tokens) if token.element in inside}
+
+
+def _given_article(page: Page, article: str) -> set[int]:
+    """The positions of the blocks that are lines of the article, and of the tags between them."""
+    lines = {" ".join(line.split()) for line in article.splitlines()}
+    found = {at for text, run in _blocks(page.tokens) if text in lines for at in run}
+    between = range(min(found, default=0), max(found, default=0))
+    return found | {at for at in between if page.tokens[at].tag}
 
 
-def _count_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def count_features(pages: Iterable[tuple[str, str | None]]) -> dict:
+    """The counts of :class:`TokenWeights` over pages, each with its true text or with None."""
     within, total = Counter(), Counter()
-    for batch in batches:
-        for source, article in zip(*batch.columns):
-            page = read_page(source.as_py())
-            if not (words := _article_words(page, article.as_py())):
-                continue
-            span = range(min(words), max(words))
-            for seen in (replace(page, marked=marked) for marked in {page.marked, False}):
-                for index, token in enumerate(page.tokens):
-                    kind, count = _kind_and_count(token, seen)
-                    total[kind] += count
-                    within[kind] += count * (index in (span if token.tag else words))
-    if total:
-        rows = [(*kind, within[kind], count) for kind, count in total.items()]
-        yield pa.record_batch(list(map(list, zip(*rows))), ["place", "sort", "within", "total"])
+    for source, article in pages:
+        page, seen = read_page(source), Counter()
+        inside = _marked_article(page) if article is None else _given_article(page, article)
+        # A page's own mark vouches neither for the frame's tags nor for menus and furniture.
+        doubted = (*_NO_PROSE, "frame tag") if article is None else ()
+        for at, kind in enumerate(_kinds(page.tokens) if inside else ()):
+            if kind:
+                seen[kind, at in inside and kind.sort not in doubted] += page.tokens[at].words or 1
+        for (kind, is_article), count in seen.items():
+            for feature in kind.features():
+                total[feature] += count
+                within[feature] += count * is_article
+    return {feature: (within[feature], count) for feature, count in total.items()}
+
+
+def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pages = (page for batch in batches for page in zip(*batch.to_pydict().values()))
+    if rows := [(*feature, *counts) for feature, counts in count_features(pages).items()]:
+        yield pa.record_batch(list(map(list, zip(*rows))), ["sort", "detail", "within", "total"])

@@ -14,27 +14,32 @@ BLOCKS = frozenset(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu
     nav ol p pre search section summary table tbody td tfoot th thead tr ul""".split()
 )
-# Blocks that are meant for running text, unlike those that only lay a page out.
-PARAGRAPHS = frozenset("blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Blocks that are meant for text, unlike those that only lay a page out.
+PARAGRAPHS = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
 # Elements without an end tag, and those whose end tag is implied by the next one of their kind.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SELF_ENDING = frozenset("a dd dt li option p td th tr".split())
-# Elements, and words in a class, id or role, that mark what surrounds or interrupts an article.
+# Elements that surround or interrupt an article, and words that name them in a class, id or role.
 _FURNITURE_TAGS = frozenset(
     """aside audio button canvas dialog footer form header menu nav object search select svg
     video""".split()
 )
 _FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
-    disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination
-    popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe
-    toolbar widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts alert anuncio anzeige banner
+    breadcrumb breadcrumbs comentarios comment commentaires commentlist comments complementary
+    consent contentinfo cookie cookies copyright dialog disqus footer gdpr header kommentar
+    kommentare masthead menu modal nav navbar navigation newsletter notice pagination popup promo
+    publicidad publicite publicité related replies reply seitenleiste share sharing sidebar social
+    sponsor sponsored subscribe toolbar werbung""".split()
 )
-# Words in a class or id that mark the article's own container.
+# Words in a class or id that name content, and those that only tell a place or a shape.
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
-# Words of classes that tell a state or a topic, as in "has-sidebar" or "tag-social".
-_DESCRIBING = frozenset("category has no tag with without".split())
+_PLAIN_WORDS = _CONTENT_WORDS | frozenset(
+    """area articles bar block body bottom box buttons container form global icons inner item items
+    left link links list outer page panel posts primary reader right section side site slot thread
+    top unit user widget wrap wrapper""".split()
+)
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -45,24 +50,35 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAME_PART = re.compile(r"[A-Z]?[^\W\d_A-Z]+|[A-Z]+|\d+")
 _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element with its own hints; :func:`read_page` then extends them to all that it holds."""
+    """An element, with what :func:`read_page` finds out about its surroundings and its content.
+
+    ``labels`` are the words of its class, id and role, or else of the nearest ancestor with any.
+    ``block``, ``link`` and ``furniture`` tell what it lies in, itself included. A ``frame`` is a
+    container named for content that holds much of the prose. What is ``loose`` lies neither in a
+    paragraph nor in the smallest container of all paragraphs.
+    """
 
     name: str
     parent: Element | None = None
-    furniture: bool = False
-    main: bool = False
+    labels: frozenset[str] = frozenset()
+    block: str = ""
+    link: Element | None = None
+    furniture: Element | None = None
+    named_furniture: bool = False
     named_content: bool = False
-    linked: bool = False
-    in_paragraph: bool = False
-    in_article: bool = False
+    frame: bool = False
+    loose: bool = False
     words: int = 0
-    has_heading: bool = False
+    prose: int = 0
+    paragraph_words: int = 0
+    headings: int = 0
+    has_title: bool = False
     has_main: bool = False
 
 
@@ -75,57 +91,55 @@ class Token(NamedTuple):
     element: Element
 
 
-@dataclass(frozen=True)
-class Page:
-    """A ``marked`` page tells where its article is; a ``paragraphed`` one uses ``PARAGRAPHS``."""
+class Page(NamedTuple):
+    """Elements come in the order of their start tags, after one that stands for the whole page."""
 
     tokens: list[Token]
-    marked: bool
-    paragraphed: bool
+    elements: list[Element]
 
 
 def read_page(source: str) -> Page:
     """Comments, declarations, scripts and styles leave no token; references are decoded."""
-    tokens, elements = _tokenize(source)
-    for element in reversed(elements[1:]):
+    tokens, (root, *elements) = page = Page(*_tokenize(source))
+    for element in reversed(elements):
         element.parent.words += element.words
-        element.parent.has_heading |= element.has_heading
+        element.parent.headings += element.headings
+        element.parent.has_title |= element.has_title
         element.parent.has_main |= element.has_main
-
-    for element in elements[1:]:
-        wraps_page = element.has_main or element.has_heading and _holds_most(element, elements[0])
-        element.furniture = element.parent.furniture or element.furniture and not wraps_page
-        element.linked |= element.parent.linked
-        element.in_paragraph = element.parent.in_paragraph or element.name in PARAGRAPHS
-
-    runs = [t for t in tokens if t.words and not (t.element.furniture or t.element.linked)]
-    prose = sum(run.words for run in runs)
-    if article := _marked_article(elements, prose):
-        for element in elements[1:]:
-            element.in_article = element is article or element.parent.in_article
-    in_paragraphs = sum(run.words for run in runs if run.element.in_paragraph)
-    return Page(tokens, article is not None, 3 * in_paragraphs >= prose)
-
-
-def _holds_most(element: Element, root: Element) -> bool:
-    return element.name != "header" and 2 * element.words > root.words
-
-
-def _marked_article(elements: list[Element], prose: int) -> Element | None:
-    """The wordiest ``article``, or else main element, unless it is a mere teaser.
-
-    Failing both, the innermost container named like content that has a title and most of the prose.
-    """
-    candidates = [
-        element
-        for element in elements
-        if (element.main or element.name == "article")
-        and not element.furniture
-        and (element.has_heading or 3 * element.words >= prose)
-    ]
-    named = (e for e in reversed(elements) if e.named_content and e.has_heading and not e.furniture)
-    container = next((element for element in named if 2 * element.words > prose), None)
-    return max(candidates, key=lambda e: (not e.main, e.has_heading, e.words), default=container)
+    for element in elements:
+        begins = element.named_furniture and not _wraps_article(element, root)
+        element.furniture = element.parent.furniture or (element if begins else None)
+
+    for _, _, words, element in tokens:
+        if words and not (element.furniture or element.link):
+            element.prose += words
+            element.paragraph_words += words * (element.block in PARAGRAPHS)
+    for element in reversed(elements):
+        element.parent.prose += element.prose
+        element.parent.paragraph_words += element.paragraph_words
+
+    containers = (e for e in reversed(elements) if e.block not in PARAGRAPHS)
+    core = next((e for e in containers if e.paragraph_words == root.paragraph_words), root)
+    root.loose = core is not root and 3 * root.paragraph_words >= root.prose
+    for element in elements:
+        element.loose = element.parent.loose and element is not core
+        element.frame = _is_frame(element, root)
+    return page
+
+
+def _wraps_article(element: Element, root: Element) -> bool:
+    """Whole pages are put in forms, and articles carry classes such as "sponsored"."""
+    holds_most = element.name != "header" and 2 * element.words > root.words
+    headed = element.name == "article" or element.headings == root.headings
+    return element.has_main or holds_most and (element.has_title or headed and element.headings > 0)
+
+
+def _is_frame(element: Element, root: Element) -> bool:
+    if not element.named_content or element.furniture:
+        return False
+    if element.name in ("article", "main"):
+        return element.has_title or 3 * element.prose >= root.prose
+    return element.has_title and 2 * element.prose > root.prose
 
 
 def _tokenize(source: str) -> tuple[list[Token], list[Element]]:
@@ -161,7 +175,7 @@ def _tokenize(source: str) -> tuple[list[Token], list[Element]]:
             close("p")
         if name in _SELF_ENDING and current.name == name:
             close(name)
-        element = _new_element(name, attributes, current, still_open["article"] > 0)
+        element = _new_element(name, attributes, current, still_open)
         elements.append(element)
         tokens.append(Token(name, "", 0, element))
         if name not in _VOID and not (name == "svg" and attributes.endswith("/")):
@@ -172,29 +186,39 @@ def _tokenize(source: str) -> tuple[list[Token], list[Element]]:
     return tokens, elements
 
 
-def _new_element(name: str, attributes: str, parent: Element, within_article: bool) -> Element:
-    words, hidden, main = set(), False, name == "main"
+def _new_element(name: str, attributes: str, parent: Element, still_open: Counter) -> Element:
+    """Only firm evidence makes furniture: the tag, being hidden, or a whole class name.
+
+    So "site-footer" does, and "related-work", "comments-open" and the classes of code do not.
+    """
+    names, hidden, main = [], False, name == "main"
     for attribute, value in _ATTRIBUTE.findall(attributes) if attributes else ():
         attribute, value = attribute.lower(), value.strip("\"'")
         hidden |= attribute == "hidden"
         hidden |= attribute == "style" and "display:none" in value.lower().replace(" ", "")
         main |= (attribute, value) in (("role", "main"), ("itemprop", "articleBody"))
         for label in value.split() if attribute in ("class", "id", "role") else ():
-            parts = [part.lower() for part in _NAME_PART.findall(label)]
-            if _DESCRIBING.isdisjoint(parts):
-                words.update(parts)
-    hints = words & _FURNITURE_WORDS | {name} & _FURNITURE_TAGS
-    if within_article:
+            names.append({part.lower() for part in _NAME_PART.findall(label)})
+    labels = frozenset().union(*names)
+
+    hints, of_content = {name} & _FURNITURE_TAGS, not labels.isdisjoint(_CONTENT_WORDS)
+    if names and not (name in HEADINGS or still_open["pre"] or still_open["code"]):
+        telling = (set(filter(str.isalpha, words - _PLAIN_WORDS)) for words in names)
+        hints.update(*(words for words in telling if words <= _FURNITURE_WORDS))
+    if hints and (of_content or still_open["article"] or still_open["main"]):
         hints.discard("header")
-    is_heading = name in ("h1", "h2", "h3", "h4", "h5", "h6")
-    furniture = hidden or bool(hints) and not (is_heading and within_article)
-    return Element(
+    block = name if name in BLOCKS and name != "br" else parent.block
+    element = Element(
         name,
         parent,
-        furniture=furniture and name not in ("html", "body"),
-        main=main,
-        named_content=not words.isdisjoint(_CONTENT_WORDS),
-        linked=name == "a",
-        has_heading=name == "h1",
+        labels or parent.labels,
+        block,
+        named_furniture=(hidden or bool(hints)) and name not in ("html", "body"),
+        named_content=(of_content or name in ("article", "main")) and not still_open["article"],
+        headings=int(name in HEADINGS),
+        has_title=name == "h1",
         has_main=main,
     )
+    if block != "h1":
+        element.link = element if name == "a" else parent.link
+    return element

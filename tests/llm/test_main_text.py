@@ -6,8 +6,15 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from skyreckon.llm import queries
-from skyreckon.llm.main_text import TokenWeights, best_region, extract_main_text, fit_token_weights
+from skyreckon.llm import main_text, queries
+from skyreckon.llm.main_text import (
+    Kind,
+    TokenWeights,
+    best_region,
+    count_features,
+    extract_main_text,
+    fit_token_weights,
+)
 from skyreckon.sources.tables import read_table
 from tests.llm.helpers import invented_words
 from tests.support import assert_same_rows
@@ -15,7 +22,8 @@ from tests.support import assert_same_rows
 # Pages made up for the test.
 FIRST, SECOND, NOISE = (" ".join(invented_words(30, seed)) for seed in range(3))
 MENU = "<ul>" + "<li><a href='/x'>Some link</a></li>" * 8 + "</ul>"
-STORY = f"<h1>A title</h1><p>{FIRST}<p>{SECOND}</p>"
+BODY = f"<p>{FIRST}<p>{SECOND}</p>"
+STORY = f"<h1>A title</h1>{BODY}"
 TEXT = f"A title\n{FIRST}\n{SECOND}"
 LAYOUTS = {
     "marked": f"<header>{NOISE}</header><nav>{MENU}</nav><article>{STORY}</article><p>{NOISE}",
@@ -34,13 +42,31 @@ LAYOUTS = {
     "teasers": f"<div>{STORY}</div>{MENU}<article><a href=x>Read this next</a></article>",
     "scripts": f"<title>{NOISE}</title><SCRIPT>a='</p><p>{NOISE}'</SCRIPT><!-- <p>{NOISE} -->"
     f"<div title='a > b'>{STORY}</div><style>p{{}} {NOISE}",
+    "state in a class": f"<article class='post comments-open'><h2>A title</h2>{BODY}</article>",
+    "sponsored": f"<header><h1>Site</h1></header><article class=sponsored><h2>A title</h2>{BODY}",
+    "page builder": "<article><div><div><h1>A title</h1></div></div><div class=elementor-widget>"
+    f"<div class=elementor-widget-container>{BODY}</div></div></article>",
+    "topics as ids": f"<article><h1>A title</h1><section id=social-security><p>{FIRST}</section>"
+    f"<section id=related-work><p>{SECOND}</section></article>",
+    "code": f"<article><h1>A title</h1><pre><span class=hljs-comment>{FIRST}</span></pre>"
+    f"<p><code><span class='token comment'>{SECOND}</span></code></article>",
+    "menu in main": f"<main>{MENU * 5}{STORY}</main>",
+    "german": f"<article><h1>A title</h1><p>{FIRST}<div class=werbung>{NOISE}</div><p>{SECOND}"
+    f"<div class=kommentare><p>{NOISE}</div></article>",
+    "linked title": f"<div>{MENU}</div><h1><a href=x>A title</a></h1>{BODY}",
+    "closing words": f"<article><div><h1>A title</h1></div><div><p>{FIRST}</div><div>{SECOND}",
 }
 
 
-@pytest.fixture(scope="module", params=["learned", "untrained"])
-def weights(request, spark, corpus_dir):
-    if request.param == "untrained":
-        return TokenWeights({})
+def true_text(page: str) -> str:
+    pieces = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
+    return "\n".join(filter(None, (" ".join(html.unescape(piece).split()) for piece in pieces)))
+
+
+@pytest.fixture(scope="module", params=["all pages", "ten pages"])
+def weights(request, spark, corpus_dir, corpus):
+    if request.param == "ten pages":
+        return TokenWeights(count_features((page, None) for page in corpus("pages").html[:10]))
     return fit_token_weights(read_table(spark, corpus_dir, "pages"))
 
 
@@ -56,8 +82,45 @@ def test_a_short_article_beats_a_long_advert_and_keeps_its_form(weights):
 
 
 def test_words_score_above_zero_and_tags_below(weights):
-    for kind in weights.counts:
-        assert weights.weight(kind) > 0 if kind[1].endswith("word") else weights.weight(kind) < 0
+    for sort in main_text._PRIOR_CHANCES:
+        for name in ("p", "div", "article", "unseen"):
+            weight = weights.weight(Kind(sort, name, frozenset({"ad", "unseen"})))
+            assert weight > 0 if sort.endswith("word") else weight < 0
+
+
+def test_a_table_and_a_card_do_not_part_an_unmarked_article(weights):
+    rows = "<tr><td>1</td><td>2</td></tr>" * 10
+    page = f"<p>{FIRST}</p><table>{rows}</table><article>A card</article><p>The end</p>"
+    assert weights.extract(page) == "\n".join([FIRST, *"12" * 10, "A card", "The end"])
+
+
+@pytest.mark.parametrize("container", ["article", "div"])
+def test_held_out_pages_need_both_the_learning_and_the_scan(corpus, monkeypatch, container):
+    pages = corpus("pages").html
+    learned = TokenWeights(count_features((page, None) for page in pages[:50]))
+
+    def exact(weights: TokenWeights) -> float:
+        texts = [weights.extract(page.replace("article>", f"{container}>")) for page in pages[50:]]
+        return (pages[50:].map(true_text) == texts).mean()
+
+    assert exact(TokenWeights({})) < exact(learned) == 1
+    monkeypatch.setattr(main_text, "best_region", lambda scores: slice(None))
+    assert exact(learned) == 0
+
+
+def test_class_words_are_learned_from_true_texts():
+    def page(seed: int) -> tuple[str, str]:
+        story, other = (" ".join(invented_words(n, seed + n)) for n in (20, 60))
+        return f"<div class=lorem><p>{story}</div><div class='ipsum n{seed}'><p>{other}", story
+
+    source, story = page(100)
+    assert TokenWeights({}).extract(source) != story
+    assert TokenWeights(count_features(map(page, range(5)))).extract(source) == story
+
+
+def test_the_first_of_equal_regions_wins(weights):
+    assert best_region([2, -5, 1, 1]) == slice(0, 1)
+    assert weights.extract(f"<article><p>{FIRST}</article><article><p>{SECOND}</article>") == FIRST
 
 
 def test_given_labels_change_the_region(table):
@@ -91,9 +154,6 @@ def test_odd_rows(table):
 
 
 def test_the_query_returns_every_article_whole(spark, corpus_dir, corpus):
-    expected = []
-    for key, url, page in corpus("pages").itertuples(index=False):
-        pieces = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        text = "\n".join(filter(None, (" ".join(html.unescape(p).split()) for p in pieces)))
-        expected.append((key, url, text, len(text)))
+    pages = corpus("pages").itertuples(index=False)
+    expected = [(key, url, text := true_text(page), len(text)) for key, url, page in pages]
     assert_same_rows(queries.page_main_texts(spark, corpus_dir), expected)
