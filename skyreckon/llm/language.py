@@ -3,12 +3,17 @@
 The network gives every byte of a text a probability for each language, and the document's
 probabilities are their mean. Texts are read in stretches of equal length, side by side, so a very
 long text takes no more steps, and no more memory for states, than many short ones.
+
+A network that knows only some languages gives any text to one of them. To reject others, it can
+also learn a background class, from examples that are turned into foreign-looking noise.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +32,11 @@ _BYTE_VECTOR = 12
 _STRETCHES_PER_STEP = 64
 _STRETCHES_AT_ONCE = 1024
 _LEARNING_RATE = 0.03
+# Runs of code points that hold the scripts beyond Latin: of two bytes, of three, and of East Asia.
+_SCRIPTS = ((0x380, 0x780), (0x900, 0x1D00), (0x3000, 0xD700))
+_SCRIPT_SIZE = 128
+# Names, code and quotations are background too, so it must make up this much of a text to win.
+_BACKGROUND_SHARE = 2 / 3
 
 
 def fit_language_model(
@@ -38,23 +48,50 @@ def fit_language_model(
     max_bytes: int = 16 << 20,
     units: int = 8,
     steps: int = 300,
+    background: bool = False,
 ) -> LanguageModel:
     """Train on a sample of at most ``max_rows`` labelled texts and ``max_bytes`` bytes.
 
     Languages share the sample equally, and null labels are left out. ``units`` is the size of the
-    state in each direction; raise it and ``steps`` for more than a handful of languages.
+    state in each direction; raise it and ``steps`` for more than a handful of languages. With
+    ``background``, the model also learns to answer ``und`` for text in none of its languages.
     """
     require_columns(documents, [key, text, label])
     examples = draw_examples(documents, documents, key, text, label, max_rows, max_bytes)
-    return LanguageModel.train(examples.texts, examples.labels, units, steps)
+    noise = list(background_texts(examples.texts)) if background else []
+    labels = examples.labels + [UNDETERMINED] * len(noise)
+    return LanguageModel.train(examples.texts + noise, labels, units, steps)
+
+
+def background_texts(texts: Sequence[str]) -> Iterator[str]:
+    """Noise to stand for what the texts are not, made from one in three of them.
+
+    A passage gets its letters from an unused script, or has them shuffled among a-z, or gives way
+    to a few of them in endless repetition.
+    """
+    rng = np.random.default_rng(0)
+    passages = [text[rng.integers(max(1, len(text) - 256)) :][:256].lower() for text in texts[::3]]
+    used = Counter(ord(character) // _SCRIPT_SIZE for character in "".join(passages))
+    for turn, passage in enumerate(passages):
+        letters = sorted(set(_LETTER.findall(passage)))
+        script = rng.integers(*_SCRIPTS[rng.integers(len(_SCRIPTS))]) // _SCRIPT_SIZE
+        if turn % 2 and 1000 * used[script] <= used.total():
+            points = script * _SCRIPT_SIZE + rng.integers(_SCRIPT_SIZE, size=len(letters))
+            yield passage.translate(dict(zip(map(ord, letters), points.tolist())))
+        elif turn % 4:
+            shuffled = "".join(rng.permutation(list(ascii_lowercase)))
+            yield passage.translate(str.maketrans(ascii_lowercase, shuffled))
+        else:
+            yield "".join(rng.choice([*ascii_lowercase, *letters], rng.integers(1, 4))) * 100
 
 
 def identify_language(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add the likeliest language, ``lang_pred``, and its probability, ``score``.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model saw
-    no examples. A tie goes to the language that sorts first. Repeated rows are labelled alike, and
-    an empty table stays empty.
+    no examples. A model with a background class also gives ``und`` where that has two thirds of
+    the probability. A tie goes to the language that sorts first. A very long text is read whole,
+    repeated rows are labelled alike, and an empty table stays empty.
     """
     require_columns(df, [text])
     return append_from_text(df, text, model.predict, "lang_pred string, score double")
@@ -96,6 +133,8 @@ class LanguageModel:
         if not self.languages:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
         probabilities = self.probabilities(texts)
+        is_background = np.array(self.languages) == UNDETERMINED
+        probabilities[is_background & (probabilities < _BACKGROUND_SHARE)] = 0
         worded = np.array([bool(_LETTER.search(text)) for text in texts.to_pylist()])
         best = np.array(self.languages)[probabilities.argmax(axis=1)]
         return np.where(worded, best, UNDETERMINED), probabilities.max(axis=1).clip(0, 1) * worded

@@ -1,17 +1,20 @@
 """Toxicity scores from a bidirectional gated recurrent network with attention pooling.
 
-Each word enters as a vector for the word itself beside one for its character n-grams. The network
-reads overlapping windows of words, attention pools each window's states into one score, and a text
-is as toxic as its worst window. Only whole texts have labels, so training follows the same rule:
-a text's error is propagated back through its worst window.
+Each word enters as a vector for the word itself beside one for all its character n-grams, so that
+a word which was never seen still has its spelling. The network reads overlapping windows of words,
+attention pools each window's states into one score, and a text is as toxic as its worst window.
+Only whole texts have labels, so training follows the same rule: a text's error is propagated back
+through its worst window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -22,13 +25,13 @@ from skyreckon.llm.frames import append_from_text, column
 from skyreckon.llm.word_features import Vocabulary, Words
 
 WINDOW, STRIDE = 32, 24
-_VECTOR = 4
+_VECTOR, _SPREAD = 4, 0.01
 _TEXTS_PER_CLASS = 16
 _WINDOWS_AT_ONCE = 1024
 _LEARNING_RATE = 0.03
 _PORTION_BYTES = 1 << 20
 # Feature vectors decay towards their start, the faster the fewer examples there are beside this.
-_PRIOR_TEXTS = 50
+_PRIOR_TEXTS = 2
 
 
 def fit_toxicity_model(
@@ -68,47 +71,44 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text") -> D
 
 @dataclass(frozen=True)
 class Batch:
-    """Texts as the network reads them: ragged ``symbols``, and the features of each symbol.
+    """Texts as the network reads them: ragged ``symbols``, and ragged ``features`` by input row.
 
-    Symbol 1 stands for all words of which the vocabulary knows nothing. Row ``2 * s`` of the inputs
-    is the word vector of symbol ``s`` and row ``2 * s + 1`` its character vector; ``features[i]``
-    is a part of row ``rows[i]``.
+    A symbol is a distinct word. Row ``2 * s`` of the inputs is the word vector of symbol ``s``, and
+    row ``2 * s + 1`` is the sum over all its character n-grams. ``sizes`` counts a row's features.
     """
 
     symbols: np.ndarray
     offsets: np.ndarray
-    count: int
-    rows: np.ndarray
     features: np.ndarray
+    sizes: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array, vocabulary: Vocabulary) -> Batch:
-        symbols, lengths, rows, features, count = [], [], [], [], 2
+        symbols, lengths, features, sizes = [], [], [], [np.zeros(2, np.int64)]
         for portion in ragged.portions(ragged.from_arrow(texts)[1], _PORTION_BYTES):
             words = Words.of(texts[portion])
-            found = vocabulary.features.get_indexer(words.features)
-            known = np.flatnonzero(found >= 0)
-            owners, symbol = np.unique(words.owners[known], return_inverse=True)
-            symbol_of = np.ones(words.count, np.int32)
-            symbol_of[owners] = count + np.arange(len(owners))
-            symbols.append(symbol_of[words.sequence])
+            rows = 2 * words.owners + (np.arange(len(words.owners)) >= words.count)
+            symbols.append((words.sequence + sum(map(len, sizes)) // 2).astype(np.int32))
             lengths.append(np.diff(words.offsets))
-            rows.append(2 * (count + symbol) + (known >= words.count))
-            features.append(found[known])
-            count += len(owners)
-        symbols, lengths, rows, features = map(np.concatenate, (symbols, lengths, rows, features))
-        return cls(symbols, ragged.offsets_of(lengths), count, rows, features)
-
-    def select(self, texts: np.ndarray) -> Batch:
-        """Some of the texts, with only the symbols that they use."""
-        lengths = np.diff(self.offsets)[texts]
-        symbols = self.symbols[ragged.ranges(self.offsets[texts], lengths)]
-        used = np.zeros(self.count, bool)
-        used[:2] = used[symbols] = True
-        renumbered, kept = np.cumsum(used) - 1, used[self.rows >> 1]
-        rows = 2 * renumbered[self.rows[kept] >> 1] + (self.rows[kept] & 1)
-        offsets = ragged.offsets_of(lengths)
-        return Batch(renumbered[symbols], offsets, used.sum(), rows, self.features[kept])
+            features.append(vocabulary.vectors_of(words)[np.argsort(rows, stable=True)])
+            sizes.append(np.bincount(rows, minlength=2 * words.count))
+        symbols, lengths, features, sizes = map(np.concatenate, (symbols, lengths, features, sizes))
+        return cls(symbols, ragged.offsets_of(lengths), features, sizes)
+
+    @cached_property
+    def firsts(self) -> np.ndarray:
+        return ragged.offsets_of(self.sizes)
+
+    @cached_property
+    def rows(self) -> np.ndarray:
+        return ragged.rows_of(self.firsts)
+
+    def select(self, starts: np.ndarray, ends: np.ndarray) -> Batch:
+        """Some runs of words as texts, with only the symbols that they use."""
+        symbols, used = pd.factorize(self.symbols[ragged.ranges(starts, ends - starts)])
+        rows = (2 * np.append(gru.PADDING, used)[:, None] + [0, 1]).ravel()
+        features = self.features[ragged.ranges(self.firsts[rows], self.sizes[rows])]
+        return Batch(symbols + 1, ragged.offsets_of(ends - starts), features, self.sizes[rows])
 
     def window_starts(self) -> tuple[np.ndarray, np.ndarray]:
         """The text and the first word of each window. Together the windows cover every word."""
@@ -122,8 +122,8 @@ class Batch:
         return self.symbols.take(at, mode="clip").astype(np.intp) * (at < self.offsets[texts + 1])
 
     def shares(self) -> np.ndarray:
-        """The weight of each feature in its row, so that long words do not outweigh short ones."""
-        return np.bincount(self.rows)[self.rows, None].astype(np.float32) ** -0.5
+        """The weight of a feature in each row, so that long words do not outweigh short ones."""
+        return self.sizes.clip(1).astype(np.float32)[:, None] ** -0.5
 
 
 @dataclass(frozen=True)
@@ -142,12 +142,12 @@ class ToxicityModel:
         rng, texts, toxic = np.random.default_rng(0), pa.array(texts, "str"), np.array(toxic, bool)
         vocabulary = Vocabulary.select(texts, toxic)
         weights = gru.initial_weights(rng, 2 * _VECTOR, units) | {
-            "features": np.zeros((len(vocabulary.features), _VECTOR), np.float32),
+            "features": gru.random_weights(rng, _SPREAD, len(vocabulary), _VECTOR),
             "attention": np.zeros((2, units, 1), np.float32),
             "output": np.zeros((2, units, 1), np.float32),
             "bias": np.zeros(1, np.float32),
         }
-        weights["features"][:, 0] += (vocabulary.log_ratios / 4) ** 2
+        weights["features"][: len(vocabulary.features), 0] += (vocabulary.log_ratios / 4) ** 2
         initial = weights["features"].copy()
         model = cls(vocabulary, weights, float(np.log(odds)))
         if toxic.all() or not toxic.any():
@@ -159,7 +159,8 @@ class ToxicityModel:
         pull_back = _PRIOR_TEXTS / (_PRIOR_TEXTS + min(map(len, classes)))
         for _ in range(steps):
             chosen = np.concatenate([rng.choice(members, _TEXTS_PER_CLASS) for members in classes])
-            optimiser.step(model.gradients(batch.select(chosen), toxic[chosen]))
+            drawn = batch.select(batch.offsets[chosen], batch.offsets[chosen + 1])
+            optimiser.step(model.gradients(drawn, toxic[chosen]))
             weights["features"] -= (weights["features"] - initial) * pull_back
         return model
 
@@ -167,17 +168,19 @@ class ToxicityModel:
         batch = Batch.of(texts, self.vocabulary)
         owners, starts = batch.window_starts()
         worst = np.full(len(texts), -np.inf)
-        np.maximum.at(worst, owners, self._window_logits(self._layer(batch), batch, owners, starts))
+        np.maximum.at(worst, owners, self._window_logits(batch, owners, starts))
         return _sigmoid(worst + self.log_odds)
 
     def gradients(self, batch: Batch, toxic: np.ndarray) -> gru.Weights:
         """The gradient of the mean cross-entropy of the texts, each judged by its worst window."""
-        layer, (texts, starts), trace = self._layer(batch), batch.window_starts(), []
+        texts, starts = batch.window_starts()
         if not len(texts):
             return {}
-        by_logit = np.argsort(-self._window_logits(layer, batch, texts, starts), kind="stable")
+        by_logit = np.argsort(-self._window_logits(batch, texts, starts), kind="stable")
         worst = by_logit[np.unique(texts[by_logit], return_index=True)[1]]
-        symbols = batch.windows(texts[worst], starts[worst])
+        ends = np.minimum(starts[worst] + WINDOW, batch.offsets[texts[worst] + 1])
+        batch = batch.select(starts[worst], ends)
+        layer, symbols, trace = self._layer(batch), batch.windows(*batch.window_starts()), []
         states = layer.states(symbols, trace)
         attention, values, pooled = self._attend(states, symbols)
 
@@ -187,23 +190,21 @@ class ToxicityModel:
         heads = {"output": by_value, "attention": by_relevance}
         by_state = sum(by * self.weights[name].swapaxes(1, 2) for name, by in heads.items())
         by_weight, by_input = layer.gradients(symbols, trace, by_state)
-        by_part = by_input.reshape(-1, _VECTOR)[batch.rows] * batch.shares()
+        by_part = (by_input.reshape(-1, _VECTOR) * batch.shares())[batch.rows]
         return {
             **by_weight,
             **{name: (by * states).sum(axis=(0, 2))[..., None] for name, by in heads.items()},
-            "features": gru.sum_by_row(batch.features, by_part, len(self.vocabulary.features)),
+            "features": gru.sum_by_row(batch.features, by_part, len(self.vocabulary)),
             "bias": errors.sum(keepdims=True),
         }
 
     def _layer(self, batch: Batch) -> gru.Recurrence:
-        parts = self.weights["features"][batch.features] * batch.shares()
-        inputs = gru.sum_by_row(batch.rows, parts, 2 * batch.count)
-        return gru.Recurrence(self.weights, inputs.reshape(batch.count, -1))
-
-    def _window_logits(
-        self, layer: gru.Recurrence, batch: Batch, texts: np.ndarray, starts: np.ndarray
-    ) -> np.ndarray:
-        logits = np.empty(len(starts))
+        parts = self.weights["features"].take(batch.features, axis=0)
+        inputs = gru.sum_by_row(batch.rows, parts, len(batch.sizes)) * batch.shares()
+        return gru.Recurrence(self.weights, inputs.reshape(-1, 2 * _VECTOR))
+
+    def _window_logits(self, batch: Batch, texts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        layer, logits = self._layer(batch), np.empty(len(starts))
         for first in range(0, len(starts), _WINDOWS_AT_ONCE):
             part = slice(first, first + _WINDOWS_AT_ONCE)
             symbols = batch.windows(texts[part], starts[part])

@@ -13,10 +13,11 @@ import pyarrow.compute as pc
 from skyreckon.llm import ragged
 
 # Lengths in bytes of the character n-grams; the blanks around a word count as characters.
-_GRAM_LENGTHS = (4, 5, 6, 8)
+_GRAM_LENGTHS = (3, 5, 6, 8)
 _BUCKET_BITS = 22
 _COMMON_WORDS = 64
 _MOST_FEATURES = 1 << 16
+_GRAM_BUCKETS = 1 << 15
 _SKETCH_SIZE = 8
 _PORTION_BYTES = 1 << 18
 # The n-grams of a word come and go together, so about this many features make one independent test.
@@ -82,16 +83,29 @@ def _in_word(data: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The features that get a vector, each with the log ratio of its rates in the two classes."""
+    """The features with a vector of their own, each with the log ratio of its rates by class.
+
+    All other character n-grams share vectors by hash, and all other words share the last one.
+    """
 
     features: pd.Index
     log_ratios: np.ndarray
 
+    def __len__(self) -> int:
+        return len(self.features) + _GRAM_BUCKETS + 1
+
+    def vectors_of(self, words: Words) -> np.ndarray:
+        """The number of the vector for each of the words' features."""
+        shared = len(self.features) + _buckets(words.features) % _GRAM_BUCKETS
+        shared[: words.count] = len(self) - 1
+        own = self.features.get_indexer(words.features)
+        return np.where(own < 0, shared, own).astype(np.int32)
+
     @classmethod
     def select(cls, texts: pa.Array, toxic: np.ndarray) -> Vocabulary:
         """The features that toxic texts have more often than chance explains, and common words.
 
-        A network that is given every rare word learns its few examples by heart. So a feature must
+        A network with a vector for every rare word learns its examples by heart. So a feature must
         pass a likelihood-ratio test, corrected for the number of features that were tried. A text
         that nearly repeats an earlier one is no fresh evidence, and is not counted.
         """

@@ -7,6 +7,8 @@ import pytest
 
 from skyreckon.llm import gru, language, queries, toxicity
 from skyreckon.llm.examples import draw_examples
+from skyreckon.llm.word_features import Words
+from skyreckon.sources.tables import read_table
 from tests.llm.helpers import invented_words
 from tests.support import assert_same_rows
 
@@ -80,6 +82,64 @@ def test_backpropagation_through_attention_and_the_worst_window():
     assert_gradients(model.weights, loss, lambda: model.gradients(batch, toxic))
 
 
+def plain_states(weights: dict, inputs: np.ndarray) -> np.ndarray:
+    """The textbook recurrence, one position at a time: (position, direction, unit)."""
+    states = np.zeros((len(inputs), 2, weights["recurrent"].shape[-1]))
+    for direction, order in enumerate([range(len(inputs)), reversed(range(len(inputs)))]):
+        state = np.zeros(states.shape[-1])
+        into, across, bias = (weights[w][:, direction] for w in ("input", "recurrent", "gate_bias"))
+        for at in order:
+            drive, recalled = inputs[at] @ into + bias[:, 0], state @ across
+            update, reset = 1 / (1 + np.exp(-drive[:2] - recalled[:2]))
+            state = (1 - update) * state + update * np.tanh(drive[2] + reset * recalled[2])
+            states[at, direction] = state
+    return states
+
+
+def test_language_probabilities_equal_a_step_by_step_network(tongue_model):
+    draw, weights, chances = random.Random(5), tongue_model.weights, []
+    data = f"{speech(draw, 'aa', 9)} {speech(draw, 'bb', 12)}".encode()
+    for first in range(0, len(data), 64):
+        inputs = weights["bytes"][[byte + 1 for byte in data[first : first + 64]]]
+        scores = np.einsum("pdu,dlu->pl", plain_states(weights, inputs), weights["output"])
+        chances += [row / row.sum() for row in np.exp(scores + weights["bias"][:, 0])]
+    pooled = tongue_model.probabilities(pa.array([data.decode()]))[0]
+    assert pooled == pytest.approx(np.mean(chances, axis=0), abs=1e-5)
+
+
+def test_toxicity_equals_a_step_by_step_network_in_which_no_word_is_blank(insult_model):
+    words = ["a", "é", "unheardof", *sentence(random.Random(5), 70, insults=1).split()]
+    weights, inputs, logits = insult_model.weights, [], []
+    for word in words:
+        features = insult_model.vocabulary.vectors_of(Words.of(pa.array([word])))
+        own, *grams = weights["features"][features]
+        inputs.append((*own, *sum(grams) / len(grams) ** 0.5))
+    assert len(set(inputs)) == len(set(words)) and np.all(inputs)
+    for first in (0, 24, 48):
+        states = plain_states(weights, np.array(inputs[first : first + 32]))
+        heads = (weights[name][..., 0] for name in ("attention", "output"))
+        relevance, values = (np.einsum("pdu,du->p", states, head) for head in heads)
+        logits.append(np.average(values, weights=np.exp(relevance)) + weights["bias"][0])
+    (score,) = insult_model.score(pa.array([" ".join(words)]))
+    assert np.log(score / (1 - score)) == pytest.approx(max(logits) + np.log(1 / 3), abs=1e-3)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first():
+    model = language.LanguageModel.train(["a", "b"], ["zz", "aa"], units=2, steps=0)
+    model.weights["output"][:] = 0
+    assert list(zip(*model.predict(pa.array(["ab"])))) == [("aa", 0.5)]
+
+
+def test_the_background_class_takes_foreign_texts_and_spares_known_ones(spark, corpus_dir, corpus):
+    seen = read_table(spark, corpus_dir, "documents").where("doc_id % 2 = 0")
+    model = language.fit_language_model(seen, background=True)
+    unseen = corpus("documents").query("doc_id % 2 == 1")
+    assert (model.predict(pa.array(unseen.text))[0] == unseen.lang).mean() >= 0.99
+    # Sentences made up for the test.
+    foreign = ["Αυτή είναι μια ελληνική πρόταση.", "To zdanie napisano po polsku", "qw" * 90]
+    assert set(model.predict(pa.array(foreign))[0]) == {"und"}
+
+
 def test_an_insult_is_found_at_every_position(insult_model):
     words = sentence(random.Random(1), 100).split()
     texts = [" ".join([*words[:at], "Vilewort!", *words[at:]]) for at in range(101)]
