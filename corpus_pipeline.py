@@ -15,41 +15,57 @@ from pyspark.sql import functions as F
 from skyreckon.llm import bpe, decontamination, jaccard_join, language, toxicity
 from skyreckon.llm.frames import keep_rows
 from skyreckon.llm.queries import BYTE_TOKENIZER, TOXICITY_THRESHOLD, tokenizer_path
-from skyreckon.runtime import stage_columns
+from skyreckon.runtime import stage_in_turn
 from skyreckon.sources.tables import read_table
 
-# Below this, even the likeliest language makes up only a small part of a text.
-LANGUAGE_THRESHOLD = 0.4
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score as toxic. Null and empty texts score 0 and stay."""
+    """Drop the documents that score as toxic, also those exactly at the threshold.
+
+    Null and empty texts score 0 and stay. A very long text goes if any window of it is toxic, and
+    repeated rows all stay or all go.
+    """
     labelled = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
     score = partial(toxicity.score_toxicity, model=toxicity.fit_toxicity_model(*labelled))
     return keep_rows(docs, score, F.col("score") < TOXICITY_THRESHOLD)
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in no recognisable language, null and letterless texts among them."""
-    model = language.fit_language_model(read_table(spark, sf_dir, "documents"))
+    """Drop the documents of which two thirds or more are in none of the corpus's languages.
+
+    Null, empty and letterless texts go too. A text that is torn between known languages stays. A
+    very long one is judged by all its bytes, and repeated rows all stay or all go.
+    """
+    model = language.fit_language_model(read_table(spark, sf_dir, "documents"), background=True)
     identify = partial(language.identify_language, model=model)
-    return keep_rows(docs, identify, F.col("score") >= LANGUAGE_THRESHOLD)
+    return keep_rows(docs, identify, F.col("lang_pred") != language.UNDETERMINED)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies, once. Rows without an id go."""
+    """Keep the smallest id of each group of near copies; a similarity of exactly 0.8 links.
+
+    Null and empty texts are copies of nothing and stay, and a very long one is compared whole. Rows
+    that share an id become one, and rows without an id go.
+    """
     return jaccard_join.drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null and empty texts stay."""
+    """Drop the documents that hold a benchmark item, or 13 words or more of one.
+
+    Null and empty texts stay. A very long one is searched whole, and repeated rows all stay or all
+    go.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
     find = partial(decontamination.find_contamination, benchmark=benchmark)
     return keep_rows(docs, find, ~F.col("contaminated"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, and whether they decode to its text. A null text has no tokens."""
+    """Each row's token ids, and whether they decode to its text.
+
+    Null and empty texts have no tokens, a very long one is not cut, and repeated rows all stay.
+    """
     encoded = bpe.encode(docs, tokenizer_path(BYTE_TOKENIZER), verify=True)
     return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "lossless")
 
@@ -64,8 +80,6 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and reread."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply_stage in STAGES:
-        docs = stage_columns(apply_stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to ``documents``, each to a Parquet copy that goes once it has been used."""
+    steps = [partial(apply_stage, spark, sf_dir=sf_dir) for _, apply_stage in STAGES]
+    return stage_in_turn(read_table(spark, sf_dir, "documents"), steps)
