@@ -60,7 +60,8 @@ def decode(
     """Add the text that each row's ids spell, special tokens included.
 
     A null or empty list gives an empty text, null and unknown ids are skipped, and bytes that are
-    not valid UTF-8 become U+FFFD.
+    not valid UTF-8 become U+FFFD. A very long list is decoded whole, repeated rows are decoded
+    alike, and an empty table stays empty.
     """
     require_columns(df, [ids])
     labels = load_encoder(tokenizer_file).labels

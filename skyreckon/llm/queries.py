@@ -24,6 +24,7 @@ from skyreckon.llm import (
     warc_files,
 )
 from skyreckon.llm.frames import spread_columnar
+from skyreckon.operators.joins import lookup
 from skyreckon.runtime import scratch_folder, spread, stage
 from skyreckon.sources.tables import read_table
 
@@ -111,7 +112,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = pages.where("record_type = 'response'")
     stored = stored.selectExpr("capture_id AS stored_in", "page_id AS original")
     refers_to = "if(record_type = 'revisit', original, null) AS refers_to"
-    return pages.join(stored, "stored_in", "left").selectExpr("page_id", *facts, refers_to)
+    return lookup(pages, stored, ["stored_in"]).selectExpr("page_id", *facts, refers_to)
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,8 +40,8 @@ def archive_pages(
     Of equal payloads of at least ``min_revisit_bytes``, only that with the smallest id is stored,
     and the others revisit it. A null page is an empty payload, a null URL is ``about:blank``, and
     blanks and control characters in a URL become ``%20``. A page without an id is always stored.
-    Rows that repeat get the same record ids, so they are read back as one capture. An empty table
-    gives an archive without records.
+    Rows that repeat get the same record ids, so they are read back as one capture. A very long page
+    is stored whole, in one record, and an empty table gives an archive without records.
     """
     require_columns(pages, [key, url, html])
     address = F.regexp_replace(F.nullif(column(url).cast("string"), F.lit("")), r"[\x00- ]", "%20")
@@ -71,7 +71,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     the smallest id. If there is none, it is a capture by itself with a null ``response``. Of
     several requests the one with the smallest id is shown, and ``n_records`` counts all. Records
     that share an id count once; those without an id, and other types such as ``warcinfo``, belong
-    to no capture.
+    to no capture. An empty table gives no rows.
     """
     kind = F.col("record_type")
     records = records.where(kind.isin(*_MAIN_TYPES, "request", "metadata"))

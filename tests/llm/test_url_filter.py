@@ -20,6 +20,27 @@ def test_the_query_matches_sql_with_neither_join_nor_python(spark, corpus_dir, c
     assert not any(step in plan for step in ("Join", "Exchange", "Python", "Arrow"))
 
 
+def test_random_urls_are_judged_as_by_trying_every_rule(table):
+    draw = random.Random(0)
+
+    def address(labels: int, steps: int) -> tuple[str, str]:
+        host = ".".join(draw.choices(["a", "b", "ab", "net"], k=draw.randint(1, labels)))
+        return host, "".join(draw.choices(["/", "/x", "/xy", "/X"], k=draw.randint(0, steps)))
+
+    rules = [(*address(3, 2), draw.choice(["allow", "block"])) for _ in range(60)]
+    expected = []
+    for host, path in (address(4, 3) for _ in range(2000)):
+        fitting = [
+            (len(domain + start), len(domain), verdict, domain + start)
+            for domain, start, verdict in rules
+            if f".{host}".endswith(f".{domain}") and path.startswith(start)
+        ]
+        *_, verdict, rule = max(fitting, default=("allow", None))
+        expected.append((f"https://{host.upper()}{path}?to=/x", rule, verdict))
+    judged = judge_urls(table("url string", *[row[0] for row in expected]), table(RULES, *rules))
+    assert_same_rows(judged.select("url", "rule", "verdict"), expected)
+
+
 def test_odd_urls_and_clashing_columns(table):
     long_host, long_path = "a." * 9000 + "net", "/" * 9000
     cases = [
