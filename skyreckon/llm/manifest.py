@@ -138,8 +138,8 @@ def verify_rows(df: DataFrame, manifest: Manifest) -> DataFrame:
     Adds the recorded ``leaf``, ``subroot``, ``root`` and ``proof``, which lists for each level the
     digests to the ``left`` and ``right``. ``folded_root`` is what the row as it is now gives with
     that proof, and it is ``verified`` if that is the root. A row that the manifest does not know
-    has no proof and is not verified. Repeated rows are judged alike, and an empty table stays empty.
-    Texts cross a shuffle only if the caller keeps them.
+    has no proof and is not verified. Repeated rows are judged alike, and an empty table stays
+    empty. Texts cross a shuffle only if the caller keeps them.
     """
     layout, own = manifest.layout, [name for name in df.columns if name not in _PROVEN]
     require_columns(df, [layout.key, layout.group, *layout.fields])

@@ -1,10 +1,10 @@
 """Mix sources to target weights, by apportioning blocks of equally many tokens.
 
 The documents of a source lie end to end, as often as they may be repeated, and that stream is cut
-into equal blocks. A source bids for its k-th block with its target divided by 2k - 1, and the mix is
-filled from the highest quotient down (Sainte-Laguë, 1910). Cutting that order into shards gives each
-shard whole-number quotas, such that every leading run of shards is itself a fair mix. A seeded
-shuffle then picks the blocks that fill a quota, using all of one pass over a source before the next.
+into equal blocks. A source bids for its k-th block with its target divided by 2k - 1, and the mix
+is filled from the highest quotient down (Sainte-Laguë, 1910). Cutting that order into shards gives
+each shard whole-number quotas, such that every leading run of shards is itself a fair mix. A seeded
+shuffle then picks the blocks for a quota, using all of one pass over a source before the next.
 
 Only built-in functions are used. Sources stay a table, however many there are, and rows are only
 ever put in order within short runs, so a source of any size spreads over all tasks.
@@ -229,7 +229,7 @@ def _shuffled(place: Column, count: Column, key: Column) -> Column:
 
 
 def _laid_out(sizes: DataFrame, sources: Measured) -> DataFrame:
-    """Each document's ``start`` in its stream. They lie in an order that a hash of their ids fixes."""
+    """Each document's ``start`` in its stream, in an order that a hash of the ids fixes."""
     # Inside a struct, a null source joins like any other.
     named = F.struct("source").alias("named")
     figures = sources.frame.select(named, "stream", "source_size", "target", "bids", "rows")

@@ -1,4 +1,4 @@
-"""The array work on one bounded segment of documents: its terms, posting blocks and exact scores."""
+"""The array work on one bounded segment of documents: its terms, posting blocks and scores."""
 
 from __future__ import annotations
 

@@ -18,8 +18,8 @@ from skyreckon.runtime import Measured
 def build_bitmaps(ids: DataFrame, group: str, key: str) -> DataFrame:
     """One row per ``group`` and ``container``, which also has the group's ``total`` of ids.
 
-    Neither column may be null, and an id counts once however often it comes. Words are merged before
-    the shuffle, a container has at most 64, and only the containers' counts are put in order.
+    Neither column may be null, and a repeated id counts once. Words are merged before the shuffle,
+    a container has at most 64, and only the containers' counts are put in order.
     """
     words = ids.groupBy(group, F.shiftright(key, 6).alias("word")).agg(
         F.expr(f"bit_or({_bit(key)}) AS bits")
