@@ -45,7 +45,8 @@ def term_enrichment(
     total, all_marked = counts.frame.where("term = ''").drop("term").first() or (0, 0)
 
     def tail(marked: pd.Series, drawn: pd.Series) -> pd.Series:
-        chances = [tails.hypergeometric_tail(*pair, all_marked, total) for pair in zip(marked, drawn)]
+        pairs = zip(marked, drawn)
+        chances = [tails.hypergeometric_tail(*pair, all_marked, total) for pair in pairs]
         return pd.Series(chances, dtype=float)
 
     terms, table = counts.frame.where("term != ''"), ["marked", "documents"]

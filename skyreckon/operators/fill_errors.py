@@ -76,7 +76,8 @@ def group_mode_trials(df: DataFrame, column: str, group: str, default: float) ->
         .groupBy("key")
         .agg(F.expr("collect_list(struct(freq, value)) AS leaders"))
     )
-    left = "transform(leaders, x -> struct(int(x.value = value) - x.freq AS order, x.value AS mode))"
+    ranked = "struct(int(x.value = value) - x.freq AS order, x.value AS mode)"
+    left = f"transform(leaders, x -> {ranked})"
     mode = F.expr(f"array_min(filter({left}, x -> x.order < 0)).mode")
     return _trials(lookup(counts.frame, leaders, ["key"]), F.coalesce(mode, F.lit(default)))
 
@@ -99,7 +100,7 @@ def _counts(df: DataFrame, column: str, **keys: str) -> Measured:
 
 
 def _middles(counts: Measured, by: list[str]) -> DataFrame:
-    """The ``pool`` of each group of two values or more: their number and the three in the middle."""
+    """The ``pool`` of each group of two values or more: their number and the middle three."""
     picks = [f"max(if(before <= {at.format(n='total')}, value, NULL))" for at in _MIDDLE]
     pool = F.expr(f"struct(max(total) AS n, array({', '.join(picks)}) AS middle) AS pool")
     return ranked_values(counts, by).where("total > 1").groupBy(*by).agg(pool)
@@ -112,7 +113,8 @@ def _with_overall(rows: DataFrame, counts: Measured) -> DataFrame:
 def _median_without(pool: str) -> Column:
     """Without the row's own ``value``, the pool's values from that one on move down a position."""
     first, second, third = (f"get({pool}.middle, {i})" for i in range(3))
-    low, high = f"if({first} < value, {first}, {second})", f"if({second} < value, {second}, {third})"
+    low = f"if({first} < value, {first}, {second})"
+    high = f"if({second} < value, {second}, {third})"
     return F.expr(f"if({pool}.n % 2 = 0, {low}, ({low} + {high}) / 2)")
 
 

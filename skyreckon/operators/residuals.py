@@ -45,7 +45,7 @@ def ols_intervals(df: DataFrame, model: LinearModel, alpha: float = 0.05) -> Dat
 
 
 def ols_influence(df: DataFrame, model: LinearModel) -> DataFrame:
-    """Add to each fitted row its ``residual``, ``leverage``, ``studentized`` and ``cooks_distance``.
+    """Add each fitted row's ``residual``, ``leverage``, ``studentized`` and ``cooks_distance``.
 
     ``studentized`` is the residual in standard errors of a fit without the row, and Cook's distance
     is how far leaving it out would move all predictions.

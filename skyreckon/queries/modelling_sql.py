@@ -27,7 +27,7 @@ def _sweep(matrix: str, k: int) -> str:
 
 
 def _with_model(caps: dict, training: str = "SELECT 0 AS fold, v FROM kept") -> str:
-    """The ``kept`` records with their values ``v``, and a ``swept`` matrix and ``model`` per fold."""
+    """The ``kept`` records with values ``v``, and a ``swept`` matrix and ``model`` per fold."""
     values = ", ".join(f"coalesce({real(name)}, 0)" for name in (*REGRESSION_FEATURES, TARGET))
     within = " AND ".join(f"{name} <= {cap}" for name, cap in caps.items())
     places = list(range(1, _TERMS + 1))

@@ -5,10 +5,7 @@ from collections import Counter
 from datetime import date, datetime
 from itertools import pairwise
 
-import pytest
-
 from skyreckon.queries import assembly, charting, cleaning, forecasting, ranking, streams, wording
-from tests.awkward import write_tables
 from tests.support import assert_same_rows, checks
 
 EVENT = {
@@ -23,15 +20,6 @@ EVENT = {
 }
 
 
-@pytest.fixture
-def run(spark, tmp_path):
-    def on_tables(query, **tables):
-        write_tables(tmp_path, tables)
-        return query(spark, str(tmp_path))
-
-    return on_tables
-
-
 def rows(columns: str, *values, number: str | None = None) -> list[dict]:
     listed = [dict(zip(columns.split(), v if isinstance(v, tuple) else (v,))) for v in values]
     return [row | {number: at} for at, row in enumerate(listed)] if number else listed

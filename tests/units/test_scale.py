@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from itertools import accumulate
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrame
@@ -192,3 +193,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_steps_in_turn_keep_only_the_last_copy_and_spare_their_input(spark):
+    given, read = runtime.stage_columns(spark.range(3)), []
+
+    def doubled(df: DataFrame) -> DataFrame:
+        read.append(urlparse(df.inputFiles()[0]).path)
+        return df.selectExpr("2 * id AS id")
+
+    assert_same_rows(runtime.stage_in_turn(given, [doubled] * 3), [(0,), (8,), (16,)])
+    assert list(map(os.path.exists, read)) == [True, False, False]
