@@ -29,9 +29,10 @@ _VECTOR, _SPREAD = 4, 0.01
 _TEXTS_PER_CLASS = 16
 _WINDOWS_AT_ONCE = 1024
 _LEARNING_RATE = 0.03
-_PORTION_BYTES = 1 << 20
-# Feature vectors decay towards their start, the faster the fewer examples there are beside this.
-_PRIOR_TEXTS = 2
+_PORTION_BYTES = 1 << 19
+# Feature vectors decay towards their start, the faster the fewer examples there are beside these.
+# The many shared vectors need far more, or they would learn a few unexplained examples by heart.
+_PRIOR_TEXTS, _PRIOR_TEXTS_IF_SHARED = 2, 2000
 
 
 def fit_toxicity_model(
@@ -66,7 +67,9 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text") -> D
     stays empty.
     """
     require_columns(df, [text])
-    return append_from_text(df, text, lambda texts: [model.score(texts)], "score double")
+    return append_from_text(
+        df, text, lambda texts: [model.score(texts)], "score double", _PORTION_BYTES
+    )
 
 
 @dataclass(frozen=True)
@@ -153,13 +156,14 @@ class ToxicityModel:
         if toxic.all() or not toxic.any():
             return model
 
-        batch = Batch.of(texts, vocabulary)
         optimiser = gru.Adam(weights, _LEARNING_RATE, steps, floor=1e-3)
         classes = np.flatnonzero(toxic), np.flatnonzero(~toxic)
-        pull_back = _PRIOR_TEXTS / (_PRIOR_TEXTS + min(map(len, classes)))
+        priors = np.full((len(vocabulary), 1), _PRIOR_TEXTS_IF_SHARED, np.float32)
+        priors[: len(vocabulary.features)] = _PRIOR_TEXTS
+        pull_back = priors / (priors + min(map(len, classes)))
         for _ in range(steps):
             chosen = np.concatenate([rng.choice(members, _TEXTS_PER_CLASS) for members in classes])
-            drawn = batch.select(batch.offsets[chosen], batch.offsets[chosen + 1])
+            drawn = Batch.of(texts.take(chosen), vocabulary)
             optimiser.step(model.gradients(drawn, toxic[chosen]))
             weights["features"] -= (weights["features"] - initial) * pull_back
         return model
