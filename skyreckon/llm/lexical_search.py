@@ -39,6 +39,7 @@ from skyreckon.llm.posting_blocks import (
     Segment,
     posting_blocks,
 )
+from skyreckon.llm.verdicts import join_verdicts
 from skyreckon.operators.joins import lookup
 from skyreckon.operators.ordering import top_per_group
 from skyreckon.runtime import Measured, measure, small_table, stage, stage_columns
@@ -192,7 +193,7 @@ def _probes(weighted: DataFrame, k: int) -> DataFrame:
 
 
 def _bounded_blocks(index: SearchIndex, probes: DataFrame) -> DataFrame:
-    met = lookup(index.blocks, probes, ["term"], "inner")
+    met = join_verdicts(index.blocks, probes, ["term"], "inner")
     return met.withColumn("bound", F.expr(_BOUND)).drop("summary", "checked")
 
 
