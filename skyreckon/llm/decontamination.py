@@ -42,17 +42,23 @@ _SLOT_WORDS = [*NUMBER_WORDS, *_UNITS, *PRONOUNS]
 
 _LETTER = r"[\p{L}\p{M}&&[^\x{3040}-\x{9FFF}]]"
 _DIGITS = r"[0-9]++(?:,[0-9]{3}){0,6}+(?:\.[0-9]++)?"
-_SPELLED, _NO_NAME = (
-    f"(?i:{'|'.join(filter(str.isalpha, words))})(?!{_LETTER})"
-    for words in (NUMBER_WORDS, _SLOT_WORDS + SENTENCE_OPENERS)
-)
-_NAME = rf"(?=\p{{Lu}}\p{{Ll}})(?!{_NO_NAME}){_LETTER}++"
-# A number, a word, or a single ideograph, kana, percent or currency sign.
-_WORD = rf"{_DIGITS}|{_LETTER}++|[\p{{L}}%\p{{Sc}}]"
+
+
+def _one_of(words: list[str]) -> str:
+    """A pattern for some whole words, which rules out most others by their first two letters."""
+    words = list(filter(str.isalpha, words))
+    first, second = ("".join(sorted({word[at : at + 1] for word in words})) for at in (0, 1))
+    return f"(?i:(?=[{first}](?:[{second}]|(?![a-z])))(?:{'|'.join(words)}))(?!{_LETTER})"
+
+
+_SPELLED = _one_of(NUMBER_WORDS)
+_NAME = rf"(?=\p{{Lu}}\p{{Ll}})(?!{_one_of(_SLOT_WORDS + SENTENCE_OPENERS)}){_LETTER}++"
+# A word, a number, or a single ideograph, kana, percent or currency sign.
+_WORD = rf"[a-zA-Z]++{_LETTER}*+|{_LETTER}++|{_DIGITS}|[\p{{L}}%\p{{Sc}}]"
 # In a template, a number or a name of several words fills a single slot.
 _WORD_OR_RUN = (
-    rf"(?:{_DIGITS}|{_SPELLED})(?:[ -]{_SPELLED})++"
-    rf"|(?=\p{{Lu}}{_LETTER}++[ -]\p{{Lu}}){_NAME}(?:[ -]{_NAME})++|{_WORD}"
+    rf" ?+((?:{_DIGITS}|{_SPELLED})(?:[ -]{_SPELLED})++"
+    rf"|(?=\p{{Lu}}{_LETTER}++[ -]\p{{Lu}}){_NAME}(?:[ -]{_NAME})++|{_WORD})"
 )
 # A colon ends a sentence only if at least three words follow it.
 _SENTENCE_END = r"[\n\r!?。！？]|\.(?![0-9])|:(?=(?: ++[^\s.!?]++){3})"
@@ -153,10 +159,11 @@ def _readings(texts: DataFrame) -> DataFrame:
         WHEN token = upper(token) THEN value
         ELSE {NAME} END"""
     kinds = f"if(verbatim, values, zip_with(tokens, values, (token, value) -> {kind}))"
-    words, runs = (F.regexp_extract_all("text", F.lit(one), 0) for one in (_WORD, _WORD_OR_RUN))
+    words = "split(replace(array_join(text, ' '), '-', ' '), ' ')"
     return (
-        texts.withColumn("verbatim", F.explode(F.lit([True, False])))
-        .withColumn("tokens", F.when(F.col("verbatim"), words).otherwise(runs))
+        texts.withColumn("text", F.regexp_extract_all("text", F.lit(_WORD_OR_RUN), 1))
+        .withColumn("verbatim", F.explode(F.lit([True, False])))
+        .withColumn("tokens", F.expr(f"if(verbatim AND size(text) > 0, {words}, text)"))
         .withColumn("values", F.expr("transform(tokens, token -> xxhash64(lower(token)))"))
         .withColumn("kinds", F.expr(kinds))
         .drop("text")
