@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from skyreckon.functions.columns import computed_once, require_columns
 from skyreckon.llm.frames import column, unused_name
-from skyreckon.llm.rank_index import build_bitmaps, with_ranks
+from skyreckon.llm.rank_index import absent_ids, build_bitmaps, with_ranks
 from skyreckon.operators.joins import lookup
 from skyreckon.operators.ordering import running_totals
-from skyreckon.runtime import Measured, measure
+from skyreckon.runtime import Measured, measure, stage
 from skyreckon.sources import files
 from skyreckon.sources.tables import write_table
 
@@ -157,6 +157,25 @@ def verify_rows(df: DataFrame, manifest: Manifest) -> DataFrame:
     )
 
 
+def missing_rows(df: DataFrame, manifest: Manifest) -> DataFrame:
+    """The id, group and recorded ``leaf`` of each row that the manifest has and ``df`` has lost.
+
+    A dataset is intact if this is empty and :func:`verify_rows` verifies all that is left. Only
+    ids and groups are read, the latter as text. A row that has changed its group is missing from
+    the old one. Repeats and rows without an id play no part, and an empty table has lost every row.
+    """
+    layout, named = manifest.layout, manifest.layout.leaf_columns()
+    require_columns(df, [layout.key, layout.group])
+    present = df.select(named["tree"], named["id"]).toDF("tree", "id").where("id IS NOT NULL")
+    lost = stage(absent_ids(manifest.bitmaps.frame, present, "tree", "id"))
+    lost = with_ranks(lost, manifest.bitmaps, "tree", "id", "position")
+    return (
+        _paths(lost, manifest.pages, layout)
+        .selectExpr("id", "substr(nullif(tree, ''), 2)", "leaf")
+        .toDF(layout.key, layout.group, "leaf")
+    )
+
+
 def _levels(count: int, arity: int) -> list[int]:
     """The powers of ``arity`` below ``count``: one for each level that so many nodes need."""
     return [arity**level for level in range(count.bit_length()) if arity**level < count]

@@ -21,11 +21,9 @@ def build_bitmaps(ids: DataFrame, group: str, key: str) -> DataFrame:
     Neither column may be null, and a repeated id counts once. Words are merged before the shuffle,
     a container has at most 64, and only the containers' counts are put in order.
     """
-    words = ids.groupBy(group, F.shiftright(key, 6).alias("word")).agg(
-        F.expr(f"bit_or({_bit(key)}) AS bits")
-    )
     containers = (
-        words.groupBy(group, F.shiftright("word", 6).alias("container"))
+        _words(ids, group, key)
+        .groupBy(group, F.shiftright("word", 6).alias("container"))
         .agg(
             F.expr(f"bit_or({_bit('word')}) AS mask"),
             F.expr("map_from_entries(collect_list(struct(word & 63, bits))) AS words"),
@@ -53,6 +51,28 @@ def with_ranks(
     return found.withColumn(into, rank).drop("container", "mask", "words", "ranks")
 
 
+def absent_ids(bitmaps: DataFrame, ids: DataFrame, group: str, key: str) -> DataFrame:
+    """Each group's ids that the bitmaps have and ``ids`` lacks, compared a word at a time."""
+    words = f"inline(arrays_zip({_members('container', 'mask')}, words)) AS (word, held)"
+    return (
+        bitmaps.selectExpr(group, words)
+        .join(_words(ids, group, key), [group, "word"], "left")
+        .withColumn("lost", F.expr("held & ~nvl(bits, 0L)"))
+        .where("lost != 0")
+        .selectExpr(group, f"explode({_members('word', 'lost')}) AS {key}")
+    )
+
+
+def _words(ids: DataFrame, group: str, key: str) -> DataFrame:
+    bits = F.expr(f"bit_or({_bit(key)}) AS bits")
+    return ids.groupBy(group, F.shiftright(key, 6).alias("word")).agg(bits)
+
+
+def _members(number: str, bits: str) -> str:
+    places = f"filter(sequence(0L, 63L), i -> {bits} & {_bit('i')} != 0)"
+    return f"transform({places}, i -> shiftleft({number}, 6) + i)"
+
+
 def _bit(number: str) -> str:
     return f"shiftleft(1L, int({number} & 63))"
 

@@ -4,7 +4,7 @@ from bisect import bisect_left
 import pytest
 
 from skyreckon.llm import queries
-from skyreckon.llm.manifest import Manifest, build_manifest, verify_rows
+from skyreckon.llm.manifest import Manifest, build_manifest, missing_rows, verify_rows
 from skyreckon.llm.rank_index import build_bitmaps, with_ranks
 from skyreckon.sources.tables import read_table
 from tests.llm.helpers import merkle_by_sorting
@@ -64,6 +64,20 @@ def test_a_saved_manifest_tells_changed_moved_and_unknown_rows(spark, table, tmp
     )
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_missing_rows_equal_the_difference_of_sets(table, spark, cramped, large):
+    session, sources = cramped if large else spark, ["lone", *[None, "", "+a"] * 70]
+    rows = [(key, source, f"text {key}") for key, source in zip(odd_ids(len(sources)), sources)]
+    manifest = build_manifest(table(DOCUMENTS, *rows, session=session), FIELDS)
+    leaves = {key: facts[0] for key, facts in merkle_by_sorting(rows, 2).items()}
+    recorded = [row[:2] for row in rows]
+    thinned = [*recorded[1::2], recorded[1], (rows[2][0], "moved"), (None, ""), (7, "+a")]
+    for left in (recorded, thinned, []):
+        later = table("doc_id long, source string", *left, session=session)
+        expected = [(key, source, leaves[key]) for key, source in set(recorded) - set(left)]
+        assert_same_rows(missing_rows(later, manifest), expected)
+
+
 def test_rows_that_share_an_id_share_a_leaf_and_a_lone_leaf_is_the_root(table):
     rows = [(1, "a", "one"), (1, "a", "other")]
     least = min(merkle_by_sorting([row], 2)[1][0] for row in rows)
@@ -76,6 +90,7 @@ def test_an_empty_table_has_no_root(table):
     manifest = build_manifest(table(DOCUMENTS), FIELDS)
     assert manifest.root is None
     assert verify_rows(table(DOCUMENTS), manifest).isEmpty()
+    assert missing_rows(table(DOCUMENTS), manifest).isEmpty()
     assert not verify_rows(table(DOCUMENTS, (1, "a", "x")), manifest).first().verified
 
 
