@@ -16,7 +16,7 @@ every segment. The work on queries is spread by segment and by bounded batches o
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import batched
 from string import ascii_lowercase, ascii_uppercase
@@ -43,6 +43,7 @@ from skyreckon.llm.verdicts import join_verdicts
 from skyreckon.operators.joins import lookup
 from skyreckon.operators.ordering import top_per_group
 from skyreckon.runtime import Measured, measure, small_table, stage, stage_columns
+from skyreckon.sources import files
 
 _TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _SEGMENT_BYTES = 8 << 20
@@ -65,6 +66,24 @@ class SearchIndex:
     saturation: Saturation
     vocabulary: DataFrame | None
 
+    def save(self, folder: str) -> None:
+        """Write the index, which needs the texts no more, to a folder that holds no index yet."""
+        tables = {"segments": self.segments, "blocks": self.blocks, "terms": self.terms.frame}
+        if self.vocabulary is not None:
+            tables["vocabulary"] = self.vocabulary
+        for name, table in tables.items():
+            table.write.parquet(f"{folder}/{name}")
+        note = {"tables": list(tables), "saturation": asdict(self.saturation)}
+        note["terms"] = [self.terms.rows, self.terms.size]
+        files.write_json(self.blocks.sparkSession, f"{folder}/_index.json", note)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> SearchIndex:
+        note = files.read_json(spark, f"{folder}/_index.json")
+        tables = {name: spark.read.parquet(f"{folder}/{name}") for name in note["tables"]}
+        tables["terms"] = Measured(tables["terms"], *note["terms"])
+        return cls(**({"vocabulary": None} | tables), saturation=Saturation(**note["saturation"]))
+
 
 def terms_of(df: DataFrame, text: str = "text") -> DataFrame:
     """The distinct terms of some texts, as a vocabulary for :func:`build_index`."""

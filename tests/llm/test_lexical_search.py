@@ -7,9 +7,10 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import AnalysisException
 
 from skyreckon.llm import lexical_search, queries, queries_sql
-from skyreckon.llm.lexical_search import build_index, search, terms_of
+from skyreckon.llm.lexical_search import SearchIndex, build_index, search, terms_of
 from skyreckon.llm.posting_blocks import (
     IMPACT_STEP,
     Coordinates,
@@ -86,6 +87,19 @@ def test_a_term_outside_the_vocabulary_is_refused(table):
         search(index, table(ITEMS, (1, "a b")))
 
 
+@pytest.mark.parametrize("restricted", [False, True])
+def test_a_saved_index_finds_the_same_and_is_never_overwritten(spark, table, tmp_path, restricted):
+    documents, items = list(enumerate(on_topics(80, 4))), list(enumerate(on_topics(6, 5, 9)))
+    asked = table(ITEMS, *items)
+    vocabulary = terms_of(asked) if restricted else None
+    build_index(table(DOCUMENTS, *documents), vocabulary, block_rows=4).save(str(tmp_path))
+    index = SearchIndex.load(spark, str(tmp_path))
+    with pytest.raises(AnalysisException, match="already exists"):
+        index.save(str(tmp_path))
+    assert (index.vocabulary is not None) == restricted
+    assert_same_rows(search(index, asked, k=5), by_brute_force(documents, items, 5))
+
+
 def test_blocks_part_each_list_by_topic_and_their_summaries_bound_every_member():
     texts = on_topics(600, 3)
     segment = Segment.of(np.arange(600), pa.array(texts), None)
