@@ -33,7 +33,7 @@ from skyreckon.plans import (
 from skyreckon.plans.outputs import JobResult, OutputsFailed
 from skyreckon.runtime import build_session
 from skyreckon.sources.tables import load_records, read_table
-from skyreckon.streaming import messages, regions, totals
+from skyreckon.streaming import messages, models, regions, totals
 from skyreckon.streaming.job import file_stream
 
 _RECORDS = "accident records: a catalog table, Parquet or headed CSV"
@@ -47,6 +47,7 @@ _STREAMS = {
     "months": totals.MonthlyCounts,
     "profile": totals.RunningProfile,
     "words": totals.WordCounts,
+    "regression": models.InjuryRegression,
     "regions": regions.LocationClusters,
 }
 

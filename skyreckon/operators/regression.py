@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from itertools import accumulate
 
@@ -97,6 +97,15 @@ def ols_fit(df: DataFrame, features: Sequence[str], target: str) -> LinearModel:
     return LinearModel(tuple(features), target, solve(Moments.of(*totals)) if totals else None)
 
 
+def ols_update(df: DataFrame, model: LinearModel) -> LinearModel:
+    """The model of its own rows and these together. Only the new rows are read."""
+    totals = _moments(df, [*model.features, model.target]).first()
+    if not totals:
+        return model
+    known = model.fit.moments if model.fit else NO_ROWS
+    return replace(model, fit=solve(known.merge(Moments.of(*totals))))
+
+
 def ols_coefficients(spark: SparkSession, model: LinearModel) -> DataFrame:
     """One row per term, each repeating the fit's ``n``, ``r2`` and ``r2_adj``."""
     fit = model.fit
@@ -114,6 +123,28 @@ def ols_metrics(spark: SparkSession, model: LinearModel) -> DataFrame:
     return small_table(spark, rows, schema)
 
 
+def ols_evaluate(df: DataFrame, model: LinearModel, by: Sequence[str] = ()) -> DataFrame:
+    """The model's ``bias``, ``rmse``, ``mae`` and ``r2`` on any ``n`` rows, per group, in one scan.
+
+    A positive bias means that it predicts too much. ``r2`` is negative where a group's own mean
+    does better, and null where the target does not vary. Null is a group like any other.
+    """
+    require_columns(df, [*model.features, model.target, *by])
+    actual, groups = model_input(df, model.target), list(map(quoted, by))
+    error = (model.prediction(df) - actual).alias("_error")
+    return (
+        df.select(*groups, actual.alias("_actual"), error)
+        .groupBy(*groups)
+        .agg(
+            F.expr("count(1) AS n"),
+            F.expr("avg(_error) AS bias"),
+            F.expr("sqrt(avg(_error * _error)) AS rmse"),
+            F.expr("avg(abs(_error)) AS mae"),
+            F.expr("1 - try_divide(avg(_error * _error), var_pop(_actual)) AS r2"),
+        )
+    )
+
+
 def ols_inference(spark: SparkSession, model: LinearModel, alpha: float = 0.05) -> DataFrame:
     """Classical errors, tests and intervals per term; no rows if they are not determined."""
     return coefficient_tests(spark, model, model.standard_errors, alpha)

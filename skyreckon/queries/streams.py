@@ -8,7 +8,7 @@ from skyreckon import aviation
 from skyreckon.plans import injury_model
 from skyreckon.runtime import scratch_folder
 from skyreckon.sources.tables import read_records, read_stop_words, read_table
-from skyreckon.streaming import messages, regions, totals
+from skyreckon.streaming import messages, models, regions, totals
 from skyreckon.streaming.job import StreamJob, replay
 
 
@@ -51,6 +51,12 @@ def running_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(records, totals.RunningProfile)
 
 
+def running_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The injury regression's coefficients and quality of fit, kept current as records arrive."""
+    used = {*aviation.REGRESSION_FEATURES, *aviation.REGRESSION_CAPS, injury_model.TARGET}
+    return _replayed(read_records(spark, data_dir).select(*sorted(used)), models.InjuryRegression)
+
+
 def running_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word frequencies, kept current as raw narratives arrive."""
     narratives = read_table(spark, data_dir, "raw_narratives")

@@ -4,6 +4,7 @@ from skyreckon.aviation import RAW_EVENTS
 from skyreckon.queries.cleaning_sql import FIRST_FAULT
 from skyreckon.queries.forecasting_sql import MONTHLY_SERIES
 from skyreckon.queries.fragments_sql import LATITUDE, LONGITUDE, long_values, shape, timestamp
+from skyreckon.queries.modelling_sql import INJURY_REGRESSION
 from skyreckon.queries.wording_sql import with_terms
 
 LATEST_EVENTS = f"""
@@ -27,6 +28,8 @@ FROM (
     FROM {long_values()} WHERE value IS NOT NULL AND ev_type IS NOT NULL
 ) GROUP BY variable, ev_type"""
 
+RUNNING_REGRESSION = INJURY_REGRESSION
+
 RUNNING_WORD_COUNTS = f"""
 {with_terms("(SELECT *, row_number() OVER () AS record_no FROM raw_narratives)")}
 SELECT term AS word, count(*) AS occurrences, count(DISTINCT record_no) AS document_count

@@ -38,6 +38,7 @@ QUERIES = (
     wording.narrative_term_report,
     wording.fatal_cause_report,
     streams.running_location_clusters,
+    streams.running_regression,
 )
 
 
