Stop rereading the master for counts that full_study_run already has

Symptom: full_study_run scanned the master table again for figures that it had just worked out.
Evidence: ten extra scans of the 234,020 master rows: six to count the rows that an analysis used, and one each in the histogram, box and type charts and in the label summary. The classifier's examples also reran the predictions for a lookup.
Fix: row counts come from the master's receipt, the fitted model and the cluster write; the three charts and the label summary count values once and work from those counts; the 20 examples are staged before they are decoded.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2616 -> 1694 s, shuffle 1.97 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 6.32 -> 6.28 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 8174 -> 5332 s, shuffle 11.79 -> 11.79 GB, spill 0.00 -> 0.00 GB, read 38.30 -> 38.06 GB, longest task 52 -> 31 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 2579 -> 2404 s, shuffle 1.97 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 6.38 -> 6.34 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -36,6 +36,11 @@ def row_hash(columns: Iterable[str]) -> Column:
     return F.expr(f"xxhash64({parts})")
 
 
+def row_count(weight: str | None = None) -> Column:
+    """Aggregate to the number of rows, each standing for ``weight`` rows if that is given."""
+    return F.sum(quoted(weight)) if weight else F.count("*")
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     conditions = list(conditions)
     return reduce(lambda left, right: left & right, conditions) if conditions else F.lit(True)

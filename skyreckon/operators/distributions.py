@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyreckon.functions.columns import row_count
 from skyreckon.functions.numbers import as_double
 from skyreckon.operators.filters import drop_nulls, filter_coordinates
 from skyreckon.operators.normalize import coerce_types
@@ -57,27 +58,36 @@ def histogram(
     )
 
 
-def top_categories(df: DataFrame, columns: Sequence[str], n: int) -> DataFrame:
-    """Each column's ``n`` most frequent labels by ``slot``; ties go by label, null is ``<NA>``."""
+def top_categories(
+    df: DataFrame, columns: Sequence[str], n: int, weight: str | None = None
+) -> DataFrame:
+    """Each column's ``n`` most frequent labels by ``slot``; ties go by label, null is ``<NA>``.
+
+    ``weight`` names a column of counts if the rows are already aggregated.
+    """
     counts = (
-        stack_labels(df, columns)
+        stack_labels(df, columns, [weight] if weight else [])
         .fillna({"label": NULL_LABEL})
         .groupBy("column_name", "label")
-        .agg(F.count("*").alias("records"))
+        .agg(row_count(weight).alias("records"))
     )
     top = top_per_group(counts, ["column_name"], [F.desc("records"), "label"], n, into="slot")
     return top.select("column_name", "slot", "label", "records")
 
 
 def share_with_other(
-    df: DataFrame, columns: Sequence[str], n: int, other: str = REMAINDER_LABEL
+    df: DataFrame,
+    columns: Sequence[str],
+    n: int,
+    other: str = REMAINDER_LABEL,
+    weight: str | None = None,
 ) -> DataFrame:
     """:func:`top_categories` with a last slot for any remaining rows, and each slot's percent."""
     listed = (
-        top_categories(df, columns, n)
+        top_categories(df, columns, n, weight)
         .groupBy("column_name")
         .agg(F.expr("collect_list(struct(slot, label, records)) slots"), F.expr("sum(records) top"))
-        .withColumns({"total": df.agg(F.count("*")).scalar(), "other": F.lit(other)})
+        .withColumns({"total": df.agg(row_count(weight)).scalar(), "other": F.lit(other)})
     )
     rest = f"named_struct('slot', {n + 1}, 'label', other, 'records', total - top)"
     return (

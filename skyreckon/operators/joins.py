@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyreckon.functions.columns import quoted
+from skyreckon.functions.columns import quoted, row_count
 from skyreckon.runtime import Measured, measure, rows_per_task
 
 # Any key beyond the most frequent thousand holds under a thousandth of the rows.
@@ -81,9 +81,12 @@ def join_fanout(
     return joined.fillna(dict(defaults)) if defaults else joined
 
 
-def keep_top_groups(df: DataFrame, column: str, n: int) -> DataFrame:
-    """The rows of the ``n`` most frequent non-null values of a column; ties go by value."""
-    sizes = df.dropna(subset=[column]).groupBy(column).count()
+def keep_top_groups(df: DataFrame, column: str, n: int, weight: str | None = None) -> DataFrame:
+    """The rows of the ``n`` most frequent non-null values of a column; ties go by value.
+
+    ``weight`` names a column of counts if the rows are already aggregated.
+    """
+    sizes = df.dropna(subset=[column]).groupBy(column).agg(row_count(weight).alias("count"))
     top = sizes.orderBy(F.desc("count"), column).limit(n).select(column)
     return _facts_first(df.join(F.broadcast(top), column, "semi"), df)
 

@@ -157,8 +157,8 @@ def distinct_labels(df: DataFrame, column: str, order: str | None = None) -> Dat
     Given an ``order`` column, labels come in order of first appearance, shown as ``first_seen``.
     """
     first = [F.min(order).alias("first_seen")] if order else []
-    labels = df.groupBy(column).agg(*first, F.count("*").alias("records"))
-    labels = labels.withColumn("total_records", df.agg(F.count("*")).scalar())
+    labels = stage(df.groupBy(column).agg(*first, F.count("*").alias("records")))
+    labels = labels.withColumn("total_records", labels.agg(F.expr("sum(records)")).scalar())
     return labels.orderBy("first_seen") if order else labels
 
 

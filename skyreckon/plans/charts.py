@@ -16,7 +16,7 @@ from skyreckon.operators.joins import keep_top_groups, lookup
 from skyreckon.operators.profile import counts_by_year
 from skyreckon.operators.quantiles import boxes, melt, value_counts
 from skyreckon.plans.outputs import JobResult
-from skyreckon.runtime import concurrently, measure, small_table
+from skyreckon.runtime import concurrently, measure, small_table, stage
 from skyreckon.sources.csv_files import csv_sink
 from skyreckon.sources.tables import Source, load_records, write_table
 
@@ -32,15 +32,21 @@ class Chart(NamedTuple):
     table: Callable[[DataFrame], DataFrame]
 
 
+def _counted(records: DataFrame, column: str) -> DataFrame:
+    """The ``freq`` of each of a column's few values, for charts that need two passes over it."""
+    return stage(records.groupBy(column).agg(F.count("*").alias("freq")))
+
+
 def _histogram(records: DataFrame) -> DataFrame:
-    bins = distributions.histogram(records, ["inj_total"])
+    bins = distributions.histogram(_counted(records, "inj_total"), ["inj_total"], weight="freq")
     return bins.selectExpr("lower_edge AS x", "upper_edge AS y", "double(n) AS value")
 
 
 def _box(records: DataFrame) -> DataFrame:
     """One row per box, then one per outlying value with the number of ``records`` that have it."""
-    typed = keep_top_groups(drop_nulls(records, ["ev_type", "inj_total"]), "ev_type", TOP_TYPES)
-    counts = value_counts(melt(typed, ["inj_total"], ["ev_type"]), ["ev_type"])
+    typed = drop_nulls(records, ["ev_type", "inj_total"])
+    every_type = value_counts(melt(typed, ["inj_total"], ["ev_type"]), ["ev_type"])
+    counts = measure(keep_top_groups(every_type.frame, "ev_type", TOP_TYPES, weight="freq"))
     drawn = measure(boxes(counts, ["ev_type"]))
     outliers = (
         lookup(counts.frame, drawn, ["ev_type"], "inner")
@@ -60,7 +66,8 @@ def _makes(records: DataFrame) -> DataFrame:
 
 
 def _types(records: DataFrame) -> DataFrame:
-    shares = distributions.share_with_other(records, ["ev_type"], TOP_TYPES)
+    counts = _counted(records, "ev_type")
+    shares = distributions.share_with_other(counts, ["ev_type"], TOP_TYPES, weight="freq")
     return shares.selectExpr("slot", "label", "double(records) AS value", "percent")
 
 

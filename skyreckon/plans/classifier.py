@@ -100,7 +100,8 @@ def leave_one_out(encoded: Encoded, ks: Sequence[int]) -> DataFrame:
 
 def examples(encoded: Encoded, tested: DataFrame, n: int = EXAMPLES) -> DataFrame:
     """``n`` random test rows, with the labels that the model's codes stand for."""
-    shown = tested.orderBy(random_bits("record_no", SEED, "split")).limit(n)
+    # Staged, since each lookup in a large dictionary would otherwise predict all test rows again.
+    shown = stage(tested.orderBy(random_bits("record_no", SEED, "split")).limit(n))
     for name in aviation.CATEGORY_FEATURES:
         shown = encoded.dictionary.decode(shown, name, unknown=UNKNOWN_LABEL)
     return shown.select("record_no", *aviation.CATEGORY_FEATURES, "actual", "predicted")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyreckon import aviation
@@ -50,13 +50,15 @@ def run(
         raise ValueError(f"No record has all of {', '.join(features)}, so none can be clustered")
 
     started, model = fit(records, k, features)
+    members, written = cluster.cluster_rows(records, model), Observation()
     outputs = {
-        "records": cluster.cluster_rows(records, model),
+        "records": members.observe(written, F.count("*").alias("rows")),
         "centroids": lambda: cluster.cluster_summary(records, model),
         "completeness": lambda: small_table(spark, findings, audit.schema.toDDL()).coalesce(1),
     }
     write_outputs(spark, out_dir, outputs)
-    return JobResult(cluster.cluster_rows(started, model, centroids=True), outputs["records"])
+    table = cluster.cluster_rows(started, model, centroids=True)
+    return JobResult(table, members, rows_used=written.get["rows"])
 
 
 def with_aircraft_age(records: DataFrame) -> DataFrame:

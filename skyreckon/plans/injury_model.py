@@ -39,7 +39,7 @@ def run(
         "coefficients": coefficients.coalesce(1),
     }
     write_outputs(spark, out_dir, outputs)
-    return JobResult(coefficients, predictions)
+    return JobResult(coefficients, predictions, rows_used=model.fit.n if model.fit else 0)
 
 
 def diagnose(

@@ -20,12 +20,14 @@ class OutputsFailed(RuntimeError):
 class JobResult:
     """A job's main ``table``, and one row for each record that it ``used``. Both are lazy.
 
-    A job that carries on after an output has failed lists that among its ``failures``.
+    A job that carries on after an output has failed lists that among its ``failures``. One that
+    has counted the used records along the way gives their number as ``rows_used``.
     """
 
     table: DataFrame
     used: DataFrame
     failures: Mapping[str, str] = field(default_factory=dict)
+    rows_used: int | None = None
 
     def complete(self) -> JobResult:
         """This result, or an error if any output failed."""

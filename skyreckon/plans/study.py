@@ -90,7 +90,8 @@ def run(
         reused = receipt is not None and receipt["build"] == built["build"]
         try:
             if not reused:
-                rows = jobs[name](spark, records(), folder).complete().used.count()
+                result = jobs[name](spark, records(), folder).complete()
+                rows = _rows_used(result, records(), built["rows_used"])
                 receipt = _finish(spark, folder, rows, built["build"])
             report.append((name, receipt["rows_used"], reused))
         except Exception as error:
@@ -101,6 +102,13 @@ def run(
     return small_table(spark, report, "stage string, rows_used bigint, reused boolean")
 
 
+def _rows_used(result: JobResult, records: DataFrame, master_rows: int) -> int:
+    """The number of records that an analysis used, counted only if it is not known yet."""
+    if result.used is records:
+        return master_rows
+    return result.used.count() if result.rows_used is None else result.rows_used
+
+
 def _receipt(spark: SparkSession, folder: str) -> dict | None:
     try:
         return files.read_json(spark, f"{folder}/{RECEIPT}")

@@ -44,6 +44,15 @@ def test_a_restart_redoes_only_the_stages_that_failed_wholly_or_in_part(restart_
     assert redone == ["chart_tables", "monthly_forecast"]
 
 
+def test_the_rows_used_are_those_in_the_outputs(restart_report, out_dir, master):
+    used = {stage: rows for stage, rows, _ in restart_report}
+    assert used.pop("injury_regression") == len(read_csv(out_dir / "injury_regression/predictions"))
+    assert used.pop("location_clusters") == len(read_csv(out_dir / "location_clusters/records"))
+    assert used.pop("event_type_classifier") == master.ev_type.count()
+    assert 0 < used.pop("narrative_term_report") < len(master)
+    assert set(used.values()) == {len(master)}
+
+
 def test_the_master_does_not_depend_on_the_tool_that_exported_the_sources(spark, out_dir):
     expected = Tables(spark, Path(os.environ["TEST_DATA_DIR"], "sf0.001"), None).sql(MASTER_TABLE)
     assert_same_rows(read_master(spark, out_dir / "build_master"), expected)

@@ -12,6 +12,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from skyreckon import aviation
@@ -118,6 +119,18 @@ def assert_same_rows(actual, expected, rel: float = 1e-9, margin: float = 1e-9)
     assert len(actual) == len(expected)
 
 
+def counting_reads(df: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same table, and the number of rows that have been read from it so far."""
+    read = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), read
+
+
 def read_csv(folder) -> pd.DataFrame:
     """Read a written CSV folder with pandas, as a user without Spark would."""
     parts = sorted(Path(folder).glob("*.csv"))
