Sum two products per pair in measure_correlations

Symptom: measure_correlations spent most of its CPU in its last aggregation.
Evidence: that stage took 44 JVM CPU seconds of the run's 56. It copied each of 1.1 million rows once for each of the 45 pairs, and kept running covariances, deviations, minima and maxima for every copy.
Fix: counts, means and spreads now come from the table of value counts that the ranks are built from anyway. The rows pass once through a plain aggregation that adds two centred products per pair.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2037 -> 710 s, shuffle 1.29 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 144 -> 15 s, peak JVM execution memory of a task 538 -> 538 MB; at 6 GB of input CPU 10437 -> 1660 s, shuffle 6.47 -> 6.47 GB, spill 0.00 -> 0.00 GB, read 2.74 -> 2.74 GB, longest task 180 -> 14 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 2039 -> 716 s, shuffle 1.29 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 140 -> 10 s, peak JVM execution memory of a task 538 -> 538 MB.

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,43 +29,88 @@ def correlations(df: DataFrame, variables: Sequence[str]) -> DataFrame:
     Both are null if either variable is constant there. Ranks are exact and taken within the pair's
     own rows, yet each variable's distinct values are sorted only once: they carry a count for every
     partner, and the running totals of those counts are the ranks in all its pairs.
+
+    Those counts also give every mean and spread, so the rows only add up two products per pair.
     """
     require_columns(df, variables)
     names = [f"v{i}" for i in range(len(variables))]
     values = df.select(*[as_double(df, v).alias(name) for v, name in zip(variables, names)])
     pairs = list(combinations(range(len(names)), 2))
-    cells = (f"{at}, v{a}, v{b}, r{a}[{b}], r{b}[{a}]" for at, (a, b) in enumerate(pairs))
+    counts = _partner_counts(values)
+    margins = _margins(counts.frame, names)
+
+    def deviation(own: int, partner: int) -> str:
+        return f"(v{own} - double('{margins[own, partner].mean!r}'))"
+
+    # A product is null, and so left out, unless the row has both values.
+    linear = [f"sum({deviation(a, b)} * {deviation(b, a)})" for a, b in pairs]
+    ranked = [f"sum(r{a}[{b}] * r{b}[{a}])" for a, b in pairs]
+    totals = [f"array({', '.join(sums)})" for sums in (linear, ranked)]
+    products, rank_products = _with_pairwise_ranks(values, counts).selectExpr(*totals).first()
+
+    found = []
+    for (a, b), product, rank_product in zip(pairs, products, rank_products):
+        x, y = margins[a, b], margins[b, a]
+        spread, rank_spread = x.spread * y.spread, x.rank_spread * y.rank_spread
+        pearson = product / spread if rank_spread and spread else None
+        spearman = rank_product / rank_spread if rank_spread else None
+        found.append((variables[a], variables[b], x.n, pearson, spearman))
+    schema = "variable_a string, variable_b string, n bigint, pearson double, spearman double"
+    return small_table(df.sparkSession, found, schema)
+
+
+class _Margin(NamedTuple):
+    """A variable among the rows that also have a partner.
+
+    A spread is the root of the summed squared deviations. That of the ranks is exactly zero if,
+    and only if, the variable is constant.
+    """
 
-    def correlation(x: str, y: str) -> str:
-        ratio = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
-        return f"if(min(x) < max(x) AND min(y) < max(y), {ratio}, NULL)"
+    n: int = 0
+    mean: float = 0.0
+    spread: float = 0.0
+    rank_spread: float = 0.0
 
-    found = (
-        _with_pairwise_ranks(values)
-        .selectExpr(f"stack({len(pairs)}, {', '.join(cells)}) AS (pair, x, y, x_rank, y_rank)")
-        .where("x IS NOT NULL AND y IS NOT NULL")
-        .groupBy("pair")
-        .agg(
-            F.expr("count(1) AS n"),
-            F.expr(f"{correlation('x', 'y')} AS pearson"),
-            F.expr(f"{correlation('x_rank', 'y_rank')} AS spearman"),
-        )
-    )
-    labels = [(at, variables[a], variables[b]) for at, (a, b) in enumerate(pairs)]
-    listed = small_table(df.sparkSession, labels, "pair int, variable_a string, variable_b string")
-    return listed.join(found, "pair", "left").fillna({"n": 0}).drop("pair")
 
-
-def _with_pairwise_ranks(values: DataFrame) -> DataFrame:
-    """Add ``r<i>``, whose entry ``j`` is the mid-rank of ``v<i>`` among the rows with ``v<j>``."""
+def _partner_counts(values: DataFrame) -> Measured:
+    """Per ``variable`` and ``value``: in ``v<j>``, how many of its rows also have ``v<j>``."""
     names = values.columns
     cells = ", ".join(f"{i}, {name}" for i, name in enumerate(names))
-    counts = (
+    return measure(
         values.selectExpr("*", f"stack({len(names)}, {cells}) AS (variable, value)")
         .where("value IS NOT NULL")
         .groupBy("variable", "value")
         .agg(*[F.count(name).alias(name) for name in names])
     )
+
+
+def _margins(counts: DataFrame, names: Sequence[str]) -> dict[tuple[int, int], _Margin]:
+    """The margin of each variable and partner, from :func:`_partner_counts`."""
+    keys, cells = ["variable", "partner"], ", ".join(f"{j}, {name}" for j, name in enumerate(names))
+    stacked = f"stack({len(names)}, {cells}) AS (partner, freq)"
+    long = counts.selectExpr("variable", "value", stacked).where("freq > 0")
+    centres = long.groupBy(*keys).agg(
+        F.expr("sum(freq) AS n"), F.expr("sum(freq * value) / sum(freq) AS mean")
+    )
+    spreads = (
+        long.join(F.broadcast(centres), keys)
+        .groupBy(*keys, "n", "mean")
+        .agg(
+            F.expr("sqrt(sum(freq * (value - mean) * (value - mean)))"),
+            # The squares of centred mid-ranks add up to (n^3 - sum(freq^3)) / 12.
+            F.expr("sqrt(sum(double(freq) * (n - freq) * (n + freq)) / 12)"),
+        )
+    )
+    found = {(own, partner): _Margin(*figures) for own, partner, *figures in spreads.collect()}
+    return defaultdict(_Margin, found)
+
+
+def _with_pairwise_ranks(values: DataFrame, counts: Measured) -> DataFrame:
+    """Add ``r<i>``, whose entry ``j`` is the mid-rank of ``v<i>`` among the rows with ``v<j>``.
+
+    Ranks are centred on zero.
+    """
+    names = values.columns
     placed = running_totals(counts, ["variable"], ["value"], {name: name for name in names})
     centred = ", ".join(f"before{name} + (tied{name} - total{name}) / 2" for name in names)
     ranks = measure(placed.selectExpr("variable", "value", f"array({centred}) AS ranks"))

@@ -1,7 +1,9 @@
+import math
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from skyreckon.aviation import CATEGORIES, CATEGORY_FEATURES, MEASURES
 from skyreckon.functions.tails import chi_square_tail
@@ -25,6 +27,36 @@ def test_a_variable_that_is_constant_within_a_pair_has_no_correlation(table):
     assert_same_rows(association.correlations(rows, "abc"), [*expected, ("b", "c", 2, None, None)])
 
 
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+def test_correlations_of_missing_repeated_and_infinite_values(request, table, session):
+    rows = table(
+        "a double, b double, c double, d double",
+        (-0.0, 1e9 + 1, 1.0, None),
+        (0.0, 1e9 + 1, math.inf, None),
+        (3.0, 1e9 + 4, 2.0, math.nan),
+        (3.0, 1e9 + 4, 2.0, math.nan),
+        (math.inf, None, None, 5.0),
+        (None, None, None, None),
+        session=request.getfixturevalue(session),
+    )
+    expected = [
+        ("a", "b", 4, 1.0, 1.0),
+        ("a", "c", 4, math.nan, 0.0),
+        ("a", "d", 1, None, None),
+        ("b", "c", 4, math.nan, 0.0),
+        ("b", "d", 0, None, None),
+        ("c", "d", 0, None, None),
+    ]
+    assert_same_rows(association.correlations(rows, "abcd"), expected)
+    assert_same_rows(association.correlations(rows.limit(0), "ab"), [("a", "b", 0, None, None)])
+
+
+def test_correlations_do_not_copy_each_row_for_every_pair(table):
+    rows = table("a int, b int, c int", (1, 2, 3), (2, 1, 5), (3, 3, 4))
+    plan = association.correlations(rows, "abc")._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan
+
+
 @checks(profiling.category_associations)
 def test_chi_square_tests_count_empty_cells_too(tables):
     complete, expected = tables.records.dropna(subset=list(CATEGORIES)), []
