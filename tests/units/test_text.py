@@ -6,11 +6,13 @@ import unicodedata
 from collections import Counter
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from skyreckon.operators import sketches, text
 from skyreckon.plans import narratives
 from skyreckon.queries import wording
+from skyreckon.runtime import ROWS_PER_TASK
 from tests.support import assert_same_rows, covers, rows_of
 
 
@@ -112,6 +114,46 @@ def test_frequent_terms_are_found_among_far_more_terms_than_counters(spark):
     assert (found, total) == ("a", 60_000) and 4500 <= estimate <= 6000
 
 
+def shuffled_rows(plan) -> int:
+    """The rows that an executed plan wrote to shuffles."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten") if plan.nodeName() == "Exchange" else None
+    below = [plan.children().apply(i) for i in range(plan.children().size())]
+    return (own.value() if own else 0) + sum(map(shuffled_rows, below))
+
+
+@pytest.mark.parametrize(
+    ("limit", "rows_per_task", "most_shuffled"),
+    [("1m", 10_000, 0), ("100", 10_000, 100), ("100", 20, None), ("1", 20, None), ("-1", 20, None)],
+)
+def test_a_term_matrix_shuffles_only_the_cells_of_terms_that_do_not_fit_a_broadcast(
+    spark, table, limit, rows_per_task, most_shuffled
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    session.conf.set(ROWS_PER_TASK, str(rows_per_task))
+    rows = [(i, ["stall", "wind", "stall", *[f"rare {i % 10}"] * (i < 40)]) for i in range(200)]
+    rows += [rows[0], (None, ["wind", None, "rare 3"]), (7, ["once"]), (8, []), (9, None)]
+    counts = [(key, Counter(filter(None, terms or []))) for key, terms in rows]
+    spread = Counter(term for _, counted in counts for term in counted)
+    vocabulary = sorted(term for term in spread if spread[term] >= text.MIN_DOCUMENTS)
+    expected = [
+        (key, vocabulary.index(term), term, n)
+        for key, counted in counts
+        for term, n in counted.items()
+        if term in vocabulary
+    ]
+    documents = table("id int, terms array<string>", *rows, session=session)
+    matrix = text.document_term_matrix(documents, "id")
+    assert_same_rows(matrix.collect(), expected)
+    if most_shuffled is not None:
+        assert shuffled_rows(matrix._jdf.queryExecution().executedPlan()) <= most_shuffled
+    assert not rows_of(text.document_term_matrix(documents.limit(0), "id"))
+
+
 def test_term_frequencies_equal_counting_each_document(table):
     documents = [["b", "a", "b", "b"], ["a"], [], None]
     rows = table("id int, terms array<string>", *enumerate(documents))
